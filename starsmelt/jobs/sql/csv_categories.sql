@@ -1,0 +1 @@
+SELECT * EXCLUDE (layout) FROM extracted_categories WHERE layout = 'csv'

@@ -1,0 +1,4 @@
+SELECT *, (
+    sls_sales > 0 AND sls_quantity > 0 AND sls_price > 0 AND sls_sales = sls_quantity::HUGEINT * sls_price
+) IS NOT TRUE AS inconsistent
+FROM repaired_sales_lines WHERE NOT in_delta

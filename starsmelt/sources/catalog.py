@@ -1,0 +1,49 @@
+"""Make a warehouse's tables, and views over them, available to Spark SQL."""
+
+from collections.abc import Collection
+
+from starsmelt.sources.warehouse import Snapshot, Warehouse
+
+
+class Catalog:
+    """SQL names for a warehouse that follow every commit made through it.
+
+    By default each layer is a database of the session's catalog, so queries say ``gold.fact_sales`` and a
+    shared metastore shows them to everyone. ``temporary`` names, such as ``gold_fact_sales``, end with the
+    session and leave the metastore alone. ``prefix`` keeps several warehouses apart.
+    """
+
+    def __init__(self, warehouse: Warehouse, prefix: str = "", *, temporary: bool = False):
+        self.warehouse, self.prefix, self.temporary = warehouse, prefix, temporary
+        snapshot = warehouse.snapshot()
+        self._point_at(snapshot, snapshot.tables)
+        warehouse.listeners.append(self._point_at)
+
+    def sql_name(self, table: str) -> str:
+        """What queries call ``<layer>.<table>``."""
+        return self.prefix + (table.replace(".", "_") if self.temporary else table)
+
+    def publish_view(self, name: str, query: str) -> None:
+        """Name a query. It is kept as text, so every read sees what its tables and views then hold."""
+        spark = self.warehouse.spark
+        if not self.temporary:
+            layer = name.partition(".")[0]
+            location = f"{self.warehouse.root}/_catalog/{layer}"
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION '{location}'")
+        kind = "TEMPORARY VIEW" if self.temporary else "VIEW"
+        spark.sql(f"CREATE OR REPLACE {kind} {self.sql_name(name)} AS {query}")
+
+    def _point_at(self, snapshot: Snapshot, tables: Collection[str]) -> None:
+        for table in tables:
+            if self.temporary:
+                snapshot.read(table).createOrReplaceTempView(self.sql_name(table))
+            else:
+                self.publish_view(table, _scan_query(snapshot, table))
+
+
+def _scan_query(snapshot: Snapshot, table: str) -> str:
+    schema, folders = snapshot.schema(table), snapshot.tables[table].folders
+    if not folders:
+        nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+        return f"SELECT {nulls} WHERE false"
+    return f"SELECT {', '.join(schema.names)} FROM parquet.`{snapshot.root}/{{{','.join(folders)}}}`"

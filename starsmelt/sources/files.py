@@ -1,0 +1,52 @@
+"""Folders and small control files on any storage that Spark can reach, through Hadoop's file system API."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Storage:
+    """The file system that holds ``location``."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._path(location).getFileSystem(settings)
+
+    def exists(self, path: str) -> bool:
+        return self._files.exists(self._path(path))
+
+    def make_folder(self, path: str) -> None:
+        self._files.mkdirs(self._path(path))
+
+    def count(self, pattern: str) -> int:
+        """How many entries match a glob pattern."""
+        return len(self._files.globStatus(self._path(pattern)) or ())
+
+    def names(self, pattern: str) -> list[str]:
+        """The last path component of every entry that matches a glob pattern, in sorted order."""
+        return [entry.getPath().getName() for entry in self._files.globStatus(self._path(pattern)) or ()]
+
+    def move(self, source: str, target: str) -> None:
+        """Rename ``source``, but never over an existing ``target``."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        if not self._files.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not move {source} to {target}.")
+
+    def read_text(self, path: str) -> str:
+        stream = self._files.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Create a file that appears complete or not at all."""
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._path(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(draft, path)
