@@ -5,14 +5,15 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starsmelt.functions.constants import literal
 from starsmelt.functions.text import ascii_upper, scrub, starts_with
 
 UNKNOWN = "n/a"
 
 
 def _label_of(code: Column, labels: Mapping[str, str]) -> Column:
-    entries = [F.lit(part) for known, label in labels.items() for part in (known.upper(), label)]
-    return F.try_element_at(F.create_map(*entries), ascii_upper(F.trim(code)))
+    lookup = literal({known.upper(): label for known, label in labels.items()}, "map<string, string>")
+    return F.try_element_at(lookup, ascii_upper(F.trim(code)))
 
 
 def decode(code: Column, labels: Mapping[str, str], default: str = UNKNOWN) -> Column:

@@ -38,9 +38,9 @@ def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
     return silver_layer(spark, folder)(schemas.SALES)
 
 
-def star_of(spark: SparkSession, folder: str) -> Star:
+def star_of(spark: SparkSession, folder: str, rules: Rules = STANDARD) -> Star:
     """The star schema of the source tables, unpublished."""
-    return build_star(spark, silver_layer(spark, folder))
+    return build_star(spark, silver_layer(spark, folder, rules))
 
 
 def store_silver(warehouse: Warehouse, table: str, rows: DataFrame, load_time: datetime = LOAD_TIME) -> DataFrame:

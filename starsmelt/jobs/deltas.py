@@ -13,9 +13,10 @@ from starsmelt.plans import holding, merges
 from starsmelt.plans.key_map import extend_key_map
 from starsmelt.plans.silver import as_stored, silver_sales
 from starsmelt.sources.folder import parquet_folder
-from starsmelt.sources.tables import append_rows
+from starsmelt.sources.tables import append_rows, full_refresh
 from starsmelt.sources.warehouse import Warehouse
 
+DELIVERY = "2025-Q1"
 CUSTOMER_KEY_MAP = "gold.customer_key_map"
 
 
@@ -36,7 +37,7 @@ def append_sales_delta(spark: SparkSession, folder: str) -> DataFrame:
 def merge_sales_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Merge new, late and corrected orders into silver sales, replacing each resent order as a whole."""
     warehouse = _warehouse_with(spark, folder, schemas.SALES)
-    merges.merge_sales(warehouse, raw_table(spark, folder, schemas.SALES_DELTA), schemas.SALES_DELTA, DELTA_LOAD_TIME)
+    merges.merge_sales(warehouse, raw_table(spark, folder, schemas.SALES_DELTA), DELIVERY, DELTA_LOAD_TIME)
     return warehouse.read(merges.SILVER_SALES)
 
 
@@ -48,11 +49,13 @@ def merge_customer_delta(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_product_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge new, corrected and backdated versions into the stored product history."""
-    source, warehouse = parquet_folder(spark, folder), new_warehouse(spark)
-    merges.start_product_history(warehouse, source(schemas.PRODUCTS))
-    merges.merge_product_versions(warehouse, source(schemas.PRODUCT_DELTA), schemas.PRODUCT_DELTA)
-    return merges.product_history(warehouse)
+    """Merge new, corrected and backdated versions into the stored history, and show which were delivered."""
+    source, warehouse = parquet_folder(spark, folder), _warehouse_with(spark, folder, schemas.PRODUCTS)
+    full_refresh(warehouse, source(schemas.PRODUCTS), merges.BRONZE_PRODUCTS)
+    delivered = source(schemas.PRODUCT_DELTA)
+    merges.merge_product_versions(warehouse, delivered, DELIVERY, DELTA_LOAD_TIME)
+    history = warehouse.read(merges.SILVER_PRODUCTS).drop(schemas.LOAD_TIME)
+    return flag_matches(history, {"from_delta": (delivered, "prd_id")})
 
 
 def extend_customer_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -128,6 +128,13 @@ def check_star_integrity(spark: SparkSession, folder: str) -> DataFrame:
     return quality.unlinked_facts(star_of(spark, folder))
 
 
+def sales_without_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned sales lines whose product has no current version, with the number, so that it can be traced."""
+    silver = silver_layer(spark, folder)
+    current = current_versions(silver(schemas.PRODUCTS), "prd_end_dt")
+    return orphan_rows(silver(schemas.SALES), current, ("sls_prd_key", "prd_key"))
+
+
 def sales_without_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Raw sales lines whose customer the CRM doesn't know, with the id, so that it can be traced."""
     source = parquet_folder(spark, folder)

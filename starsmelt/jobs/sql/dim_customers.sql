@@ -1,11 +1,5 @@
-WITH members(
-    customer_id, customer_number, first_name, last_name, country, marital_status, gender, birthdate, create_date
-) AS (
-    SELECT cst_id, cst_key, cst_firstname, cst_lastname, cntry, cst_marital_status,
-        coalesce(nullif(cst_gndr, 'n/a'), gen, 'n/a'), bdate, cst_create_date
-    FROM silver_customers
-    LEFT JOIN silver_demographics AS person ON person.cid = cst_key
-    LEFT JOIN silver_locations AS place ON place.cid = cst_key
-)
-SELECT row_number() OVER (ORDER BY customer_id, country NULLS FIRST, gender, birthdate NULLS FIRST) AS customer_key, *
-FROM members
+SELECT row_number() OVER (ORDER BY
+    customer_id, country NULLS FIRST, gender, birthdate NULLS FIRST, customer_number NULLS FIRST,
+    first_name NULLS FIRST, last_name NULLS FIRST, marital_status, create_date NULLS FIRST
+) AS customer_key, *
+FROM rename_columns

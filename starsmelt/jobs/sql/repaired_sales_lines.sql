@@ -26,5 +26,6 @@ SELECT trim(regexp_replace(sls_ord_num, '[\r\n]', '', 'g'), ' ') AS sls_ord_num,
     (sign(amount) * ((abs(amount) + 50) // 100))::BIGINT AS sls_sales,
     sls_quantity,
     (sign(dividend) * ((2 * abs(dividend) + divisor) // (2 * divisor)))::BIGINT AS sls_price,
-    in_delta, raw_due_date, repaired.sls_sales AS raw_amount, repaired.sls_price AS raw_price
+    in_delta, raw_due_date, repaired.sls_sales AS raw_amount, repaired.sls_price AS raw_price,
+    repaired.sls_ord_num AS raw_order_number, repaired.sls_prd_key AS raw_product_number
 FROM repaired

@@ -1,5 +1,2 @@
-SELECT regexp_replace(trim(regexp_replace(cid, '[\r\n]', '', 'g'), ' '), '^[Nn][Aa][Ss]', '') AS cid,
-    CASE WHEN bdate <= DATE '2025-01-01' THEN bdate END AS bdate,
-    coalesce(MAP {'F': 'Female', 'M': 'Male'}[upper(trim(regexp_replace(gen, '[\r\n]', '', 'g'), ' ')[1])], 'n/a') AS gen,
-    TIMESTAMP '2025-01-01' AS dwh_create_date
-FROM erp_cust_az12
+SELECT cid, CASE WHEN bdate <= DATE '2025-01-01' THEN bdate END AS bdate, gen, TIMESTAMP '2025-01-01' AS dwh_create_date
+FROM demographics_with_any_birthdate

@@ -13,32 +13,50 @@ from starsmelt.sources.load_log import LoadRun, require_success
 from starsmelt.sources.tables import append_rows, full_refresh
 
 
+def _publish_dimension(
+    spark: SparkSession, folder: str, table: str, rules: silver.Rules = silver.STANDARD, **names: str
+) -> DataFrame:
+    return full_refresh(new_warehouse(spark), gold.DIMENSIONS[table](silver_layer(spark, folder, rules), names), table)
+
+
+def _publish_fact(spark: SparkSession, folder: str, rules: silver.Rules = silver.STANDARD) -> DataFrame:
+    fact = star_of(spark, folder, rules).sales
+    return full_refresh(new_warehouse(spark), fact, gold.FACT_SALES, gold.FACT_PARTITIONING)
+
+
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension from the CRM and two ERP sources, with gapless surrogate keys."""
-    return full_refresh(new_warehouse(spark), gold.customer_dimension(silver_layer(spark, folder)), gold.DIM_CUSTOMERS)
+    return _publish_dimension(spark, folder, gold.DIM_CUSTOMERS)
 
 
 def dim_customers_trim_only(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension under the rules that only trim text and want exact gender words."""
-    dimension = gold.customer_dimension(silver_layer(spark, folder, silver.TRIM_ONLY))
-    return full_refresh(new_warehouse(spark), dimension, gold.DIM_CUSTOMERS)
+    return _publish_dimension(spark, folder, gold.DIM_CUSTOMERS, silver.TRIM_ONLY)
+
+
+def dim_customers_all_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension under the rules that keep every record of an id, and future birth dates."""
+    return _publish_dimension(spark, folder, gold.DIM_CUSTOMERS, silver.KEEP_ALL)
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
     """The dimension of current products with their categories and gapless surrogate keys."""
-    return full_refresh(new_warehouse(spark), gold.product_dimension(silver_layer(spark, folder)), gold.DIM_PRODUCTS)
+    return _publish_dimension(spark, folder, gold.DIM_PRODUCTS)
 
 
 def dim_products_trim_only(spark: SparkSession, folder: str) -> DataFrame:
     """The product dimension under the rules that keep null costs, raw names and raw categories."""
-    layer = silver_layer(spark, folder, silver.TRIM_ONLY)
-    dimension = gold.product_dimension(layer, names={"maintenance_required": "maintenance"})
-    return full_refresh(new_warehouse(spark), dimension, gold.DIM_PRODUCTS)
+    return _publish_dimension(spark, folder, gold.DIM_PRODUCTS, silver.TRIM_ONLY, maintenance_required="maintenance")
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact, keyed to both dimensions as built in the same run."""
-    return full_refresh(new_warehouse(spark), star_of(spark, folder).sales, gold.FACT_SALES, gold.FACT_PARTITIONING)
+    return _publish_fact(spark, folder)
+
+
+def fact_sales_trim_only(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales fact under the rules that only trim text, where a padded product number finds no product."""
+    return _publish_fact(spark, folder, silver.TRIM_ONLY)
 
 
 def load_gold(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Small helpers for putting DataFrames together."""
 
-import json
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsmelt.functions.constants import literal
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns bound by name; a column that a frame lacks is null there."""
@@ -18,5 +19,4 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]], colu
 
     ``columns`` declares them as in ``"name string, total bigint"``.
     """
-    records = F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{columns}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(records))
+    return spark.range(1, numPartitions=1).select(F.inline(literal(list(rows), f"array<struct<{columns}>>")))

@@ -5,13 +5,13 @@ cuts the rows into even *slices* instead, through the middle of a large group if
 worked on by itself and then corrected by what the slices before it hold, which takes a few values per slice.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsmelt.functions.constants import literal
 from starsmelt.scratch import materialize
 
 Order = Sequence[str | Column]
@@ -37,7 +37,7 @@ def _rows_before_slice(slices: DataFrame) -> Column:
         return F.lit(0)
     sizes = dict(slices.groupBy(_SLICE).count().collect())
     offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes))), initial=0)
-    return F.get(F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>"), _SLICE)
+    return F.get(literal(list(offsets), "array<bigint>"), _SLICE)
 
 
 def surrogate_keys(df: DataFrame, name: str, order_by: Order, first: int = 1) -> DataFrame:

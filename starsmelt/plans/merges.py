@@ -1,27 +1,37 @@
-"""Merge a later delivery into stored silver tables.
+"""Merge a later delivery into the stored tables, instead of reloading all history.
 
 Each merge is one commit, so readers keep the old content until it is complete, and merging the same delivery
-again changes no row. Rows that can't be matched for lack of a key go to the table ``reject.<delivery>``.
+again changes nothing. Rows that can't be matched for lack of a key are added to a ``reject`` table.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsmelt import schemas
 from starsmelt.concurrency import run_together
-from starsmelt.operators.joins import enrich, flag_matches, orphan_rows, referenced_rows
+from starsmelt.functions.keys import product_number
+from starsmelt.operators.joins import enrich, orphan_rows, referenced_rows
+from starsmelt.plans.gold import Star, load_gold
 from starsmelt.plans.silver import as_stored, silver_customers, silver_products, silver_sales
 from starsmelt.scratch import materialize
-from starsmelt.sources.tables import full_refresh
-from starsmelt.sources.warehouse import Warehouse
+from starsmelt.sources.folder import Tables
+from starsmelt.sources.load_log import LoadRun
+from starsmelt.sources.warehouse import Transaction, Warehouse
 
+BRONZE_PRODUCTS, SILVER_PRODUCTS = f"bronze.{schemas.PRODUCTS}", f"silver.{schemas.PRODUCTS}"
 SILVER_CUSTOMERS, SILVER_SALES = f"silver.{schemas.CUSTOMERS}", f"silver.{schemas.SALES}"
-PRODUCT_HISTORY = "silver.crm_prd_history"
+REJECTED_PRODUCTS, REJECTED_SALES = f"reject.{schemas.PRODUCTS}", f"reject.{schemas.SALES}"
 
-# The product history keeps each version's raw record, which decides the order of a key's versions.
-_RAW_RECORD = "dwh_raw_record"
+
+def _is_first_merge(transaction: Transaction, table: str, delivery: str) -> bool:
+    """Note the delivery in the merge's own commit. A rerun then can't undo a newer one or repeat its rejects."""
+    marker = f"merged/{table}/{delivery}"
+    is_first = marker not in transaction.markers
+    transaction.markers[marker] = True
+    return is_first
 
 
 def merge_customers(warehouse: Warehouse, raw: DataFrame, load_time: datetime | None = None) -> DataFrame:
@@ -40,20 +50,22 @@ def merge_customers(warehouse: Warehouse, raw: DataFrame, load_time: datetime |
         judged = compared.selectExpr(*delivered.columns, action)
         changes = materialize(judged.where("merge_action IS NOT NULL"), "customer-changes")
         if not changes.isEmpty():
-            kept = orphan_rows(target, changes, "cst_id")
-            transaction.replace_partitions(SILVER_CUSTOMERS, kept.unionByName(changes.drop("merge_action")), None)
+            merged = orphan_rows(target, changes, "cst_id").unionByName(changes.drop("merge_action"))
+            transaction.replace_partitions(SILVER_CUSTOMERS, merged, partitions=None)
     return changes.select("cst_id", "merge_action")
 
 
 def merge_sales(warehouse: Warehouse, raw: DataFrame, delivery: str, load_time: datetime | None = None) -> None:
-    """Replace each delivered order as a whole, so that it may lose lines or move to another date.
+    """Replace each order of the named delivery as a whole, so that it may lose lines or move to another date.
 
     One scan of two columns finds the partitions that hold or receive such orders; only they are rewritten.
     """
-    delivered = as_stored(schemas.SALES, silver_sales(raw), load_time)
-    has_number = F.expr("coalesce(sls_ord_num, '') <> ''")
-    orders = delivered.where(has_number)
     with warehouse.transaction() as transaction:
+        if not _is_first_merge(transaction, SILVER_SALES, delivery):
+            return
+        delivered = as_stored(schemas.SALES, silver_sales(raw), load_time)
+        has_number = F.expr("coalesce(sls_ord_num, '') <> ''")
+        orders, rejects = delivered.where(has_number), delivered.where(~has_number)
 
         def replace_orders() -> None:
             superseded = referenced_rows(transaction.read(SILVER_SALES), orders, "sls_ord_num")
@@ -61,41 +73,49 @@ def merge_sales(warehouse: Warehouse, raw: DataFrame, delivery: str, load_time:
             kept = orphan_rows(transaction.read(SILVER_SALES, partitions), orders, "sls_ord_num")
             transaction.replace_partitions(SILVER_SALES, kept.unionByName(orders), partitions)
 
-        def reject_unnumbered() -> None:
-            transaction.replace(f"reject.{delivery}", delivered.where(~has_number))
-
-        run_together(warehouse.spark, [replace_orders, reject_unnumbered])
-
-
-def _as_history(raw: DataFrame) -> DataFrame:
-    return silver_products(raw.withColumn(_RAW_RECORD, F.struct(*schemas.BRONZE[schemas.PRODUCTS].names)))
-
-
-def start_product_history(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Store a full delivery of product versions as the history that later deliveries merge into."""
-    full_refresh(warehouse, _as_history(raw.withColumn("from_delta", F.lit(False))), PRODUCT_HISTORY)
-
-
-def product_history(warehouse: Warehouse) -> DataFrame:
-    """The cleaned product versions, with ``from_delta`` set on those that a merge brought."""
-    return warehouse.read(PRODUCT_HISTORY).drop(_RAW_RECORD)
+        reject = partial(transaction.append, REJECTED_SALES, rejects.withColumn("dwh_delivery", F.lit(delivery)))
+        run_together(warehouse.spark, [replace_orders, reject])
 
 
-def merge_product_versions(warehouse: Warehouse, raw: DataFrame, delivery: str) -> None:
-    """Add versions, replacing stored ones of the same ``prd_id``, and close the affected histories again.
+def merge_product_versions(
+    warehouse: Warehouse, raw: DataFrame, delivery: str, load_time: datetime | None = None
+) -> None:
+    """Add the named delivery's versions, in the place of any with the same ``prd_id``, and close them again.
 
-    A new version ends the open one, and a backdated one shortens its predecessor. Products that neither gain
-    nor lose a version are copied without being sorted again.
+    A new version ends the open one, and a backdated one shortens its predecessor. Raw values decide the order
+    of versions, so bronze takes the delivery first, and the silver rows of each product that gained or lost
+    a version are derived from it anew. All other silver rows are copied.
     """
-    versions = raw.where("prd_id IS NOT NULL").withColumn("from_delta", F.lit(True))
-    # Null keys form one history, so they must match each other. Rebuilding '' along with them is harmless.
-    history_key = "coalesce({}, '') AS _history".format
     with warehouse.transaction() as transaction:
-        stored = transaction.read(PRODUCT_HISTORY).selectExpr("*", history_key(f"{_RAW_RECORD}.prd_key"))
-        losing = referenced_rows(stored, versions, "prd_id").select("_history")
-        affected = losing.union(versions.selectExpr(history_key("prd_key")))
-        kept = flag_matches(orphan_rows(stored, versions, "prd_id"), {"_affected": (affected, "_history")})
-        reopened = kept.where("_affected").select(f"{_RAW_RECORD}.*", "from_delta").unionByName(versions)
-        merged = kept.where("NOT _affected").drop("_history", "_affected").unionByName(_as_history(reopened))
-        transaction.replace(PRODUCT_HISTORY, merged)
-        transaction.replace(f"reject.{delivery}", raw.where("prd_id IS NULL"))
+        if not _is_first_merge(transaction, SILVER_PRODUCTS, delivery):
+            return
+        versions, rejects = raw.where("prd_id IS NOT NULL"), raw.where("prd_id IS NULL")
+        history = transaction.read(BRONZE_PRODUCTS)
+        merged = orphan_rows(history, versions, "prd_id").unionByName(versions)
+
+        # Versions without a key form one history too, so their product has to be a value that can match.
+        raw_product = F.coalesce(product_number(F.col("prd_key")), F.lit("")).alias("product")
+        affected = referenced_rows(history, versions, "prd_id").unionByName(versions).select(raw_product)
+        reopened = referenced_rows(merged.select("*", raw_product), affected, "product").drop("product")
+        stored = transaction.read(SILVER_PRODUCTS).selectExpr("*", "coalesce(prd_key, '') AS product")
+        untouched = orphan_rows(stored, affected, "product").drop("product")
+        closed_again = as_stored(schemas.PRODUCTS, silver_products(reopened), load_time)
+        writes = [
+            partial(transaction.replace, BRONZE_PRODUCTS, merged),
+            partial(transaction.replace, SILVER_PRODUCTS, untouched.unionByName(closed_again)),
+            partial(transaction.append, REJECTED_PRODUCTS, rejects.withColumn("dwh_delivery", F.lit(delivery))),
+        ]
+        run_together(warehouse.spark, writes)
+
+
+def apply_delivery(warehouse: Warehouse, tables: Tables, delivery: str, load_time: datetime | None = None) -> Star:
+    """Merge a delivery's three delta tables and publish the star again. After a failure, just run it again."""
+    load_time = load_time or datetime.now()
+    merges = [
+        partial(merge_customers, warehouse, tables(schemas.CUSTOMER_DELTA), load_time),
+        partial(merge_product_versions, warehouse, tables(schemas.PRODUCT_DELTA), delivery, load_time),
+        partial(merge_sales, warehouse, tables(schemas.SALES_DELTA), delivery, load_time),
+    ]
+    with LoadRun(warehouse) as run:
+        run_together(warehouse.spark, merges)
+        return load_gold(run, warehouse.snapshot().layer("silver"))

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsmelt.functions import faults
+from starsmelt.functions.constants import literal
 from starsmelt.operators import checks
 from starsmelt.operators.aggregates import duplicate_keys, value_domain
-from starsmelt.operators.frames import literal_rows, union_all
+from starsmelt.operators.frames import union_all
 from starsmelt.plans.gold import Star
 from starsmelt.plans.silver import silver_sales
 from starsmelt.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SALES_MEASURES
@@ -50,33 +51,38 @@ class Check(NamedTuple):
     kind: str = ASSERTION
 
 
-def _tallies(suite: dict[int, Check]) -> list[DataFrame]:
+def _tallies(suite: Sequence[Check]) -> list[DataFrame]:
     """Frames of ``check_no`` and ``found`` whose sums per check are the numbers of findings."""
     tallies, row_tests = [], defaultdict(list)
-    for number, check in suite.items():
+    for number, check in enumerate(suite, start=1):
         match check.findings:
             case RowTest(table, fault):
-                row_tests[table] += [F.lit(number), F.count_if(fault)]
+                row_tests[table].append(F.when(fault, number))
             case Surplus(table, source):
-                tallies.append(table.selectExpr(f"{number} AS check_no", "count(*) AS found"))
-                tallies.append(source.selectExpr(f"{number} AS check_no", "-count(*) AS found"))
+                tallies.append(table.selectExpr(f"{number} AS check_no", "1 AS found"))
+                tallies.append(source.selectExpr(f"{number} AS check_no", "-1 AS found"))
             case rows:
-                tallies.append(rows.selectExpr(f"{number} AS check_no", "count(*) AS found"))
-    for table, counts in row_tests.items():
-        tallies.append(table.select(F.explode(F.create_map(*counts)).alias("check_no", "found")))
+                tallies.append(rows.selectExpr(f"{number} AS check_no", "1 AS found"))
+    for table, failed_checks in row_tests.items():
+        tallies.append(table.select(F.explode(F.array(*failed_checks)).alias("check_no"), F.expr("1 AS found")))
     return tallies
 
 
 def quality_report(suite: Sequence[Check]) -> DataFrame:
-    """Run the checks, numbered from 1, as a single query."""
-    numbered = dict(enumerate(suite, start=1))
-    found = union_all(_tallies(numbered)).groupBy("check_no").agg(F.sum("found").alias("result_rows"))
-    labels = literal_rows(
-        found.sparkSession,
-        [check._replace(findings=None)._asdict() | {"check_no": number} for number, check in numbered.items()],
-        "check_no int, table_name string, check_name string, kind string",
+    """Run the checks, numbered from 1, as a single query that ends in one small aggregation."""
+    tallies = _tallies(suite)
+    nothing = tallies[0].sparkSession.range(1, len(suite) + 1, 1, 1).selectExpr("int(id) AS check_no", "0 AS found")
+    found = union_all([nothing, *tallies]).where("check_no IS NOT NULL")
+    totals = found.groupBy("check_no").agg(F.sum("found").alias("result_rows"))
+    labels = literal([[check.table_name, check.check_name, check.kind] for check in suite], "array<array<string>>")
+    return totals.withColumn("label", F.element_at(labels, F.col("check_no"))).selectExpr(
+        "check_no",
+        "label[0] AS table_name",
+        "label[1] AS check_name",
+        "label[2] AS kind",
+        "result_rows",
+        f"label[2] = '{LISTING}' OR result_rows = 0 AS passed",
     )
-    return labels.join(found, "check_no").withColumn("passed", F.expr(f"kind = '{LISTING}' OR result_rows = 0"))
 
 
 def _listing(tables: Tables, table: str, column: str) -> Check:

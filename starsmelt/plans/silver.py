@@ -34,7 +34,11 @@ COUNTRIES = {"DE": "Germany", "US": "United States", "USA": "United States"}
 # The ERP puts this before some customer numbers.
 ERP_CUSTOMER_PREFIX = "NAS"
 
+PRODUCT_KEY_PARTS = {"cat_id": keys.category_id, "prd_key": keys.product_number}
+
+# The raw values that decide, in this order, between records of the same date.
 CUSTOMER_ATTRIBUTES = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
+VERSION_TIEBREAK = ("prd_id", "prd_nm", "prd_cost", "prd_line")
 
 # Deliveries are quarterly and mostly touch recent orders, so a merge rewrites only a few partitions.
 PARTITIONING = {schemas.SALES: by_quarter("sls_order_dt")}
@@ -61,9 +65,8 @@ def silver_products(raw: DataFrame, *, default_cost: int | None = 0, scrub: bool
     The source's end dates are unreliable, so a version ends the day before the next one of the same full key
     starts, and the latest stays open. Columns beyond the raw layout pass through.
     """
-    tiebreak = ["prd_id", "prd_nm", "prd_cost", "prd_line"]
-    rows = close_versions(raw, ["prd_key"], "prd_start_dt", "prd_end_dt", tiebreak)
-    rows = cleansing.split_key(rows, "prd_key", {"cat_id": keys.category_id, "prd_key": keys.product_number})
+    rows = close_versions(raw, ["prd_key"], "prd_start_dt", "prd_end_dt", VERSION_TIEBREAK)
+    rows = cleansing.split_key(rows, "prd_key", PRODUCT_KEY_PARTS)
     if scrub:
         rows = cleansing.scrub_text(rows, ["prd_nm"])
     rows = cleansing.fill_defaults(rows, {"prd_cost": default_cost})

@@ -42,6 +42,10 @@ def _partition_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
+class UnknownTable(LookupError):
+    """The warehouse has no table of that name."""
+
+
 class ConflictingChange(RuntimeError):
     """Someone else changed a table while a transaction was preparing its own change to it."""
 
@@ -62,7 +66,7 @@ class Snapshot:
 
     def schema(self, table: str) -> StructType:
         if table not in self.tables:
-            raise LookupError(f"The warehouse at {self.root} has no table {table}.")
+            raise UnknownTable(f"The warehouse at {self.root} has no table {table}.")
         return StructType.fromJson(self.tables[table].schema)
 
     def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
