@@ -4,54 +4,59 @@ import argparse
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starsmelt import layout
 from starsmelt.jobs.listing import all_jobs
 from starsmelt.plans.bronze import extracts_in
 from starsmelt.plans.merges import apply_delivery
-from starsmelt.plans.refresh import GOLD_REPORT, SILVER_REPORT, refresh_warehouse
+from starsmelt.plans.refresh import refresh_warehouse
 from starsmelt.plans.resume import load_progress, resume_load
 from starsmelt.plans.silver import RULE_SETS
-from starsmelt.session import build_session
-from starsmelt.sources.catalog import Catalog
+from starsmelt.session import WITH_METASTORE, build_session
 from starsmelt.sources.delimited import CSV, TSV
 from starsmelt.sources.folder import parquet_folder
 from starsmelt.sources.load_log import LoadFailed
 from starsmelt.sources.tables import table_row_counts
-from starsmelt.sources.warehouse import UnknownTable, Warehouse
+from starsmelt.sources.warehouse import Warehouse
 
 DIALECTS = {"csv": CSV, "tsv": TSV}
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, options.root, options.prefix)
+
+
 def refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rebuild all layers from extract files and show the quality reports."""
-    warehouse, extracts = Warehouse(spark, options.warehouse), extracts_in(options.extracts)
+    warehouse, extracts = _warehouse(spark, options), extracts_in(options.extracts)
     refresh_warehouse(warehouse, extracts, DIALECTS[options.dialect], options.as_of, rules=RULE_SETS[options.rules])
-    silver = warehouse.read(SILVER_REPORT).selectExpr("'silver' AS layer", "*")
-    gold = warehouse.read(GOLD_REPORT).selectExpr("'gold' AS layer", "*")
-    return silver.union(gold).orderBy("layer", "check_no", ascending=[False, True])
+    silver = warehouse.read(layout.SILVER_QUALITY).select(F.lit("silver").alias("layer"), "*")
+    gold = warehouse.read(layout.GOLD_QUALITY).select(F.lit("gold").alias("layer"), "*")
+    return silver.union(gold).orderBy(F.desc("layer"), "check_no")
 
 
 def resume(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Build silver and gold from the stored bronze layer, skipping what this load has finished before."""
-    warehouse = Warehouse(spark, options.warehouse)
-    bronze = warehouse.snapshot().layer("bronze")
+    """Build silver and gold from bronze, skipping the tables that this load has finished before."""
+    warehouse = _warehouse(spark, options)
+    bronze = parquet_folder(spark, options.bronze) if options.bronze else warehouse.layer(layout.BRONZE)
     resume_load(warehouse, bronze, options.load_id, options.as_of, rules=RULE_SETS[options.rules])
     return load_progress(warehouse, options.load_id).orderBy("step_no")
 
 
 def merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge a delivery of delta tables into silver, publish gold again and show its row counts."""
-    warehouse = Warehouse(spark, options.warehouse)
-    apply_delivery(warehouse, parquet_folder(spark, options.tables), options.delivery)
+    warehouse = _warehouse(spark, options)
+    apply_delivery(warehouse, parquet_folder(spark, options.tables), options.delivery, rules=RULE_SETS[options.rules])
     return table_row_counts(warehouse, "gold")
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run a Spark SQL query on the warehouse's tables, such as gold.fact_sales or audit.load_log."""
-    Catalog(Warehouse(spark, options.warehouse))
+    """Run a Spark SQL query, for example on gold.fact_sales or audit.load_log."""
     return spark.sql(options.query)
 
 
@@ -63,31 +68,37 @@ def job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starsmelt", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of the cluster")
+    parser.add_argument("--metastore", action="store_true", help="keep table names in Spark's Hive metastore")
     parser.add_argument("--output", metavar="FOLDER", help="write the whole result to this new Parquet folder")
     parser.add_argument("--rows", type=int, default=30, help="without --output, show this many rows")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command: Command, **arguments: str) -> argparse.ArgumentParser:
+    def add(command: Command) -> argparse.ArgumentParser:
         subparser = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
-        for name, meaning in arguments.items():
-            subparser.add_argument(name, help=meaning)
         return subparser
 
-    root = "the warehouse's root folder"
-    loads = [
-        add(refresh, warehouse=root, extracts="a folder with files or subfolders named after the six tables"),
-        add(resume, warehouse=root, load_id="names the load; give it again to continue that load"),
-    ]
-    loads[0].add_argument("--dialect", choices=DIALECTS, default="csv")
-    for load in loads:
-        load.add_argument("--rules", choices=RULE_SETS, default="standard")
+    def add_load(command: Command) -> argparse.ArgumentParser:
+        subparser = add(command)
+        subparser.add_argument("root", help="the folder for the warehouse's files")
+        subparser.add_argument("--prefix", default="", help="put this before the name of each layer's database")
+        subparser.add_argument("--rules", choices=RULE_SETS, default="standard", help="the set of cleaning rules")
+        return subparser
+
+    refreshing, resuming, merging = add_load(refresh), add_load(resume), add_load(merge)
+    refreshing.add_argument("extracts", help="a folder with files or subfolders named after the six tables")
+    refreshing.add_argument("--dialect", choices=DIALECTS, default="csv", help="how the files are written")
+    resuming.add_argument("load_id", help="names the load; give it again to continue that load")
+    resuming.add_argument("--bronze", metavar="FOLDER", help="read Parquet source tables, not the bronze layer")
+    for load in (refreshing, resuming):
         load.add_argument("--as-of", type=date.fromisoformat, metavar="DATE", help="the day to take as today")
-    add(merge, warehouse=root, tables="a folder with the three delta tables", delivery="a name that is merged once")
-    add(sql, warehouse=root, query="the query's text")
+    merging.add_argument("tables", help="a folder with the three delta tables as Parquet")
+    merging.add_argument("delivery", help="names the delivery; each name is merged once")
+
+    add(sql).add_argument("query", help="the query's text")
     jobs = add(job).add_subparsers(dest="name", required=True, metavar="NAME")
     for name, function in all_jobs().items():
-        named = jobs.add_parser(name, help=function.__doc__, description=function.__doc__)
+        named = jobs.add_parser(name, help=function.__doc__.partition("\n")[0], description=function.__doc__)
         named.add_argument("tables", help="a folder with <table>.parquet for each source table")
     return parser
 
@@ -95,10 +106,11 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show or store its result."""
     options = _parser().parse_args(arguments)
+    spark = build_session(options.local, WITH_METASTORE if options.metastore else None)
     try:
-        result = options.command(build_session(options.local), options)
-    except (LoadFailed, UnknownTable) as error:
-        raise SystemExit(f"starsmelt: {error}") from error
+        result = options.command(spark, options)
+    except (AnalysisException, LoadFailed) as error:
+        raise SystemExit(f"starsmelt: {str(error).splitlines()[0]}") from error
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -20,11 +20,14 @@ _FORMAT_DIGITS = {
 
 
 def date_from_int(number: Column) -> Column:
-    """Read an eight-digit integer as yyyymmdd, by arithmetic, which is much cheaper than parsing text."""
+    """Read an eight-digit integer as yyyymmdd, by arithmetic, which is much cheaper than parsing text.
+
+    The days are counted on from the first of the month. One that doesn't exist ends up as another day.
+    """
     year, month, day = (number / 10000).cast("int"), (number / 100).cast("int") % 100, number % 100
-    zero = F.lit(0)
-    midnight = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
-    return F.when(number.between(10_000_000, 99_999_999), midnight.cast("date"))
+    counted = F.date_add(F.make_date(year, month, F.lit(1)), (day - 1).cast("int"))
+    names_a_month = number.between(10_000_000, 99_999_999) & month.between(1, 12)
+    return F.when(names_a_month, F.when(F.day(counted) == day, counted))
 
 
 def _shape_of(date_format: str) -> str:

@@ -2,8 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsmelt import schemas
-from starsmelt.jobs.context import DELTA_LOAD_TIME, LOAD_TIME, TODAY, new_warehouse, raw_table, silver_layer, store_silver
+from starsmelt import layout, schemas
+from starsmelt.jobs.context import (
+    DELTA_LOAD_TIME,
+    LOAD_TIME,
+    TODAY,
+    new_warehouse,
+    raw_table,
+    silver_layer,
+    store_silver,
+)
 from starsmelt.plans import silver
 from starsmelt.sources.folder import parquet_folder
 from starsmelt.sources.load_log import LoadRun, require_success
@@ -59,4 +67,4 @@ def load_silver(spark: SparkSession, folder: str) -> DataFrame:
     bronze = parquet_folder(spark, folder)
     with LoadRun(new_warehouse(spark)) as run:
         require_success(silver.load_silver(run, bronze, TODAY, LOAD_TIME))
-    return silver.silver_summary(bronze, run.warehouse.snapshot().layer("silver"))
+    return silver.silver_summary(bronze, run.warehouse.layer(layout.SILVER))

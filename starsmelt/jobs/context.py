@@ -1,15 +1,15 @@
 """What the jobs share: the dates of the two deliveries, and the layers derived from a source folder."""
 
+import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsmelt import schemas
+from starsmelt import layout, schemas
 from starsmelt.plans.gold import Star, build_star
-from starsmelt.plans.silver import PARTITIONING, STANDARD, Rules, as_stored, cleaned
+from starsmelt.plans.silver import STANDARD, Rules, as_stored, cleaned
 from starsmelt.scratch import scratch_path
 from starsmelt.sources.folder import Tables, parquet_folder
-from starsmelt.sources.tables import full_refresh
 from starsmelt.sources.warehouse import Warehouse
 
 # Fixed dates stand in for the clock, so that a job gives the same result whenever it runs.
@@ -19,8 +19,8 @@ DELTA_LOAD_TIME = datetime(2025, 4, 1)
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse in the session's shared checkpoint folder."""
-    return Warehouse(spark, scratch_path(spark, "warehouse"))
+    """An empty warehouse in the session's shared checkpoint folder, with database names of its own."""
+    return Warehouse(spark, scratch_path(spark, "warehouse"), prefix=f"job_{uuid.uuid4().hex[:12]}_")
 
 
 def raw_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -43,6 +43,6 @@ def star_of(spark: SparkSession, folder: str, rules: Rules = STANDARD) -> Star:
     return build_star(spark, silver_layer(spark, folder, rules))
 
 
-def store_silver(warehouse: Warehouse, table: str, rows: DataFrame, load_time: datetime = LOAD_TIME) -> DataFrame:
+def store_silver(warehouse: Warehouse, name: str, rows: DataFrame, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Replace one silver table by cleaned rows and return it as read back."""
-    return full_refresh(warehouse, as_stored(table, rows, load_time), f"silver.{table}", PARTITIONING.get(table))
+    return warehouse.full_refresh(layout.SILVER[name], as_stored(name, rows, load_time))

@@ -3,21 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsmelt import schemas
+from starsmelt import layout, schemas
 from starsmelt.analytics import customers
-from starsmelt.jobs.context import DELTA_LOAD_TIME, clean_sales, new_warehouse, raw_table, silver_layer, store_silver
+from starsmelt.jobs.context import (
+    DELTA_LOAD_TIME,
+    LOAD_TIME,
+    TODAY,
+    clean_sales,
+    new_warehouse,
+    raw_table,
+    silver_layer,
+    store_silver,
+)
 from starsmelt.operators.frames import union_all
 from starsmelt.operators.joins import enrich, flag_matches
 from starsmelt.operators.ordering import surrogate_keys
 from starsmelt.plans import holding, merges
 from starsmelt.plans.key_map import extend_key_map
-from starsmelt.plans.silver import as_stored, silver_sales
+from starsmelt.plans.silver import as_stored, load_silver, silver_sales
 from starsmelt.sources.folder import parquet_folder
-from starsmelt.sources.tables import append_rows, full_refresh
+from starsmelt.sources.load_log import LoadRun, require_success
 from starsmelt.sources.warehouse import Warehouse
 
 DELIVERY = "2025-Q1"
-CUSTOMER_KEY_MAP = "gold.customer_key_map"
 
 
 def _warehouse_with(spark: SparkSession, folder: str, table: str) -> Warehouse:
@@ -30,31 +38,32 @@ def append_sales_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Append the cleaned delivery to silver sales, leaving the earlier rows as they are."""
     warehouse = _warehouse_with(spark, folder, schemas.SALES)
     lines = silver_sales(raw_table(spark, folder, schemas.SALES_DELTA))
-    append_rows(warehouse, as_stored(schemas.SALES, lines, DELTA_LOAD_TIME), merges.SILVER_SALES)
-    return warehouse.read(merges.SILVER_SALES)
+    warehouse.append_rows(layout.SILVER[schemas.SALES], as_stored(schemas.SALES, lines, DELTA_LOAD_TIME))
+    return warehouse.read(layout.SILVER[schemas.SALES])
 
 
 def merge_sales_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Merge new, late and corrected orders into silver sales, replacing each resent order as a whole."""
     warehouse = _warehouse_with(spark, folder, schemas.SALES)
     merges.merge_sales(warehouse, raw_table(spark, folder, schemas.SALES_DELTA), DELIVERY, DELTA_LOAD_TIME)
-    return warehouse.read(merges.SILVER_SALES)
+    return warehouse.read(layout.SILVER[schemas.SALES])
 
 
 def merge_customer_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the delivery into silver customers, and show for each customer what the merge did."""
     warehouse = _warehouse_with(spark, folder, schemas.CUSTOMERS)
     changes = merges.merge_customers(warehouse, raw_table(spark, folder, schemas.CUSTOMER_DELTA), DELTA_LOAD_TIME)
-    return enrich(warehouse.read(merges.SILVER_CUSTOMERS), changes, "cst_id").fillna({"merge_action": "kept"})
+    merged = warehouse.read(layout.SILVER[schemas.CUSTOMERS])
+    return enrich(merged, changes, "cst_id").fillna({"merge_action": "kept"})
 
 
 def merge_product_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Merge new, corrected and backdated versions into the stored history, and show which were delivered."""
     source, warehouse = parquet_folder(spark, folder), _warehouse_with(spark, folder, schemas.PRODUCTS)
-    full_refresh(warehouse, source(schemas.PRODUCTS), merges.BRONZE_PRODUCTS)
+    warehouse.full_refresh(layout.BRONZE[schemas.PRODUCTS], source(schemas.PRODUCTS))
     delivered = source(schemas.PRODUCT_DELTA)
     merges.merge_product_versions(warehouse, delivered, DELIVERY, DELTA_LOAD_TIME)
-    history = warehouse.read(merges.SILVER_PRODUCTS).drop(schemas.LOAD_TIME)
+    history = warehouse.read(layout.SILVER[schemas.PRODUCTS]).drop(schemas.LOAD_TIME)
     return flag_matches(history, {"from_delta": (delivered, "prd_id")})
 
 
@@ -64,11 +73,11 @@ def extend_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
 
     def extend_with(table: str) -> DataFrame:
         members = source(table).selectExpr("cst_id AS customer_id")
-        return extend_key_map(warehouse, CUSTOMER_KEY_MAP, members, "customer_id", "customer_key")
+        return extend_key_map(warehouse, layout.CUSTOMER_KEY_MAP, members, "customer_id", "customer_key")
 
     extend_with(schemas.CUSTOMERS)
     added = extend_with(schemas.CUSTOMER_DELTA)
-    key_map = flag_matches(warehouse.read(CUSTOMER_KEY_MAP), {"is_new": (added, "customer_id")})
+    key_map = flag_matches(warehouse.read(layout.CUSTOMER_KEY_MAP), {"is_new": (added, "customer_id")})
     renumbered = surrogate_keys(key_map, "renumbered_key", ["customer_id"])
     return renumbered.select("customer_id", "customer_key", "is_new", "renumbered_key")
 
@@ -78,12 +87,21 @@ def release_held_sales(spark: SparkSession, folder: str) -> DataFrame:
     source, warehouse = parquet_folder(spark, folder), new_warehouse(spark)
     sales = clean_sales(spark, folder)
     holding.hold_unmatched_sales(warehouse, sales, source(schemas.CUSTOMERS), source(schemas.PRODUCTS))
-    holding.release_held_sales(warehouse, source(schemas.CUSTOMER_DELTA), source(schemas.PRODUCT_DELTA))
+    holding.release_held_sales(warehouse, source(schemas.CUSTOMER_DELTA), source(schemas.PRODUCT_DELTA), DELIVERY)
     ever_held = union_all(
-        warehouse.read(table).withColumn("released", F.lit(table == holding.RELEASED_SALES))
-        for table in (holding.HELD_SALES, holding.RELEASED_SALES)
+        warehouse.read(table).withColumn("released", F.lit(table == layout.RELEASED_SALES))
+        for table in (layout.HELD_SALES, layout.RELEASED_SALES)
     )
-    return ever_held.drop("sls_ship_dt", "sls_due_dt", "sls_quantity", "sls_price")
+    return ever_held.drop("sls_ship_dt", "sls_due_dt", "sls_quantity", "sls_price", layout.DELIVERY)
+
+
+def apply_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all three delta tables into a loaded warehouse and publish the star again; returns the sales fact."""
+    source, warehouse = parquet_folder(spark, folder), new_warehouse(spark)
+    warehouse.full_refresh(layout.BRONZE[schemas.PRODUCTS], source(schemas.PRODUCTS))
+    with LoadRun(warehouse) as run:
+        require_success(load_silver(run, source, TODAY, LOAD_TIME))
+    return merges.apply_delivery(warehouse, source, DELIVERY, DELTA_LOAD_TIME).sales
 
 
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,14 +4,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsmelt import schemas
+from starsmelt import layout, schemas
 from starsmelt.jobs.context import LOAD_TIME, TODAY, new_warehouse, raw_table
 from starsmelt.plans import bronze, gold, refresh, silver
 from starsmelt.scratch import scratch_path
 from starsmelt.sources.archive import malformed_lines, restore_extracts
 from starsmelt.sources.delimited import CSV, TSV, ingest_csv, ingest_tsv
 from starsmelt.sources.load_log import LoadRun, require_success
-from starsmelt.sources.tables import create_table, full_refresh
+from starsmelt.sources.tables import create_table
 
 RESTORED_CSV, RESTORED_TSV = CSV._replace(header=False), TSV._replace(header=False)
 
@@ -23,7 +23,7 @@ def _restored(spark: SparkSession, folder: str, archive: str, extracts: Iterable
 def _ingest(spark: SparkSession, folder: str, archive: str, table: str) -> DataFrame:
     read = ingest_tsv if archive == schemas.TSV_ARCHIVE else ingest_csv
     files, schema = _restored(spark, folder, archive, [table])[table], schemas.BRONZE[table]
-    return create_table(new_warehouse(spark), read(spark, files, schema, header=False), f"bronze.{table}", schema)
+    return create_table(new_warehouse(spark), layout.BRONZE[table], read(spark, files, schema, header=False), schema)
 
 
 def ingest_customers_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +44,7 @@ def ingest_products_tsv(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Store the text, place and fault of every malformed extract line, so that the source can fix it."""
     lines = malformed_lines(raw_table(spark, folder, schemas.CSV_ARCHIVE), schemas.BRONZE)
-    return full_refresh(new_warehouse(spark), lines, "reject.extract_lines")
+    return new_warehouse(spark).full_refresh(layout.REJECTED_LINES, lines)
 
 
 def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,11 +61,10 @@ def dim_products_from_tsv(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     with LoadRun(warehouse) as run:
         require_success(bronze.load_bronze(run, extracts, RESTORED_TSV).outcomes)
-        raw = warehouse.snapshot().layer("bronze")
-        require_success(silver.load_silver(run, raw, TODAY, LOAD_TIME, tables=extracts))
-        with run.attempt(gold.DIM_PRODUCTS) as attempt:
-            attempt.replace(gold.DIM_PRODUCTS, gold.product_dimension(attempt.transaction.layer("silver")))
-    return warehouse.read(gold.DIM_PRODUCTS)
+        require_success(silver.load_silver(run, warehouse.layer(layout.BRONZE), TODAY, LOAD_TIME, tables=extracts))
+        with run.attempt(layout.DIM_PRODUCTS) as attempt:
+            attempt.stage(layout.DIM_PRODUCTS, gold.product_dimension(warehouse.layer(layout.SILVER)))
+    return warehouse.read(layout.DIM_PRODUCTS)
 
 
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,51 +2,49 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsmelt import schemas
+from starsmelt import layout, schemas
 from starsmelt.jobs.context import DELTA_LOAD_TIME, LOAD_TIME, TODAY, new_warehouse, silver_layer, star_of
 from starsmelt.operators.frames import union_all
 from starsmelt.plans import gold, silver, views
 from starsmelt.scratch import materialize
-from starsmelt.sources.catalog import Catalog
 from starsmelt.sources.folder import parquet_folder
 from starsmelt.sources.load_log import LoadRun, require_success
-from starsmelt.sources.tables import append_rows, full_refresh
 
 
 def _publish_dimension(
-    spark: SparkSession, folder: str, table: str, rules: silver.Rules = silver.STANDARD, **names: str
+    spark: SparkSession, folder: str, table: layout.Table, rules: silver.Rules = silver.STANDARD, **names: str
 ) -> DataFrame:
-    return full_refresh(new_warehouse(spark), gold.DIMENSIONS[table](silver_layer(spark, folder, rules), names), table)
+    dimension = gold.DIMENSIONS[table](silver_layer(spark, folder, rules), names)
+    return new_warehouse(spark).full_refresh(table, dimension)
 
 
 def _publish_fact(spark: SparkSession, folder: str, rules: silver.Rules = silver.STANDARD) -> DataFrame:
-    fact = star_of(spark, folder, rules).sales
-    return full_refresh(new_warehouse(spark), fact, gold.FACT_SALES, gold.FACT_PARTITIONING)
+    return new_warehouse(spark).full_refresh(layout.FACT_SALES, star_of(spark, folder, rules).sales)
 
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension from the CRM and two ERP sources, with gapless surrogate keys."""
-    return _publish_dimension(spark, folder, gold.DIM_CUSTOMERS)
+    return _publish_dimension(spark, folder, layout.DIM_CUSTOMERS)
 
 
 def dim_customers_trim_only(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension under the rules that only trim text and want exact gender words."""
-    return _publish_dimension(spark, folder, gold.DIM_CUSTOMERS, silver.TRIM_ONLY)
+    return _publish_dimension(spark, folder, layout.DIM_CUSTOMERS, silver.TRIM_ONLY)
 
 
 def dim_customers_all_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension under the rules that keep every record of an id, and future birth dates."""
-    return _publish_dimension(spark, folder, gold.DIM_CUSTOMERS, silver.KEEP_ALL)
+    return _publish_dimension(spark, folder, layout.DIM_CUSTOMERS, silver.KEEP_ALL)
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
     """The dimension of current products with their categories and gapless surrogate keys."""
-    return _publish_dimension(spark, folder, gold.DIM_PRODUCTS)
+    return _publish_dimension(spark, folder, layout.DIM_PRODUCTS)
 
 
 def dim_products_trim_only(spark: SparkSession, folder: str) -> DataFrame:
     """The product dimension under the rules that keep null costs, raw names and raw categories."""
-    return _publish_dimension(spark, folder, gold.DIM_PRODUCTS, silver.TRIM_ONLY, maintenance_required="maintenance")
+    return _publish_dimension(spark, folder, layout.DIM_PRODUCTS, silver.TRIM_ONLY, maintenance_required="maintenance")
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +58,7 @@ def fact_sales_trim_only(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_gold(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the three tables in one commit, and read sales back with customer and product attributes."""
+    """Publish the three tables together, and read sales back with customer and product attributes."""
     with LoadRun(new_warehouse(spark)) as run:
         star = gold.load_gold(run, silver_layer(spark, folder))
     customer, product = ["customer_id", "country", "gender"], ["product_number", "category", "product_line"]
@@ -86,8 +84,8 @@ def publish_gold_views(spark: SparkSession, folder: str) -> DataFrame:
     source, warehouse = parquet_folder(spark, folder), new_warehouse(spark)
     with LoadRun(warehouse) as run:
         require_success(silver.load_silver(run, source, TODAY, LOAD_TIME))
-    names = views.publish_gold_views(Catalog(warehouse, temporary=True))
+    names = views.publish_gold_views(warehouse)
     before = _view_totals(spark, names, "before")
     delivery = silver.as_stored(schemas.SALES, silver.silver_sales(source(schemas.SALES_DELTA)), DELTA_LOAD_TIME)
-    append_rows(warehouse, delivery, f"silver.{schemas.SALES}")
+    warehouse.append_rows(layout.SILVER[schemas.SALES], delivery)
     return before.unionByName(_view_totals(spark, names, "after"))

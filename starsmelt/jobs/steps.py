@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsmelt import schemas
+from starsmelt import layout, schemas
 from starsmelt.concurrency import run_together
 from starsmelt.jobs.context import LOAD_TIME, TODAY, new_warehouse, raw_table, silver_layer
 from starsmelt.operators import aggregates, cleansing, joins, rows, versions
@@ -168,29 +168,26 @@ def value_domain(spark: SparkSession, folder: str) -> DataFrame:
 def create_table(spark: SparkSession, folder: str) -> DataFrame:
     """Raw sales stored in a table that declares money as whole units, which rounds it on the way in."""
     sales = raw_table(spark, folder, SALES)
-    return tables.create_table(new_warehouse(spark), sales, f"bronze.{SALES}", schemas.SALES_IN_WHOLE_UNITS)
+    return tables.create_table(new_warehouse(spark), layout.BRONZE[SALES], sales, schemas.SALES_IN_WHOLE_UNITS)
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The bronze customer table after loading both deliveries in turn: only the later one is left."""
-    warehouse, table = new_warehouse(spark), f"bronze.{CUSTOMERS}"
-    tables.full_refresh(warehouse, raw_table(spark, folder, CUSTOMERS), table)
-    return tables.full_refresh(warehouse, raw_table(spark, folder, schemas.CUSTOMER_DELTA), table)
+    warehouse, table = new_warehouse(spark), layout.BRONZE[CUSTOMERS]
+    warehouse.full_refresh(table, raw_table(spark, folder, CUSTOMERS))
+    return warehouse.full_refresh(table, raw_table(spark, folder, schemas.CUSTOMER_DELTA))
 
 
 def scan_table(spark: SparkSession, folder: str) -> DataFrame:
     """The ids, keys and costs of a stored product table, without reading its other columns."""
-    warehouse, table = new_warehouse(spark), f"bronze.{PRODUCTS}"
-    tables.full_refresh(warehouse, raw_table(spark, folder, PRODUCTS), table)
+    warehouse, table = new_warehouse(spark), layout.BRONZE[PRODUCTS]
+    warehouse.full_refresh(table, raw_table(spark, folder, PRODUCTS))
     return tables.scan_table(warehouse, table, ["prd_id", "prd_key", "prd_cost"])
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The exact number of rows in each table of a stored bronze layer."""
     warehouse = new_warehouse(spark)
-
-    def store(table: str) -> None:
-        tables.full_refresh(warehouse, raw_table(spark, folder, table), f"bronze.{table}")
-
-    run_together(spark, [partial(store, table) for table in schemas.BRONZE])
+    sources = {table: raw_table(spark, folder, name) for name, table in layout.BRONZE.items()}
+    run_together(spark, [partial(warehouse.full_refresh, table, source) for table, source in sources.items()])
     return tables.table_row_counts(warehouse, "bronze")

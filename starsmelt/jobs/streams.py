@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsmelt import schemas
+from starsmelt import layout, schemas
 from starsmelt.concurrency import run_together
 from starsmelt.jobs.context import new_warehouse, raw_table, silver_layer
 from starsmelt.jobs.ingestion import RESTORED_CSV
@@ -12,7 +12,6 @@ from starsmelt.plans import gold
 from starsmelt.sources.archive import data_lines
 from starsmelt.sources.delimited import LINE
 from starsmelt.sources.folder import parquet_folder
-from starsmelt.sources.tables import full_refresh
 from starsmelt.streaming import customers, sales
 from starsmelt.streaming.replay import replay_files, replay_table
 
@@ -22,19 +21,19 @@ def stream_sales_files(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     lines = data_lines(raw_table(spark, folder, schemas.CSV_ARCHIVE), [schemas.SALES]).select(LINE)
     replay_files(lines, "text", partial(sales.load_sales_files, warehouse, dialect=RESTORED_CSV))
-    return warehouse.read(sales.SILVER_SALES).drop(schemas.LOAD_TIME)
+    return warehouse.read(layout.STREAMED_SALES).drop(schemas.LOAD_TIME)
 
 
 def stream_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the dimensions, then key the later sales delivery to them as it arrives."""
     warehouse, silver = new_warehouse(spark), silver_layer(spark, folder)
 
-    def publish(dimension: str) -> None:
-        full_refresh(warehouse, gold.DIMENSIONS[dimension](silver), dimension)
+    def publish(dimension: layout.Table) -> None:
+        warehouse.full_refresh(dimension, gold.DIMENSIONS[dimension](silver))
 
     run_together(spark, [partial(publish, dimension) for dimension in gold.DIMENSIONS])
     replay_table(raw_table(spark, folder, schemas.SALES_DELTA), partial(sales.load_fact_sales, warehouse))
-    return warehouse.read(gold.FACT_SALES)
+    return warehouse.read(layout.STREAMED_FACT)
 
 
 def stream_latest_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,25 +41,25 @@ def stream_latest_customers(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, source = new_warehouse(spark), parquet_folder(spark, folder)
     records = source(schemas.CUSTOMERS).unionByName(source(schemas.CUSTOMER_DELTA))
     replay_table(records, partial(customers.keep_latest_customers, warehouse))
-    return customers.current_customers(warehouse)
+    return warehouse.read(layout.CURRENT_CUSTOMERS)
 
 
 def stream_dedupe_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Drop the sales lines that the source delivers more than once, however far apart."""
     warehouse = new_warehouse(spark)
     replay_table(raw_table(spark, folder, schemas.SALES), partial(sales.dedupe_sales, warehouse))
-    return warehouse.read(sales.DISTINCT_SALES)
+    return warehouse.read(layout.DISTINCT_SALES)
 
 
 def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Keep daily totals per product, correcting past days when lines come late."""
     warehouse = new_warehouse(spark)
     replay_table(raw_table(spark, folder, schemas.SALES), partial(sales.keep_daily_sales, warehouse))
-    return warehouse.read(sales.DAILY_SALES)
+    return warehouse.read(layout.DAILY_SALES)
 
 
 def stream_sales_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Check sales lines as they arrive, quarantine the failing ones, and count verdicts per month."""
     warehouse = new_warehouse(spark)
     replay_table(raw_table(spark, folder, schemas.SALES), partial(sales.screen_sales, warehouse))
-    return warehouse.read(sales.SALES_VERDICTS)
+    return sales.verdict_counts(warehouse)

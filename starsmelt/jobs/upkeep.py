@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from starsmelt import schemas
+from starsmelt import layout, schemas
 from starsmelt.concurrency import run_together
 from starsmelt.jobs.context import LOAD_TIME, TODAY, new_warehouse, raw_table
 from starsmelt.plans import bronze
 from starsmelt.plans.resume import LoadStopped, load_progress, resume_load
 from starsmelt.sources.folder import parquet_folder
-from starsmelt.sources.load_log import LOG_TABLE, LoadRun, logged_load
-from starsmelt.sources.tables import full_refresh, retype_table, scan_table, update_rows
+from starsmelt.sources.load_log import LoadRun, logged_load, read_log
+from starsmelt.sources.tables import retype_table, update_rows
 from starsmelt.sources.warehouse import Warehouse
 
 # Country values that are corrected in place, compared exactly.
@@ -23,17 +23,17 @@ COUNTRY_PATCHES = {"DE": "Germany", "US": "United States", None: "N/A"}
 DELTA_TABLES = (schemas.CUSTOMER_DELTA, schemas.PRODUCT_DELTA, "erp_loc_delta", schemas.SALES_DELTA)
 
 
-def _stored_copy(spark: SparkSession, folder: str, table: str) -> tuple[Warehouse, str]:
-    warehouse, name = new_warehouse(spark), f"bronze.{table}"
-    full_refresh(warehouse, raw_table(spark, folder, table), name)
-    return warehouse, name
+def _stored_copy(spark: SparkSession, folder: str, name: str) -> tuple[Warehouse, layout.Table]:
+    warehouse, table = new_warehouse(spark), layout.BRONZE[name]
+    warehouse.full_refresh(table, raw_table(spark, folder, name))
+    return warehouse, table
 
 
 def purge_undated_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Delete the customer records without a valid create date from a stored bronze table."""
     warehouse, table = _stored_copy(spark, folder, schemas.CUSTOMERS)
     bronze.purge_undated_customers(warehouse)
-    return scan_table(warehouse, table)
+    return warehouse.read(table)
 
 
 def patch_country_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,36 +41,32 @@ def patch_country_codes(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, table = _stored_copy(spark, folder, schemas.LOCATIONS)
     patches = [(F.col("cntry").eqNullSafe(old), {"cntry": new}) for old, new in COUNTRY_PATCHES.items()]
     update_rows(warehouse, table, patches)
-    return scan_table(warehouse, table)
+    return warehouse.read(table)
 
 
 def retype_sales_money(spark: SparkSession, folder: str) -> DataFrame:
     """Change a stored sales table from decimal money to whole units."""
     warehouse, table = _stored_copy(spark, folder, schemas.SALES)
     retype_table(warehouse, table, {"sls_sales": IntegerType(), "sls_price": IntegerType()})
-    return scan_table(warehouse, table)
+    return warehouse.read(table)
 
 
 def logged_delta_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Load a quarterly delivery twice and return the log, in which a table that didn't come shows as failed."""
     source, warehouse = parquet_folder(spark, folder), new_warehouse(spark)
+    sources = {layout.Table("bronze", name): partial(source, name) for name in DELTA_TABLES}
     for _ in range(2):
         with LoadRun(warehouse) as run:
-            loads = [partial(logged_load, run, f"bronze.{table}", partial(source, table)) for table in DELTA_TABLES]
-            run_together(spark, loads)
-    return scan_table(warehouse, LOG_TABLE, ["run_no", "table_name", "status", "rows_loaded", "load_time", "message"])
+            run_together(spark, [partial(logged_load, run, table, rows) for table, rows in sources.items()])
+    return read_log(warehouse).select("run_no", "table_name", "status", "rows_loaded", "load_time", "message")
 
 
 def resume_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stop a load inside its sales step, restart it twice, and report which run finished each table."""
-    root, bronze_tables, load_id = new_warehouse(spark).root, parquet_folder(spark, folder), TODAY.isoformat()
-
-    def start(stop_during: str | None = None) -> None:
-        reopened = Warehouse(spark, root)
-        resume_load(reopened, bronze_tables, load_id, TODAY, LOAD_TIME, must_stop=lambda step: step == stop_during)
-
+    warehouse, load_id = new_warehouse(spark), TODAY.isoformat()
+    start = partial(resume_load, warehouse, parquet_folder(spark, folder), load_id, TODAY, LOAD_TIME)
     with suppress(LoadStopped):
-        start(stop_during="silver_sales")
+        start(must_stop=lambda step: step == "silver_sales")
     start()
     start()
-    return load_progress(Warehouse(spark, root), load_id)
+    return load_progress(warehouse, load_id)

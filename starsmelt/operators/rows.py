@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType
+from pyspark.sql.types import DataType, FractionalType, IntegralType, StructType
 
 from starsmelt.operators.cleansing import null_zero_dates
 
@@ -62,3 +62,9 @@ def retype_columns(df: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
             loses_fraction = isinstance(actual, FractionalType) and isinstance(wanted, IntegralType)
             converted[column] = (F.round(column) if loses_fraction else F.col(column)).cast(wanted)
     return df.withColumns(converted) if converted else df
+
+
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """The declared columns, in order and converted to their declared types."""
+    converted = retype_columns(df, {field.name: field.dataType for field in schema})
+    return converted if df.columns == schema.names else converted.select(*schema.names)

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsmelt import schemas
+from starsmelt import layout, schemas
 from starsmelt.concurrency import run_together
 from starsmelt.operators.frames import literal_rows
 from starsmelt.sources.delimited import CSV, Dialect, read_extract
@@ -16,45 +16,46 @@ from starsmelt.sources.tables import delete_rows, table_row_counts
 from starsmelt.sources.warehouse import Warehouse
 
 
+class BronzeLoad(NamedTuple):
+    """The logged outcome of each table's load, and how many rows were then purged, by table."""
+
+    outcomes: list[LogEntry]
+    rows_purged: dict[str, int]
+
+
 def extracts_in(folder: str) -> dict[str, str]:
     """Where to find each extract in a delivery folder: in the files or subfolders named after its table."""
-    return {table: f"{folder}/{table}*" for table in schemas.BRONZE}
+    return {name: f"{folder}/{name}*" for name in schemas.BRONZE}
 
 
 def purge_undated_customers(warehouse: Warehouse) -> int:
     """Delete the bronze customer records whose create date was blank or zero; returns how many went."""
-    return delete_rows(warehouse, f"bronze.{schemas.CUSTOMERS}", F.isnull("cst_create_date"))
-
-
-class BronzeLoad(NamedTuple):
-    """The logged outcome of each table's load, and how many rows were then purged from it."""
-
-    outcomes: list[LogEntry]
-    rows_purged: list[int]
+    return delete_rows(warehouse, layout.BRONZE[schemas.CUSTOMERS], F.isnull("cst_create_date"))
 
 
 def load_bronze(run: LoadRun, extracts: Mapping[str, str], dialect: Dialect = CSV) -> BronzeLoad:
     """Replace the bronze table of each extract from its files, then purge undated customers.
 
-    The tables load side by side and without a shuffle. One that fails keeps its old content and doesn't
-    stop the others.
+    ``extracts`` gives a file, folder or glob pattern per table. The tables load side by side and without a
+    shuffle. One that fails keeps its old content and doesn't stop the others.
     """
+    spark, rows_purged = run.warehouse.spark, dict.fromkeys(extracts, 0)
 
-    def load(table: str) -> tuple[LogEntry, int]:
-        rows = partial(read_extract, run.warehouse.spark, extracts[table], schemas.BRONZE[table], dialect)
-        outcome = logged_load(run, f"bronze.{table}", rows)
-        needs_purge = table == schemas.CUSTOMERS and outcome.status == SUCCESS
-        return outcome, purge_undated_customers(run.warehouse) if needs_purge else 0
+    def load(name: str) -> LogEntry:
+        rows = partial(read_extract, spark, extracts[name], schemas.BRONZE[name], dialect)
+        outcome = logged_load(run, layout.BRONZE[name], rows)
+        if name == schemas.CUSTOMERS and outcome.status == SUCCESS:
+            rows_purged[name] = purge_undated_customers(run.warehouse)
+        return outcome
 
-    results = run_together(run.warehouse.spark, [partial(load, table) for table in extracts])
-    return BronzeLoad([outcome for outcome, _ in results], [purged for _, purged in results])
+    return BronzeLoad(run_together(spark, [partial(load, name) for name in extracts]), rows_purged)
 
 
 def bronze_summary(warehouse: Warehouse, load: BronzeLoad) -> DataFrame:
     """Per table, what the load logged beside the exact number of rows that are now stored."""
     logged = literal_rows(
         warehouse.spark,
-        [outcome._asdict() | {"rows_purged": purged} for outcome, purged in zip(*load)],
+        [outcome._asdict() | {"rows_purged": load.rows_purged[outcome.table_name]} for outcome in load.outcomes],
         "table_name string, status string, rows_loaded bigint, bad_lines bigint, rows_purged bigint",
     )
     stored = table_row_counts(warehouse, "bronze").withColumnRenamed("row_count", "rows_stored")

@@ -12,16 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsmelt import schemas
 from starsmelt.concurrency import run_together
+from starsmelt.layout import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
 from starsmelt.operators.cleansing import prefer_source, rename_columns
 from starsmelt.operators.joins import KeyLookup, enrich, integrate_sources, resolve_keys
 from starsmelt.operators.ordering import surrogate_keys
 from starsmelt.operators.rows import current_versions
 from starsmelt.sources.folder import Tables
 from starsmelt.sources.load_log import LoadRun
-from starsmelt.sources.warehouse import Snapshot, by_quarter
-
-DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES = "gold.dim_customers", "gold.dim_products", "gold.fact_sales"
-FACT_PARTITIONING = by_quarter("order_date")
+from starsmelt.sources.warehouse import Warehouse
 
 # The business name of each source column, in the order of the published tables.
 CUSTOMER_COLUMNS = {
@@ -152,19 +150,16 @@ def build_star(spark: SparkSession, silver: Tables) -> Star:
     return _UnpublishedStar(customers, products, fact_sales(sales, products, customers), sales)
 
 
-def read_star(snapshot: Snapshot) -> Star:
-    """The published star. Coming from one snapshot, its keys agree even while a load is running."""
-    return Star(*map(snapshot.read, (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES)))
+def read_star(warehouse: Warehouse) -> Star:
+    """The published star."""
+    return Star(warehouse.read(DIM_CUSTOMERS), warehouse.read(DIM_PRODUCTS), warehouse.read(FACT_SALES))
 
 
 def load_gold(run: LoadRun, silver: Tables) -> Star:
-    """Replace both dimensions and the fact in one commit, and return them as read back."""
+    """Write both dimensions and the fact, publish them together once all three are complete, and read them back."""
+    spark = run.warehouse.spark
     with run.attempt(DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES) as attempt:
-        star = build_star(run.warehouse.spark, silver)
-        writes = [
-            partial(attempt.replace, DIM_CUSTOMERS, star.customers),
-            partial(attempt.replace, DIM_PRODUCTS, star.products),
-            partial(attempt.replace, FACT_SALES, star.sales, FACT_PARTITIONING),
-        ]
-        run_together(run.warehouse.spark, writes)
-    return read_star(attempt.transaction)
+        star = build_star(spark, silver)
+        tables = {DIM_CUSTOMERS: star.customers, DIM_PRODUCTS: star.products, FACT_SALES: star.sales}
+        run_together(spark, [partial(attempt.stage, table, rows) for table, rows in tables.items()])
+    return read_star(run.warehouse)

@@ -2,49 +2,63 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsmelt.concurrency import run_together
+from starsmelt.functions.faults import any_of
 from starsmelt.functions.keys import product_number
+from starsmelt.layout import HELD_SALES, RELEASED_SALES
 from starsmelt.operators.joins import flag_matches
-from starsmelt.sources.tables import append_rows
+from starsmelt.sources.deliveries import file_under_delivery, mark_applied, was_applied
 from starsmelt.sources.warehouse import Warehouse
 
-HELD_SALES, RELEASED_SALES = "silver.crm_sales_held", "silver.crm_sales_released"
-
 # A member is known when its sale arrives, or comes late, or is still missing.
 KNOWN, LATE, MISSING = "known", "late", "missing"
 
-_STATES = ("customer_state", "product_state")
-_INCOMPLETE = f"'{MISSING}' IN (customer_state, product_state)"
+# Each state column, and the flag that says whether a lookup found its member.
+_FOUND = {"customer_state": "_found_customer", "product_state": "_found_product"}
+
+
+def _lacks_a_member() -> Column:
+    return any_of(F.col(state) == MISSING for state in _FOUND)
 
 
-def _find_members(lines: DataFrame, customers: DataFrame, products: DataFrame, state: str) -> DataFrame:
-    """Give ``state`` to the missing members that the raw customer and product records supply."""
+def _find_members(lines: DataFrame, customers: DataFrame, products: DataFrame, new_state: str) -> DataFrame:
+    """Give ``new_state`` to the missing members that the raw customer and product records supply."""
     numbers = products.select(product_number(F.col("prd_key")).alias("sls_prd_key"))
-    members = {"customer_state": (customers, ("sls_cust_id", "cst_id")), "product_state": (numbers, "sls_prd_key")}
-    lines = flag_matches(lines, {f"_found_{name}": members[name] for name in _STATES})
-    updates = {name: F.expr(f"IF({name} = '{MISSING}' AND _found_{name}, '{state}', {name})") for name in _STATES}
-    return lines.withColumns(updates).drop(*[f"_found_{name}" for name in _STATES])
+    lookups = {"_found_customer": (customers, ("sls_cust_id", "cst_id")), "_found_product": (numbers, "sls_prd_key")}
+    states = {
+        state: F.when((F.col(state) == MISSING) & F.col(found), new_state).otherwise(F.col(state))
+        for state, found in _FOUND.items()
+    }
+    return flag_matches(lines, lookups).withColumns(states).drop(*lookups)
 
 
 def hold_unmatched_sales(
     warehouse: Warehouse, sales: DataFrame, customers: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Add the cleaned lines that lack a member to the holding table, and return the lines that may go on."""
-    unchecked = sales.withColumns(dict.fromkeys(_STATES, F.lit(MISSING)))
+    unchecked = sales.withColumns(dict.fromkeys(_FOUND, F.lit(MISSING)))
     checked = _find_members(unchecked, customers, products, KNOWN)
-    append_rows(warehouse, checked.where(_INCOMPLETE), HELD_SALES)
-    return checked.where(f"NOT {_INCOMPLETE}").drop(*_STATES)
-
-
-def release_held_sales(warehouse: Warehouse, customers: DataFrame, products: DataFrame) -> None:
-    """Recheck only the held lines against a later delivery, and move the complete ones out in one commit."""
-    with warehouse.transaction() as transaction:
-        checked = _find_members(transaction.read(HELD_SALES), customers, products, LATE)
-        moves = [
-            partial(transaction.append, RELEASED_SALES, checked.where(f"NOT {_INCOMPLETE}")),
-            partial(transaction.replace, HELD_SALES, checked.where(_INCOMPLETE)),
-        ]
-        run_together(warehouse.spark, moves)
+    warehouse.append_rows(HELD_SALES, checked.where(_lacks_a_member()))
+    return checked.where(~_lacks_a_member()).drop(*_FOUND)
+
+
+def release_held_sales(warehouse: Warehouse, customers: DataFrame, products: DataFrame, delivery: str) -> None:
+    """Recheck only the held lines against the members of a later delivery, and move the complete ones out.
+
+    A line leaves the holding table only after it is stored as released. After a failure, just run this again.
+    """
+    if was_applied(warehouse, HELD_SALES, delivery):
+        return
+    checked = _find_members(warehouse.read(HELD_SALES), customers, products, LATE)
+    still_held, _ = run_together(
+        warehouse.spark,
+        [
+            partial(warehouse.stage, HELD_SALES, checked.where(_lacks_a_member())),
+            partial(file_under_delivery, warehouse, RELEASED_SALES, checked.where(~_lacks_a_member()), delivery),
+        ],
+    )
+    warehouse.repoint(still_held)
+    mark_applied(warehouse, HELD_SALES, delivery)

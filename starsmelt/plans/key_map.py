@@ -1,25 +1,26 @@
 """Surrogate keys that never shift, for consumers that can't reload their facts with every new member."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starsmelt.layout import Table
 from starsmelt.operators.joins import orphan_rows
 from starsmelt.operators.ordering import surrogate_keys
 from starsmelt.operators.rows import drop_null_keys
 from starsmelt.sources.warehouse import Warehouse
 
 
-def extend_key_map(warehouse: Warehouse, table: str, members: DataFrame, natural_key: str, key: str) -> DataFrame:
+def extend_key_map(warehouse: Warehouse, table: Table, members: DataFrame, natural_key: str, key: str) -> DataFrame:
     """Append the members that the stored map lacks, numbered on from its last key in ascending order.
 
     The first call creates the map. Returns the added pairs of ``key`` and ``natural_key``.
     """
     newcomers = drop_null_keys(members.select(natural_key), [natural_key]).distinct()
     last_key = 0
-    with warehouse.transaction() as transaction:
-        if table in transaction.tables:
-            stored = transaction.read(table)
-            newcomers = orphan_rows(newcomers, stored, natural_key)
-            (last_key,) = stored.selectExpr(f"coalesce(max({key}), 0)").first()
-        added = surrogate_keys(newcomers, key, [natural_key], first=last_key + 1)
-        transaction.append(table, added)
+    if warehouse.has(table):
+        stored = warehouse.read(table)
+        newcomers = orphan_rows(newcomers, stored, natural_key)
+        last_key = stored.select(F.max(key)).first()[0] or 0
+    added = surrogate_keys(newcomers, key, [natural_key], first=last_key + 1)
+    warehouse.append_rows(table, added)
     return added

@@ -1,121 +1,132 @@
 """Merge a later delivery into the stored tables, instead of reloading all history.
 
-Each merge is one commit, so readers keep the old content until it is complete, and merging the same delivery
-again changes nothing. Rows that can't be matched for lack of a key are added to a ``reject`` table.
+A merge writes all of its new files before it points the table at any, so readers keep the old content until
+then. Merging the same delivery again changes nothing, which is also how an interrupted merge is finished.
+Rows that can't be matched for lack of a key go to a ``reject`` table.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsmelt import schemas
+from starsmelt import layout
 from starsmelt.concurrency import run_together
 from starsmelt.functions.keys import product_number
 from starsmelt.operators.joins import enrich, orphan_rows, referenced_rows
 from starsmelt.plans.gold import Star, load_gold
-from starsmelt.plans.silver import as_stored, silver_customers, silver_products, silver_sales
+from starsmelt.plans.silver import STANDARD, Rules, as_stored, clean
+from starsmelt.schemas import CUSTOMER_DELTA, CUSTOMERS, PRODUCT_DELTA, PRODUCTS, SALES, SALES_DELTA
 from starsmelt.scratch import materialize
+from starsmelt.sources.deliveries import file_under_delivery, mark_applied, was_applied
 from starsmelt.sources.folder import Tables
 from starsmelt.sources.load_log import LoadRun
-from starsmelt.sources.warehouse import Transaction, Warehouse
+from starsmelt.sources.warehouse import Warehouse, partitions_of
 
-BRONZE_PRODUCTS, SILVER_PRODUCTS = f"bronze.{schemas.PRODUCTS}", f"silver.{schemas.PRODUCTS}"
-SILVER_CUSTOMERS, SILVER_SALES = f"silver.{schemas.CUSTOMERS}", f"silver.{schemas.SALES}"
-REJECTED_PRODUCTS, REJECTED_SALES = f"reject.{schemas.PRODUCTS}", f"reject.{schemas.SALES}"
 
-
-def _is_first_merge(transaction: Transaction, table: str, delivery: str) -> bool:
-    """Note the delivery in the merge's own commit. A rerun then can't undo a newer one or repeat its rejects."""
-    marker = f"merged/{table}/{delivery}"
-    is_first = marker not in transaction.markers
-    transaction.markers[marker] = True
-    return is_first
-
-
-def merge_customers(warehouse: Warehouse, raw: DataFrame, load_time: datetime | None = None) -> DataFrame:
+def merge_customers(
+    warehouse: Warehouse, raw: DataFrame, load_time: datetime | None = None, rules: Rules = STANDARD
+) -> DataFrame:
     """Insert new customers, and replace stored ones by strictly later records; stale records are ignored.
 
     Returns each changed ``cst_id`` with its ``merge_action``, ``inserted`` or ``updated``.
     """
-    delivered = as_stored(schemas.CUSTOMERS, silver_customers(raw), load_time)
-    action = """CASE
-        WHEN stored IS NULL THEN 'inserted'
-        WHEN coalesce(cst_create_date > stored.cst_create_date, cst_create_date IS NOT NULL) THEN 'updated'
-    END AS merge_action"""
-    with warehouse.transaction() as transaction:
-        target = transaction.read(SILVER_CUSTOMERS)
-        compared = enrich(delivered, target.selectExpr("cst_id", "struct(cst_create_date) AS stored"), "cst_id")
-        judged = compared.selectExpr(*delivered.columns, action)
-        changes = materialize(judged.where("merge_action IS NOT NULL"), "customer-changes")
-        if not changes.isEmpty():
-            merged = orphan_rows(target, changes, "cst_id").unionByName(changes.drop("merge_action"))
-            transaction.replace_partitions(SILVER_CUSTOMERS, merged, partitions=None)
+    if not rules.dedupe_customers:
+        raise ValueError("Customers can only be merged under rules that keep one record per id.")
+    table = layout.SILVER[CUSTOMERS]
+    stored = warehouse.read(table)
+    delivered = as_stored(CUSTOMERS, clean(CUSTOMERS, raw, rules=rules), load_time)
+
+    known = stored.select("cst_id", F.lit(True).alias("_is_stored"), F.col("cst_create_date").alias("_stored_date"))
+    is_later = F.coalesce(F.col("cst_create_date") > F.col("_stored_date"), F.isnotnull("cst_create_date"))
+    action = F.when(F.isnull("_is_stored"), "inserted").when(is_later, "updated")
+    judged = enrich(delivered, known, "cst_id").select(*delivered.columns, action.alias("merge_action"))
+    changes = materialize(judged.where(F.isnotnull("merge_action")), "customer-changes")
+    if not changes.isEmpty():
+        warehouse.rewrite(table, orphan_rows(stored, changes, "cst_id").unionByName(changes.drop("merge_action")))
     return changes.select("cst_id", "merge_action")
 
 
-def merge_sales(warehouse: Warehouse, raw: DataFrame, delivery: str, load_time: datetime | None = None) -> None:
+def merge_sales(
+    warehouse: Warehouse, raw: DataFrame, delivery: str, load_time: datetime | None = None, rules: Rules = STANDARD
+) -> None:
     """Replace each order of the named delivery as a whole, so that it may lose lines or move to another date.
 
     One scan of two columns finds the partitions that hold or receive such orders; only they are rewritten.
     """
-    with warehouse.transaction() as transaction:
-        if not _is_first_merge(transaction, SILVER_SALES, delivery):
-            return
-        delivered = as_stored(schemas.SALES, silver_sales(raw), load_time)
-        has_number = F.expr("coalesce(sls_ord_num, '') <> ''")
-        orders, rejects = delivered.where(has_number), delivered.where(~has_number)
+    table = layout.SILVER[SALES]
+    if was_applied(warehouse, table, delivery):
+        return
+    delivered = as_stored(SALES, clean(SALES, raw, rules=rules), load_time)
+    has_number = F.coalesce("sls_ord_num", F.lit("")) != ""
+    orders, rejects = delivered.where(has_number), delivered.where(~has_number)
 
-        def replace_orders() -> None:
-            superseded = referenced_rows(transaction.read(SILVER_SALES), orders, "sls_ord_num")
-            partitions = transaction.partitions_of(SILVER_SALES, superseded.unionByName(orders))
-            kept = orphan_rows(transaction.read(SILVER_SALES, partitions), orders, "sls_ord_num")
-            transaction.replace_partitions(SILVER_SALES, kept.unionByName(orders), partitions)
+    def replace_orders() -> None:
+        superseded = referenced_rows(warehouse.read(table), orders, "sls_ord_num")
+        partitions = partitions_of(table, superseded.unionByName(orders))
+        kept = orphan_rows(warehouse.read(table, partitions), orders, "sls_ord_num")
+        warehouse.rewrite(table, kept.unionByName(orders), partitions)
 
-        reject = partial(transaction.append, REJECTED_SALES, rejects.withColumn("dwh_delivery", F.lit(delivery)))
-        run_together(warehouse.spark, [replace_orders, reject])
+    set_aside = partial(file_under_delivery, warehouse, layout.REJECTED_SALES, rejects, delivery)
+    run_together(warehouse.spark, [replace_orders, set_aside])
+    mark_applied(warehouse, table, delivery)
 
 
 def merge_product_versions(
-    warehouse: Warehouse, raw: DataFrame, delivery: str, load_time: datetime | None = None
+    warehouse: Warehouse, raw: DataFrame, delivery: str, load_time: datetime | None = None, rules: Rules = STANDARD
 ) -> None:
     """Add the named delivery's versions, in the place of any with the same ``prd_id``, and close them again.
 
     A new version ends the open one, and a backdated one shortens its predecessor. Raw values decide the order
-    of versions, so bronze takes the delivery first, and the silver rows of each product that gained or lost
+    of versions, so bronze takes the delivery too, and the silver rows of each product that gained or lost
     a version are derived from it anew. All other silver rows are copied.
     """
-    with warehouse.transaction() as transaction:
-        if not _is_first_merge(transaction, SILVER_PRODUCTS, delivery):
-            return
-        versions, rejects = raw.where("prd_id IS NOT NULL"), raw.where("prd_id IS NULL")
-        history = transaction.read(BRONZE_PRODUCTS)
-        merged = orphan_rows(history, versions, "prd_id").unionByName(versions)
-
-        # Versions without a key form one history too, so their product has to be a value that can match.
-        raw_product = F.coalesce(product_number(F.col("prd_key")), F.lit("")).alias("product")
-        affected = referenced_rows(history, versions, "prd_id").unionByName(versions).select(raw_product)
-        reopened = referenced_rows(merged.select("*", raw_product), affected, "product").drop("product")
-        stored = transaction.read(SILVER_PRODUCTS).selectExpr("*", "coalesce(prd_key, '') AS product")
-        untouched = orphan_rows(stored, affected, "product").drop("product")
-        closed_again = as_stored(schemas.PRODUCTS, silver_products(reopened), load_time)
-        writes = [
-            partial(transaction.replace, BRONZE_PRODUCTS, merged),
-            partial(transaction.replace, SILVER_PRODUCTS, untouched.unionByName(closed_again)),
-            partial(transaction.append, REJECTED_PRODUCTS, rejects.withColumn("dwh_delivery", F.lit(delivery))),
-        ]
-        run_together(warehouse.spark, writes)
-
-
-def apply_delivery(warehouse: Warehouse, tables: Tables, delivery: str, load_time: datetime | None = None) -> Star:
+    bronze, silver = layout.BRONZE[PRODUCTS], layout.SILVER[PRODUCTS]
+    if was_applied(warehouse, silver, delivery):
+        return
+    versions, rejects = raw.where(F.isnotnull("prd_id")), raw.where(F.isnull("prd_id"))
+    history = warehouse.read(bronze)
+    merged = orphan_rows(history, versions, "prd_id").unionByName(versions)
+
+    # Versions without a key form one history too, so their product has to be a value that can match.
+    raw_product = F.coalesce(product_number(F.col("prd_key")), F.lit("")).alias("product")
+    affected = referenced_rows(history, versions, "prd_id").unionByName(versions).select(raw_product)
+    reopened = referenced_rows(merged.select("*", raw_product), affected, "product").drop("product")
+    stored = warehouse.read(silver).withColumn("product", F.coalesce("prd_key", F.lit("")))
+    untouched = orphan_rows(stored, affected, "product").drop("product")
+    closed_again = as_stored(PRODUCTS, clean(PRODUCTS, reopened, rules=rules), load_time)
+
+    new_silver, new_bronze, _ = run_together(
+        warehouse.spark,
+        [
+            partial(warehouse.stage, silver, untouched.unionByName(closed_again)),
+            partial(warehouse.stage, bronze, merged),
+            partial(file_under_delivery, warehouse, layout.REJECTED_PRODUCTS, rejects, delivery),
+        ],
+    )
+    # Bronze goes last: a rerun needs its old rows to see which products have lost a version.
+    warehouse.repoint(new_silver)
+    warehouse.repoint(new_bronze)
+    mark_applied(warehouse, silver, delivery)
+
+
+def apply_delivery(
+    warehouse: Warehouse, deltas: Tables, delivery: str, load_time: datetime | None = None, rules: Rules = STANDARD
+) -> Star:
     """Merge a delivery's three delta tables and publish the star again. After a failure, just run it again."""
-    load_time = load_time or datetime.now()
-    merges = [
-        partial(merge_customers, warehouse, tables(schemas.CUSTOMER_DELTA), load_time),
-        partial(merge_product_versions, warehouse, tables(schemas.PRODUCT_DELTA), delivery, load_time),
-        partial(merge_sales, warehouse, tables(schemas.SALES_DELTA), delivery, load_time),
-    ]
+    options = {"load_time": load_time or datetime.now(), "rules": rules}
+    merges = {
+        CUSTOMERS: lambda: merge_customers(warehouse, deltas(CUSTOMER_DELTA), **options),
+        PRODUCTS: lambda: merge_product_versions(warehouse, deltas(PRODUCT_DELTA), delivery, **options),
+        SALES: lambda: merge_sales(warehouse, deltas(SALES_DELTA), delivery, **options),
+    }
     with LoadRun(warehouse) as run:
-        run_together(warehouse.spark, merges)
-        return load_gold(run, warehouse.snapshot().layer("silver"))
+
+        def logged(name: str, merge: Callable[[], object]) -> None:
+            with run.attempt(layout.SILVER[name]):
+                merge()
+
+        run_together(warehouse.spark, [partial(logged, name, merge) for name, merge in merges.items()])
+        return load_gold(run, warehouse.layer(layout.SILVER))

@@ -24,6 +24,7 @@ from starsmelt.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PR
 from starsmelt.sources.folder import Tables
 
 ASSERTION, LISTING = "assertion", "listing"
+OK = "ok"
 EARLIEST_BIRTHDATE = date(1924, 1, 1)
 CATEGORY_TEXTS = ("cat", "subcat", "maintenance")
 
@@ -157,7 +158,7 @@ def with_verdict(raw: DataFrame) -> DataFrame:
         F.when(faults.bad_int_date("_raw_due_date"), "bad_due_date")
         .when(faults.out_of_order("sls_order_dt", ["sls_ship_dt", "sls_due_dt"]), "date_order")
         .when(faults.inconsistent_amount(*SALES_MEASURES), "bad_amount")
-        .otherwise("ok")
+        .otherwise(OK)
     )
     lines = silver_sales(raw.selectExpr("*", "sls_due_dt AS _raw_due_date"))
     return lines.withColumn("verdict", verdict).drop("_raw_due_date")

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import date, datetime
 
-from starsmelt import schemas
+from starsmelt import layout, schemas
 from starsmelt.concurrency import run_together
 from starsmelt.plans.bronze import load_bronze
 from starsmelt.plans.gold import Star, load_gold
@@ -13,8 +13,6 @@ from starsmelt.sources.delimited import CSV, Dialect
 from starsmelt.sources.load_log import LoadRun, logged_load, require_success
 from starsmelt.sources.warehouse import Warehouse
 
-SILVER_REPORT, GOLD_REPORT = "audit.silver_quality", "audit.gold_quality"
-
 
 def refresh_warehouse(
     warehouse: Warehouse,
@@ -29,21 +27,20 @@ def refresh_warehouse(
     What the checks find doesn't stop the run. A table that can't be loaded does, before the next layer, so
     that gold never mixes two deliveries. Running again on the same files changes nothing but the log.
     """
+    bronze, silver = warehouse.layer(layout.BRONZE), warehouse.layer(layout.SILVER)
     with LoadRun(warehouse) as run:
         require_success(load_bronze(run, extracts, dialect).outcomes)
-        bronze = warehouse.snapshot().layer("bronze")
         run.save()
-
         require_success(load_silver(run, bronze, as_of, load_time, rules))
-        silver = warehouse.snapshot().layer("silver")
 
         def audit_silver() -> None:
             run.save()
-            logged_load(run, SILVER_REPORT, lambda: silver_quality_report(silver, bronze, as_of))
+            logged_load(run, layout.SILVER_QUALITY, lambda: silver_quality_report(silver, bronze, as_of))
 
         def load_and_audit_gold() -> Star:
             star = load_gold(run, silver)
-            logged_load(run, GOLD_REPORT, lambda: gold_quality_report(star, bronze(schemas.SALES)))
+            logged_load(run, layout.GOLD_QUALITY, lambda: gold_quality_report(star, bronze(schemas.SALES)))
             return star
 
-        return run_together(warehouse.spark, [load_and_audit_gold, audit_silver])[0]
+        published, _ = run_together(warehouse.spark, [load_and_audit_gold, audit_silver])
+    return published

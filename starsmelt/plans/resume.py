@@ -1,7 +1,7 @@
 """A silver and gold load that can be stopped at any point and picked up again by another process.
 
-Each step's table and the marker that calls it finished are one commit. So a step is either done or has left
-no visible trace, and a restart needs nothing but the warehouse's storage.
+A step publishes its table only when that is completely written, and is then recorded as finished, together with
+the folder that it wrote. So a restart needs nothing but the warehouse's storage, not even its catalog.
 """
 
 from collections.abc import Callable
@@ -9,13 +9,19 @@ from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starsmelt import schemas
+from starsmelt import layout, schemas
+from starsmelt.layout import Table
+from starsmelt.operators.aggregates import total
 from starsmelt.operators.frames import literal_rows, union_all
 from starsmelt.plans import gold, silver
 from starsmelt.sources.folder import Tables
 from starsmelt.sources.load_log import LoadRun
-from starsmelt.sources.warehouse import Snapshot, Warehouse
+from starsmelt.sources.warehouse import Draft, Warehouse
+
+_RECORD_COLUMNS = "load_id string, step string, run_no int, folder string, columns string"
+_PROGRESS_COLUMNS = "step_no int, table_name string, finished_in_run int, row_count bigint, sales_total bigint"
 
 
 class LoadStopped(RuntimeError):
@@ -26,38 +32,66 @@ class Step(NamedTuple):
     """A table to build. ``amount`` is the column whose sum serves as the table's control total."""
 
     name: str
-    table: str
-    partition_by: str | None = None
+    table: Table
     amount: str | None = None
 
 
+class Finished(NamedTuple):
+    """The run that finished a step, and what it wrote."""
+
+    run_no: int
+    draft: Draft
+
+
+# New dimensions wait in a layer of their own until the fact that fits them is ready.
+_CUSTOMER_STEP = Step("dim_customers", layout.DIM_CUSTOMERS._replace(layer="staging"))
+_PRODUCT_STEP = Step("dim_products", layout.DIM_PRODUCTS._replace(layer="staging"))
+_FACT_STEP = Step("fact_sales", layout.FACT_SALES, "sales_amount")
+
 STEPS = (
-    Step("silver_customers", f"silver.{schemas.CUSTOMERS}"),
-    Step("silver_products", f"silver.{schemas.PRODUCTS}"),
-    Step("silver_sales", f"silver.{schemas.SALES}", silver.PARTITIONING[schemas.SALES], "sls_sales"),
-    Step("silver_demographics", f"silver.{schemas.DEMOGRAPHICS}"),
-    Step("silver_locations", f"silver.{schemas.LOCATIONS}"),
-    Step("silver_categories", f"silver.{schemas.CATEGORIES}"),
-    Step("dim_customers", gold.DIM_CUSTOMERS),
-    Step("dim_products", gold.DIM_PRODUCTS),
-    Step("fact_sales", gold.FACT_SALES, gold.FACT_PARTITIONING, "sales_amount"),
+    Step("silver_customers", layout.SILVER[schemas.CUSTOMERS]),
+    Step("silver_products", layout.SILVER[schemas.PRODUCTS]),
+    Step("silver_sales", layout.SILVER[schemas.SALES], "sls_sales"),
+    Step("silver_demographics", layout.SILVER[schemas.DEMOGRAPHICS]),
+    Step("silver_locations", layout.SILVER[schemas.LOCATIONS]),
+    Step("silver_categories", layout.SILVER[schemas.CATEGORIES]),
+    _CUSTOMER_STEP,
+    _PRODUCT_STEP,
+    _FACT_STEP,
 )
 
 
-def _marker(load_id: str, step: Step) -> str:
-    return f"finished/{load_id}/{step.name}"
+def _finished_steps(warehouse: Warehouse, load_id: str) -> dict[Step, Finished]:
+    """The load's records, of which there is at most one per step."""
+    steps = {step.name: step for step in STEPS}
+    records = warehouse.open_journal(layout.FINISHED_STEPS, _RECORD_COLUMNS).where(F.col("load_id") == load_id)
+    return {
+        steps[name]: Finished(run_no, Draft(steps[name].table, folder, columns))
+        for _, name, run_no, folder, columns in records.collect()
+    }
 
 
-def _staged(table: str) -> str:
-    """Where a step writes. New dimensions wait under another name until the fact that fits them is ready."""
-    return table.replace("gold.", "staging.") if table in gold.DIMENSIONS else table
+def _record(warehouse: Warehouse, load_id: str, step: Step, finished: Finished) -> None:
+    record = {
+        "load_id": load_id,
+        "step": step.name,
+        "run_no": finished.run_no,
+        "folder": finished.draft.folder,
+        "columns": finished.draft.columns,
+    }
+    warehouse.append_rows(layout.FINISHED_STEPS, literal_rows(warehouse.spark, [record], _RECORD_COLUMNS))
 
 
-def _gold_rows(table: str, stored: Snapshot) -> DataFrame:
-    if table in gold.DIMENSIONS:
-        return gold.DIMENSIONS[table](stored.layer("silver"))
-    products, customers = stored.read(_staged(gold.DIM_PRODUCTS)), stored.read(_staged(gold.DIM_CUSTOMERS))
-    return gold.fact_sales(stored.read(f"silver.{schemas.SALES}"), products, customers)
+def _rows_of(step: Step, warehouse: Warehouse, cleaned: Tables, load_time: datetime) -> DataFrame:
+    stored = warehouse.layer(layout.SILVER)
+    if step == _CUSTOMER_STEP:
+        return gold.customer_dimension(stored)
+    if step == _PRODUCT_STEP:
+        return gold.product_dimension(stored)
+    if step == _FACT_STEP:
+        products, customers = warehouse.read(_PRODUCT_STEP.table), warehouse.read(_CUSTOMER_STEP.table)
+        return gold.fact_sales(stored(schemas.SALES), products, customers)
+    return silver.as_stored(step.table.name, cleaned(step.table.name), load_time)
 
 
 def resume_load(
@@ -74,46 +108,38 @@ def resume_load(
     ``must_stop`` is asked with the step's name after its files are written and before they are published,
     for example whether the maintenance window has closed. If so, ``LoadStopped`` is raised.
     """
-    finished = warehouse.snapshot().markers
-    pending = [step for step in STEPS if _marker(load_id, step) not in finished]
-    clean, load_time = silver.cleaned(bronze, as_of, rules), load_time or datetime.now()
+    finished = _finished_steps(warehouse, load_id)
+    warehouse.publish(*[draft for _, draft in finished.values() if not warehouse.has(draft.table)])
+    pending = [step for step in STEPS if step not in finished]
+    cleaned, load_time = silver.cleaned(bronze, as_of, rules), load_time or datetime.now()
     with LoadRun(warehouse) as run:
         for step in pending:
-            layer, _, name = step.table.partition(".")
-            with run.attempt(_staged(step.table)) as attempt:
-                transaction = attempt.transaction
-                if layer == "silver":
-                    rows = silver.as_stored(name, clean(name), load_time)
-                else:
-                    rows = _gold_rows(step.table, transaction)
-                attempt.replace(_staged(step.table), rows, step.partition_by)
+            with run.attempt(step.table) as attempt:
+                draft = attempt.stage(step.table, _rows_of(step, warehouse, cleaned, load_time))
                 if must_stop(step.name):
                     raise LoadStopped(f"Stopped during {step.name}")
-                if step.table == gold.FACT_SALES:
-                    for dimension in gold.DIMENSIONS:
-                        transaction.publish_as(_staged(dimension), dimension)
-                transaction.markers[_marker(load_id, step)] = run.run_no
+                if step == _FACT_STEP:
+                    attempt.drafts.append(finished[_CUSTOMER_STEP].draft._replace(table=layout.DIM_CUSTOMERS))
+                    attempt.drafts.append(finished[_PRODUCT_STEP].draft._replace(table=layout.DIM_PRODUCTS))
+            finished[step] = Finished(run.run_no, draft)
+            _record(warehouse, load_id, step, finished[step])
     return [step.name for step in pending]
 
 
 def load_progress(warehouse: Warehouse, load_id: str) -> DataFrame:
     """Per step, the run that finished it and its table's rows and control total; nulls while it is pending."""
-    stored = warehouse.snapshot()
-    pending, finished = [], []
-    for number, step in enumerate(STEPS, start=1):
-        run_no = stored.markers.get(_marker(load_id, step))
-        if run_no is None:
-            pending.append({"step_no": number, "table_name": step.name})
-            continue
-        control_total = f"coalesce(sum({step.amount}), 0)" if step.amount else "CAST(NULL AS bigint)"
-        finished.append(
-            stored.read(_staged(step.table)).selectExpr(
-                f"{number} AS step_no",
-                f"'{step.name}' AS table_name",
-                f"{run_no} AS finished_in_run",
-                "count(*) AS row_count",
-                f"{control_total} AS sales_total",
-            )
+    finished = _finished_steps(warehouse, load_id)
+    numbered = list(enumerate(STEPS, start=1))
+    pending = [{"step_no": number, "table_name": step.name} for number, step in numbered if step not in finished]
+    totals = [
+        warehouse.read_draft(finished[step].draft).agg(
+            F.lit(number).alias("step_no"),
+            F.lit(step.name).alias("table_name"),
+            F.lit(finished[step].run_no).alias("finished_in_run"),
+            F.count("*").alias("row_count"),
+            (total(step.amount) if step.amount else F.lit(None)).alias("sales_total"),
         )
-    columns = "step_no int, table_name string, finished_in_run int, row_count bigint, sales_total bigint"
-    return union_all([literal_rows(warehouse.spark, pending, columns), *finished])
+        for number, step in numbered
+        if step in finished
+    ]
+    return union_all([literal_rows(warehouse.spark, pending, _PROGRESS_COLUMNS), *totals])

@@ -12,18 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from starsmelt import schemas
+from starsmelt import layout, schemas
 from starsmelt.concurrency import run_together
 from starsmelt.functions import keys
 from starsmelt.functions.codes import UNKNOWN
 from starsmelt.operators import cleansing
 from starsmelt.operators.frames import union_all
-from starsmelt.operators.rows import drop_null_keys
+from starsmelt.operators.rows import conform, drop_null_keys
 from starsmelt.operators.versions import close_versions, latest_per_key
 from starsmelt.sources.folder import Tables
 from starsmelt.sources.load_log import LoadRun, LogEntry, logged_load
-from starsmelt.sources.tables import conform, row_counts
-from starsmelt.sources.warehouse import by_quarter
+from starsmelt.sources.tables import row_counts
 
 # What the source systems' codes stand for.
 MARITAL_STATUSES = {"S": "Single", "M": "Married"}
@@ -40,9 +39,6 @@ PRODUCT_KEY_PARTS = {"cat_id": keys.category_id, "prd_key": keys.product_number}
 CUSTOMER_ATTRIBUTES = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
 VERSION_TIEBREAK = ("prd_id", "prd_nm", "prd_cost", "prd_line")
 
-# Deliveries are quarterly and mostly touch recent orders, so a merge rewrites only a few partitions.
-PARTITIONING = {schemas.SALES: by_quarter("sls_order_dt")}
-
 
 def silver_customers(raw: DataFrame, *, dedupe: bool = True, scrub: bool = True) -> DataFrame:
     """Customer records that have an id, with clean text and decoded marital status and gender.
@@ -134,8 +130,8 @@ KEEP_ALL = Rules(dedupe_customers=False, null_future_births=False)
 RULE_SETS = {"standard": STANDARD, "trim-only": TRIM_ONLY, "keep-all": KEEP_ALL}
 
 
-def cleaned(bronze: Tables, as_of: date | None = None, rules: Rules = STANDARD) -> Tables:
-    """The silver tables as queries over ``bronze``: nothing is stored, and there is no load time."""
+def clean(name: str, raw: DataFrame, as_of: date | None = None, rules: Rules = STANDARD) -> DataFrame:
+    """Clean rows that have the layout of the source table ``name``."""
     cleaners = {
         schemas.CUSTOMERS: partial(silver_customers, dedupe=rules.dedupe_customers),
         schemas.PRODUCTS: partial(silver_products, default_cost=rules.default_cost),
@@ -150,12 +146,17 @@ def cleaned(bronze: Tables, as_of: date | None = None, rules: Rules = STANDARD)
         schemas.LOCATIONS: silver_locations,
         schemas.CATEGORIES: silver_categories,
     }
-    return lambda table: cleaners[table](bronze(table), scrub=rules.scrub)
+    return cleaners[name](raw, scrub=rules.scrub)
+
+
+def cleaned(bronze: Tables, as_of: date | None = None, rules: Rules = STANDARD) -> Tables:
+    """The silver tables as queries over ``bronze``: nothing is stored, and there is no load time."""
+    return lambda name: clean(name, bronze(name), as_of, rules)
 
 
-def as_stored(table: str, rows: DataFrame, load_time: datetime | None) -> DataFrame:
+def as_stored(name: str, rows: DataFrame, load_time: datetime | None) -> DataFrame:
     """Cleaned rows in the declared layout of their silver table, stamped with the load time."""
-    return conform(cleansing.stamp_load_time(rows, load_time), schemas.SILVER[table])
+    return conform(cleansing.stamp_load_time(rows, load_time), schemas.SILVER[name])
 
 
 def load_silver(
@@ -169,12 +170,10 @@ def load_silver(
     """Replace the silver tables side by side, all with one load time, and return the logged outcomes."""
     silver, load_time = cleaned(bronze, as_of, rules), load_time or datetime.now()
 
-    def load(table: str) -> LogEntry:
-        return logged_load(
-            run, f"silver.{table}", lambda: as_stored(table, silver(table), load_time), PARTITIONING.get(table)
-        )
+    def load(name: str) -> LogEntry:
+        return logged_load(run, layout.SILVER[name], lambda: as_stored(name, silver(name), load_time))
 
-    return run_together(run.warehouse.spark, [partial(load, table) for table in tables])
+    return run_together(run.warehouse.spark, [partial(load, name) for name in tables])
 
 
 def _cell_counts(table: str, rows: DataFrame) -> DataFrame:
@@ -187,6 +186,6 @@ def _cell_counts(table: str, rows: DataFrame) -> DataFrame:
 
 def silver_summary(bronze: Tables, silver: Tables) -> DataFrame:
     """Per table, the rows that went in and came out, and how many cells are null or unknown afterwards."""
-    rows_in = row_counts((table, bronze(table)) for table in schemas.SILVER)
+    rows_in = row_counts({name: bronze(name) for name in schemas.SILVER})
     stored = union_all(_cell_counts(table, silver(table)) for table in schemas.SILVER)
     return rows_in.select("table_name", F.col("row_count").alias("rows_in")).join(stored, "table_name")

@@ -5,11 +5,11 @@ Every read numbers the dimensions again. Where reads outnumber loads, the tables
 
 from collections.abc import Mapping
 
-from starsmelt import schemas
+from starsmelt import layout, schemas
 from starsmelt.functions.codes import UNKNOWN
 from starsmelt.operators.ordering import surrogate_keys_sql
 from starsmelt.plans import gold
-from starsmelt.sources.catalog import Catalog
+from starsmelt.sources.warehouse import Warehouse
 
 VIEWS = ("dim_customers", "dim_products", "fact_sales")
 
@@ -18,13 +18,13 @@ def _renamed(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{source} AS {name}" for source, name in columns.items())
 
 
-def publish_gold_views(catalog: Catalog, layer: str = "gold") -> dict[str, str]:
-    """Define the views over the catalog's silver tables and return the SQL name of each.
+def publish_gold_views(warehouse: Warehouse, layer: str = "gold") -> dict[str, str]:
+    """Define the views over the warehouse's silver tables and return the SQL name of each.
 
     Choose another ``layer`` if the warehouse also stores gold tables, which have the same names.
     """
-    silver = {table: catalog.sql_name(f"silver.{table}") for table in schemas.SILVER}
-    views = {view: catalog.sql_name(f"{layer}.{view}") for view in VIEWS}
+    silver = {name: warehouse.sql_name(table) for name, table in layout.SILVER.items()}
+    views = {view: warehouse.sql_name(layout.Table(layer, view)) for view in VIEWS}
     customers = f"""
         SELECT {_renamed(gold.CUSTOMER_COLUMNS)}
         FROM (
@@ -51,5 +51,5 @@ def publish_gold_views(catalog: Catalog, layer: str = "gold") -> dict[str, str]:
             LEFT JOIN {views["dim_customers"]} ON customer_id = sls_cust_id""",
     }
     for view, query in queries.items():
-        catalog.publish_view(f"{layer}.{view}", query)
+        warehouse.publish_view(layout.Table(layer, view), query)
     return views

@@ -18,6 +18,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without a metastore, Spark forgets the names of tables when the session ends.
+WITH_METASTORE = {"spark.sql.catalogImplementation": "hive"}
+
 
 def local_settings(cores: int) -> dict[str, str]:
     """Settings for a single machine, where inputs are small and should still occupy every core."""

@@ -13,7 +13,7 @@ from starsmelt import schemas
 from starsmelt.operators.frames import union_all
 from starsmelt.operators.ordering import running_values
 from starsmelt.sources.delimited import CSV, LINE, Dialect, bad_lines
-from starsmelt.sources.files import Storage
+from starsmelt.sources.folder import make_folder
 
 
 def archive_files(spark: SparkSession, extracts: Mapping[str, str]) -> DataFrame:
@@ -43,9 +43,8 @@ def restore_extracts(archive: DataFrame, extracts: Iterable[str], target: str) -
     """
     folders = {extract: f"{target}/extract_name={extract}" for extract in extracts}
     data_lines(archive, folders).select("extract_name", LINE).write.partitionBy("extract_name").text(target)
-    storage = Storage(archive.sparkSession, target)
     for folder in folders.values():
-        storage.make_folder(folder)
+        make_folder(archive.sparkSession, folder)
     return folders
 
 

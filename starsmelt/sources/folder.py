@@ -1,7 +1,8 @@
-"""Source tables that were delivered as Parquet."""
+"""Folders on any storage that Spark can reach, and the source tables that are delivered in them as Parquet."""
 
 from collections.abc import Callable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from starsmelt import schemas
@@ -18,3 +19,25 @@ def parquet_folder(spark: SparkSession, folder: str) -> Tables:
         return reader.parquet(f"{folder}/{name}.parquet")
 
     return read
+
+
+def _locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds the folder, and the folder's path in it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create the folder unless it exists. Spark reads an empty folder as an empty table, but not a missing one."""
+    files, path = _locate(spark, folder)
+    files.mkdirs(path)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> bool:
+    """Give a folder a new, unused name. Returns whether there was such a folder."""
+    (files, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if not files.exists(old):
+        return False
+    if files.exists(new) or not files.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}.")
+    return True

@@ -10,12 +10,11 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from starsmelt.layout import LOAD_LOG, Table
 from starsmelt.operators.frames import literal_rows
 from starsmelt.sources.delimited import BAD_LINE
-from starsmelt.sources.tables import append_rows
-from starsmelt.sources.warehouse import Transaction, Warehouse
+from starsmelt.sources.warehouse import Draft, Warehouse
 
-LOG_TABLE = "audit.load_log"
 LOG_COLUMNS = (
     "run_no int, layer string, table_name string, status string,"
     " rows_loaded bigint, bad_lines bigint, load_time timestamp, message string"
@@ -23,7 +22,6 @@ LOG_COLUMNS = (
 SUCCESS, FAILED, INFO = "SUCCESS", "FAILED", "INFO"
 TOTAL = "TOTAL_EXECUTION"
 
-_LAST_RUN = "last_run_no"
 _logger = logging.getLogger(__name__)
 
 
@@ -38,27 +36,30 @@ class LogEntry(NamedTuple):
     layer: str | None
     table_name: str
     status: str
-    rows_loaded: int | None
-    bad_lines: int | None
     load_time: datetime
     message: str
+    rows_loaded: int | None = None
+    bad_lines: int | None = None
 
 
 class Attempt:
-    """A transaction that counts the rows it writes while they pass, without a second scan."""
+    """Tables that are to be published together. Their rows are counted while they are written."""
 
-    def __init__(self, transaction: Transaction):
-        self.transaction = transaction
-        self.counts: dict[str, dict[str, int]] = {}
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+        self.drafts: list[Draft] = []
+        self.counts: dict[Table, dict[str, int]] = {}
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Replace a table. Parsed extract lines also have their bad-line flag counted and then dropped."""
+    def stage(self, table: Table, rows: DataFrame) -> Draft:
+        """Write a table's new content. Parsed extract lines also have their bad-line flag counted and dropped."""
         metrics = [F.count("*").alias("rows_loaded")]
         if BAD_LINE in rows.columns:
             metrics.append(F.count_if(BAD_LINE).alias("bad_lines"))
         observation = Observation()
-        self.transaction.replace(table, rows.observe(observation, *metrics).drop(BAD_LINE), partition_by)
+        draft = self._warehouse.stage(table, rows.observe(observation, *metrics).drop(BAD_LINE))
+        self.drafts.append(draft)
         self.counts[table] = observation.get
+        return draft
 
 
 class LoadRun:
@@ -69,45 +70,40 @@ class LoadRun:
         self.entries: list[LogEntry] = []
         self._saved_entries = 0
         self._started = time.monotonic()
-        with warehouse.transaction() as transaction:
-            self.run_no = transaction.markers[_LAST_RUN] = transaction.markers.get(_LAST_RUN, 0) + 1
+        latest = read_log(warehouse).select("run_no").orderBy(F.desc("run_no")).first()
+        self.run_no = latest.run_no + 1 if latest else 1
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        rows = sum(entry.rows_loaded for entry in self.entries if entry.status == SUCCESS)
-        self._record(TOTAL, INFO, f"The run took {time.monotonic() - self._started:.1f} seconds", rows)
+        rows = sum(entry.rows_loaded or 0 for entry in self.entries)
+        message = f"The run took {time.monotonic() - self._started:.1f} seconds"
+        self.entries.append(LogEntry(self.run_no, None, TOTAL, INFO, datetime.now(UTC), message, rows))
         self.save()
 
-    def _record(
-        self, table: str, status: str, message: str, rows_loaded: int | None = None, bad_lines: int | None = None
-    ) -> None:
-        layer, _, name = table.rpartition(".")
-        now = datetime.now(UTC)
-        self.entries.append(
-            LogEntry(self.run_no, layer or None, name, status, rows_loaded, bad_lines, now, message)
-        )
+    def _record(self, table: Table, status: str, message: str, **counts: int) -> None:
+        entry = LogEntry(self.run_no, table.layer, table.name, status, datetime.now(UTC), message, **counts)
+        self.entries.append(entry)
 
-    def outcome(self, table: str) -> LogEntry:
+    def outcome(self, table: Table) -> LogEntry:
         """The entry of this run's latest attempt at the table."""
-        return [entry for entry in self.entries if f"{entry.layer}.{entry.table_name}" == table][-1]
+        return [entry for entry in self.entries if (entry.layer, entry.table_name) == (table.layer, table.name)][-1]
 
     def save(self) -> None:
         """Append the entries made since the last save to the log table."""
         unsaved = [entry._asdict() for entry in self.entries[self._saved_entries :]]
         if unsaved:
-            append_rows(self.warehouse, literal_rows(self.warehouse.spark, unsaved, LOG_COLUMNS), LOG_TABLE)
+            self.warehouse.append_rows(LOAD_LOG, literal_rows(self.warehouse.spark, unsaved, LOG_COLUMNS))
             self._saved_entries += len(unsaved)
 
     @contextmanager
-    def attempt(self, *tables: str) -> Iterator[Attempt]:
-        """Replace these tables together. They count as loaded once committed, and as failed on any error."""
-        started = time.monotonic()
+    def attempt(self, *tables: Table) -> Iterator[Attempt]:
+        """Work on these tables and publish together what the block stages. On any error they count as failed."""
+        started, attempt = time.monotonic(), Attempt(self.warehouse)
         try:
-            with self.warehouse.transaction() as transaction:
-                attempt = Attempt(transaction)
-                yield attempt
+            yield attempt
+            self.warehouse.publish(*attempt.drafts)
         except BaseException as error:
             cause = str(error).strip().partition("\n")[0]
             for table in tables:
@@ -115,19 +111,22 @@ class LoadRun:
             raise
         message = f"Loaded in {time.monotonic() - started:.1f} seconds"
         for table in tables:
-            self._record(table, SUCCESS, message, **attempt.counts[table])
+            self._record(table, SUCCESS, message, **attempt.counts.get(table, {}))
+
+
+def read_log(warehouse: Warehouse) -> DataFrame:
+    """The saved entries of all runs."""
+    return warehouse.open_journal(LOAD_LOG, LOG_COLUMNS)
 
 
-def logged_load(
-    run: LoadRun, table: str, source: Callable[[], DataFrame], partition_by: str | None = None
-) -> LogEntry:
+def logged_load(run: LoadRun, table: Table, source: Callable[[], DataFrame]) -> LogEntry:
     """Replace a table from ``source`` and return the logged outcome.
 
     A failure, even to open the source, is logged instead of raised, so that the caller can go on.
     """
     try:
         with run.attempt(table) as attempt:
-            attempt.replace(table, source(), partition_by)
+            attempt.stage(table, source())
     except Exception as error:
         _logger.warning("Loading %s failed: %s", table, error)
     return run.outcome(table)

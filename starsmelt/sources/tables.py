@@ -1,97 +1,94 @@
-"""One-call changes to a stored table. Each keeps the old content visible until it is complete."""
+"""Create, count and change stored tables. A change keeps the old content visible until the new is written."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from starsmelt.functions.faults import any_of
+from starsmelt.layout import Table
 from starsmelt.operators.frames import literal_rows, union_all
-from starsmelt.operators.rows import delete_where, retype_columns, update_where
-from starsmelt.sources.warehouse import Warehouse
+from starsmelt.operators.rows import conform, delete_where, retype_columns, update_where
+from starsmelt.sources.warehouse import Warehouse, partitions_of
 
+# The rows to change, and the value or expression for each column that changes in them.
+Update = tuple[Column, Mapping[str, object]]
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """The declared columns, in order and converted to their declared types."""
-    converted = retype_columns(df, {field.name: field.dataType for field in schema})
-    return converted if df.columns == schema.names else converted.select(*schema.names)
 
-
-def full_refresh(warehouse: Warehouse, df: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the table's content and return it as read back. Doing it again gives the same table."""
-    with warehouse.transaction() as transaction:
-        transaction.replace(table, df, partition_by)
-    return transaction.read(table)
-
-
-def create_table(
-    warehouse: Warehouse, df: DataFrame, table: str, schema: StructType, partition_by: str | None = None
-) -> DataFrame:
+def create_table(warehouse: Warehouse, table: Table, rows: DataFrame, schema: StructType) -> DataFrame:
     """Replace the table by one of the declared types, converting the rows to them, and read it back."""
-    return full_refresh(warehouse, conform(df, schema), table, partition_by)
+    return warehouse.full_refresh(table, conform(rows, schema))
 
 
-def append_rows(warehouse: Warehouse, df: DataFrame, table: str) -> None:
-    """Add rows, bound by column name, without touching the stored files. A batch that doesn't fit is refused."""
-    with warehouse.transaction() as transaction:
-        transaction.append(table, df)
-
-
-def scan_table(warehouse: Warehouse, table: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a table, whole or only some columns."""
+def scan_table(warehouse: Warehouse, table: Table, columns: Sequence[str] | None = None) -> DataFrame:
+    """Read a table or view, whole or only some columns."""
     rows = warehouse.read(table)
     return rows.select(*columns) if columns else rows
 
 
-def delete_rows(warehouse: Warehouse, table: str, predicate: Column) -> int:
+def delete_rows(warehouse: Warehouse, table: Table, predicate: Column) -> int:
     """Delete the matching rows, rewriting only partitions that hold some; returns how many went.
 
     The new files are checked for leftovers before they are published.
     """
-    with warehouse.transaction() as transaction:
-        doomed = transaction.read(table).where(predicate)
-        deleted = doomed.count()
-        if deleted:
-            partitions = transaction.partitions_of(table, doomed)
-            kept = delete_where(transaction.read(table, partitions), predicate)
-            transaction.replace_partitions(table, kept, partitions)
-            if not transaction.read(table, partitions).where(predicate).isEmpty():
-                raise RuntimeError(f"Rows of {table} still match after the delete, which is not published.")
+    doomed = warehouse.read(table).where(predicate)
+    deleted = doomed.count()
+    if deleted:
+        partitions = partitions_of(table, doomed)
+        draft = warehouse.stage(table, delete_where(warehouse.read(table, partitions), predicate))
+        if not warehouse.read_draft(draft).where(predicate).isEmpty():
+            raise RuntimeError(f"Rows of {table} still match after the delete, which is not published.")
+        warehouse.repoint(draft, partitions)
     return deleted
 
 
-def update_rows(warehouse: Warehouse, table: str, updates: Sequence[tuple[Column, Mapping[str, object]]]) -> None:
-    """Apply pairs of a predicate and assignments in turn, in one rewrite of the partitions that they touch."""
-    with warehouse.transaction() as transaction:
-        matching = transaction.read(table).where(any_of(predicate for predicate, _ in updates))
-        partitions = transaction.partitions_of(table, matching)
-        rows = transaction.read(table, partitions)
+def update_rows(warehouse: Warehouse, table: Table, updates: Sequence[Update]) -> None:
+    """Apply the updates in turn, in one rewrite of the partitions that hold matching rows.
+
+    If rows move to another partition, the whole table is replaced, so that they never show twice or not at all.
+    """
+    stored = warehouse.read(table)
+
+    def updated(rows: DataFrame) -> DataFrame:
         for predicate, assignments in updates:
             rows = update_where(rows, predicate, assignments)
-        transaction.replace_partitions(table, conform(rows, transaction.schema(table)), partitions)
+        return rows
+
+    matching = stored.where(any_of(predicate for predicate, _ in updates))
+    if table.partitioning:
+        place = F.expr(table.partitioning.expression or table.partitioning.column)
+        moving = updated(matching.withColumn("_old_place", place)).where(place != F.col("_old_place"))
+        if not moving.isEmpty():
+            _replace_keeping_properties(warehouse, table, conform(updated(stored), stored.schema))
+            return
+    partitions = partitions_of(table, matching)
+    warehouse.rewrite(table, conform(updated(warehouse.read(table, partitions)), stored.schema), partitions)
 
 
-def retype_table(warehouse: Warehouse, table: str, types: Mapping[str, DataType]) -> None:
+def retype_table(warehouse: Warehouse, table: Table, types: Mapping[str, DataType]) -> None:
     """Change column types, in the schema and the values together. Unchanged types cause no rewrite."""
-    with warehouse.transaction() as transaction:
-        stored = transaction.read(table)
-        retyped = retype_columns(stored, types)
-        if retyped.dtypes != stored.dtypes:
-            transaction.replace(table, retyped, transaction.tables[table].partition_by)
+    stored = warehouse.read(table)
+    retyped = retype_columns(stored, types)
+    if retyped.dtypes != stored.dtypes:
+        _replace_keeping_properties(warehouse, table, retyped)
+
+
+def _replace_keeping_properties(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+    properties = warehouse.properties(table)
+    warehouse.full_refresh(table, rows)
+    for key, value in properties.items():
+        warehouse.set_property(table, key, value)
 
 
-def row_counts(tables: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The exact ``row_count`` of each named DataFrame. For Parquet tables Spark reads only the footers."""
     return union_all(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()
     )
 
 
 def table_row_counts(warehouse: Warehouse, layer: str) -> DataFrame:
-    """The exact ``row_count`` of every table in a layer, by short ``table_name``."""
-    snapshot, prefix = warehouse.snapshot(), f"{layer}."
-    tables = [table for table in snapshot.tables if table.startswith(prefix)]
-    if not tables:
-        return literal_rows(warehouse.spark, [], "table_name string, row_count bigint")
-    return row_counts((table.removeprefix(prefix), snapshot.read(table)) for table in tables)
+    """The exact ``row_count`` of every table in a layer, by ``table_name``."""
+    tables = {name: warehouse.read(Table(layer, name)) for name in warehouse.table_names(layer)}
+    return row_counts(tables) if tables else literal_rows(warehouse.spark, [], "table_name string, row_count bigint")

@@ -1,200 +1,230 @@
-"""Named Parquet tables whose changes become visible all at once or not at all.
+"""The warehouse in Spark's catalog: one database per layer, with external Parquet tables in it.
 
-Spark's overwrite mode deletes a table before it writes the new rows. Here every write goes to a new folder,
-and a small numbered JSON file then says which folders make up which table::
+Spark's overwrite mode deletes a table's files before it writes new ones, so a failed load would leave nothing.
+Here new content goes to a new folder, and the catalog is pointed at that folder once it is complete::
 
-    <root>/silver/crm_sales_details/<write id>/dwh_partition=20244/part-….parquet
-    <root>/_commits/00000007.json
+    <root>/silver/crm_sales_details/<version>/dwh_quarter=20244/part-….parquet
 
-A load that dies leaves folders that no commit names, so readers keep the old content. Nothing is ever
-deleted or overwritten. One process at a time should write to a warehouse; its threads may do so together.
+Replaced folders stay, so queries that are still reading them can finish. A table has one writer at a time.
 """
 
-import json
-import threading
+import os
 import uuid
-from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection
+from contextlib import ExitStack
+from datetime import UTC, datetime
 from typing import NamedTuple
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from starsmelt.operators.frames import literal_rows
-from starsmelt.sources.files import Storage
-from starsmelt.sources.folder import Tables
+from starsmelt.layout import Table
+from starsmelt.sources.folder import Tables, make_folder
 
-_PARTITION = "dwh_partition"
+# Values of a table's partition column, or None for the whole table.
+Partitions = Collection[int | str] | None
 
+# Marks the names that tables have only while they are being swapped.
+_SPARE = "__"
 
-def by_quarter(day: str) -> str:
-    """A partitioning by the calendar quarter of a date column, with partition 0 for rows without a date."""
-    return f"coalesce(year({day}) * 10 + quarter({day}), 0)"
 
+class Draft(NamedTuple):
+    """Rows that are completely written to ``folder``, but that no reader of ``table`` sees yet."""
 
-def by_hash(key: str, buckets: int) -> str:
-    """A partitioning into even buckets of a key column."""
-    return f"pmod(xxhash64({key}), {buckets})"
+    table: Table
+    folder: str
+    columns: str
 
 
-def _partition_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+def _with_technical_column(table: Table, rows: DataFrame) -> DataFrame:
+    column, expression = table.partitioning or (None, None)
+    return rows.withColumn(column, F.expr(expression)) if expression else rows
 
 
-class UnknownTable(LookupError):
-    """The warehouse has no table of that name."""
+def _without_technical_column(table: Table, rows: DataFrame) -> DataFrame:
+    column, expression = table.partitioning or (None, None)
+    return rows.drop(column) if expression else rows
 
 
-class ConflictingChange(RuntimeError):
-    """Someone else changed a table while a transaction was preparing its own change to it."""
-
-
-class StoredTable(NamedTuple):
-    """A table's schema as JSON, the SQL expression that numbers its partitions, and its folders."""
-
-    schema: dict
-    partition_by: str | None
-    folders: list[str]
-
-
-class Snapshot:
-    """The tables, named ``<layer>.<table>``, and the progress markers as of one commit."""
-
-    def __init__(self, spark: SparkSession, root: str, tables: dict[str, StoredTable], markers: dict):
-        self.spark, self.root, self.tables, self.markers = spark, root, tables, markers
-
-    def schema(self, table: str) -> StructType:
-        if table not in self.tables:
-            raise UnknownTable(f"The warehouse at {self.root} has no table {table}.")
-        return StructType.fromJson(self.tables[table].schema)
-
-    def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
-        """The table, or some of its partitions. The DataFrame keeps this content whatever happens later."""
-        schema, folders = self.schema(table), self.tables[table].folders
+class Warehouse:
+    """The databases ``bronze``, ``silver``, ``gold`` and so on, with their files under ``root``.
+
+    Every executor must be able to reach ``root``. A ``prefix`` for the databases' names, such as ``test_``, lets
+    several warehouses share a catalog.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+        self.spark = spark
+        self.root = root.rstrip("/") if urlparse(root).scheme else os.path.abspath(root)
+        self.prefix = prefix
+
+    def sql_name(self, table: Table) -> str:
+        """What Spark SQL calls the table."""
+        return f"{self.prefix}{table}"
+
+    def has(self, table: Table) -> bool:
+        """Whether the table has been published."""
+        return self.spark.catalog.tableExists(self.sql_name(table))
+
+    def table_names(self, layer: str) -> list[str]:
+        """The names of a layer's tables, without its views."""
+        database = self.prefix + layer
+        if not self.spark.catalog.databaseExists(database):
+            return []
+        names = [entry.name for entry in self.spark.catalog.listTables(database) if entry.tableType == "EXTERNAL"]
+        return [name for name in names if _SPARE not in name]
+
+    def read(self, table: Table, partitions: Partitions = None) -> DataFrame:
+        """A table or view, or some of a table's partitions."""
+        rows = self.spark.table(self.sql_name(table))
         if partitions is not None:
-            folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        if not folders:
-            return literal_rows(self.spark, [], schema.toDDL())
-        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{folder}" for folder in folders])
-
-    def layer(self, layer: str) -> Tables:
-        """The tables of one layer, by their short names."""
-        return lambda name: self.read(f"{layer}.{name}")
-
-    def partitions_of(self, table: str, rows: DataFrame) -> set[int] | None:
-        """The numbers of the partitions to which ``rows`` belong, or ``None`` for an unpartitioned table."""
-        partition_by = self.tables[table].partition_by
-        if partition_by is None:
-            return None
-        return {number for (number,) in rows.selectExpr(partition_by).distinct().collect()}
-
-
-class Transaction(Snapshot):
-    """Changes in the making. It reads its own writes, and nobody else sees them before the commit."""
-
-    def __init__(self, base: Snapshot, storage: Storage):
-        super().__init__(base.spark, base.root, dict(base.tables), dict(base.markers))
-        self._storage = storage
-
-    def create(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
-        """Start the table afresh, without rows."""
-        self.tables[table] = StoredTable(schema.toNullable().jsonValue(), partition_by, [])
-
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Make ``rows`` the table's whole content, and their schema its schema."""
-        self.create(table, rows.schema, partition_by)
-        self.append(table, rows)
-
-    def replace_partitions(self, table: str, rows: DataFrame, partitions: Collection[int] | None) -> None:
-        """Put ``rows`` in the place of these partitions, or of all; the files of the others stay."""
-        stored = self.tables[table]
-        kept = [] if partitions is None else [f for f in stored.folders if _partition_of(f) not in partitions]
-        self.tables[table] = stored._replace(folders=kept)
-        self.append(table, rows)
-
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Add rows that have the table's columns and types, in any order. A missing table is created."""
-        if table not in self.tables:
-            self.create(table, rows.schema, partition_by)
-        stored, schema = self.tables[table], self.schema(table)
-        declared = {field.name: field.dataType.simpleString() for field in schema}
-        if sorted(rows.dtypes) != sorted(declared.items()):
-            differences = sorted(set(rows.dtypes) ^ set(declared.items()))
+            rows = rows.where(F.col(table.partitioning.column).isin(*partitions))
+        return _without_technical_column(table, rows)
+
+    def layer(self, tables: dict[str, Table]) -> Tables:
+        """The tables of a layer, such as ``layout.SILVER``, in the form in which a load takes its input."""
+        return lambda name: self.read(tables[name])
+
+    def stage(self, table: Table, rows: DataFrame) -> Draft:
+        """Write rows to a new folder of the table, without publishing them."""
+        folder = self._folder(table, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}")
+        stored = _with_technical_column(table, rows)
+        stored.write.parquet(folder, partitionBy=table.partitioning and table.partitioning.column)
+        return Draft(table, folder, ", ".join(f"`{name}` {kind}" for name, kind in stored.dtypes))
+
+    def read_draft(self, draft: Draft) -> DataFrame:
+        """Staged rows, to check them or to build on them before they are published."""
+        return _without_technical_column(draft.table, self.spark.read.schema(draft.columns).parquet(draft.folder))
+
+    def publish(self, *drafts: Draft) -> None:
+        """Replace each draft's table, schema included, by swapping names in the catalog. No file moves.
+
+        All old tables give up their names before any new one takes its own, so the catalog never holds a mix of
+        the two sets. If a step fails, the old tables get their names back.
+        """
+        replaced = [draft.table for draft in drafts if self.has(draft.table)]
+        leaving = {self.sql_name(table): self._spare_name(table, "previous") for table in replaced}
+        arriving = {self._register(draft): self.sql_name(draft.table) for draft in drafts}
+        with ExitStack() as undo:
+            for name, new_name in (leaving | arriving).items():
+                self._rename(name, new_name)
+                undo.callback(self._rename, new_name, name)
+            undo.pop_all()
+        for name in leaving.values():
+            self.spark.sql(f"DROP TABLE {name}")
+
+    def repoint(self, draft: Draft, partitions: Partitions = None) -> None:
+        """Point the existing table at the draft's files. It keeps its name, schema and properties throughout.
+
+        Of a partitioned table only those partitions change in which the draft has rows, one after another, and
+        any other ``partitions`` are emptied.
+        """
+        name = self.sql_name(draft.table)
+        if draft.table.partitioning is None:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", {"folder": draft.folder})
+            return
+        partition = f"PARTITION ({draft.table.partitioning.column} = :value)"
+        staged = self._register(draft)
+        written, stored = self._partition_folders(staged), self._partition_folders(name)
+        self.spark.sql(f"DROP TABLE {staged}")
+        for value, subfolder in written.items():
+            change = f"{partition} SET LOCATION :folder" if value in stored else f"ADD {partition} LOCATION :folder"
+            self.spark.sql(f"ALTER TABLE {name} {change}", {"value": value, "folder": f"{draft.folder}/{subfolder}"})
+        for value in set(map(str, partitions or ())) - written.keys():
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partition}", {"value": value})
+
+    def full_refresh(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the table's whole content and return it as read back. Doing it again gives the same table."""
+        self.publish(self.stage(table, rows))
+        return self.read(table)
+
+    def rewrite(self, table: Table, rows: DataFrame, partitions: Partitions = None) -> None:
+        """Stage rows and ``repoint`` the table at them. A missing table is created."""
+        if self.has(table):
+            self.repoint(self.stage(table, self._fitted(table, rows)), partitions)
+        else:
+            self.publish(self.stage(table, rows))
+
+    def append_rows(self, table: Table, rows: DataFrame) -> None:
+        """Add rows, bound by column name, without touching the stored files. A missing table is created."""
+        if self.has(table):
+            _with_technical_column(table, self._fitted(table, rows)).write.insertInto(self.sql_name(table))
+            # A stream's batch writes through a session of its own, which leaves this one's file list stale.
+            self.spark.catalog.refreshTable(self.sql_name(table))
+        else:
+            self.publish(self.stage(table, rows))
+
+    def open_journal(self, table: Table, columns: str) -> DataFrame:
+        """Read a table that only grows. Its folder is fixed, so its rows are found again even by a new catalog."""
+        if not self.has(table):
+            folder = self._folder(table, "entries")
+            make_folder(self.spark, folder)
+            self._create(self.sql_name(table), Draft(table, folder, columns))
+        self.spark.catalog.refreshTable(self.sql_name(table))
+        return self.read(table)
+
+    def publish_view(self, view: Table, query: str) -> None:
+        """Name a query. It is kept as text, so every read sees what its tables and views then hold."""
+        self._create_layer(view.layer)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(view)} AS {query}")
+
+    def properties(self, table: Table) -> dict[str, str]:
+        """The table's properties. A full refresh starts without any."""
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name(table)}").collect())
+
+    def set_property(self, table: Table, key: str, value: str) -> None:
+        """Note something about the table in the catalog."""
+        statement = f"ALTER TABLE {self.sql_name(table)} SET TBLPROPERTIES (:key = :value)"
+        self.spark.sql(statement, {"key": key, "value": value})
+
+    def _folder(self, table: Table, version: str) -> str:
+        return f"{self.root}/{table.layer}/{table.name}/{version}"
+
+    def _spare_name(self, table: Table, role: str) -> str:
+        return f"{self.sql_name(table)}{_SPARE}{role}_{uuid.uuid4().hex[:8]}"
+
+    def _create_layer(self, layer: str) -> None:
+        database = self.prefix + layer
+        if not self.spark.catalog.databaseExists(database):
+            statement = f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :folder"
+            self.spark.sql(statement, {"folder": f"{self.root}/{layer}"})
+
+    def _create(self, name: str, draft: Draft) -> None:
+        self._create_layer(draft.table.layer)
+        partitioning = draft.table.partitioning
+        partitioned_by = f"PARTITIONED BY ({partitioning.column})" if partitioning else ""
+        statement = f"CREATE TABLE {name} ({draft.columns}) USING parquet {partitioned_by} LOCATION :folder"
+        self.spark.sql(statement, {"folder": draft.folder})
+        if partitioning:
+            self.spark.catalog.recoverPartitions(name)
+
+    def _register(self, draft: Draft) -> str:
+        """Enter the draft in the catalog under a spare name, and return that name."""
+        name = self._spare_name(draft.table, "next")
+        self._create(name, draft)
+        return name
+
+    def _rename(self, name: str, new_name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {name} RENAME TO {new_name}")
+
+    def _partition_folders(self, name: str) -> dict[str, str]:
+        """The name of each partition's folder, by the partition's value as text."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
+        return {unquote(folder.partition("=")[2]): folder for (folder,) in listed}
+
+    def _fitted(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows in the order of the stored columns. Other columns or types are refused, not converted."""
+        stored, offered = self.read(table), _without_technical_column(table, rows)
+        if sorted(offered.dtypes) != sorted(stored.dtypes):
+            differences = sorted(set(offered.dtypes) ^ set(stored.dtypes))
             raise ValueError(f"The rows don't fit {table}; they differ from it in {differences}.")
-        in_order = rows if rows.columns == schema.names else rows.select(*schema.names)
-        written = self._write(table, in_order, stored.partition_by)
-        self.tables[table] = stored._replace(folders=stored.folders + written)
-
-    def publish_as(self, table: str, name: str) -> None:
-        """Make the table's present content that of ``name`` too. No file is copied."""
-        self.tables[name] = self.tables[table]
-
-    def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> list[str]:
-        folder = f"{table.replace('.', '/')}/{uuid.uuid4().hex}"
-        path = f"{self.root}/{folder}"
-        if partition_by is None:
-            rows.write.parquet(path)
-            return [folder]
-        rows.withColumn(_PARTITION, F.expr(partition_by)).write.partitionBy(_PARTITION).parquet(path)
-        return [f"{folder}/{name}" for name in self._storage.names(f"{path}/{_PARTITION}=*")]
+        return rows.select(*dict.fromkeys(stored.columns + rows.columns))
 
 
-def _changes(before: dict, after: dict) -> dict:
-    return {name: value for name, value in after.items() if before.get(name) != value}
-
-
-class Warehouse:
-    """The tables under ``root``, which every executor must be able to reach."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-        # Called after each commit with the new snapshot and the names of the changed tables.
-        self.listeners: list[Callable[[Snapshot, Collection[str]], None]] = []
-        self._storage = Storage(spark, root)
-        self._committing = threading.Lock()
-
-    def _commit_file(self, number: int) -> str:
-        return f"{self.root}/_commits/{number:08d}.json"
-
-    def last_commit(self) -> int:
-        """The number of the latest commit, or 0 for an empty warehouse."""
-        return self._storage.count(f"{self.root}/_commits/*.json")
-
-    def snapshot(self, commit: int | None = None) -> Snapshot:
-        """A consistent view of all tables, as they are now or were after an earlier commit."""
-        commit = self.last_commit() if commit is None else commit
-        if commit == 0:
-            return Snapshot(self.spark, self.root, {}, {})
-        state = json.loads(self._storage.read_text(self._commit_file(commit)))
-        tables = {name: StoredTable(**stored) for name, stored in state["tables"].items()}
-        return Snapshot(self.spark, self.root, tables, state["markers"])
-
-    def read(self, table: str) -> DataFrame:
-        """The table's current content."""
-        return self.snapshot().read(table)
-
-    @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
-        """Commit everything done in the block together, unless the block raises."""
-        base = self.snapshot()
-        transaction = Transaction(base, self._storage)
-        yield transaction
-        tables, markers = _changes(base.tables, transaction.tables), _changes(base.markers, transaction.markers)
-        if tables or markers:
-            with self._committing:
-                self._commit(base, tables, markers)
-
-    def _commit(self, base: Snapshot, tables: dict[str, StoredTable], markers: dict) -> None:
-        number = self.last_commit()
-        latest = self.snapshot(number)
-        conflicts = tables.keys() & _changes(base.tables, latest.tables).keys()
-        if conflicts:
-            raise ConflictingChange(f"Changed by someone else in the meantime: {', '.join(sorted(conflicts))}")
-        latest.tables |= tables
-        latest.markers |= markers
-        stored = {name: table._asdict() for name, table in latest.tables.items()}
-        state = json.dumps({"tables": stored, "markers": latest.markers})
-        self._storage.create_text(self._commit_file(number + 1), state)
-        for listener in self.listeners:
-            listener(latest, tables.keys())
+def partitions_of(table: Table, rows: DataFrame) -> Partitions:
+    """The partitions of the table to which the rows belong. One value per partition is collected."""
+    if table.partitioning is None:
+        return None
+    values = _with_technical_column(table, rows).select(table.partitioning.column).distinct()
+    return {value for (value,) in values.collect()}

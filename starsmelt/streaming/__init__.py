@@ -1,6 +1,5 @@
 """Continuous loads with Structured Streaming. Each applies every row exactly once, across restarts.
 
-A line counts however late it arrives, so no watermark could ever release state. What a stream must remember
-therefore lives in its partitioned target table, not in executor memory, and a batch reads only the partitions
-that it touches.
+After a crash Spark offers its last batch again, so every write here gives the same table when it is repeated.
+A line counts however late it arrives, which is why no stream has a watermark.
 """

@@ -5,37 +5,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starsmelt import schemas
+from starsmelt.layout import CURRENT_CUSTOMERS, Table
 from starsmelt.operators.rows import drop_null_keys
 from starsmelt.plans.silver import CUSTOMER_ATTRIBUTES, silver_customers
-from starsmelt.sources.warehouse import Transaction, Warehouse, by_hash
-from starsmelt.streaming.sink import exactly_once, upsert
+from starsmelt.sources.warehouse import Warehouse
+from starsmelt.streaming.sink import stream_into, upsert
 
-CURRENT_CUSTOMERS = "silver.crm_cust_current"
 
-# The winning record as it was delivered. Later arrivals are compared with this, not with cleaned values.
-_WINNER = "dwh_raw_record"
+def keep_latest_customers(warehouse: Warehouse, raw: DataFrame, table: Table = CURRENT_CUSTOMERS) -> DataStreamWriter:
+    """Upsert each id's latest record, cleaned, with the number of ``records_seen`` for it.
 
-
-def _latest(records: DataFrame) -> DataFrame:
-    winners = records.groupBy("cst_id").agg(F.max(_WINNER).alias(_WINNER), F.sum("records_seen").alias("records_seen"))
-    raw = winners.select("*", f"{_WINNER}.*").select(*schemas.BRONZE[schemas.CUSTOMERS].names, "records_seen", _WINNER)
-    return silver_customers(raw, dedupe=False)
-
-
-def keep_latest_customers(warehouse: Warehouse, raw: DataFrame, buckets: int = 8) -> DataStreamWriter:
-    """Upsert each id's latest record, cleaned. An old record never wins by arriving last.
-
-    A new table is split into ``buckets`` by id, and a batch rewrites those in which it has customers.
+    The state holds each id's winning record as it was delivered. Arrivals are compared with that, not with
+    cleaned values, so an old record never wins by arriving last. A batch rewrites the buckets of ``table``
+    in which it has customers.
     """
-    record = F.struct("cst_create_date", *CUSTOMER_ATTRIBUTES).alias(_WINNER)
-    records = drop_null_keys(raw, ["cst_id"]).select("cst_id", record, F.lit(1).alias("records_seen"))
-
-    def update(transaction: Transaction, batch: DataFrame) -> None:
-        upsert(transaction, CURRENT_CUSTOMERS, batch, _latest, by_hash("cst_id", buckets))
-
-    return exactly_once(warehouse, "latest_customers", records, update)
-
-
-def current_customers(warehouse: Warehouse) -> DataFrame:
-    """The cleaned customers as the stream has left them, with the number of ``records_seen`` for each."""
-    return warehouse.read(CURRENT_CUSTOMERS).drop(_WINNER)
+    record = F.struct("cst_create_date", *CUSTOMER_ATTRIBUTES)
+    winners = (
+        drop_null_keys(raw, ["cst_id"])
+        .groupBy("cst_id")
+        .agg(F.max(record).alias("winner"), F.count("*").alias("records_seen"))
+        .select("cst_id", "winner.*", "records_seen")
+        .select(*schemas.BRONZE[schemas.CUSTOMERS].names, "records_seen")
+    )
+
+    def write_changes(changes: DataFrame, batch_id: int) -> None:
+        upsert(warehouse, table, changes, ["cst_id"])
+
+    return stream_into(warehouse, table, silver_customers(winners, dedupe=False), write_changes)

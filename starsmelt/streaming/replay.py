@@ -7,32 +7,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starsmelt.scratch import scratch_path
-from starsmelt.sources.files import Storage
+from starsmelt.sources.folder import make_folder, move_folder
 
 
 def replay_files(
     rows: DataFrame, file_format: str, consume: Callable[[str], DataStreamWriter], deliveries: int = 3
 ) -> None:
-    """Deal the rows out over several deliveries of files and let a stream take them in, one by one.
+    """Deal all rows out over several deliveries of files and let a stream take them in, one by one.
 
     ``consume`` builds the stream over a path pattern. It stops whenever it has caught up, and is started
     again from its stored progress when the next delivery has arrived.
     """
-    folder = scratch_path(rows.sparkSession, "replay")
-    storage = Storage(rows.sparkSession, folder)
+    spark = rows.sparkSession
+    folder = scratch_path(spark, "replay")
+    outbox, inbox = f"{folder}/outbox", f"{folder}/inbox"
     dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-    dealt.write.partitionBy("delivery").format(file_format).save(f"{folder}/outbox")
-    waiting = storage.names(f"{folder}/outbox/delivery=*")
-    if not waiting:
+    dealt.write.partitionBy("delivery").format(file_format).save(outbox)
+    if rows.isEmpty():
         # One empty file still makes a batch, so that the stream creates its tables.
-        rows.write.format(file_format).save(f"{folder}/outbox/empty")
-        waiting = ["empty"]
-
-    storage.make_folder(f"{folder}/inbox")
-    writer = consume(f"{folder}/inbox/*").trigger(availableNow=True)
-    for number, name in enumerate(waiting):
-        storage.move(f"{folder}/outbox/{name}", f"{folder}/inbox/{number}")
-        writer.start().awaitTermination()
+        rows.write.format(file_format).save(f"{outbox}/delivery=0")
+
+    make_folder(spark, inbox)
+    writer = consume(f"{inbox}/*").trigger(availableNow=True)
+    for number in range(deliveries):
+        if move_folder(spark, f"{outbox}/delivery={number}", f"{inbox}/{number}"):
+            writer.start().awaitTermination()
 
 
 def replay_table(rows: DataFrame, consume: Callable[[DataFrame], DataStreamWriter], deliveries: int = 3) -> None:

@@ -1,4 +1,4 @@
-"""Streams of sales lines. Each function returns a writer, for the caller to give a trigger and start."""
+"""Streams of sales lines. Each is returned as a writer, for the caller to give a trigger and start."""
 
 from functools import partial
 
@@ -6,106 +6,102 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starsmelt import schemas
+from starsmelt import layout, schemas
 from starsmelt.concurrency import run_together
-from starsmelt.functions import faults
 from starsmelt.operators.aggregates import total
-from starsmelt.plans import gold
-from starsmelt.plans.quality import with_verdict
-from starsmelt.plans.silver import PARTITIONING, as_stored, silver_sales
+from starsmelt.plans.gold import fact_sales
+from starsmelt.plans.quality import OK, with_verdict
+from starsmelt.plans.silver import as_stored, silver_sales
 from starsmelt.sources.delimited import BAD_LINE, CSV, Dialect, parse_lines, read_lines
-from starsmelt.sources.warehouse import Transaction, Warehouse, by_quarter
-from starsmelt.streaming.sink import exactly_once, upsert
+from starsmelt.sources.warehouse import Warehouse, partitions_of
+from starsmelt.streaming.sink import append_batch, computed_once, stream_into, upsert
 
-BRONZE_SALES, SILVER_SALES = f"bronze.{schemas.SALES}", f"silver.{schemas.SALES}"
-DISTINCT_SALES = "bronze.crm_sales_distinct"
-ACCEPTED_SALES, QUARANTINED_SALES = "silver.crm_sales_accepted", "reject.crm_sales_quarantined"
-DAILY_SALES = "gold.report_daily_sales"
-SALES_VERDICTS = "audit.sales_verdicts"
 
-# Raw order dates by quarter, with one partition for all values outside the accepted range.
-_BY_RAW_QUARTER = (
-    f"IF(sls_order_dt BETWEEN {faults.EARLIEST_INT_DATE} AND {faults.LATEST_INT_DATE},"
-    " sls_order_dt div 10000 * 10 + least((sls_order_dt div 100 % 100 + 2) div 3, 4), 0)"
-)
+def _append_each(warehouse: Warehouse, outputs: dict[layout.Table, DataFrame], batch_id: int) -> None:
+    appends = [partial(append_batch, warehouse, table, rows, batch_id) for table, rows in outputs.items()]
+    run_together(warehouse.spark, appends)
 
 
 def load_sales_files(warehouse: Warehouse, path: str, dialect: Dialect = CSV) -> DataStreamWriter:
-    """Take each extract file that appears under ``path`` into bronze and, in the same commit, into silver."""
+    """Take each extract file that appears under ``path`` into a bronze table and, cleaned, into a silver one."""
     lines = read_lines(warehouse.spark.readStream, path, dialect)
     parsed = parse_lines(lines, schemas.BRONZE[schemas.SALES], dialect).drop(BAD_LINE)
 
-    def append(transaction: Transaction, batch: DataFrame) -> None:
-        cleaned = as_stored(schemas.SALES, silver_sales(batch.persist()), load_time=None)
-        try:
-            transaction.append(BRONZE_SALES, batch)
-            transaction.append(SILVER_SALES, cleaned, PARTITIONING[schemas.SALES])
-        finally:
-            batch.unpersist()
+    @computed_once
+    def append(raw: DataFrame, batch_id: int) -> None:
+        cleaned = as_stored(schemas.SALES, silver_sales(raw), load_time=None)
+        _append_each(warehouse, {layout.STREAMED_RAW_SALES: raw, layout.STREAMED_SALES: cleaned}, batch_id)
 
-    return exactly_once(warehouse, "sales_files", parsed, append)
+    return stream_into(warehouse, layout.STREAMED_SALES, parsed, append)
 
 
 def load_fact_sales(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
-    """Clean arriving lines and append them to the fact, keyed to the dimensions as published at the time."""
+    """Clean arriving lines and append them to a fact table, keyed to the dimensions as published at the time."""
 
-    def append(transaction: Transaction, batch: DataFrame) -> None:
-        keyed = gold.fact_sales(batch, transaction.read(gold.DIM_PRODUCTS), transaction.read(gold.DIM_CUSTOMERS))
-        transaction.append(gold.FACT_SALES, keyed, gold.FACT_PARTITIONING)
+    def append(lines: DataFrame, batch_id: int) -> None:
+        keyed = fact_sales(lines, warehouse.read(layout.DIM_PRODUCTS), warehouse.read(layout.DIM_CUSTOMERS))
+        append_batch(warehouse, layout.STREAMED_FACT, keyed, batch_id)
 
-    return exactly_once(warehouse, "fact_sales", silver_sales(raw), append)
+    return stream_into(warehouse, layout.STREAMED_FACT, silver_sales(raw), append)
 
 
 def dedupe_sales(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
-    """Append each raw line the first time it arrives. Copies share an order date, and so a partition."""
+    """Append each raw line the first time it arrives.
 
-    def append_unseen(transaction: Transaction, batch: DataFrame) -> None:
+    A copy may come years later, so as state every line would have to be kept a second time. A batch is compared
+    with the table instead. Copies share an order date, so only the batch's own partitions are read.
+    """
+    table = layout.DISTINCT_SALES
+
+    def append_unseen(batch: DataFrame, batch_id: int) -> None:
         unseen = batch.distinct()
-        if DISTINCT_SALES in transaction.tables:
-            seen = transaction.read(DISTINCT_SALES, transaction.partitions_of(DISTINCT_SALES, batch))
+        if warehouse.has(table):
+            seen = warehouse.read(table, partitions_of(table, batch))
             same_row = [unseen[column].eqNullSafe(seen[column]) for column in batch.columns]
             # As an outer join, this can't be pushed below the distinct, where a flood of copies would skew it.
             compared = unseen.join(seen.withColumn("_seen", F.lit(True)), same_row, "left")
-            unseen = compared.where("_seen IS NULL").select(unseen["*"])
-        transaction.append(DISTINCT_SALES, unseen, _BY_RAW_QUARTER)
+            unseen = compared.where(F.isnull("_seen")).select(unseen["*"])
+        warehouse.append_rows(table, unseen)
 
-    return exactly_once(warehouse, "distinct_sales", raw, append_unseen)
+    return stream_into(warehouse, table, raw, append_unseen)
 
 
 def keep_daily_sales(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
     """Keep totals per day and product. A late line corrects the day on which it was ordered."""
-    lines = silver_sales(raw).where("sls_order_dt IS NOT NULL")
-    contributions = lines.selectExpr(
-        "sls_order_dt AS order_date",
-        "sls_prd_key AS product_number",
-        "1 AS line_count",
-        "sls_sales AS total_sales",
-        "sls_quantity AS total_quantity",
+    totals = (
+        silver_sales(raw)
+        .where(F.isnotnull("sls_order_dt"))
+        .groupBy(F.col("sls_order_dt").alias("order_date"), F.col("sls_prd_key").alias("product_number"))
+        .agg(
+            F.count("*").alias("line_count"),
+            total("sls_sales").alias("total_sales"),
+            total("sls_quantity").alias("total_quantity"),
+        )
     )
-    sums = [total(measure).alias(measure) for measure in ("line_count", "total_sales", "total_quantity")]
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("order_date", "product_number").agg(*sums)
 
-    def update(transaction: Transaction, batch: DataFrame) -> None:
-        upsert(transaction, DAILY_SALES, batch, add_up, by_quarter("order_date"))
+    def write_changes(changes: DataFrame, batch_id: int) -> None:
+        upsert(warehouse, layout.DAILY_SALES, changes, ["order_date", "product_number"])
 
-    return exactly_once(warehouse, "daily_sales", contributions, update)
+    return stream_into(warehouse, layout.DAILY_SALES, totals, write_changes)
 
 
 def screen_sales(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
-    """Send passing lines to an accepted table and the others to quarantine, and count verdicts per month."""
+    """Send passing lines to an accepted table and the others to quarantine, and count each batch's verdicts."""
+
+    @computed_once
+    def route(lines: DataFrame, batch_id: int) -> None:
+        passes, month = F.col("verdict") == OK, F.trunc("sls_order_dt", "month").alias("order_month")
+        outputs = {
+            layout.ACCEPTED_SALES: lines.where(passes).drop("verdict"),
+            layout.QUARANTINED_SALES: lines.where(~passes),
+            layout.SALES_VERDICTS: lines.groupBy(month, "verdict").agg(F.count("*").alias("line_count")),
+        }
+        _append_each(warehouse, outputs, batch_id)
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("order_month", "verdict").agg(F.sum("line_count").alias("line_count"))
+    return stream_into(warehouse, layout.ACCEPTED_SALES, with_verdict(raw), route)
 
-    def route(transaction: Transaction, batch: DataFrame) -> None:
-        tallies = batch.selectExpr("trunc(sls_order_dt, 'month') AS order_month", "verdict", "1 AS line_count")
-        writes = [
-            partial(transaction.append, ACCEPTED_SALES, batch.where("verdict = 'ok'").drop("verdict")),
-            partial(transaction.append, QUARANTINED_SALES, batch.where("verdict <> 'ok'")),
-            partial(upsert, transaction, SALES_VERDICTS, tallies, add_up),
-        ]
-        run_together(warehouse.spark, writes)
 
-    return exactly_once(warehouse, "sales_quality", with_verdict(raw), route)
+def verdict_counts(warehouse: Warehouse) -> DataFrame:
+    """How many of the lines screened so far got each verdict, per order month."""
+    batches = warehouse.read(layout.SALES_VERDICTS)
+    return batches.groupBy("order_month", "verdict").agg(F.sum("line_count").alias("line_count"))

@@ -1,48 +1,55 @@
-"""Apply a stream's batches to warehouse tables exactly once."""
+"""Write a stream's batches to warehouse tables in ways that are safe to repeat."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starsmelt.sources.warehouse import Transaction, Warehouse
+from starsmelt.layout import BATCH, Table
+from starsmelt.scratch import materialize
+from starsmelt.sources.warehouse import Warehouse, partitions_of
 
+BatchWriter = Callable[[DataFrame, int], None]
 
-def exactly_once(
-    warehouse: Warehouse, name: str, stream: DataFrame, apply_batch: Callable[[Transaction, DataFrame], None]
-) -> DataStreamWriter:
-    """A writer that runs ``apply_batch`` in one transaction per batch. Choose a trigger and start it.
 
-    The batch's number is committed together with its rows. If the stream dies after that commit but before
-    Spark notes its own progress, Spark offers the batch again and it is recognised and skipped.
+def stream_into(warehouse: Warehouse, table: Table, stream: DataFrame, write_batch: BatchWriter) -> DataStreamWriter:
+    """A writer that hands each batch's new or changed rows to ``write_batch``. Choose a trigger and start it.
+
+    The stream's progress and state are kept in the warehouse under the name of the ``table`` that it feeds.
     """
+    checkpoint = f"{warehouse.root}/_streams/{table}"
+    return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+
+
+def computed_once(write_batch: BatchWriter) -> BatchWriter:
+    """Cache each batch while a writer that reads it more than once is at work."""
+
+    def write_cached(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return write_cached
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        # Batch numbers restart with a new checkpoint, and so does this id.
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        marker = f"stream/{name}/{query_id}"
-        with warehouse.transaction() as transaction:
-            if batch_id > transaction.markers.get(marker, -1):
-                apply_batch(transaction, batch)
-                transaction.markers[marker] = batch_id
 
-    return stream.writeStream.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").foreachBatch(apply)
+def append_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Add the rows as the batch's own partition. A batch that comes again takes the place of its first attempt."""
+    warehouse.rewrite(table, rows.withColumn(BATCH, F.lit(batch_id)))
 
 
-def upsert(
-    transaction: Transaction,
-    table: str,
-    rows: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    partition_by: str | None = None,
-) -> None:
-    """Fold rows into a table that has one row per key, rewriting only the partitions that they fall in.
+def upsert(warehouse: Warehouse, table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
+    """Put each row in the place of the stored one with its key, rewriting only the partitions that they fall in.
 
-    ``combine`` reduces stored and new rows of the same layout to one per key.
+    Keys are unique on both sides, may be null, and decide a row's partition.
     """
-    if table not in transaction.tables:
-        transaction.replace(table, combine(rows), partition_by)
-        return
-    partitions = transaction.partitions_of(table, rows)
-    stored = transaction.read(table, partitions).select(*rows.columns)
-    transaction.replace_partitions(table, combine(stored.unionByName(rows)), partitions)
+    # Stored first, so that the stream's state is updated once however often the changes are read.
+    rows = changes = materialize(changes, "changes")
+    if warehouse.has(table):
+        stored = warehouse.read(table, partitions_of(table, changes))
+        same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
+        rows = stored.join(changes, same_key, "anti").unionByName(changes)
+    # Unless rows are regrouped, every task leaves a small file in every partition after every batch.
+    warehouse.rewrite(table, rows.repartitionByRange(F.expr(table.partitioning.expression), *keys))

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from starsmelt import Warehouse, build_session
-from tests.helpers import settings
+from tests.helpers import settings, with_new_catalog
 from tests.odd_rows import write_tables_with_odd_rows
 
 
@@ -39,7 +39,7 @@ def odd_folder(data_dir, tmp_path_factory):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return with_new_catalog(Warehouse(spark, str(tmp_path / "warehouse")))
 
 
 @pytest.fixture

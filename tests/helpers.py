@@ -1,6 +1,8 @@
 """Building small tables and comparing results."""
 
 import io
+import itertools
+import uuid
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starsmelt import schemas
+from starsmelt import Warehouse, schemas
 
 
 def table(schema, rows):
@@ -60,3 +62,26 @@ def settings(spark, values):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def with_new_catalog(warehouse):
+    """The warehouse as a new session without a metastore finds it: all files, but no table names."""
+    return Warehouse(warehouse.spark, warehouse.root, prefix=f"test_{uuid.uuid4().hex[:8]}_")
+
+
+def files_of(warehouse, stored):
+    return set(warehouse.read(stored).inputFiles())
+
+
+def fail_once(warehouse, method, *, after=0, when_done=False):
+    """Let one call of a warehouse's method fail, ``after`` some good ones, before or when it has done its work."""
+    work, calls = getattr(warehouse, method), itertools.count()
+
+    def unreliable(*arguments):
+        if next(calls) != after:
+            return work(*arguments)
+        if when_done:
+            work(*arguments)
+        raise OSError("power cut")
+
+    setattr(warehouse, method, unreliable)

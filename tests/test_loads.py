@@ -4,16 +4,13 @@ from datetime import date, datetime
 
 import pytest
 
-from starsmelt import Warehouse, cli, schemas
-from starsmelt.plans import gold
+from starsmelt import cli, layout, schemas
 from starsmelt.plans.bronze import extracts_in
 from starsmelt.plans.refresh import refresh_warehouse
 from starsmelt.plans.resume import STEPS, LoadStopped, load_progress, resume_load
 from starsmelt.plans.views import publish_gold_views
-from starsmelt.sources.catalog import Catalog
 from starsmelt.sources.folder import parquet_folder
-from starsmelt.sources.load_log import LOG_TABLE
-from tests.helpers import bag, source
+from tests.helpers import bag, files_of, source, with_new_catalog
 
 AS_OF, LOAD_TIME = date(2025, 1, 1), datetime(2025, 1, 1)
 
@@ -32,28 +29,34 @@ def delivery(tmp_path):
     folder = tmp_path / "extracts"
     folder.mkdir()
     for name, lines in EXTRACTS.items():
-        (folder / f"{name}_00001.csv").write_bytes("\r\n".join([",".join(schemas.BRONZE[name].names), *lines]).encode())
+        header = ",".join(schemas.BRONZE[name].names)
+        (folder / f"{name}_00001.csv").write_bytes("\r\n".join([header, *lines]).encode())
     return folder
 
 
+def tables_of(warehouse, *layers):
+    return [layout.Table(layer, name) for layer in layers for name in warehouse.table_names(layer)]
+
+
 def test_refreshing_twice_changes_nothing_but_the_log_and_views_agree(spark, warehouse, delivery):
     def refresh():
         refresh_warehouse(warehouse, extracts_in(str(delivery)), as_of=AS_OF, load_time=LOAD_TIME)
-        return {name: bag(warehouse.read(name)) for name in warehouse.snapshot().tables}
+        everything = tables_of(warehouse, "bronze", "silver", "gold", "audit")
+        return {str(stored): bag(warehouse.read(stored).drop("dwh_quarter")) for stored in everything}
 
     first, second = refresh(), refresh()
-    assert second.pop(LOG_TABLE).total() == 2 * first.pop(LOG_TABLE).total() == 2 * (len(first) + 1)
+    assert second.pop("audit.load_log").total() == 2 * first.pop("audit.load_log").total() == 2 * (len(first) + 1)
     assert first == second and len(first) == 6 + 6 + 3 + 2
-    assert first[gold.DIM_CUSTOMERS] == bag(
+    assert first["gold.dim_customers"] == bag(
         [(1, 7, "CU7", "Ada", "Example", "Germany", "Single", "Female", date(1980, 5, 5), date(2024, 1, 1))]
     )
-    assert {row[:3] for row in first[gold.FACT_SALES]} == {("SO1", 1, 1), ("SO2", None, None), ("END", None, None)}
-    for view, name in publish_gold_views(Catalog(warehouse, "refreshed_"), layer="live").items():
+    assert {row[:3] for row in first["gold.fact_sales"]} == {("SO1", 1, 1), ("SO2", None, None), ("END", None, None)}
+    for view, name in publish_gold_views(warehouse, layer="live").items():
         assert bag(spark.table(name)) == first[f"gold.{view}"]
 
 
 def test_command_line_refreshes_merges_and_queries(spark, warehouse, delivery, tmp_path, capsys):
-    cli.main(["refresh", warehouse.root, str(delivery), "--as-of", "2025-01-01"])
+    cli.main(["refresh", warehouse.root, str(delivery), "--prefix", "shop_", "--as-of", "2025-01-01"])
     assert "every line finds both dimensions" in capsys.readouterr().out
 
     later = {
@@ -63,11 +66,11 @@ def test_command_line_refreshes_merges_and_queries(spark, warehouse, delivery, t
     }
     for name, row in later.items():
         source(name, row).write.parquet(f"{tmp_path}/later/{name}.parquet")
-    cli.main(["merge", warehouse.root, f"{tmp_path}/later", "spring"])
+    cli.main(["merge", warehouse.root, f"{tmp_path}/later", "spring", "--prefix", "shop_"])
 
-    query = """SELECT order_number, first_name, product_name, sales_amount FROM gold.fact_sales
-        JOIN gold.dim_customers USING (customer_key) JOIN gold.dim_products USING (product_key)"""
-    cli.main(["--output", f"{tmp_path}/answer", "sql", warehouse.root, query])
+    query = """SELECT order_number, first_name, product_name, sales_amount FROM shop_gold.fact_sales
+        JOIN shop_gold.dim_customers USING (customer_key) JOIN shop_gold.dim_products USING (product_key)"""
+    cli.main(["--output", f"{tmp_path}/answer", "sql", query])
     assert bag(spark.read.parquet(f"{tmp_path}/answer")) == bag([("SO1", "Ada", "Tarp", 30), ("SO2", "Bo", "Tarp", 10)])
 
 
@@ -79,31 +82,31 @@ def test_command_line_runs_a_job(odd_folder, capsys):
 def test_a_missing_extract_is_logged_and_stops_the_later_layers(warehouse, delivery):
     (delivery / f"{schemas.LOCATIONS}_00001.csv").unlink()
     with pytest.raises(SystemExit, match=schemas.LOCATIONS):
-        cli.main(["refresh", warehouse.root, str(delivery)])
-    assert bag(warehouse.read(LOG_TABLE).select("status")) == {("SUCCESS",): 5, ("FAILED",): 1, ("INFO",): 1}
-    assert not any(name.startswith(("silver.", "gold.")) for name in warehouse.snapshot().tables)
+        cli.main(["refresh", warehouse.root, str(delivery), "--prefix", warehouse.prefix])
+    assert bag(warehouse.read(layout.LOAD_LOG).select("status")) == {("SUCCESS",): 5, ("FAILED",): 1, ("INFO",): 1}
+    assert tables_of(warehouse, "silver", "gold") == []
 
 
-def test_a_stopped_load_shows_no_half_and_redoes_nothing(spark, warehouse, odd_folder):
-    def start(stop_during=None):
-        reopened, bronze = Warehouse(spark, warehouse.root), parquet_folder(spark, odd_folder)
-        return resume_load(reopened, bronze, "night", AS_OF, LOAD_TIME, must_stop=lambda step: step == stop_during)
+def test_a_stopped_load_shows_no_half_and_resumes_from_storage_alone(spark, warehouse, odd_folder):
+    def start(session, stop_during=None):
+        bronze = parquet_folder(spark, odd_folder)
+        return resume_load(session, bronze, "night", AS_OF, LOAD_TIME, must_stop=lambda step: step == stop_during)
 
+    first, second, third = (with_new_catalog(warehouse) for _ in range(3))
     with pytest.raises(LoadStopped):
-        start(stop_during="silver_sales")
-    finished = warehouse.snapshot().tables
-    assert set(finished) == {STEPS[0].table, STEPS[1].table, LOG_TABLE}
+        start(first, stop_during="silver_sales")
+    finished = {stored: files_of(first, stored) for stored in tables_of(first, "silver", "gold")}
+    assert set(finished) == {STEPS[0].table, STEPS[1].table}
 
     with pytest.raises(LoadStopped):
-        start(stop_during="fact_sales")
-    assert not any(name.startswith("gold.") for name in warehouse.snapshot().tables)
-    runs = load_progress(warehouse, "night").orderBy("step_no").select("finished_in_run")
+        start(second, stop_during="fact_sales")
+    assert tables_of(second, "gold") == []
+    runs = load_progress(second, "night").orderBy("step_no").select("finished_in_run")
     assert [run for (run,) in runs.collect()] == [1, 1, 2, 2, 2, 2, 2, 2, None]
 
-    assert start() == ["fact_sales"]
-    assert start() == []
-    stored = warehouse.snapshot()
-    assert all(stored.tables[step.table] == finished[step.table] for step in STEPS[:2])
-    assert all(step.table in stored.tables for step in STEPS)
-    attempts = stored.read(LOG_TABLE).where(f"table_name = '{schemas.SALES}'").select("run_no", "status")
+    assert start(third) == ["fact_sales"]
+    assert start(third) == []
+    assert {stored: files_of(third, stored) for stored in finished} == finished
+    assert len(tables_of(third, "silver", "gold")) == len(STEPS)
+    attempts = third.read(layout.LOAD_LOG).where(f"table_name = '{schemas.SALES}'").select("run_no", "status")
     assert bag(attempts) == bag([(1, "FAILED"), (2, "SUCCESS")])

@@ -1,91 +1,112 @@
+"""Working later deliveries into stored tables, also twice and after a failure."""
+
 from datetime import date, datetime
 
-from starsmelt import schemas
+import pytest
+
+from starsmelt import layout, schemas
 from starsmelt.jobs.context import store_silver
 from starsmelt.plans import holding, merges, silver
 from starsmelt.plans.key_map import extend_key_map
-from starsmelt.sources.tables import full_refresh
-from tests.helpers import bag, source, table
+from tests.helpers import bag, fail_once, files_of, source, table
 
 EARLY, LATE = date(2024, 1, 1), date(2024, 6, 1)
+CUSTOMERS, PRODUCTS, SALES = (layout.SILVER[name] for name in (schemas.CUSTOMERS, schemas.PRODUCTS, schemas.SALES))
+
 
+def customers(key, days):
+    return source(schemas.CUSTOMERS, *[(number, key, None, None, None, None, day) for number, day in days])
 
-def customers(*records):
-    return source(schemas.CUSTOMERS, *[(number, key, None, None, None, None, day) for number, key, day in records])
+
+def versions(*records):
+    return source(schemas.PRODUCTS, *[(n, key, "x", 1, "M", datetime(year, 1, 1)) for n, key, year in records])
 
 
 def test_only_strictly_later_customer_records_win(warehouse):
-    stored = customers((1, "old", EARLY), (2, "old", LATE), (3, "old", LATE), (4, "old", None), (5, "old", None))
+    stored = customers("old", [(1, EARLY), (2, LATE), (3, LATE), (4, None), (5, None)])
     store_silver(warehouse, schemas.CUSTOMERS, silver.silver_customers(stored))
-    delivered = customers(
-        (1, "z", LATE), (2, "z", LATE), (3, "z", None), (4, "z", EARLY), (5, "z", None), (6, "z", None), (None, "z", LATE)
-    )
+    delivered = customers("z", [(1, LATE), (2, LATE), (3, None), (4, EARLY), (5, None), (6, None), (None, LATE)])
     assert bag(merges.merge_customers(warehouse, delivered)) == bag([(1, "updated"), (4, "updated"), (6, "inserted")])
-    keys = dict(warehouse.read(merges.SILVER_CUSTOMERS).select("cst_id", "cst_key").collect())
+    keys = dict(warehouse.read(CUSTOMERS).select("cst_id", "cst_key").collect())
     assert keys == {1: "z", 2: "old", 3: "old", 4: "z", 5: "old", 6: "z"}
 
-    commits = warehouse.last_commit()
+    files = files_of(warehouse, CUSTOMERS)
     assert merges.merge_customers(warehouse, delivered).isEmpty()
-    assert warehouse.last_commit() == commits
+    assert files_of(warehouse, CUSTOMERS) == files
+
+
+def test_customers_are_not_merged_under_rules_that_keep_every_record(warehouse):
+    with pytest.raises(ValueError, match="one record per id"):
+        merges.merge_customers(warehouse, customers("z", []), rules=silver.KEEP_ALL)
 
 
 def test_a_resent_order_replaces_all_its_lines_and_other_partitions_stay(warehouse):
+    def lines():
+        return bag(warehouse.read(SALES).select("sls_ord_num", "sls_prd_key"))
+
     stored = [("A", "p", 1, 20230101), ("B", "p", 1, 20240101), ("B", "q", 1, 20240501), (None, "p", 1, 20240101)]
-    before = store_silver(warehouse, schemas.SALES, silver.silver_sales(source(schemas.SALES, *stored)))
+    store_silver(warehouse, schemas.SALES, silver.silver_sales(source(schemas.SALES, *stored)))
+    before = files_of(warehouse, SALES)
     delivered = source(schemas.SALES_DELTA, (" B\r", "r", 1, "2025-01-09"), (" ", "p", 1), (None, "p", 1))
     merges.merge_sales(warehouse, delivered, "winter")
 
-    after = warehouse.read(merges.SILVER_SALES)
-    lines = bag([("A", "p"), ("B", "r"), (None, "p")])
-    assert bag(after.select("sls_ord_num", "sls_prd_key")) == lines
-    assert {file.split("/")[-2] for file in set(before.inputFiles()) & set(after.inputFiles())} == {"dwh_partition=20231"}
-    assert warehouse.read(merges.REJECTED_SALES).count() == 2
+    after, expected = files_of(warehouse, SALES), bag([("A", "p"), ("B", "r"), (None, "p")])
+    assert lines() == expected
+    assert {file.split("/")[-2] for file in before & after} == {"dwh_quarter=20231"}
+    assert warehouse.read(layout.REJECTED_SALES).count() == 2
 
-    commits = warehouse.last_commit()
     merges.merge_sales(warehouse, delivered, "winter")
-    assert warehouse.last_commit() == commits
+    assert files_of(warehouse, SALES) == after and warehouse.read(layout.REJECTED_SALES).count() == 2
     merges.merge_sales(warehouse, delivered, "winter, under another name")
-    assert bag(warehouse.read(merges.SILVER_SALES).select("sls_ord_num", "sls_prd_key")) == lines
-
+    assert lines() == expected
 
-def test_merged_versions_close_and_reopen_their_neighbours(warehouse):
-    def versions(*records):
-        return source(schemas.PRODUCTS, *[(n, key, "x", 1, "M", datetime(year, 1, 1)) for n, key, year in records])
 
-    stored = versions((1, "AB-CD-P", 2020), (2, "AB-CD-P", 2024), (3, "AB-CD-Q", 2020), (4, "AB-CD-Q", 2022), (5, None, 2020))
-    full_refresh(warehouse, stored, merges.BRONZE_PRODUCTS)
+def test_merged_versions_close_and_reopen_their_neighbours_even_after_a_failure(warehouse):
+    p, q, r = "AB-CD-P", "AB-CD-Q", "AB-CD-R"
+    stored = versions((1, p, 2020), (2, p, 2024), (3, q, 2020), (4, q, 2022), (5, None, 2020))
+    warehouse.full_refresh(layout.BRONZE[schemas.PRODUCTS], stored)
     store_silver(warehouse, schemas.PRODUCTS, silver.silver_products(stored))
-    backdated, moved, keyless, rejected = (6, "AB-CD-P", 2022), (4, "AB-CD-R", 2022), (7, None, 2021), (None, "AB-CD-P", 2025)
+    backdated, moved, keyless, rejected = (6, p, 2022), (4, r, 2022), (7, None, 2021), (None, p, 2025)
+    delivered = versions(backdated, moved, keyless, rejected)
+
+    fail_once(warehouse, "repoint", after=1)
+    with pytest.raises(OSError, match="power cut"):
+        merges.merge_product_versions(warehouse, delivered, "winter")
     for name in ("winter", "winter, under another name"):
-        merges.merge_product_versions(warehouse, versions(backdated, moved, keyless, rejected), name)
-        ends = warehouse.read(merges.SILVER_PRODUCTS).selectExpr("prd_id", "year(prd_end_dt)")
+        merges.merge_product_versions(warehouse, delivered, name)
+        ends = warehouse.read(PRODUCTS).selectExpr("prd_id", "year(prd_end_dt)")
         assert bag(ends) == bag([(1, 2021), (6, 2023), (2, None), (3, None), (4, None), (5, 2020), (7, None)])
-    assert warehouse.read(merges.REJECTED_PRODUCTS).where("dwh_delivery = 'winter'").count() == 1
+    assert warehouse.read(layout.REJECTED_PRODUCTS).where("dwh_delivery = 'winter'").count() == 1
 
 
 def test_stored_keys_never_shift(warehouse):
+    keys = layout.Table("gold", "keys")
+
     def extend(*ids):
-        return bag(extend_key_map(warehouse, "gold.keys", table("id bigint", [(n,) for n in ids]), "id", "key"))
+        return bag(extend_key_map(warehouse, keys, table("id bigint", [(n,) for n in ids]), "id", "key"))
 
     assert extend(30, 10, 10, None) == bag([(1, 10), (2, 30)])
     assert extend(30, 20, 5) == bag([(3, 5), (4, 20)])
     assert extend(30, 20, 5) == bag([])
-    assert bag(warehouse.read("gold.keys")) == bag([(1, 10), (2, 30), (3, 5), (4, 20)])
+    assert bag(warehouse.read(keys)) == bag([(1, 10), (2, 30), (3, 5), (4, 20)])
 
 
-def test_a_line_is_released_when_its_last_member_arrives(warehouse):
+def test_a_line_is_released_once_when_its_last_member_arrives(warehouse):
     def members(customer, product):
-        return customers((customer, None, None), (customer, None, None)), source(schemas.PRODUCTS, (1, product))
+        return customers(None, [(customer, None)] * 2), source(schemas.PRODUCTS, (1, product))
 
-    def states(name):
-        return bag(warehouse.read(name).select("sls_ord_num", "customer_state", "product_state"))
+    def states(stored):
+        return bag(warehouse.read(stored).select("sls_ord_num", "customer_state", "product_state"))
 
     sales = source(schemas.SALES, ("A", "P", 1), ("B", "P", 2), ("C", "Q", 2), ("D", None, None))
     passed = holding.hold_unmatched_sales(warehouse, sales, *members(1, "AB-CD-P"))
     assert bag(passed) == bag(sales.where("sls_ord_num = 'A'"))
 
-    holding.release_held_sales(warehouse, *members(2, None))
-    assert states(holding.HELD_SALES) == bag([("C", "late", "missing"), ("D", "missing", "missing")])
-    holding.release_held_sales(warehouse, *members(None, "AB-CD-Q"))
-    assert states(holding.HELD_SALES) == bag([("D", "missing", "missing")])
-    assert states(holding.RELEASED_SALES) == bag([("B", "late", "known"), ("C", "late", "late")])
+    fail_once(warehouse, "repoint")
+    with pytest.raises(OSError, match="power cut"):
+        holding.release_held_sales(warehouse, *members(2, None), "winter")
+    holding.release_held_sales(warehouse, *members(2, None), "winter")
+    assert states(layout.HELD_SALES) == bag([("C", "late", "missing"), ("D", "missing", "missing")])
+    holding.release_held_sales(warehouse, *members(None, "AB-CD-Q"), "spring")
+    assert states(layout.HELD_SALES) == bag([("D", "missing", "missing")])
+    assert states(layout.RELEASED_SALES) == bag([("B", "late", "known"), ("C", "late", "late")])

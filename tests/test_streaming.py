@@ -1,72 +1,103 @@
+"""Streams apply every row once, wherever a crash interrupts them."""
+
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starsmelt import Warehouse, schemas
+from starsmelt import layout, schemas
 from starsmelt.streaming import customers, sales
 from starsmelt.streaming.replay import replay_table
-from starsmelt.streaming.sink import exactly_once
-from tests.helpers import bag, source
+from starsmelt.streaming.sink import stream_into
+from tests.helpers import bag, fail_once, source, table
+
+NEW_YEAR, LONG_AGO = date(2024, 1, 1), date(2019, 1, 1)
+FIRST = ("A", "P", 1, 20240101, None, None, 20, 2, 10)
+SAME_DAY = ("B", "P", 1, 20240101, None, None, 10, 1, 10)
+VERY_LATE = ("C", None, 1, 20190101)
+
+# Each stream, the write in which it is to crash, and what its tables must show after the lines above.
+STREAMS = {
+    "daily totals": (
+        sales.keep_daily_sales,
+        "rewrite",
+        {layout.DAILY_SALES: [(NEW_YEAR, "P", 3, 50, 5), (LONG_AGO, None, 1, 0, 0)]},
+    ),
+    "distinct lines": (sales.dedupe_sales, "append_rows", {layout.DISTINCT_SALES: [("A",), ("B",), ("C",)]}),
+    "fact": (
+        sales.load_fact_sales,
+        "rewrite",
+        {layout.STREAMED_FACT: [("A", 7, 9), ("A", 7, 9), ("B", 7, 9), ("C", None, 9)]},
+    ),
+    "screening": (
+        sales.screen_sales,
+        "rewrite",
+        {
+            layout.ACCEPTED_SALES: [("A",), ("A",), ("B",)],
+            layout.QUARANTINED_SALES: [("C",)],
+            layout.SALES_VERDICTS: [(NEW_YEAR, "ok", 1), (NEW_YEAR, "ok", 2), (LONG_AGO, "bad_amount", 1)],
+        },
+    ),
+}
 
 
 def drain(writer):
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def test_a_batch_that_was_committed_before_a_crash_is_not_added_again(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("written", [False, True], ids=["before the write", "after the write"])
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_batch_that_crashes_is_applied_once_on_restart(spark, warehouse, tmp_path, name, written):
+    consume, write, expected = STREAMS[name]
+    if consume is sales.load_fact_sales:
+        warehouse.full_refresh(layout.DIM_PRODUCTS, table("product_key bigint, product_number string", [(7, "P")]))
+        warehouse.full_refresh(layout.DIM_CUSTOMERS, table("customer_key bigint, customer_id bigint", [(9, 1)]))
     inbox = str(tmp_path / "inbox")
-    source(schemas.SALES, ("A", "P", 1, 20240101, None, None, 20, 2, 10)).write.parquet(inbox)
+    source(schemas.SALES, FIRST).write.parquet(inbox)
     stream = spark.readStream.schema(schemas.BRONZE[schemas.SALES]).parquet(inbox)
+    drain(consume(warehouse, stream))
 
-    def crash(snapshot, tables):
-        raise OSError("power cut")
-
-    warehouse.listeners.append(crash)
+    source(schemas.SALES, FIRST, SAME_DAY, VERY_LATE).write.mode("append").parquet(inbox)
+    fail_once(warehouse, write, when_done=written)
     with pytest.raises(StreamingQueryException, match="power cut"):
-        drain(sales.keep_daily_sales(warehouse, stream))
-
-    late = [("B", "P", 1, 20240101, None, None, 10, 1, 10), ("C", None, 1, 20190101)]
-    source(schemas.SALES, *late).write.mode("append").parquet(inbox)
-    drain(sales.keep_daily_sales(Warehouse(spark, warehouse.root), stream))
-    expected = [(date(2024, 1, 1), "P", 2, 30, 3), (date(2019, 1, 1), None, 1, 0, 0)]
-    assert bag(warehouse.read(sales.DAILY_SALES)) == bag(expected)
-
-
-def test_a_batch_that_crashed_before_its_commit_is_applied_once_on_restart(spark, warehouse, tmp_path):
-    spark.range(5).write.parquet(str(tmp_path / "inbox"))
-    stream = spark.readStream.schema("id bigint").parquet(str(tmp_path / "inbox"))
-    failures = [OSError("power cut")]
-
-    def append(transaction, batch):
-        transaction.append("bronze.ids", batch)
-        if failures:
-            raise failures.pop()
-
-    with pytest.raises(StreamingQueryException, match="power cut"):
-        drain(exactly_once(warehouse, "ids", stream, append))
-    assert warehouse.snapshot().tables == {}
-    drain(exactly_once(warehouse, "ids", stream, append))
-    assert bag(warehouse.read("bronze.ids")) == bag(spark.range(5))
+        drain(consume(warehouse, stream))
+    drain(consume(warehouse, stream))
+    for target, rows in expected.items():
+        assert bag([row[: len(rows[0])] for row in warehouse.read(target).collect()]) == bag(rows)
 
 
 def test_files_with_headers_reach_bronze_and_silver_as_they_arrive(warehouse, tmp_path):
+    def amounts(target):
+        return bag(warehouse.read(target).select("sls_ord_num", "sls_sales"))
+
     for number in (1, 2):
         (tmp_path / f"sales_{number}.csv").write_bytes(f"header\r\n SO{number},P,1,20240101,0,,,2,5\r\n".encode())
         drain(sales.load_sales_files(warehouse, f"{tmp_path}/sales_*.csv"))
-    raw, clean = (warehouse.read(name).select("sls_ord_num", "sls_sales") for name in (sales.BRONZE_SALES, sales.SILVER_SALES))
-    assert bag(raw) == bag([(" SO1", None), (" SO2", None)])
-    assert bag(clean) == bag([("SO1", 10), ("SO2", 10)])
+    assert amounts(layout.STREAMED_RAW_SALES) == bag([(" SO1", None), (" SO2", None)])
+    assert amounts(layout.STREAMED_SALES) == bag([("SO1", 10), ("SO2", 10)])
 
 
 @pytest.mark.parametrize("keys", [(" Z", "A"), ("A", " Z")])
 def test_raw_values_not_arrival_break_a_tie(warehouse, keys):
-    records = source(schemas.CUSTOMERS, *[(1, key, None, None, None, None, date(2024, 1, 1)) for key in keys])
+    records = source(schemas.CUSTOMERS, *[(1, key, None, None, None, None, NEW_YEAR) for key in keys])
     replay_table(records.coalesce(1), lambda stream: customers.keep_latest_customers(warehouse, stream), deliveries=2)
-    assert warehouse.last_commit() == 2
-    assert bag(customers.current_customers(warehouse).select("cst_key", "records_seen")) == bag([("A", 2)])
+    assert bag(warehouse.read(layout.CURRENT_CUSTOMERS).select("cst_key", "records_seen")) == bag([("A", 2)])
+
+
+def test_a_replay_delivers_every_row_once_in_several_batches(spark, warehouse):
+    batches = {}
+
+    def note(batch, batch_id):
+        batches[batch_id] = sorted(row.id for row in batch.collect())
+
+    ids = layout.Table("bronze", "ids")
+    replay_table(spark.range(5, numPartitions=1), lambda stream: stream_into(warehouse, ids, stream, note), 2)
+    assert batches == {0: [0, 2, 4], 1: [1, 3]}
 
 
-def test_an_empty_replay_still_creates_the_table(warehouse):
-    replay_table(source(schemas.SALES), lambda stream: sales.dedupe_sales(warehouse, stream))
-    assert warehouse.read(sales.DISTINCT_SALES).isEmpty()
+@pytest.mark.parametrize(
+    ("consume", "target"), [(sales.dedupe_sales, layout.DISTINCT_SALES), (sales.keep_daily_sales, layout.DAILY_SALES)]
+)
+def test_an_empty_replay_still_creates_the_table(warehouse, consume, target):
+    replay_table(source(schemas.SALES), lambda stream: consume(warehouse, stream))
+    assert warehouse.read(target).isEmpty()

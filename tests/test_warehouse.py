@@ -1,22 +1,25 @@
+"""Stored tables: what readers see during and after a change, and what the log says about it."""
+
 from datetime import date
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from starsmelt import Warehouse
+from starsmelt.layout import BY_DELIVERY, LOAD_LOG, Table, by_quarter
 from starsmelt.scratch import materialize, shared_folder
 from starsmelt.sources import tables
-from starsmelt.sources.catalog import Catalog
-from starsmelt.sources.load_log import LOG_TABLE, LoadRun, logged_load
-from starsmelt.sources.warehouse import ConflictingChange, UnknownTable, by_quarter
-from tests.helpers import bag, table
+from starsmelt.sources.deliveries import file_under_delivery, mark_applied, was_applied
+from starsmelt.sources.load_log import LoadRun, logged_load
+from tests.helpers import bag, fail_once, files_of, plan_of, table, with_new_catalog
 
 WINTER, SUMMER = date(2024, 1, 5), date(2024, 7, 5)
 ROWS = [(1, WINTER), (2, SUMMER), (2, SUMMER), (None, None)]
-ORDERS = "silver.orders"
+PLAIN, PARTITIONED = Table("silver", "orders"), Table("silver", "orders", by_quarter("day"))
+COPY = Table("gold", "orders")
 
 
 def orders(*rows):
@@ -24,86 +27,134 @@ def orders(*rows):
 
 
 def failing(spark):
-    return spark.range(100, numPartitions=4).selectExpr("int(IF(id = 99, raise_error('lost'), id)) AS id")
+    ids = spark.range(100, numPartitions=4)
+    return ids.selectExpr("int(IF(id = 99, raise_error('lost'), id)) AS id", "current_date() AS day")
 
 
-@pytest.fixture(params=[None, by_quarter("day")], ids=["plain", "partitioned"])
+@pytest.fixture(params=[PLAIN, PARTITIONED], ids=["plain", "partitioned"])
 def stored(request, warehouse):
-    tables.full_refresh(warehouse, orders(*ROWS), ORDERS, request.param)
-    return warehouse
+    warehouse.full_refresh(request.param, orders(*ROWS))
+    return request.param
 
 
-def test_a_failed_write_leaves_the_old_content(spark, stored):
+@pytest.mark.parametrize("write", [Warehouse.full_refresh, Warehouse.rewrite, Warehouse.append_rows])
+def test_a_failed_write_leaves_the_old_content(spark, warehouse, stored, write):
     with pytest.raises(PySparkException, match="lost"):
-        tables.full_refresh(stored, failing(spark), ORDERS)
-    assert bag(Warehouse(spark, stored.root).read(ORDERS)) == bag(ROWS)
-
-
-def test_tables_of_one_transaction_appear_together(stored):
-    earlier = stored.last_commit()
-    with stored.transaction() as transaction:
-        transaction.replace(ORDERS, transaction.read(ORDERS).where("id = 1"))
-        transaction.replace("gold.orders", transaction.read(ORDERS))
-        assert list(stored.snapshot().tables) == [ORDERS] and stored.read(ORDERS).count() == 4
-    assert bag(stored.read(ORDERS)) == bag(stored.read("gold.orders")) == bag([(1, WINTER)])
-    assert bag(stored.snapshot(earlier).read(ORDERS)) == bag(ROWS)
+        write(warehouse, stored, failing(spark))
+    spark.catalog.refreshTable(warehouse.sql_name(stored))
+    assert bag(warehouse.read(stored)) == bag(ROWS)
+
+
+def test_staged_tables_appear_together_and_the_old_files_stay(spark, warehouse, stored):
+    old_files = files_of(warehouse, stored)
+    first = warehouse.stage(stored, warehouse.read(stored).where("id = 1"))
+    second = warehouse.stage(COPY, warehouse.read_draft(first))
+    assert not warehouse.has(COPY) and warehouse.read(stored).count() == 4
+
+    warehouse.publish(first, second)
+    assert bag(warehouse.read(stored)) == bag(warehouse.read(COPY)) == bag([(1, WINTER)])
+    assert bag(spark.read.parquet(*old_files)) == bag(ROWS)
+    assert [entry.name for entry in spark.catalog.listTables(f"{warehouse.prefix}silver")] == ["orders"]
+
+
+@pytest.mark.parametrize("renames_done", [1, 3])
+def test_a_failed_swap_gives_all_old_tables_their_names_back(warehouse, renames_done):
+    warehouse.publish(*[warehouse.stage(target, orders(*ROWS)) for target in (PLAIN, COPY)])
+    drafts = [warehouse.stage(target, orders()) for target in (PLAIN, COPY)]
+    fail_once(warehouse, "_rename", after=renames_done)
+    with pytest.raises(OSError, match="power cut"):
+        warehouse.publish(*drafts)
+    assert bag(warehouse.read(PLAIN)) == bag(warehouse.read(COPY)) == bag(ROWS)
+    assert warehouse.table_names("silver") == ["orders"]
+
+
+def test_append_binds_by_name_keeps_files_and_refuses_misfits(warehouse, stored):
+    files = files_of(warehouse, stored)
+    warehouse.append_rows(stored, table("day date, id int", [(WINTER, 7)]))
+    for misfit in ("id bigint, day date", "day date", "id int, day date, extra int"):
+        with pytest.raises(ValueError, match="don't fit"):
+            warehouse.append_rows(stored, table(misfit, [(None,)]))
+    assert bag(warehouse.read(stored)) == bag([*ROWS, (7, WINTER)])
+    assert files < files_of(warehouse, stored)
 
 
-def test_append_binds_by_name_keeps_files_and_refuses_misfits(stored):
-    files = set(stored.read(ORDERS).inputFiles())
-    tables.append_rows(stored, table("day date, id int", [(WINTER, 7)]), ORDERS)
-    for misfit in ("id bigint, day date", "id int", "id int, day date, extra int"):
-        with pytest.raises(ValueError, match="don't fit"):
-            tables.append_rows(stored, table(misfit, [(8,)]), ORDERS)
-    assert bag(stored.read(ORDERS)) == bag([*ROWS, (7, WINTER)])
-    assert files < set(stored.read(ORDERS).inputFiles())
+def test_rows_without_the_partitioning_column_are_refused(warehouse, stored):
+    with pytest.raises(ValueError, match="don't fit"):
+        warehouse.append_rows(stored, table("id int", [(8,)]))
 
 
-def test_delete_update_and_retype(stored):
-    assert tables.delete_rows(stored, ORDERS, F.col("id") == 2) == 2
-    tables.update_rows(stored, ORDERS, [(F.col("id") == 1, {"day": SUMMER}), (F.col("day") == SUMMER, {"id": 5})])
-    tables.retype_table(stored, ORDERS, {"id": LongType()})
-    assert bag(stored.read(ORDERS)) == bag([(5, SUMMER), (None, None)])
-    assert stored.read(ORDERS).dtypes == [("id", "bigint"), ("day", "date")]
+def test_delete_update_and_retype(warehouse, stored):
+    assert tables.delete_rows(warehouse, stored, F.col("id") == 2) == 2
+    tables.update_rows(warehouse, stored, [(F.col("id") == 1, {"day": SUMMER}), (F.col("day") == SUMMER, {"id": 5})])
+    tables.retype_table(warehouse, stored, {"id": LongType()})
+    assert bag(warehouse.read(stored)) == bag([(5, SUMMER), (None, None)])
+    assert warehouse.read(stored).dtypes == [("id", "bigint"), ("day", "date")]
 
-    commits = stored.last_commit()
-    assert tables.delete_rows(stored, ORDERS, F.col("id") == 2) == 0
-    tables.retype_table(stored, ORDERS, {"id": LongType()})
-    assert stored.last_commit() == commits
+    files = files_of(warehouse, stored)
+    assert tables.delete_rows(warehouse, stored, F.col("id") == 2) == 0
+    tables.retype_table(warehouse, stored, {"id": LongType()})
+    assert files_of(warehouse, stored) == files
 
 
-def test_a_change_based_on_stale_content_is_refused(stored):
-    with pytest.raises(ConflictingChange), stored.transaction() as transaction:
-        tables.append_rows(stored, orders((7, WINTER)), ORDERS)
-        transaction.replace(ORDERS, transaction.read(ORDERS).distinct())
-    assert bag(stored.read(ORDERS)) == bag([*ROWS, (7, WINTER)])
+def test_an_update_rewrites_and_a_read_scans_only_the_partitions_concerned(warehouse):
+    before = set(warehouse.full_refresh(PARTITIONED, orders(*ROWS)).inputFiles())
+    tables.update_rows(warehouse, PARTITIONED, [(F.col("id") == 1, {"id": 5})])
+    kept = {file.split("/")[-2] for file in before & files_of(warehouse, PARTITIONED)}
+    assert kept == {"dwh_quarter=0", "dwh_quarter=20243"}
+    winter = warehouse.read(PARTITIONED, [20241])
+    assert bag(winter) == bag([(5, WINTER)]) and "PartitionFilters" in plan_of(winter)
 
 
 def test_empty_tables_keep_their_schema_and_are_counted(warehouse):
     assert tables.table_row_counts(warehouse, "silver").collect() == []
-    assert tables.full_refresh(warehouse, orders(), ORDERS, by_quarter("day")).dtypes == orders().dtypes
+    assert warehouse.full_refresh(PARTITIONED, orders()).dtypes == orders().dtypes
     assert bag(tables.table_row_counts(warehouse, "silver")) == bag([("orders", 0)])
-    with pytest.raises(UnknownTable, match="gold.orders"):
-        warehouse.read("gold.orders")
+    with pytest.raises(AnalysisException, match="gold`.`orders"):
+        warehouse.read(COPY)
+
+
+def test_views_follow_their_tables(warehouse, stored):
+    ids = Table("gold", "ids")
+    warehouse.publish_view(ids, f"SELECT id FROM {warehouse.sql_name(stored)} WHERE day IS NOT NULL")
+    assert warehouse.read(ids).count() == 3
+    warehouse.append_rows(stored, orders((7, WINTER)))
+    assert bag(warehouse.read(ids)) == bag([(1,), (2,), (2,), (7,)])
+    warehouse.full_refresh(stored, orders())
+    assert warehouse.read(ids).isEmpty()
+
+
+def test_a_relative_root_with_odd_characters_works(spark, tmp_path, monkeypatch):
+    monkeypatch.chdir(tmp_path)
+    warehouse = with_new_catalog(Warehouse(spark, "the team's 100% root"))
+    warehouse.full_refresh(PARTITIONED, orders(*ROWS))
+    tables.delete_rows(warehouse, PARTITIONED, F.col("day") > WINTER)
+    tables.update_rows(warehouse, PARTITIONED, [(F.col("id") == 1, {"id": 5})])
+    assert bag(warehouse.read(PARTITIONED)) == bag([(5, WINTER), (None, None)])
+    assert (tmp_path / "the team's 100% root" / "silver" / "orders").is_dir()
+
+
+def test_a_delivery_filed_twice_is_stored_once(warehouse):
+    rejects, names = Table("reject", "orders", BY_DELIVERY), ["2025/Q1 = 'spring'", "2025%2FQ1"]
+    for name in names * 2:
+        file_under_delivery(warehouse, rejects, orders((1, WINTER)), name)
+    assert bag(warehouse.read(rejects)) == bag([(1, WINTER, name) for name in names])
 
 
-@pytest.mark.parametrize("temporary", [True, False])
-def test_sql_names_and_views_follow_commits(spark, stored, temporary):
-    catalog = Catalog(stored, "following_", temporary=temporary)
-    catalog.publish_view("gold.ids", f"SELECT id FROM {catalog.sql_name(ORDERS)} WHERE day IS NOT NULL")
-    tables.append_rows(stored, orders((7, WINTER)), ORDERS)
-    assert bag(spark.table(catalog.sql_name("gold.ids"))) == bag([(1,), (2,), (2,), (7,)])
-    tables.full_refresh(stored, orders(), ORDERS, by_quarter("day"))
-    assert spark.table(catalog.sql_name("gold.ids")).isEmpty()
+def test_applied_deliveries_are_remembered_until_a_full_refresh(warehouse, stored):
+    mark_applied(warehouse, stored, "spring's key accounts")
+    tables.retype_table(warehouse, stored, {"id": LongType()})
+    assert was_applied(warehouse, stored, "spring's key accounts") and not was_applied(warehouse, stored, "summer")
+    warehouse.full_refresh(stored, orders())
+    assert not was_applied(warehouse, stored, "spring's key accounts")
 
 
-def test_log_records_real_outcomes_and_outlives_the_run(spark, warehouse):
+def test_log_records_real_outcomes_and_outlives_run_and_catalog(spark, warehouse):
     with LoadRun(warehouse) as run:
-        logged_load(run, ORDERS, lambda: orders(*ROWS))
-    with LoadRun(Warehouse(spark, warehouse.root)) as run:
-        assert "lost" in logged_load(run, ORDERS, lambda: failing(spark)).message
-        logged_load(run, "silver.nothing", lambda: orders().where("false"))
-    assert bag(tables.scan_table(warehouse, LOG_TABLE, ["run_no", "table_name", "status", "rows_loaded"])) == bag(
+        logged_load(run, PLAIN, lambda: orders(*ROWS))
+    with LoadRun(with_new_catalog(warehouse)) as run:
+        assert "lost" in logged_load(run, PLAIN, lambda: failing(spark)).message
+        logged_load(run, Table("silver", "nothing"), lambda: orders().where("false"))
+    assert bag(tables.scan_table(run.warehouse, LOAD_LOG, ["run_no", "table_name", "status", "rows_loaded"])) == bag(
         [
             (1, "orders", "SUCCESS", 4),
             (1, "TOTAL_EXECUTION", "INFO", 4),
