@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsmelt.functions.faults import inconsistent_amount
+from starsmelt.functions.faults import any_of, inconsistent_amount
 from starsmelt.functions.money import expected_amount
 from starsmelt.operators.aggregates import key_coverage, reconcile_sources, total, value_counts
-from starsmelt.operators.frames import union_all
+from starsmelt.operators.frames import labelled, union_all
 from starsmelt.operators.joins import enrich
 from starsmelt.operators.rows import current_versions
 from starsmelt.plans.silver import silver_sales
@@ -33,7 +33,9 @@ def sales_repairs(raw: DataFrame) -> DataFrame:
         .when(amount != expected_amount(F.col("sls_quantity"), price), "mismatch")
         .otherwise("none")
     )
-    price_fault = F.when(price.isNull(), "missing").when(price == 0, "zero").when(price < 0, "negative").otherwise("none")
+    price_fault = (
+        F.when(price.isNull(), "missing").when(price == 0, "zero").when(price < 0, "negative").otherwise("none")
+    )
     classified = raw.withColumns({"amount_fault": amount_fault, "price_fault": price_fault, "delivered": amount})
     return (
         silver_sales(classified)
@@ -52,22 +54,25 @@ def sales_by_layer(raw: DataFrame, fact: DataFrame) -> DataFrame:
 
     Cleaning keeps every line, so one scan serves both bronze and silver.
     """
-    before_gold = silver_sales(raw.selectExpr("*", "sls_sales AS bronze_amount")).selectExpr(
-        "sls_order_dt AS order_date", "false AS in_gold", "bronze_amount", "sls_sales AS silver_amount"
+    before_gold = silver_sales(raw.withColumn("bronze_amount", F.col("sls_sales"))).select(
+        F.col("sls_order_dt").alias("order_date"),
+        F.lit(False).alias("in_gold"),
+        "bronze_amount",
+        F.col("sls_sales").alias("silver_amount"),
     )
-    gold = fact.selectExpr(
+    gold = fact.select(
         "order_date",
-        "true AS in_gold",
-        "sales_amount AS gold_amount",
-        "IF(product_key IS NULL OR customer_key IS NULL, sales_amount, 0) AS unlinked_amount",
+        F.lit(True).alias("in_gold"),
+        F.col("sales_amount").alias("gold_amount"),
+        F.when(F.isnull("product_key") | F.isnull("customer_key"), F.col("sales_amount")).alias("unlinked_amount"),
     )
     return (
         union_all([before_gold, gold])
         .groupBy(F.trunc("order_date", "month").alias("order_month"))
         .agg(
-            F.expr("count_if(NOT in_gold) AS bronze_rows"),
-            F.expr("count_if(NOT in_gold) AS silver_rows"),
-            F.expr("count_if(in_gold) AS gold_rows"),
+            F.count_if(~F.col("in_gold")).alias("bronze_rows"),
+            F.count_if(~F.col("in_gold")).alias("silver_rows"),
+            F.count_if("in_gold").alias("gold_rows"),
             total("bronze_amount").cast(_MONEY_TOTAL).alias("bronze_amount"),
             *[total(amount).alias(amount) for amount in ("silver_amount", "gold_amount", "unlinked_amount")],
         )
@@ -77,9 +82,9 @@ def sales_by_layer(raw: DataFrame, fact: DataFrame) -> DataFrame:
 def code_value_domains(**layers: Tables) -> DataFrame:
     """The values of every coded column in each of the named layers, with their row counts."""
     return union_all(
-        value_counts(tables(table), columns).selectExpr(f"'{layer}' AS layer", f"'{table}' AS table_name", "*")
+        labelled(value_counts(tables(name), columns), layer=layer, table_name=name)
         for layer, tables in layers.items()
-        for table, columns in CODED_COLUMNS.items()
+        for name, columns in CODED_COLUMNS.items()
     )
 
 
@@ -98,10 +103,12 @@ def customer_coverage(silver: Tables) -> DataFrame:
         "demographic_rows": silver(DEMOGRAPHICS).select("cid"),
         "location_rows": silver(LOCATIONS).select("cid"),
     }
+    is_uneven = any_of(F.col(rows) != 1 for rows in sources)
+    multiplies = (F.col("crm_rows") > 0) & (F.greatest("demographic_rows", "location_rows") > 1)
     return (
         key_coverage(sources, "customer_number")
-        .where("customer_number <> '' AND (crm_rows <> 1 OR demographic_rows <> 1 OR location_rows <> 1)")
-        .selectExpr("*", "crm_rows > 0 AND greatest(demographic_rows, location_rows) > 1 AS multiplies_customer")
+        .where((F.col("customer_number") != "") & is_uneven)
+        .withColumn("multiplies_customer", multiplies)
     )
 
 
@@ -111,10 +118,10 @@ def category_coverage(silver: Tables) -> DataFrame:
         "category_rows": silver(CATEGORIES).select("id"),
         "product_rows": current_versions(silver(PRODUCTS), "prd_end_dt").select("cat_id"),
     }
-    status = """CASE
-        WHEN category_rows = 0 THEN 'unlisted'
-        WHEN category_rows > 1 THEN 'repeated'
-        WHEN product_rows = 0 THEN 'unused'
-        ELSE 'ok'
-    END AS status"""
-    return key_coverage(sources, "category_id").selectExpr("*", status)
+    status = (
+        F.when(F.col("category_rows") == 0, "unlisted")
+        .when(F.col("category_rows") > 1, "repeated")
+        .when(F.col("product_rows") == 0, "unused")
+        .otherwise("ok")
+    )
+    return key_coverage(sources, "category_id").withColumn("status", status)

@@ -21,23 +21,20 @@ from starsmelt.plans.silver import CUSTOMER_ATTRIBUTES, silver_customers
 def customer_summary(star: Star, as_of: date) -> DataFrame:
     """Each member of the customer dimension, buyer or not, with age, orders, spend and recency."""
     bought = star.sales.groupBy("customer_key").agg(
-        F.expr("count(DISTINCT order_number) AS order_count"),
-        F.expr("count(DISTINCT product_key) AS product_count"),
-        F.expr("sum(sales_amount) AS total_sales"),
-        F.expr("sum(quantity) AS total_quantity"),
-        F.expr("min(order_date) AS first_order_date"),
-        F.expr("max(order_date) AS last_order_date"),
+        F.count_distinct("order_number").alias("order_count"),
+        F.count_distinct("product_key").alias("product_count"),
+        F.sum("sales_amount").alias("total_sales"),
+        F.sum("quantity").alias("total_quantity"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
     )
     age = completed_years(F.col("birthdate"), as_of).alias("age")
     return (
         star.customers.select("customer_key", "customer_id", "country", age)
         .join(bought, "customer_key", "left")
         .fillna(0, ["order_count", "product_count", "total_sales", "total_quantity"])
-        .selectExpr(
-            "*",
-            f"datediff(DATE '{as_of}', last_order_date) AS recency_days",
-            "try_divide(total_sales, order_count) AS avg_order_value",
-        )
+        .withColumn("recency_days", F.datediff(F.lit(as_of), "last_order_date"))
+        .withColumn("avg_order_value", F.try_divide("total_sales", "order_count"))
     )
 
 
@@ -49,19 +46,16 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
         .agg(total("sls_sales").alias("spend"))
     )
     # Both windows run over months, so the calendar bounds them however much a customer buys.
-    cohorts = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("sls_cust_id")))
-    cells = cohorts.groupBy("cohort_month", F.expr("int(months_between(month, cohort_month)) AS months_since")).agg(
-        F.expr("count(*) AS active_customers"), F.expr("sum(spend) AS total_sales")
-    )
-    sized = cells.withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
-    return sized.selectExpr(
-        "cohort_month",
-        "months_since",
-        "active_customers",
-        "cohort_size",
-        "active_customers / cohort_size AS retention",
-        "total_sales",
+    cohort_month = F.min("month").over(Window.partitionBy("sls_cust_id"))
+    cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    cells = (
+        months.withColumn("cohort_month", cohort_month)
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+        .agg(F.count("*").alias("active_customers"), F.sum("spend").alias("total_sales"))
+        .withColumn("cohort_size", cohort_size)
+        .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
     )
+    return cells.select("cohort_month", "months_since", "active_customers", "cohort_size", "retention", "total_sales")
 
 
 def order_sequence(sales: DataFrame) -> DataFrame:
@@ -74,7 +68,7 @@ def order_sequence(sales: DataFrame) -> DataFrame:
             F.count("*").alias("line_count"),
             total("sls_sales").alias("order_value"),
         )
-        .where("order_date IS NOT NULL")
+        .where(F.isnotnull("order_date"))
     )
     sequenced = running_values(
         orders,
@@ -84,8 +78,8 @@ def order_sequence(sales: DataFrame) -> DataFrame:
         totals={"running_spend": "order_value"},
         previous={"previous_date": "order_date"},
     )
-    gap = "datediff(order_date, previous_date) AS days_since_previous"
-    return sequenced.selectExpr(*orders.columns, "sequence_no", gap, "running_spend")
+    gap = F.datediff("order_date", "previous_date").alias("days_since_previous")
+    return sequenced.select(*orders.columns, "sequence_no", gap, "running_spend")
 
 
 def customer_history(raw: DataFrame) -> DataFrame:
@@ -103,7 +97,8 @@ def identity_groups(raw: DataFrame) -> DataFrame:
 
 def similar_customers(customers: DataFrame) -> DataFrame:
     """Pairs of accounts in the dimension with one plausible birth date and names at most one typo apart."""
-    named = customers.where(f"first_name <> '' AND last_name <> '' AND birthdate >= DATE '{EARLIEST_BIRTHDATE}'")
-    people = named.withColumn("name", ascii_lower(F.concat_ws(" ", "first_name", "last_name")))
+    is_named = (F.col("first_name") != "") & (F.col("last_name") != "")
+    people = customers.where(is_named & (F.col("birthdate") >= EARLIEST_BIRTHDATE))
+    people = people.withColumn("name", ascii_lower(F.concat_ws(" ", "first_name", "last_name")))
     pairs = near_equal_pairs(people, "customer_id", "birthdate", "name")
     return pairs.toDF("customer_id_a", "customer_id_b", "name_distance")

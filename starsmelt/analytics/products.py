@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsmelt.operators.aggregates import total
 from starsmelt.operators.frames import union_all
 from starsmelt.operators.itemsets import frequent_itemsets
 from starsmelt.operators.joins import integrate_sources
@@ -15,30 +16,33 @@ from starsmelt.scratch import materialize
 # A product is in class A or B while those ranked above it make up less than this percentage of all sales.
 CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 
+# Wide enough to multiply any total by 100 exactly.
+_EXACT = "decimal(20,0)"
+
 
 def product_ranking(star: Star) -> DataFrame:
     """Each current product, sold or not, ranked by revenue and classed by its place in the cumulative total."""
     sold = star.sales.groupBy("product_key").agg(
-        F.expr("count(DISTINCT order_number) AS order_count"),
-        F.expr("count(DISTINCT customer_key) AS customer_count"),
-        F.expr("sum(sales_amount) AS total_sales"),
-        F.expr("sum(quantity) AS total_quantity"),
-        F.expr("max(order_date) AS last_order_date"),
+        F.count_distinct("order_number").alias("order_count"),
+        F.count_distinct("customer_key").alias("customer_count"),
+        F.sum("sales_amount").alias("total_sales"),
+        F.sum("quantity").alias("total_quantity"),
+        F.max("order_date").alias("last_order_date"),
     )
-    products = materialize(
+    totals = (
         star.products.select("product_key", "product_number", "category")
         .join(sold, "product_key", "left")
-        .fillna(0, ["order_count", "customer_count", "total_sales", "total_quantity"]),
-        "product-totals",
+        .fillna(0, ["order_count", "customer_count", "total_sales", "total_quantity"])
     )
+    products = materialize(totals, "product-totals")
     best_first = [F.desc("total_sales"), "product_key"]
     ranked = running_values(products, [], best_first, position="sales_rank", totals={"cumulative_sales": "total_sales"})
-    all_sales = products.selectExpr("CAST(sum(total_sales) AS decimal(20, 0))").scalar()
-    ranked_above = F.expr("CAST(cumulative_sales - total_sales AS decimal(20, 0)) * 100")
+    all_sales = products.select(F.sum("total_sales").cast(_EXACT)).scalar()
+    ranked_above = (F.col("cumulative_sales") - F.col("total_sales")).cast(_EXACT)
     abc_class = (
         F.when(F.col("total_sales") <= 0, "C")
-        .when(ranked_above < all_sales * CLASS_A_PERCENT, "A")
-        .when(ranked_above < all_sales * CLASS_B_PERCENT, "B")
+        .when(ranked_above * 100 < all_sales * CLASS_A_PERCENT, "A")
+        .when(ranked_above * 100 < all_sales * CLASS_B_PERCENT, "B")
         .otherwise("C")
     )
     return ranked.withColumn("abc_class", abc_class)
@@ -53,7 +57,7 @@ def top_products(star: Star, places: int = 10) -> DataFrame:
         .agg(F.sum("sales_amount").alias("total_sales"))
     )
     best_first = Window.partitionBy("country", "order_year").orderBy(F.desc("total_sales"), "product_number")
-    ranked = totals.withColumn("sales_rank", F.row_number().over(best_first)).where(f"sales_rank <= {places}")
+    ranked = totals.withColumn("sales_rank", F.row_number().over(best_first)).where(F.col("sales_rank") <= places)
     return ranked.select("country", "order_year", "sales_rank", "product_number", "total_sales")
 
 
@@ -62,45 +66,52 @@ def margin_as_of(sales: DataFrame, products: DataFrame) -> DataFrame:
     daily = (
         drop_null_keys(sales, ["sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity"])
         .groupBy(F.col("sls_prd_key").alias("product_number"), F.col("sls_order_dt").alias("day"))
-        .agg(F.expr("count(*) AS lines"), F.expr("sum(sls_sales) AS amount"), F.expr("sum(sls_quantity) AS units"))
+        .agg(F.count("*").alias("lines"), F.sum("sls_sales").alias("amount"), F.sum("sls_quantity").alias("units"))
+    )
+    starts = products.select(
+        F.col("prd_key").alias("product_number"), F.col("prd_start_dt").alias("day"), "prd_id", "prd_cost"
     )
-    starts = products.selectExpr("prd_key AS product_number", "prd_start_dt AS day", "prd_id", "prd_cost")
     versions = latest_per_key(starts, ["product_number", "day"], ["prd_id", "prd_cost"])
+    cost = F.col("units") * F.col("version.prd_cost")
     return (
         as_of_lookup(daily, versions, "product_number", "day")
         .groupBy("product_number", F.year("day").alias("order_year"))
         .agg(
-            F.expr("sum(lines) AS line_count"),
-            F.expr("sum(amount) AS total_sales"),
-            F.expr("sum(IF(version IS NULL, lines, 0)) AS uncosted_lines"),
-            F.expr("coalesce(sum(units * version.prd_cost), 0) AS total_cost"),
-            F.expr("coalesce(sum(amount - units * version.prd_cost), 0) AS margin"),
+            F.sum("lines").alias("line_count"),
+            F.sum("amount").alias("total_sales"),
+            total(F.when(F.isnull("version"), F.col("lines"))).alias("uncosted_lines"),
+            total(cost).alias("total_cost"),
+            total(F.col("amount") - cost).alias("margin"),
         )
     )
 
 
 def _baskets(sales: DataFrame) -> DataFrame:
-    return materialize(sales.selectExpr("sls_ord_num AS basket", "sls_prd_key AS item").dropna().distinct(), "baskets")
+    """The distinct products of each order."""
+    memberships = sales.select("sls_ord_num", "sls_prd_key").toDF("basket", "item")
+    return materialize(memberships.dropna().distinct(), "baskets")
 
 
 def product_pairs(sales: DataFrame, min_baskets: int = 5) -> DataFrame:
     """The pairs of products that at least ``min_baskets`` orders share, with confidence and lift."""
     baskets = _baskets(sales)
     singles, pairs = frequent_itemsets(baskets, min_baskets, max_size=2)
-    supports = [
-        (singles.selectExpr(f"items[0] AS product_{side}", f"basket_count AS baskets_{side}"), f"product_{side}")
-        for side in "ab"
-    ]
-    named = pairs.selectExpr("items[0] AS product_a", "items[1] AS product_b", "basket_count AS baskets_both")
-    all_baskets = baskets.selectExpr("count(DISTINCT basket)").scalar()
-    return (
-        integrate_sources(named, supports)
-        .withColumn("confidence", F.expr("baskets_both / baskets_a"))
-        .withColumn("lift", F.expr("double(baskets_both)") * all_baskets / F.expr("double(baskets_a) * baskets_b"))
+    first, second = F.col("items")[0], F.col("items")[1]
+    counted = integrate_sources(
+        pairs.select(first, second, "basket_count").toDF("product_a", "product_b", "baskets_both"),
+        [
+            (singles.select(first, "basket_count").toDF("product_a", "baskets_a"), "product_a"),
+            (singles.select(first, "basket_count").toDF("product_b", "baskets_b"), "product_b"),
+        ],
     )
+    all_baskets = baskets.select(F.count_distinct("basket")).scalar()
+    both, with_a, with_b = (F.col(name).cast("double") for name in ("baskets_both", "baskets_a", "baskets_b"))
+    return counted.withColumn("confidence", both / with_a).withColumn("lift", both * all_baskets / (with_a * with_b))
 
 
 def frequent_product_sets(sales: DataFrame, min_baskets: int = 10, max_size: int = 5) -> DataFrame:
     """Every bundle of two to ``max_size`` products that at least ``min_baskets`` orders contain."""
-    bundles = union_all(frequent_itemsets(_baskets(sales), min_baskets, max_size)[1:])
-    return bundles.selectExpr("array_join(items, '|') AS product_set", "size(items) AS set_size", "basket_count")
+    _, *bundles = frequent_itemsets(_baskets(sales), min_baskets, max_size)
+    return union_all(bundles).select(
+        F.array_join("items", "|").alias("product_set"), F.size("items").alias("set_size"), "basket_count"
+    )

@@ -1,6 +1,8 @@
 """Sales over time and place, and how fast they ship."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsmelt.operators.aggregates import total
@@ -13,21 +15,26 @@ from starsmelt.scratch import materialize
 PERCENTILE_ACCURACY = 2000
 
 
+def _each_month(first_day: Column | str, last_day: Column | str) -> Column:
+    """One row for each month that the period touches, holding the first day of that month."""
+    return F.explode(F.sequence(F.trunc(first_day, "month"), F.trunc(last_day, "month"), F.expr("INTERVAL 1 MONTH")))
+
+
 def monthly_sales(fact: DataFrame) -> DataFrame:
     """Every month from the first sale to the last, with year-to-date sales and the ratio to a year before."""
-    sold = materialize(
-        fact.where("order_date IS NOT NULL")
+    totals = (
+        fact.where(F.isnotnull("order_date"))
         .groupBy(F.trunc("order_date", "month").alias("order_month"))
         .agg(
-            F.expr("count(*) AS line_count"),
-            F.expr("count(DISTINCT order_number) AS order_count"),
-            F.expr("count(DISTINCT customer_key) AS customer_count"),
-            F.expr("sum(sales_amount) AS total_sales"),
-            F.expr("sum(quantity) AS total_quantity"),
-        ),
-        "months",
+            F.count("*").alias("line_count"),
+            F.count_distinct("order_number").alias("order_count"),
+            F.count_distinct("customer_key").alias("customer_count"),
+            F.sum("sales_amount").alias("total_sales"),
+            F.sum("quantity").alias("total_quantity"),
+        )
     )
-    calendar = sold.selectExpr("explode(sequence(min(order_month), max(order_month), INTERVAL 1 MONTH)) AS order_month")
+    sold = materialize(totals, "months")
+    calendar = sold.select(_each_month(F.min("order_month"), F.max("order_month")).alias("order_month"))
     months = calendar.join(sold, "order_month", "left").fillna(0)
     within_year = Window.partitionBy(F.year("order_month")).orderBy("order_month")
     across_years = Window.partitionBy(F.month("order_month")).orderBy("order_month")
@@ -39,23 +46,56 @@ def monthly_sales(fact: DataFrame) -> DataFrame:
     )
 
 
+def _first_of_order(attributes: Sequence[str]) -> dict[int, Column]:
+    """For each grouping id of a cube over three attributes, whether a row is its order's first in its group.
+
+    The three rotations of the attributes start with all eight subsets, so three sorts are enough.
+    """
+    bits, tests = dict(zip(attributes, (4, 2, 1), strict=True)), {}
+    for start in range(3):
+        ordering = [*attributes[start:], *attributes[:start]]
+        within_order = Window.partitionBy("order_number").orderBy(*ordering)
+        level, is_first = 7, F.row_number().over(within_order) == 1
+        tests.setdefault(level, is_first)
+        for attribute in ordering:
+            level -= bits[attribute]
+            is_first = is_first | ~F.col(attribute).eqNullSafe(F.lag(attribute).over(within_order))
+            tests.setdefault(level, is_first)
+    return dict(sorted(tests.items()))
+
+
 def sales_cube(star: Star) -> DataFrame:
-    """Sales by year, country and category with every subtotal.
+    """Lines, orders and sales by year, country and category, with every subtotal.
 
     ``subtotal_level`` adds 4, 2 and 1 for each of the three that is summed over, which tells a subtotal's null
-    from an unknown value. Lines are rolled up to orders before the cube copies them eight times.
+    from an unknown value.
+
+    Counting distinct orders inside the cube would shuffle every order eight times. Instead each order is marked
+    once per group, which makes it a number to add up, and the cube runs over totals. An order enters its window
+    with one row per group that it touches, however many lines it has.
     """
-    lines = star.sales_with(customer=["country"], product=["category"])
-    orders = lines.groupBy(F.year("order_date").alias("order_year"), "country", "category", "order_number").agg(
-        F.count("*").alias("lines"), total("sales_amount").alias("amount")
+    attributes = ["order_year", "country", "category"]
+    lines = star.sales_with(customer=["country"], product=["category"]).withColumn("order_year", F.year("order_date"))
+    marks = {f"orders_{level}": is_first for level, is_first in _first_of_order(attributes).items()}
+    finest = (
+        lines.groupBy("order_number", *attributes)
+        .agg(F.count("*").alias("lines"), total("sales_amount").alias("amount"))
+        .withColumns(marks)
+        .groupBy(*attributes)
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.sum("amount").alias("amount"),
+            *[F.count_if(F.col(mark) & F.isnotnull("order_number")).alias(mark) for mark in marks],
+        )
     )
-    cube = orders.cube("order_year", "country", "category").agg(
-        F.expr("int(grouping_id()) AS subtotal_level"),
-        F.expr("sum(lines) AS line_count"),
-        F.expr("count(DISTINCT order_number) AS order_count"),
-        F.expr("sum(amount) AS total_sales"),
+    level = F.grouping_id().cast("int")
+    cube = finest.cube(*attributes).agg(
+        level.alias("subtotal_level"),
+        F.sum("lines").alias("line_count"),
+        F.get(F.array(*map(F.sum, marks)), level).alias("order_count"),
+        F.sum("amount").alias("total_sales"),
     )
-    return cube.selectExpr("subtotal_level", "* EXCEPT (subtotal_level)")
+    return cube.select("subtotal_level", *attributes, "line_count", "order_count", "total_sales")
 
 
 def shipping_times(star: Star) -> DataFrame:
@@ -63,22 +103,29 @@ def shipping_times(star: Star) -> DataFrame:
 
     They are read off a histogram of waiting days, so no task sorts or holds a month's lines.
     """
-    shipped = star.sales_with(customer=["country"]).where("shipping_date >= order_date")
+    shipped = star.sales_with(customer=["country"]).where(F.col("shipping_date") >= F.col("order_date"))
     histogram = shipped.groupBy(
         "country",
         F.trunc("order_date", "month").alias("order_month"),
         F.datediff("shipping_date", "order_date").alias("days"),
-    ).agg(F.expr("count(*) AS lines"), F.expr("count_if(shipping_date > due_date) AS overdue"))
+    ).agg(
+        F.count("*").alias("lines"),
+        F.count_if(F.col("shipping_date") > F.col("due_date")).alias("overdue"),
+    )
     group = Window.partitionBy("country", "order_month")
     cumulative = histogram.withColumns(
         {"so_far": F.sum("lines").over(group.orderBy("days")), "in_all": F.sum("lines").over(group)}
     )
+
+    def wait_of(percent: int) -> Column:
+        return F.min(F.when(F.col("so_far") * 100 >= F.col("in_all") * percent, F.col("days")))
+
     return cumulative.groupBy("country", "order_month").agg(
-        F.expr("sum(lines) AS line_count"),
-        F.expr("sum(days * lines) / sum(lines) AS avg_days"),
-        F.expr("min(days) FILTER (WHERE so_far * 100 >= in_all * 50) AS median_days"),
-        F.expr("min(days) FILTER (WHERE so_far * 100 >= in_all * 95) AS p95_days"),
-        F.expr("sum(overdue) AS shipped_after_due"),
+        F.sum("lines").alias("line_count"),
+        (F.sum(F.col("days") * F.col("lines")) / F.sum("lines")).alias("avg_days"),
+        wait_of(50).alias("median_days"),
+        wait_of(95).alias("p95_days"),
+        F.sum("overdue").alias("shipped_after_due"),
     )
 
 
@@ -88,26 +135,26 @@ def daily_backlog(sales: DataFrame) -> DataFrame:
     Lines are never expanded into days. They are combined per waiting period, then per part of a period within
     a month, and a month has at most 496 such parts.
     """
-    waiting = sales.where("sls_ship_dt > sls_order_dt").selectExpr(
-        "sls_order_dt AS first_day",
-        "date_sub(sls_ship_dt, 1) AS final_day",
-        "1 AS open_lines",
-        "coalesce(sls_sales, 0) AS open_amount",
-        "sls_order_dt AS oldest_order_date",
+    waiting = sales.where(F.col("sls_ship_dt") > F.col("sls_order_dt")).select(
+        F.col("sls_order_dt").alias("first_day"),
+        F.date_sub("sls_ship_dt", 1).alias("final_day"),
+        F.lit(1).alias("open_lines"),
+        F.col("sls_sales").alias("open_amount"),
+        F.col("sls_order_dt").alias("oldest_order_date"),
     )
     measures = [
-        F.expr("sum(open_lines) AS open_lines"),
-        F.expr("sum(open_amount) AS open_amount"),
-        F.expr("min(oldest_order_date) AS oldest_order_date"),
+        F.sum("open_lines").alias("open_lines"),
+        total("open_amount").alias("open_amount"),
+        F.min("oldest_order_date").alias("oldest_order_date"),
     ]
     periods = waiting.groupBy("first_day", "final_day").agg(*measures)
-    months = "explode(sequence(trunc(first_day, 'month'), trunc(final_day, 'month'), INTERVAL 1 MONTH)) AS month"
+    since, until = F.greatest("first_day", "month"), F.least("final_day", F.last_day("month"))
     parts = (
-        periods.selectExpr("*", months)
-        .groupBy(F.expr("greatest(first_day, month) AS since"), F.expr("least(final_day, last_day(month)) AS until"))
+        periods.withColumn("month", _each_month("first_day", "final_day"))
+        .groupBy(since.alias("since"), until.alias("until"))
         .agg(*measures)
     )
-    days = parts.selectExpr("*", "explode(sequence(0, datediff(until, since))) AS step")
+    days = parts.withColumn("step", F.explode(F.sequence(F.lit(0), F.datediff("until", "since"))))
     return days.groupBy(F.date_add("since", "step").alias("backlog_date")).agg(*measures)
 
 
@@ -121,13 +168,15 @@ def active_customers(sales: DataFrame, days: int = 30) -> DataFrame:
 def order_value_quantiles(sales: DataFrame) -> DataFrame:
     """Per month, estimates of the median, 90th and 99th percentile of order value."""
     orders = (
-        sales.where("sls_ord_num IS NOT NULL")
+        drop_null_keys(sales, ["sls_ord_num"])
         .groupBy("sls_ord_num")
-        .agg(F.expr("trunc(min(sls_order_dt), 'month') AS order_month"), F.expr("sum(sls_sales) AS value"))
+        .agg(F.trunc(F.min("sls_order_dt"), "month").alias("order_month"), F.sum("sls_sales").alias("value"))
         .dropna()
     )
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     months = orders.groupBy("order_month").agg(
-        F.expr("count(*) AS order_count"),
-        F.expr(f"percentile_approx(value, array(0.5, 0.9, 0.99), {PERCENTILE_ACCURACY}) AS cuts"),
+        F.count("*").alias("order_count"),
+        F.percentile_approx("value", list(shares.values()), PERCENTILE_ACCURACY).alias("cuts"),
     )
-    return months.selectExpr("order_month", "order_count", "cuts[0] AS p50", "cuts[1] AS p90", "cuts[2] AS p99")
+    cuts = [F.col("cuts")[place].alias(name) for place, name in enumerate(shares)]
+    return months.select("order_month", "order_count", *cuts)

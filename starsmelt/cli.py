@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starsmelt import layout
 from starsmelt.jobs.listing import all_jobs
+from starsmelt.operators.frames import labelled
 from starsmelt.plans.bronze import extracts_in
 from starsmelt.plans.merges import apply_delivery
 from starsmelt.plans.refresh import refresh_warehouse
@@ -35,8 +36,8 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rebuild all layers from extract files and show the quality reports."""
     warehouse, extracts = _warehouse(spark, options), extracts_in(options.extracts)
     refresh_warehouse(warehouse, extracts, DIALECTS[options.dialect], options.as_of, rules=RULE_SETS[options.rules])
-    silver = warehouse.read(layout.SILVER_QUALITY).select(F.lit("silver").alias("layer"), "*")
-    gold = warehouse.read(layout.GOLD_QUALITY).select(F.lit("gold").alias("layer"), "*")
+    silver = labelled(warehouse.read(layout.SILVER_QUALITY), layer="silver")
+    gold = labelled(warehouse.read(layout.GOLD_QUALITY), layer="gold")
     return silver.union(gold).orderBy(F.desc("layer"), "check_no")
 
 

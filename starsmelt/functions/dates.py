@@ -22,12 +22,11 @@ _FORMAT_DIGITS = {
 def date_from_int(number: Column) -> Column:
     """Read an eight-digit integer as yyyymmdd, by arithmetic, which is much cheaper than parsing text.
 
-    The days are counted on from the first of the month. One that doesn't exist ends up as another day.
+    Spark has no ``try_make_date``, so ``try_add`` turns the error for an impossible day into null. Testing the
+    calendar first would double the generated code, and the JVM doesn't compile methods of over 8,000 bytes.
     """
     year, month, day = (number / 10000).cast("int"), (number / 100).cast("int") % 100, number % 100
-    counted = F.date_add(F.make_date(year, month, F.lit(1)), (day - 1).cast("int"))
-    names_a_month = number.between(10_000_000, 99_999_999) & month.between(1, 12)
-    return F.when(names_a_month, F.when(F.day(counted) == day, counted))
+    return F.when(number.between(10_000_000, 99_999_999), F.try_add(F.make_date(year, month, day), F.lit(0)))
 
 
 def _shape_of(date_format: str) -> str:
@@ -41,7 +40,8 @@ def _shape_of(date_format: str) -> str:
 
 def date_from_text(text: Column, date_format: str = ISO_FORMAT) -> Column:
     """Read text that is exactly in ``date_format``. The zero date becomes null like any invalid day."""
-    return F.when(text.rlike(_shape_of(date_format)), F.try_to_date(text, date_format))
+    day = text.try_cast("date") if date_format == ISO_FORMAT else F.try_to_date(text, date_format)
+    return F.when(text.rlike(_shape_of(date_format)), day)
 
 
 def day_or_today(day: date | None) -> Column:

@@ -34,7 +34,7 @@ def below(column: str, bound: float = 0, *, strict: bool = False, allow_null: bo
 
 def out_of_order(earlier: str, later_columns: Iterable[str]) -> Column:
     """The date that should come first is after one of the others."""
-    return any_of(F.col(earlier) > F.col(later) for later in later_columns)
+    return F.col(earlier) > reduce(F.least, map(F.col, later_columns))
 
 
 def bad_int_date(column: str, low: int = EARLIEST_INT_DATE, high: int = LATEST_INT_DATE) -> Column:

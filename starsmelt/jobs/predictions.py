@@ -3,12 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsmelt import schemas
 from starsmelt.jobs.context import TODAY, clean_sales, raw_table, silver_layer, star_of
 from starsmelt.models import anomalies, catalog, forecast, recommendations, repeat_purchase, segments
 from starsmelt.plans.gold import product_dimension
-from starsmelt.plans.quality import with_verdict
+from starsmelt.plans.quality import OK, with_verdict
 
 NEW_PRODUCTS_FROM = date(2023, 7, 1)
 LAST_HALF_YEAR = date(2024, 7, 1)
@@ -47,5 +48,5 @@ def forecast_category_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_sales_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Score the lines that pass the fixed checks by how unusual their price, quantity or shipping time is."""
-    accepted = with_verdict(raw_table(spark, folder, schemas.SALES)).where("verdict = 'ok'")
+    accepted = with_verdict(raw_table(spark, folder, schemas.SALES)).where(F.col("verdict") == OK)
     return anomalies.score_anomalies(accepted, silver_layer(spark, folder)(schemas.PRODUCTS))

@@ -1,6 +1,7 @@
 """Jobs for looking at the data: samples, value listings, estimates and comparisons between sources."""
 
 from collections.abc import Iterable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from starsmelt import schemas
 from starsmelt.analytics import audits
 from starsmelt.functions.keys import product_number
 from starsmelt.jobs.context import raw_table, silver_layer, star_of
-from starsmelt.operators.frames import union_all
+from starsmelt.operators.frames import labelled, union_all
 from starsmelt.operators.joins import referenced_rows
 from starsmelt.operators.ordering import running_values, surrogate_keys
 from starsmelt.operators.rows import keep_valid_dates, lookup_keys, preview, sort_rows
@@ -36,7 +37,7 @@ def lookup_product_history(spark: SparkSession, folder: str, keys: Iterable[str]
     versions = lookup_keys(raw_table(spark, folder, schemas.PRODUCTS), "prd_key", keys).drop("prd_cost", "prd_line")
     latest_first = [F.desc(column) for column in ("prd_start_dt", "prd_id", "prd_nm", "prd_end_dt")]
     followed = running_values(versions, ["prd_key"], latest_first, previous={"next_start": "prd_start_dt"})
-    return followed.selectExpr(*versions.columns, "next_start - INTERVAL 1 DAY AS recomputed_end")
+    return followed.withColumn("recomputed_end", F.col("next_start") - timedelta(days=1)).drop("next_start")
 
 
 def products_with_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,8 +81,7 @@ def category_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, nulls and an estimate of distinct values for every column of the six raw tables."""
     return union_all(
-        column_profile(raw_table(spark, folder, table)).selectExpr(f"'{table}' AS table_name", "*")
-        for table in schemas.BRONZE
+        labelled(column_profile(raw_table(spark, folder, name)), table_name=name) for name in schemas.BRONZE
     )
 
 

@@ -9,12 +9,12 @@ from starsmelt.jobs.context import TODAY, clean_sales, raw_table, silver_layer,
 from starsmelt.operators import checks
 from starsmelt.operators.aggregates import duplicate_versions
 from starsmelt.operators.cleansing import fill_defaults, scrub_text
-from starsmelt.operators.frames import union_all
+from starsmelt.operators.frames import labelled, union_all
 from starsmelt.operators.joins import orphan_rows
 from starsmelt.operators.rows import current_versions
 from starsmelt.plans import quality
 from starsmelt.plans.silver import STANDARD
-from starsmelt.sources.folder import parquet_folder
+from starsmelt.sources.folder import Tables, parquet_folder
 
 PRIMARY_KEYS = {schemas.CUSTOMERS: "cst_id", schemas.PRODUCTS: "prd_id"}
 FREE_TEXT_COLUMNS = {
@@ -41,12 +41,8 @@ def gold_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated and missing ids in the raw customer and product tables."""
-    return union_all(
-        checks.check_primary_key(raw_table(spark, folder, table), [key]).selectExpr(
-            f"'{table}' AS table_name", f"{key} AS key_value", "row_count"
-        )
-        for table, key in PRIMARY_KEYS.items()
-    )
+    ids = {name: raw_table(spark, folder, name).select(key).toDF("key_value") for name, key in PRIMARY_KEYS.items()}
+    return union_all(labelled(checks.check_primary_key(ids[name], ["key_value"]), table_name=name) for name in ids)
 
 
 def check_duplicate_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,17 +61,16 @@ def check_category_fanout(spark: SparkSession, folder: str) -> DataFrame:
 def check_whitespace(spark: SparkSession, folder: str) -> DataFrame:
     """Raw text values that start or end with a space."""
     values = union_all(
-        raw_table(spark, folder, table)
-        .withColumn("table_name", F.lit(table))
-        .unpivot("table_name", list(columns), "column_name", "raw_value")
-        for table, columns in FREE_TEXT_COLUMNS.items()
+        labelled(raw_table(spark, folder, name).unpivot([], list(columns), "column_name", "raw_value"), table_name=name)
+        for name, columns in FREE_TEXT_COLUMNS.items()
     )
     return checks.check_whitespace(values, ["raw_value"])
 
 
 def check_product_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Product versions with a missing, zero or negative cost, and in which layer's check each fails."""
-    costs = raw_table(spark, folder, schemas.PRODUCTS).selectExpr("prd_id", "prd_key", "prd_cost", "prd_cost AS clean")
+    products = raw_table(spark, folder, schemas.PRODUCTS)
+    costs = products.select("prd_id", "prd_key", "prd_cost", F.col("prd_cost").alias("clean"))
     suspect = checks.check_lower_bound(costs, "prd_cost", strict=True, allow_null=False)
     verdicts = {
         "fails_bronze": faults.below("prd_cost", strict=True),
@@ -86,13 +81,13 @@ def check_product_cost(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_product_date_order(spark: SparkSession, folder: str) -> DataFrame:
     """Product versions that end before they start, as delivered and after the history is rebuilt."""
-    layers = {"bronze": parquet_folder(spark, folder), "silver": silver_layer(spark, folder)}
-    return union_all(
-        checks.check_date_order(tables(schemas.PRODUCTS), "prd_start_dt", ["prd_end_dt"]).selectExpr(
-            f"'{layer}' AS layer", "prd_id", "prd_key", "date(prd_start_dt) AS start_date", "date(prd_end_dt) AS end_date"
-        )
-        for layer, tables in layers.items()
-    )
+
+    def faulty_in(layer: str, tables: Tables) -> DataFrame:
+        versions = checks.check_date_order(tables(schemas.PRODUCTS), "prd_start_dt", ["prd_end_dt"])
+        start, end = F.to_date("prd_start_dt").alias("start_date"), F.to_date("prd_end_dt").alias("end_date")
+        return labelled(versions.select("prd_id", "prd_key", start, end), layer=layer)
+
+    return faulty_in("bronze", parquet_folder(spark, folder)).union(faulty_in("silver", silver_layer(spark, folder)))
 
 
 def check_sales_date_order(spark: SparkSession, folder: str) -> DataFrame:

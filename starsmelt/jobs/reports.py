@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsmelt import schemas
 from starsmelt.analytics import customers, products, sales
 from starsmelt.jobs.context import TODAY, clean_sales, raw_table, silver_layer, star_of
-from starsmelt.plans.gold import customer_dimension
+from starsmelt.plans.gold import customer_members
 
 
 def report_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,7 +25,9 @@ def report_order_sequence(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_similar_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts that are probably one person: the same birth date, and names at most one typing error apart."""
-    return customers.similar_customers(customer_dimension(silver_layer(spark, folder)))
+    silver = silver_layer(spark, folder)
+    members = customer_members(silver(schemas.CUSTOMERS), silver(schemas.DEMOGRAPHICS), silver(schemas.LOCATIONS))
+    return customers.similar_customers(members)
 
 
 def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:

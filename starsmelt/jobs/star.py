@@ -1,10 +1,12 @@
 """Jobs that publish the star schema, or a part of it, and return what they read back."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsmelt import layout, schemas
 from starsmelt.jobs.context import DELTA_LOAD_TIME, LOAD_TIME, TODAY, new_warehouse, silver_layer, star_of
-from starsmelt.operators.frames import union_all
+from starsmelt.operators.aggregates import total
+from starsmelt.operators.frames import labelled, union_all
 from starsmelt.plans import gold, silver, views
 from starsmelt.scratch import materialize
 from starsmelt.sources.folder import parquet_folder
@@ -67,16 +69,14 @@ def load_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _view_totals(spark: SparkSession, names: dict[str, str], stage: str) -> DataFrame:
-    totals = union_all(
-        spark.table(name).selectExpr(
-            f"'{stage}' AS stage",
-            f"'{view}' AS view_name",
-            "count(*) AS row_count",
-            *(["coalesce(sum(sales_amount), 0) AS sales_total"] if view == "fact_sales" else []),
-        )
-        for view, name in names.items()
-    )
-    return materialize(totals, "view-totals")
+    """The rows of each view and the sales in the fact, stored so that they stay as they are now."""
+
+    def totals_of(view: str) -> DataFrame:
+        amount = total("sales_amount") if view == "fact_sales" else F.lit(None)
+        totals = spark.table(names[view]).agg(F.count("*").alias("row_count"), amount.alias("sales_total"))
+        return labelled(totals, stage=stage, view_name=view)
+
+    return materialize(union_all(map(totals_of, names)), "view-totals")
 
 
 def publish_gold_views(spark: SparkSession, folder: str) -> DataFrame:

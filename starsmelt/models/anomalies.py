@@ -3,9 +3,13 @@
 Price, quantity and shipping time are compared on a logarithmic scale with the product's median. The distance
 is measured in the spread of the product's category, which has enough lines to show what is normal. Medians
 and percentiles keep the outliers from widening the norm that is meant to catch them.
+
+The lines are read twice: once to count each product's values, from which all norms follow, and once to score.
 """
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsmelt.operators.joins import enrich
@@ -16,35 +20,89 @@ ANOMALY_THRESHOLD = 4.0
 # A product with fewer lines is compared with its category instead of itself.
 MIN_LINES = 5
 
-_MEASURES = {"price": "ln(sls_price)", "quantity": "ln(sls_quantity)", "shipping": "log1p(shipping_days)"}
-# The least spread of each measure, for categories in which nearly all lines are alike.
-_MIN_SPREAD = {"price": 0.05, "quantity": 0.5, "shipping": 0.25}
 # Nine in ten normally distributed values lie within this many standard deviations of the centre.
 _NINTH_DECILE = 1.645
 
 
-def _percentile(value: str, share: float) -> str:
-    return f"percentile_approx({value}, {share}, 200)"
+class _Measure(NamedTuple):
+    """A column to judge. ``least_spread`` is for categories in which nearly all lines are alike."""
+
+    name: str
+    column: str
+    least_spread: float
+    offset: int = 0
+
+    def level(self) -> Column:
+        """The value on the logarithmic scale. The ``offset`` makes room for values of 0."""
+        return F.log(F.col(self.column) + self.offset)
+
+    def distance(self) -> Column:
+        return F.abs(self.level() - F.col(f"usual_{self.name}"))
+
+    def usual_value(self) -> Column:
+        return F.round(F.exp(f"usual_{self.name}") - self.offset, 2)
+
+
+_PRICE = _Measure("price", "sls_price", least_spread=0.05)
+_QUANTITY = _Measure("quantity", "sls_quantity", least_spread=0.5)
+_SHIPPING = _Measure("shipping", "shipping_days", least_spread=0.25, offset=1)
+_MEASURES = (_PRICE, _QUANTITY, _SHIPPING)
+
+
+def _percentile(level: Column, share: float, weight: Column | int = 1) -> Column:
+    """Logarithms have a narrow range, so rounding bounds the number of values that any group has to hold."""
+    return F.percentile(F.round(level, 4), share, weight)
+
+
+def _histogram(lines: DataFrame) -> DataFrame:
+    """How often each product has each value of a measure. In each row the other two measures are null."""
+    columns = [measure.column for measure in _MEASURES]
+    counts = lines.groupingSets([["sls_prd_key", column] for column in columns], "sls_prd_key", *columns).count()
+    return materialize(counts, "product-histogram")
 
 
-def _usual_values(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Per product, its ``cat_id`` and the usual value of each measure."""
-    medians = lines.groupBy("sls_prd_key").agg(
-        F.count("*").alias("lines"), *[F.expr(f"{_percentile(name, 0.5)} AS {name}") for name in _MEASURES]
+def _usual_levels(histogram: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product, its ``cat_id`` and the usual level of each measure."""
+    medians = histogram.groupBy("sls_prd_key").agg(
+        (F.sum("count") / len(_MEASURES)).alias("lines"),
+        *[_percentile(measure.level(), 0.5, F.col("count")).alias(measure.name) for measure in _MEASURES],
     )
     versions = products.select("prd_key", "prd_start_dt", "prd_id", "cat_id", "prd_cost")
-    catalog = latest_per_key(versions, ["prd_key"], ["prd_start_dt", "prd_id"])
-    catalog = catalog.selectExpr("prd_key AS sls_prd_key", "cat_id", "ln(prd_cost) AS cost")
+    latest = latest_per_key(versions, ["prd_key"], ["prd_start_dt", "prd_id"])
+    catalog = latest.select(F.col("prd_key").alias("sls_prd_key"), "cat_id", F.log("prd_cost").alias("cost"))
     own = materialize(medians.join(catalog, "sls_prd_key", "left").fillna({"cat_id": ""}), "product-medians")
 
     peers = own.groupBy("cat_id").agg(
-        F.expr(f"{_percentile('price - cost', 0.5)} AS markup"),
-        F.expr(f"{_percentile('quantity', 0.5)} AS peer_quantity"),
-        F.expr(f"{_percentile('shipping', 0.5)} AS peer_shipping"),
+        _percentile(F.col("price") - F.col("cost"), 0.5).alias("markup"),
+        _percentile(F.col("quantity"), 0.5).alias("peer_quantity"),
+        _percentile(F.col("shipping"), 0.5).alias("peer_shipping"),
     )
-    compared = enrich(own, peers, "cat_id").selectExpr("*", "cost + markup AS peer_price")
-    usual = [f"coalesce(IF(lines < {MIN_LINES}, peer_{name}, NULL), {name}) AS usual_{name}" for name in _MEASURES]
-    return materialize(compared.selectExpr("sls_prd_key", "cat_id", *usual), "product-norms")
+    compared = enrich(own, peers, "cat_id").withColumn("peer_price", F.col("cost") + F.col("markup"))
+    is_rare = F.col("lines") < MIN_LINES
+    usual = [
+        F.coalesce(F.when(is_rare, F.col(f"peer_{measure.name}")), measure.name).alias(f"usual_{measure.name}")
+        for measure in _MEASURES
+    ]
+    return materialize(compared.select("sls_prd_key", "cat_id", *usual), "product-levels")
+
+
+def _norms(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product, the usual level and the spread of each measure, and the usual values as they are ``shown``."""
+    histogram = _histogram(lines)
+    usual = _usual_levels(histogram, products)
+
+    def spread(measure: _Measure) -> Column:
+        deviation = _percentile(measure.distance(), 0.9, F.col("count")) / _NINTH_DECILE
+        return F.greatest(deviation, F.lit(measure.least_spread)).alias(f"spread_{measure.name}")
+
+    spreads = enrich(histogram, usual, "sls_prd_key").groupBy("cat_id").agg(*map(spread, _MEASURES))
+    shown = F.struct(
+        _PRICE.usual_value().alias("usual_price"),
+        _QUANTITY.usual_value().alias("usual_quantity"),
+        _SHIPPING.usual_value().alias("usual_shipping_days"),
+    )
+    norms = enrich(usual, materialize(spreads, "category-spreads"), "cat_id").withColumn("shown", shown)
+    return materialize(norms, "product-norms")
 
 
 def score_anomalies(accepted: DataFrame, products: DataFrame) -> DataFrame:
@@ -53,38 +111,25 @@ def score_anomalies(accepted: DataFrame, products: DataFrame) -> DataFrame:
     The score is the largest distance in standard deviations, ``main_reason`` the measure that has it, and
     ``is_anomaly`` says whether it reaches the threshold.
     """
-    lines = accepted.where("sls_prd_key IS NOT NULL").withColumn("shipping_days", F.datediff("sls_ship_dt", "sls_order_dt"))
-    lines = lines.selectExpr("*", *[f"{sql} AS {name}" for name, sql in _MEASURES.items()])
-    usual = _usual_values(lines, products)
-    spreads = (
-        enrich(lines, usual, "sls_prd_key")
-        .groupBy("cat_id")
-        .agg(
-            *[
-                F.expr(f"greatest({_percentile(f'abs({name} - usual_{name})', 0.9)} / {_NINTH_DECILE}, {least})")
-                for name, least in _MIN_SPREAD.items()
-            ]
-        )
-        .toDF("cat_id", *[f"spread_{name}" for name in _MIN_SPREAD])
-    )
-    norms = materialize(enrich(usual, materialize(spreads, "category-spreads"), "cat_id"), "product-norms")
-
-    distances = ", ".join(
-        f"struct(abs({name} - usual_{name}) / spread_{name} AS score, '{name}' AS measure)" for name in _MEASURES
-    )
-    scored = enrich(lines, norms, "sls_prd_key").selectExpr("*", f"greatest({distances}) AS worst")
-    return scored.selectExpr(
+    lines = accepted.where(F.isnotnull("sls_prd_key")).select(
         "sls_ord_num",
         "sls_prd_key",
         "sls_cust_id",
         "sls_order_dt",
         "sls_price",
         "sls_quantity",
-        "shipping_days",
-        "round(exp(usual_price), 2) AS usual_price",
-        "round(exp(usual_quantity), 2) AS usual_quantity",
-        "round(expm1(usual_shipping), 2) AS usual_shipping_days",
-        "round(worst.score, 2) AS anomaly_score",
-        "worst.measure AS main_reason",
-        f"round(worst.score, 2) >= {ANOMALY_THRESHOLD} AS is_anomaly",
+        F.datediff("sls_ship_dt", "sls_order_dt").alias("shipping_days"),
+    )
+
+    def judged(measure: _Measure) -> Column:
+        score = measure.distance() / F.col(f"spread_{measure.name}")
+        return F.struct(score.alias("score"), F.lit(measure.name).alias("measure"))
+
+    scored = enrich(lines, _norms(lines, products), "sls_prd_key")
+    worst = scored.withColumn("worst", F.greatest(*map(judged, _MEASURES))).select(
+        *lines.columns,
+        "shown.*",
+        (F.rint(F.col("worst.score") * 100) / 100).alias("anomaly_score"),
+        F.col("worst.measure").alias("main_reason"),
     )
+    return worst.withColumn("is_anomaly", F.col("anomaly_score") >= ANOMALY_THRESHOLD)

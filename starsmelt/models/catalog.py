@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsmelt.functions.codes import UNKNOWN
@@ -19,17 +19,17 @@ from starsmelt.functions.codes import UNKNOWN
 VOCABULARY_SIZE = 1024
 RIDGE_PENALTY = 0.01
 
+_WORD = r"[\p{L}\p{M}\p{N}]+"
 
-def _examples(products: DataFrame, is_labelled: str, test_from: date, traits: dict[str, str]) -> DataFrame:
-    """Add ``data_split`` and ``terms``: the words of the name, and one term per trait, a SQL expression."""
-    split = f"""CASE
-        WHEN ({is_labelled}) IS NOT TRUE THEN 'unlabelled'
-        WHEN start_date >= DATE '{test_from}' THEN 'test'
-        ELSE 'train'
-    END AS data_split"""
-    words = r"regexp_extract_all(coalesce(product_name, ''), r'[\p{L}\p{M}\p{N}]+', 0)"
-    tags = ", ".join(f"concat_ws('=', '{name}', string({value}), '')" for name, value in traits.items())
-    return products.selectExpr("*", split, f"concat({words}, array({tags})) AS terms")
+
+def _examples(products: DataFrame, is_labelled: Column, test_from: date, **traits: Column) -> DataFrame:
+    """Add ``data_split`` and ``terms``: all words of the name, and one term for the value of each trait."""
+    period = F.when(F.col("start_date") >= test_from, "test").otherwise("train")
+    words = F.regexp_extract_all(F.coalesce("product_name", F.lit("")), F.lit(_WORD), 0)
+    tags = [F.concat_ws("=", F.lit(name), value.cast("string"), F.lit("")) for name, value in traits.items()]
+    return products.withColumns(
+        {"data_split": F.when(is_labelled, period).otherwise("unlabelled"), "terms": F.concat(words, F.array(*tags))}
+    )
 
 
 def _term_vectors() -> CountVectorizer:
@@ -38,13 +38,15 @@ def _term_vectors() -> CountVectorizer:
 
 def predict_product_line(products: DataFrame, test_from: date) -> DataFrame:
     """A ``predicted_line`` for every row of the product dimension, by naive Bayes on name, category and cost."""
-    traits = {"category": "category_id", "cost_band": "floor(log2(greatest(cost, 1)))"}
-    examples = _examples(products, f"product_line <> '{UNKNOWN}'", test_from, traits)
+    has_line = F.col("product_line") != UNKNOWN
+    cost_band = F.floor(F.log2(F.greatest("cost", F.lit(1))))
+    examples = _examples(products, has_line, test_from, category=F.col("category_id"), cost_band=cost_band)
     kept = ["product_key", "product_number", "product_line", "data_split"]
-    train = examples.where("data_split = 'train'")
+    train = examples.where(F.col("data_split") == "train")
+    # Cleaning has decoded the lines, so there are at most four.
     lines = sorted(line for (line,) in train.select("product_line").distinct().collect())
     if not lines:
-        return examples.selectExpr(*kept, "CAST(NULL AS string) AS predicted_line")
+        return examples.select(*kept, F.lit(None).cast("string").alias("predicted_line"))
 
     labelled = StringIndexerModel.from_labels(lines, "product_line", "label").transform(train)
     model = Pipeline(stages=[_term_vectors(), NaiveBayes()]).fit(labelled)
@@ -58,9 +60,10 @@ def predict_product_cost(products: DataFrame, test_from: date) -> DataFrame:
     Kind and tier multiply a cost, so this is a ridge regression on its logarithm. Predictions are kept within
     the range of the training costs.
     """
-    examples = _examples(products, "cost > 0", test_from, {"category": "category_id", "line": "product_line"})
+    has_cost = F.col("cost") > 0
+    examples = _examples(products, has_cost, test_from, category=F.col("category_id"), line=F.col("product_line"))
     kept = ["product_key", "product_number", "cost", "data_split"]
-    train = examples.where("data_split = 'train'").withColumn("label", F.log("cost"))
+    train = examples.where(F.col("data_split") == "train").withColumn("label", F.log("cost"))
     lowest, highest = train.select(F.min("label"), F.max("label")).first()
     if lowest == highest:
         return examples.select(*kept, F.exp(F.lit(lowest)).alias("predicted_cost"))

@@ -1,63 +1,79 @@
-"""Forecast monthly sales per product category from its trend and its season."""
+"""Forecast monthly sales per product category from its trend and its season.
+
+Months are numbered by how far ``ahead`` of the first forecast month they are, so history is negative, and years
+are counted back from there. Growth and seasonal shares are medians over the years that had sales in all twelve
+months, so that one freak month bends neither. Every window runs over months, which the calendar bounds.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsmelt.operators.aggregates import total
 from starsmelt.plans.gold import Star
 from starsmelt.scratch import materialize
 
 
-def _trend_and_season(history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per category the sales expected in the ``coming_year``, and per month ``ahead`` its usual ``share``.
-
-    Years are counted back from the cutoff. Growth and shares are medians over the years that had sales in all
-    twelve months, so that one freak month bends neither.
-    """
-    years = history.selectExpr("*", "(-1 - ahead) div 12 AS years_ago")
+def _months_of_whole_years(history: DataFrame) -> DataFrame:
+    """The months of the years that sold in every month, with ``years_ago`` and that year's ``year_sales``."""
     same_year = Window.partitionBy("category", "years_ago")
-    months = years.withColumns(
-        {"year_sales": F.sum("sales").over(same_year), "whole_year": F.count("*").over(same_year) == 12}
-    )
-    whole = months.where("whole_year AND year_sales > 0")
-    season = whole.groupBy("category", F.expr("pmod(ahead, 12) AS ahead")).agg(
-        F.expr("median(sales / year_sales) AS share")
+    return (
+        history.withColumn("years_ago", F.floor((-1 - F.col("ahead")) / 12))
+        .withColumns({"year_sales": F.sum("sales").over(same_year), "months": F.count("*").over(same_year)})
+        .where((F.col("months") == 12) & (F.col("year_sales") > 0))
     )
 
-    earlier = "OVER (PARTITION BY category ORDER BY years_ago)"
-    change = f"(year_sales - lead(year_sales) {earlier}) / (lead(years_ago) {earlier} - years_ago) AS change"
-    changes = whole.where("ahead % 12 = 0").selectExpr("category", change)
-    growth = changes.groupBy("category").agg(F.median("change").alias("growth"))
-    # A category that is younger than a year is taken to go on at its pace so far.
-    level = history.groupBy("category").agg(
-        F.expr("sum(IF(ahead >= -12, sales, 0)) / least(-min(ahead), 12) * 12 AS last_year")
+
+def _season(whole_years: DataFrame) -> DataFrame:
+    """For each of the twelve months ``ahead``, its usual ``share`` of a year's sales."""
+    share = F.median(F.col("sales") / F.col("year_sales"))
+    return whole_years.groupBy("category", F.pmod("ahead", 12).alias("ahead")).agg(share.alias("share"))
+
+
+def _trend(history: DataFrame, whole_years: DataFrame) -> DataFrame:
+    """The sales that each category can expect in the ``coming_year``: the last year's plus the usual growth."""
+    backwards = Window.partitionBy("category").orderBy("years_ago")
+    rise = F.col("year_sales") - F.lead("year_sales").over(backwards)
+    years_between = F.lead("years_ago").over(backwards) - F.col("years_ago")
+    growth = (
+        whole_years.select("category", "years_ago", "year_sales")
+        .distinct()
+        .withColumn("change", rise / years_between)
+        .groupBy("category")
+        .agg(F.median("change").alias("growth"))
     )
-    trend = level.join(growth, "category", "left")
-    return trend.selectExpr("category", "last_year + IF(last_year > 0, zeroifnull(growth), 0) AS coming_year"), season
+    # A category that is younger than a year is taken to go on at its pace so far.
+    recent_sales, recent_months = total(F.when(F.col("ahead") >= -12, F.col("sales"))), -F.min("ahead")
+    level = history.groupBy("category").agg((recent_sales / F.least(recent_months, F.lit(12)) * 12).alias("last_year"))
+    coming_year = F.col("last_year") + F.when(F.col("last_year") > 0, F.zeroifnull("growth")).otherwise(0)
+    return level.join(growth, "category", "left").select("category", coming_year.alias("coming_year"))
 
 
 def forecast_category_sales(star: Star, first_month: date, months: int = 6) -> DataFrame:
     """For ``months`` months from ``first_month`` on, a forecast from earlier sales beside the actual sales."""
     if not 1 <= months <= 12 or first_month.day != 1:
         raise ValueError("A forecast starts on the first of a month and covers one to twelve months.")
-    start = f"DATE '{first_month}'"
-    monthly = materialize(
+    ahead = F.months_between(F.trunc("order_date", "month"), F.lit(first_month)).cast("int")
+    totals = (
         star.sales_with(product=["category"])
         .dropna(subset=["category", "order_date", "sales_amount"])
-        .groupBy("category", F.expr(f"int(months_between(trunc(order_date, 'month'), {start})) AS ahead"))
-        .agg(F.sum("sales_amount").alias("sales")),
-        "category-months",
+        .groupBy("category", ahead.alias("ahead"))
+        .agg(F.sum("sales_amount").alias("sales"))
     )
-    trend, season = _trend_and_season(monthly.where("ahead < 0"))
+    monthly = materialize(totals, "category-months")
+    history = monthly.where(F.col("ahead") < 0)
+    whole_years = _months_of_whole_years(history)
+    share = F.coalesce("share", F.lit(1 / 12))
     return (
-        trend.selectExpr("*", f"explode(sequence(0, {months - 1})) AS ahead")
-        .join(season, ["category", "ahead"], "left")
+        _trend(history, whole_years)
+        .withColumn("ahead", F.explode(F.lit(list(range(months)))))
+        .join(_season(whole_years), ["category", "ahead"], "left")
         .join(monthly, ["category", "ahead"], "left")
-        .selectExpr(
+        .select(
             "category",
-            f"add_months({start}, ahead) AS order_month",
-            "zeroifnull(sales) AS actual_sales",
-            "greatest(coming_year, 0) * greatest(coalesce(share, 1 / 12), 0) AS forecast_sales",
+            F.add_months(F.lit(first_month), "ahead").alias("order_month"),
+            F.zeroifnull("sales").alias("actual_sales"),
+            (F.greatest("coming_year", F.lit(0)) * F.greatest(share, F.lit(0))).alias("forecast_sales"),
         )
     )

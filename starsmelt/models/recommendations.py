@@ -29,34 +29,56 @@ STRETCH = 10_000
 
 def _purchases(sales: DataFrame, cutoff: date) -> DataFrame:
     """Each buyer's distinct products, numbered by ``step`` in the order in which they were first bought."""
-    lines = sales.selectExpr("sls_cust_id AS customer_id", "sls_prd_key AS product", "sls_order_dt AS day").dropna()
-    firsts = lines.where(f"day < DATE '{cutoff}'").groupBy("customer_id", "product").agg(F.min("day").alias("day"))
+    lines = sales.select("sls_cust_id", "sls_prd_key", "sls_order_dt").toDF("customer_id", "product", "day").dropna()
+    firsts = lines.where(F.col("day") < cutoff).groupBy("customer_id", "product").agg(F.min("day").alias("day"))
+    # Within a day the order is shuffled, so that products don't become neighbours by the alphabet.
     order = ["day", F.xxhash64("customer_id", "product"), "product"]
     return materialize(running_values(firsts, ["customer_id"], order, position="step").drop("day"), "purchases")
 
 
-def _rules(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
-    """For each ``product``, the products that it suggests as a ``pick``, with the confidence as ``score``."""
-    stretch = Window.partitionBy("customer_id", F.expr(f"step div {STRETCH}")).orderBy("step")
+def _neighbours(purchases: DataFrame) -> DataFrame:
+    """Each ``product`` with each ``other`` that follows it closely. Stretches overlap, so that no pair is lost."""
+    own, previous = F.floor(F.col("step") / STRETCH), F.floor((F.col("step") - CONTEXT) / STRETCH)
+    stretch = Window.partitionBy("customer_id", "stretch").orderBy("step")
     following = F.array(*[F.lead("product", offset).over(stretch) for offset in range(1, CONTEXT + 1)])
-    neighbours = purchases.select("product", following.alias("next")).selectExpr("product", "explode(next) AS pick")
+    return (
+        purchases.withColumn("stretch", F.explode(F.sequence(F.greatest(previous, F.lit(0)), own)))
+        .withColumn("following", following)
+        .where(F.col("stretch") == own)
+        .select("product", F.explode("following").alias("other"))
+        .where(F.isnotnull("other"))
+    )
+
+
+def _rules(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
+    """For each ``product``, the products that it suggests as a ``pick``, with a ``score``.
+
+    The score is the confidence in billionths: as whole numbers, scores add up alike in any order.
+    """
     together = (
-        neighbours.where("pick IS NOT NULL")
-        .groupBy(F.least("product", "pick").alias("a"), F.greatest("product", "pick").alias("b"))
+        _neighbours(purchases)
+        .groupBy(F.least("product", "other").alias("a"), F.greatest("product", "other").alias("b"))
         .count()
-        .where(f"count >= {MIN_OBSERVATIONS}")
-        .selectExpr("stack(2, a, b, b, a) AS (product, pick)", "count")
+        .where(F.col("count") >= MIN_OBSERVATIONS)
+        .select(F.stack(F.lit(2), "a", "b", "b", "a").alias("product", "pick"), "count")
     )
-    confidence = f"count / ({2 * CONTEXT} * (buyers + {PRIOR_BUYERS})) AS score"
-    rules = balanced_join(together, buyers, "product", "inner", keys_like=purchases)
-    return materialize(rules.selectExpr("product", "pick", confidence).where(f"score >= {MIN_CONFIDENCE}"), "rules")
+    confidence = F.col("count") / (2 * CONTEXT * (F.col("buyers") + PRIOR_BUYERS))
+    rules = balanced_join(together, buyers, "product", "inner", keys_like=purchases).where(confidence >= MIN_CONFIDENCE)
+    return materialize(rules.select("product", "pick", F.floor(confidence * 1e9).alias("score")), "rules")
+
+
+def _best_sellers(purchases: DataFrame, charts: DataFrame, picks: int) -> DataFrame:
+    """For a buyer of n products the top n + ``picks`` of the charts, of which at least ``picks`` are new to them."""
+    last_place = F.col("step") + picks
+    places = F.sequence(F.when(F.col("step") == 1, 1).otherwise(last_place), last_place)
+    offered = purchases.select("customer_id", F.explode(places).alias("place"))
+    return balanced_join(offered, charts.select("place", F.col("product").alias("pick")), "place", "inner")
 
 
 def recommend_products(sales: DataFrame, cutoff: date, picks: int = 10) -> DataFrame:
     """For each buyer before ``cutoff``, the best ``picks`` products that they hadn't bought, or all there are.
 
-    Rules come first, by their summed confidence. Best-sellers fill what is left: a buyer of n products is
-    offered the top n + ``picks``, of which at least ``picks`` are new to them.
+    Rules come first, by their summed confidence. Best-sellers fill what is left.
     """
     purchases = _purchases(sales, cutoff)
     buyers = purchases.groupBy("product").agg(F.count("*").alias("buyers"))
@@ -64,23 +86,17 @@ def recommend_products(sales: DataFrame, cutoff: date, picks: int = 10) -> DataF
         sales.sparkSession,
         [lambda: _rules(purchases, buyers), lambda: surrogate_keys(buyers, "place", [F.desc("buyers"), "product"])],
     )
-    places = f"explode(IF(step = 1, sequence(1, {picks + 1}), array(step + {picks}))) AS place"
-    best_sellers = charts.selectExpr("place", "product AS pick")
     offers = [
         balanced_join(purchases, rules, "product", "inner").select("customer_id", "pick", "score"),
-        balanced_join(purchases.selectExpr("customer_id", places), best_sellers, "place", "inner"),
-        purchases.selectExpr("customer_id", "product AS pick", "true AS owned"),
+        _best_sellers(purchases, charts, picks),
+        purchases.select("customer_id", F.col("product").alias("pick"), F.lit(True).alias("owned")),
     ]
     candidates = (
         union_all(offers)
         .groupBy("customer_id", "pick")
-        .agg(
-            F.expr("sum(CAST(score * 1e9 AS bigint)) AS score"),
-            F.expr("min(place) AS place"),
-            F.expr("max(owned) AS owned"),
-        )
-        .where("owned IS NULL")
+        .agg(F.sum("score").alias("score"), F.min("place").alias("place"), F.max("owned").alias("owned"))
+        .where(F.isnull("owned"))
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.asc_nulls_last("place"), "pick")
-    ranked = candidates.withColumn("pick_no", F.row_number().over(best_first)).where(f"pick_no <= {picks}")
-    return ranked.selectExpr("customer_id", "pick_no", "pick AS product_number")
+    ranked = candidates.withColumn("pick_no", F.row_number().over(best_first)).where(F.col("pick_no") <= picks)
+    return ranked.select("customer_id", "pick_no", F.col("pick").alias("product_number"))

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsmelt.scratch import materialize
@@ -12,28 +12,31 @@ from starsmelt.scratch import materialize
 RECENT_PERIODS_IN_DAYS = (90, 180, 365)
 RIDGE_PENALTY = 0.01
 
-_FEATURES = {
-    "idle_years": "recency_days / 365",
-    "log_idle_days": "log1p(recency_days)",
-    "log_tenure": "log1p(tenure_days)",
-    "log_order_days": "log1p(order_days)",
-    # How many orders the buyer's own pace would have brought since the last one.
-    "log_missed_orders": "log1p(recency_days * order_days / (tenure_days - recency_days + 90))",
-    **{f"log_order_days_{days}": f"log1p(order_days_{days})" for days in RECENT_PERIODS_IN_DAYS},
-}
+
+def _features() -> dict[str, Column]:
+    idle, tenure, order_days = F.col("recency_days"), F.col("tenure_days"), F.col("order_days")
+    return {
+        "idle_years": idle / 365,
+        "log_idle_days": F.log1p(idle),
+        "log_tenure": F.log1p(tenure),
+        "log_order_days": F.log1p(order_days),
+        # How many orders the buyer's own pace would have brought since the last one.
+        "log_missed_orders": F.log1p(idle * order_days / (tenure - idle + 90)),
+        **{f"log_order_days_{days}": F.log1p(f"order_days_{days}") for days in RECENT_PERIODS_IN_DAYS},
+    }
 
 
 def _buyers_on(visits: DataFrame, cutoff: date, horizon: timedelta) -> DataFrame:
     """What was known of each buyer before ``cutoff``, and whether they ``ordered_again`` within the horizon."""
-    relative = visits.selectExpr("customer_id", f"datediff(DATE '{cutoff}', day) AS ago")
-    buyers = relative.groupBy("customer_id").agg(
-        F.expr("count_if(ago > 0) AS order_days"),
-        F.expr("min(ago) FILTER (WHERE ago > 0) AS recency_days"),
-        F.expr("max(ago) AS tenure_days"),
-        *[F.expr(f"count_if(ago BETWEEN 1 AND {days}) AS order_days_{days}") for days in RECENT_PERIODS_IN_DAYS],
-        F.expr(f"bool_or(ago BETWEEN {1 - horizon.days} AND 0) AS ordered_again"),
+    ago = F.datediff(F.lit(cutoff), "day")
+    buyers = visits.groupBy("customer_id").agg(
+        F.count_if(ago > 0).alias("order_days"),
+        F.min(F.when(ago > 0, ago)).alias("recency_days"),
+        F.max(ago).alias("tenure_days"),
+        *[F.count_if(ago.between(1, days)).alias(f"order_days_{days}") for days in RECENT_PERIODS_IN_DAYS],
+        F.bool_or(ago.between(1 - horizon.days, 0)).alias("ordered_again"),
     )
-    return buyers.where("order_days > 0").selectExpr("*", *[f"{sql} AS {name}" for name, sql in _FEATURES.items()])
+    return buyers.where(F.col("order_days") > 0).withColumns(_features())
 
 
 def predict_repeat_purchase(sales: DataFrame, cutoff: date, horizon: timedelta) -> DataFrame:
@@ -42,15 +45,15 @@ def predict_repeat_purchase(sales: DataFrame, cutoff: date, horizon: timedelta)
     A logistic regression learns from the situation one horizon earlier, whose outcomes all lie before the
     cutoff. Where that has no examples of both outcomes, everyone gets their smoothed share.
     """
-    visits = sales.selectExpr("sls_cust_id AS customer_id", "sls_order_dt AS day").dropna().distinct()
-    visits = materialize(visits, "visits")
-    past = _buyers_on(visits, cutoff - horizon, horizon).selectExpr(*_FEATURES, "double(ordered_again) AS label")
-    past = materialize(past, "examples")
+    days = sales.select("sls_cust_id", "sls_order_dt").toDF("customer_id", "day")
+    visits = materialize(days.dropna().distinct(), "visits")
+    features, label = list(_features()), F.col("ordered_again").cast("double").alias("label")
+    past = materialize(_buyers_on(visits, cutoff - horizon, horizon).select(*features, label), "examples")
     buyers = _buyers_on(visits, cutoff, horizon)
 
-    examples, repeats = past.selectExpr("count(*)", "count_if(label = 1)").first()
+    examples, repeats = past.select(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < repeats < examples:
-        vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
+        vectors = VectorAssembler(inputCols=features, outputCol="features")
         regression = GeneralizedLinearRegression(family="binomial", regParam=RIDGE_PENALTY, tol=1e-3)
         scored = regression.fit(vectors.transform(past)).transform(vectors.transform(buyers))
     else:

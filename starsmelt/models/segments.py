@@ -16,14 +16,14 @@ MAX_ITERATIONS = 50
 # It is started again from other centres if it ends with an empty cluster.
 MAX_STARTS = 5
 
-_AXES = ("recency_days", "log1p(order_count)", "log1p(total_sales)")
-
 
 def _standardized(buyers: DataFrame) -> DataFrame:
     """Add ``point``, the buyer's place on the three axes, each scaled to mean 0 and variance 1."""
-    moments = buyers.selectExpr(*[f"struct(avg({axis}), stddev_pop({axis}))" for axis in _AXES]).first()
+    axes = [F.col("recency_days"), F.log1p("order_count"), F.log1p("total_sales")]
+    means, deviations = buyers.select(F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))).first()
     scaled = [
-        (F.expr(axis) - mean) / deviation if deviation else F.lit(0.0) for axis, (mean, deviation) in zip(_AXES, moments)
+        (axis - mean) / deviation if deviation else F.lit(0.0)
+        for axis, mean, deviation in zip(axes, means, deviations, strict=True)
     ]
     return buyers.withColumn("point", F.array(*scaled))
 
@@ -51,17 +51,17 @@ def _clustered(points: DataFrame, segments: int) -> tuple[DataFrame, list[int]]:
 
 def segment_customers(sales: DataFrame, as_of: date, segments: int = 5) -> DataFrame:
     """Each buyer's measures and k-means ``segment``, numbered from 1 by ascending mean spend."""
-    buyers = materialize(
+    totals = (
         drop_null_keys(sales, ["sls_cust_id", "sls_order_dt"])
-        .where("sls_sales > 0")
+        .where(F.col("sls_sales") > 0)
         .groupBy(F.col("sls_cust_id").alias("customer_id"))
         .agg(
-            F.expr(f"datediff(DATE '{as_of}', max(sls_order_dt)) AS recency_days"),
-            F.expr("count(DISTINCT sls_ord_num) AS order_count"),
-            F.expr("sum(sls_sales) AS total_sales"),
-        ),
-        "buyers",
+            F.datediff(F.lit(as_of), F.max("sls_order_dt")).alias("recency_days"),
+            F.count_distinct("sls_ord_num").alias("order_count"),
+            F.sum("sls_sales").alias("total_sales"),
+        )
     )
+    buyers = materialize(totals, "buyers")
     clustered, order = _clustered(_standardized(buyers), segments)
     segment = F.array_position(F.lit(order).cast("array<bigint>"), F.col("cluster"))
     return clustered.select(*buyers.columns, segment.cast("int").alias("segment"))

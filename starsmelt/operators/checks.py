@@ -78,11 +78,16 @@ def check_zero_dates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(faults.any_of(is_zero)).withColumn("zero_dates", sum(test.cast("int") for test in is_zero))
 
 
-def check_star_integrity(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Fact rows that miss any dimension, each once.
+def flag_missing_members(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """All fact rows, with one flag per dimension that says whether the row's key is null or absent from it.
 
-    ``dimensions`` is keyed by surrogate key column; for ``customer_key`` a flag ``missing_customer`` is added.
+    ``dimensions`` is keyed by surrogate key column; the flag for ``customer_key`` is ``missing_customer``.
     """
     flags = {f"missing_{key.removesuffix('_key')}": (dimension, key) for key, dimension in dimensions.items()}
-    flagged = flag_matches(fact, flags).withColumns({flag: ~F.col(flag) for flag in flags})
-    return flagged.where(" OR ".join(flags))
+    return flag_matches(fact, flags).withColumns({flag: ~F.col(flag) for flag in flags})
+
+
+def check_star_integrity(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Fact rows that miss any dimension, each once, with the flags of ``flag_missing_members``."""
+    flagged = flag_missing_members(fact, dimensions)
+    return flagged.where(faults.any_of(F.col(column) for column in flagged.columns if column not in fact.columns))

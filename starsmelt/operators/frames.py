@@ -14,6 +14,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def labelled(df: DataFrame, **labels: object) -> DataFrame:
+    """Put constant columns in front, to tell these rows from others in a union."""
+    return df.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]], columns: str) -> DataFrame:
     """A few rows, such as log entries, as constants in the plan, so that no Python worker has to start.
 

@@ -7,7 +7,7 @@ Passes use only aggregates and balanced joins, so a hub is never gathered in one
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsmelt.operators.joins import enrich, integrate_sources
@@ -17,15 +17,20 @@ from starsmelt.scratch import materialize
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``node`` that has an edge, the node that it merges ``into``."""
-    smaller_end = f"IF(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS candidate"
-    candidates = edges.selectExpr("explode(array(a, b)) AS node", smaller_end)
-    return candidates.groupBy("node").agg(F.expr(f"min_by(candidate, xxhash64(candidate, {seed})) AS into"))
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(node, F.lit(seed))
+
+    smaller_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
+    candidates = edges.select(F.explode(F.array("a", "b")).alias("node"), smaller_end.alias("candidate"))
+    return candidates.groupBy("node").agg(F.min_by("candidate", rank("candidate")).alias("into"))
 
 
 def _contracted(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    ends = integrate_sources(edges, [(targets.toDF(end, f"new_{end}"), end) for end in ("a", "b")])
-    between = ends.where("new_a <> new_b")
-    return between.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
+    """The edges between the merged nodes."""
+    ends = integrate_sources(edges, [(targets.toDF("a", "new_a"), "a"), (targets.toDF("b", "new_b"), "b")])
+    between = ends.where(F.col("new_a") != F.col("new_b"))
+    return between.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -33,15 +38,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``nodes`` has one column of distinct ids and ``edges`` two; neither holds nulls.
     """
-    labels = nodes.toDF("node").selectExpr("node", "node AS component")
+    labels = nodes.toDF("node").withColumn("component", F.col("node"))
     edges = edges.toDF("a", "b")
     for seed in count():
         edges = materialize(edges, "edges")
         if edges.isEmpty():
             return labels
         targets = materialize(_merge_targets(edges, seed), "merges")
-        labels = enrich(labels, targets, ("component", "node"))
-        labels = labels.selectExpr("node", "coalesce(into, component) AS component")
+        merged = enrich(labels, targets, ("component", "node"))
+        labels = merged.select("node", F.coalesce("into", "component").alias("component"))
+        # Broadcast joins run together in one stage, so only a shuffle is worth cutting the lineage for.
         if not fits_broadcast(targets):
             labels = materialize(labels, "components")
         edges = _contracted(edges, targets)
@@ -53,11 +59,12 @@ def groups_by_shared_value(df: DataFrame, entity: str, value: str) -> DataFrame:
     Returns each distinct entity with its ``group_id``, the smallest member, and its ``group_size``. The
     holders of a value are each linked to the smallest of them, not to one another.
     """
-    holdings = df.selectExpr(f"{entity} AS holder", f"{value} AS value").where("holder IS NOT NULL")
+    holdings = df.select(entity, value).toDF("holder", "value").where(F.isnotnull("holder"))
     spans = holdings.groupBy("value").agg(F.min("holder").alias("smallest"), F.max("holder").alias("greatest"))
-    shared = spans.where("smallest < greatest").select("value", "smallest")
-    edges = balanced_join(holdings, shared, "value", "inner").where("holder <> smallest").select("smallest", "holder")
+    shared = spans.where(F.col("smallest") < F.col("greatest")).select("value", "smallest")
+    linked = balanced_join(holdings, shared, "value", "inner")
+    edges = linked.where(F.col("holder") != F.col("smallest")).select("smallest", "holder")
 
     members = materialize(connected_components(holdings.select("holder").distinct(), edges), "components")
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return enrich(members, groups, "component").selectExpr(f"node AS {entity}", "group_id", "group_size")
+    return enrich(members, groups, "component").select(F.col("node").alias(entity), "group_id", "group_size")

@@ -2,8 +2,10 @@
 
 Two things keep a huge basket from producing all of its combinations. A set only grows from two frequent sets
 that differ in their last item. And a set that ``n`` baskets contain must occur outside the ``n - 1`` largest
-ones, so those propose no sets at all: each item carries a bit for each of them, and the bits that all items
-of a set share are added to its count.
+ones, so those propose no sets at all: each item carries a *mask* with a bit for each of them that holds it,
+and the bits that all items of a set share are added to the set's count.
+
+An *occurrence* is a row that says: this ``basket`` holds the items of ``stem`` and, after them, ``item``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,12 +26,20 @@ def _large_basket_bit(memberships: DataFrame, how_many: int) -> Column:
 
 
 def _grown(occurrences: DataFrame) -> DataFrame:
-    """The sets that are one item longer. An occurrence is a ``basket`` holding ``stem`` and a last ``item``."""
+    """The occurrences of the sets that are one item longer, with each set's ``items``."""
     keyed = occurrences.withColumn("family", F.xxhash64("basket", "stem"))
-    siblings = keyed.selectExpr("family", *[f"{column} AS other_{column}" for column in occurrences.columns])
-    joined = balanced_join(keyed, siblings, "family", "inner")
-    return joined.where("item < other_item AND basket = other_basket AND stem = other_stem").selectExpr(
-        "basket", "array_append(stem, item) AS stem", "other_item AS item", "mask & other_mask AS mask"
+    siblings = keyed.select("family", F.struct(*occurrences.columns).alias("other"))
+    is_sibling = (F.col("basket") == F.col("other.basket")) & (F.col("stem") == F.col("other.stem"))
+    return (
+        balanced_join(keyed, siblings, "family", "inner")
+        .where((F.col("item") < F.col("other.item")) & is_sibling)
+        .select(
+            "basket",
+            F.concat("stem", F.array("item")).alias("stem"),
+            F.col("other.item").alias("item"),
+            F.col("mask").bitwiseAND(F.col("other.mask")).alias("mask"),
+        )
+        .withColumn("items", F.concat("stem", F.array("item")))
     )
 
 
@@ -40,21 +50,23 @@ def frequent_itemsets(memberships: DataFrame, min_count: int, max_size: int) ->
     result has the sorted ``items`` and their ``basket_count``. The list ends at ``max_size``, or after the
     first size of two or more that has no sets.
     """
+    is_frequent = F.col("basket_count") >= min_count
     marked = memberships.withColumn("bit", _large_basket_bit(memberships, min_count - 1))
     items = marked.groupBy("item").agg(F.count("*").alias("basket_count"), F.bit_or("bit").alias("mask"))
-    items = materialize(items.where(f"basket_count >= {min_count}"), "items")
-    found = [items.selectExpr("array(item) AS items", "basket_count")]
+    items = materialize(items.where(is_frequent), "items")
+    found = [items.select(F.array("item").alias("items"), "basket_count")]
 
-    occurrences = balanced_join(marked.where("bit = 0"), items.select("item", "mask"), "item", "inner")
-    occurrences = occurrences.selectExpr("basket", "slice(array(item), 1, 0) AS stem", "item", "mask")
+    ordinary = balanced_join(marked.where(F.col("bit") == 0), items.select("item", "mask"), "item", "inner")
+    no_stem = F.array().cast(found[0].schema["items"].dataType)
+    occurrences = ordinary.select("basket", no_stem.alias("stem"), "item", "mask")
     for size in range(2, max_size + 1):
         candidates = _grown(materialize(occurrences, "occurrences"))
-        candidates = candidates.selectExpr("*", "array_append(stem, item) AS items")
-        counts = candidates.groupBy("items", "mask").agg(F.expr("count(*) + bit_count(mask) AS basket_count"))
-        frequent = materialize(counts.where(f"basket_count >= {min_count}").drop("mask"), "itemsets")
+        counts = candidates.groupBy("items", "mask").agg((F.count("*") + F.bit_count("mask")).alias("basket_count"))
+        frequent = materialize(counts.where(is_frequent).drop("mask"), "itemsets")
         found.append(frequent)
         if size == max_size or frequent.isEmpty():
             break
+        # A hash collision only keeps a rare set for one more pass, in which its count turns it away.
         hashed = [rows.withColumn("set", F.xxhash64("items")) for rows in (candidates, frequent)]
         occurrences = balanced_join(*hashed, "set", "semi").select(*occurrences.columns)
     return found

@@ -112,6 +112,7 @@ def surrogate_keys_sql(
 
     The slice boundaries are the distinct sort keys with the smallest hashes. That is a uniform sample which
     comes out the same every time, so a retried task can't move a row. Identical rows share a slice.
+    For a reader that doesn't select the key, Spark leaves all of this out.
     """
     steps = ", ".join(str(2**power) for power in reversed(range((slices - 1).bit_length())))
     return f"""
@@ -131,4 +132,4 @@ def surrogate_keys_sql(
         )
         SELECT /*+ BROADCAST(offsets) */
             rows_before + row_number() OVER (PARTITION BY slice ORDER BY sort_key) AS {name}, {", ".join(columns)}
-        FROM sliced JOIN offsets USING (slice)"""
+        FROM sliced LEFT JOIN offsets USING (slice)"""

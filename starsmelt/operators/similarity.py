@@ -8,18 +8,23 @@ from starsmelt.scratch import materialize
 
 
 def _neighbouring_spellings(records: DataFrame) -> DataFrame:
-    """Pairs of spellings that may be one edit apart, and each spelling paired with itself.
+    """Pairs of spellings ``a`` and ``b`` that may be one edit apart, and each shared spelling paired with itself.
 
     A spelling is hashed whole (cut 0) and with each character cut out. A replacement leaves two spellings
     equal under the same cut; an insertion leaves one, uncut, equal to a cut of the other. So only near-equal
     spellings ever meet, even in a block that holds most of the table.
     """
-    cuts = records.select("spelling", "block", "text").distinct()
-    cuts = cuts.selectExpr("*", "explode(sequence(0, length(text))) AS cut")
-    remainder = "xxhash64(block, IF(cut = 0, text, overlay(text, '', cut, 1)))"
-    sides = [cuts.selectExpr(remainder, "spelling", "cut").toDF("remainder", side, f"cut_{side}") for side in "ab"]
-    met = sides[0].join(sides[1].hint("merge"), "remainder")
-    return met.where("cut_a = 0 OR (cut_a = cut_b AND a < b)").select("a", "b").distinct()
+    spellings = records.groupBy("spelling", "block", "text").count()
+    shared = spellings.where(F.col("count") > 1).select("spelling", "spelling")
+
+    cuts = spellings.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("text"))))
+    rest = F.when(F.col("cut") == 0, F.col("text")).otherwise(F.overlay("text", F.lit(""), "cut", 1))
+    hashed = cuts.select(F.xxhash64("block", rest), "spelling", "cut")
+    # Spark underestimates exploded rows, so it is told not to broadcast them.
+    met = hashed.toDF("rest", "a", "cut_a").join(hashed.toDF("rest", "b", "cut_b").hint("merge"), "rest")
+    is_insertion = (F.col("cut_a") == 0) & (F.col("cut_b") > 0)
+    is_replacement = (F.col("cut_a") == F.col("cut_b")) & (F.col("a") < F.col("b"))
+    return met.where(is_insertion | is_replacement).select("a", "b").union(shared).distinct()
 
 
 def near_equal_pairs(df: DataFrame, entity: str, block: str, text: str) -> DataFrame:
@@ -29,15 +34,17 @@ def near_equal_pairs(df: DataFrame, entity: str, block: str, text: str) -> DataF
     propose pairs; the texts themselves decide.
     """
     records = df.select(entity, block, text).toDF("entity", "block", "text").dropna().distinct()
-    records = records.withColumn("spelling", F.xxhash64("block", "text"))
+    records = materialize(records.withColumn("spelling", F.xxhash64("block", "text")), "records")
     candidates = pairs = materialize(_neighbouring_spellings(records), "spellings")
-    for side in "ab":
-        holders = records.selectExpr(f"spelling AS {side}", f"struct(entity, block, text) AS record_{side}")
-        pairs = balanced_join(pairs, holders, side, "inner", keys_like=candidates)
-    compared = pairs.where("record_a.entity <> record_b.entity AND record_a.block = record_b.block").selectExpr(
-        "least(record_a.entity, record_b.entity) AS entity_a",
-        "greatest(record_a.entity, record_b.entity) AS entity_b",
-        "levenshtein(record_a.text, record_b.text, 1) AS distance",
+    holders = records.select("spelling", F.struct("entity", "block", "text"))
+    for side in ("a", "b"):
+        pairs = balanced_join(pairs, holders.toDF(side, f"record_{side}"), side, "inner", keys_like=candidates)
+
+    a, b = F.col("record_a"), F.col("record_b")
+    compared = pairs.where((a["entity"] != b["entity"]) & (a["block"] == b["block"])).select(
+        F.least(a["entity"], b["entity"]).alias("entity_a"),
+        F.greatest(a["entity"], b["entity"]).alias("entity_b"),
+        F.levenshtein(a["text"], b["text"], threshold=1).alias("distance"),
     )
-    matches = compared.where("distance BETWEEN 0 AND 1")
+    matches = compared.where(F.col("distance").between(0, 1))
     return matches.groupBy("entity_a", "entity_b").agg(F.min("distance").alias("distance"))

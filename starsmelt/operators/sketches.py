@@ -12,16 +12,16 @@ HLL_PRECISION = 14
 
 def _distinct_sketch(column: str) -> Column:
     """Hashing first lets the sketch take any type, and the empty string, which it would otherwise skip."""
-    return F.expr(f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {HLL_PRECISION})")
+    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), HLL_PRECISION)
 
 
 def column_profile(df: DataFrame) -> DataFrame:
     """Per ``column_name``, the exact ``row_count`` and ``null_count`` and a ``distinct_estimate``."""
     profiles = [
         F.struct(
-            F.expr(f"'{column}' AS column_name"),
-            F.expr("count(*) AS row_count"),
-            F.expr(f"count(*) - count({column}) AS null_count"),
+            F.lit(column).alias("column_name"),
+            F.count("*").alias("row_count"),
+            (F.count("*") - F.count(column)).alias("null_count"),
             F.hll_sketch_estimate(_distinct_sketch(column)).alias("distinct_estimate"),
         )
         for column in df.columns
@@ -36,13 +36,14 @@ def rolling_distinct(df: DataFrame, day: str, column: str, days: int) -> DataFra
     belongs to, so the rows are read once, not once per window.
     """
     daily = df.groupBy(day).agg(F.count("*").alias("rows"), _distinct_sketch(column).alias("sketch"))
-    handed_on = daily.selectExpr("*", f"explode(sequence(0, {days - 1})) AS age")
+    handed_on = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    is_own_day = F.col("age") == 0
     windows = handed_on.groupBy(F.date_add(day, "age").alias(day)).agg(
-        F.expr("max(rows) FILTER (WHERE age = 0) AS row_count"),
-        F.expr("max(hll_sketch_estimate(sketch)) FILTER (WHERE age = 0) AS distinct_on_day"),
-        F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_in_window"),
+        F.max(F.when(is_own_day, F.col("rows"))).alias("row_count"),
+        F.max(F.when(is_own_day, F.hll_sketch_estimate("sketch"))).alias("distinct_on_day"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_in_window"),
     )
-    return windows.where("row_count IS NOT NULL")
+    return windows.where(F.isnotnull("row_count"))
 
 
 def heavy_values(df: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
@@ -51,11 +52,14 @@ def heavy_values(df: DataFrame, columns: Sequence[str], share: float) -> DataFra
     No value under half that share is reported. The sketch tracks enough values to be off by no more than
     an eighth of ``share``, and the cut lies halfway between the two bounds.
     """
-    reported, tracked = math.ceil(2 / share), math.ceil(28 / share)
-    tops = [
-        f"transform(approx_top_k({column}, {reported}, {tracked}),"
-        f" top -> struct('{column}' AS column_name, string(top.item) AS key_value, top.count AS estimated_rows))"
+    reported, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(28 / share))
+    sketches = [
+        F.call_function("approx_top_k", F.col(column).cast("string"), reported, tracked).alias(column)
         for column in columns
     ]
-    candidates = df.selectExpr("count(*) AS rows", f"inline(concat({', '.join(tops)}))")
-    return candidates.where(f"key_value IS NOT NULL AND estimated_rows >= {0.75 * share} * rows").drop("rows")
+    leaders = df.agg(F.count("*").alias("_rows"), *sketches).unpivot("_rows", list(columns), "column_name", "leaders")
+    return (
+        leaders.select("_rows", "column_name", F.inline("leaders").alias("key_value", "estimated_rows"))
+        .where(F.isnotnull("key_value") & (F.col("estimated_rows") >= 0.75 * share * F.col("_rows")))
+        .drop("_rows")
+    )

@@ -51,8 +51,9 @@ def hot_keys(df: DataFrame, key: str) -> dict[object, int]:
 def _salt_count(key: str, salts: Mapping[object, int]) -> Column:
     if not salts:
         return F.lit(1)
+    # Spark searches a map entry by entry, so the many ordinary keys are turned away by a set first.
     lookup = F.create_map(*[F.lit(part) for entry in salts.items() for part in entry])
-    return F.coalesce(F.try_element_at(lookup, F.col(key)), F.lit(1))
+    return F.when(F.col(key).isin(*salts), F.element_at(lookup, F.col(key))).otherwise(1)
 
 
 def _one_salt(key: str, salts: Mapping[object, int]) -> Column:

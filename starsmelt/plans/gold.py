@@ -68,16 +68,21 @@ def _named(table: DataFrame, names: Names) -> DataFrame:
     return table.withColumnsRenamed(dict(names)) if names else table
 
 
-def dim_customers(
-    customers: DataFrame, demographics: DataFrame, locations: DataFrame, names: Names = None
-) -> DataFrame:
+def customer_members(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """CRM customers with birth date and country from the ERP. On gender the CRM wins where it knows one.
 
     A customer number that repeats in the ERP multiplies the customer; the gold quality report shows that.
     """
     sources = [demographics.select("cid", "bdate", "gen"), locations.select("cid", "cntry")]
     joined = integrate_sources(customers, [(source, ("cst_key", "cid")) for source in sources])
-    members = rename_columns(prefer_source(joined, "gender", "cst_gndr", "gen"), CUSTOMER_COLUMNS)
+    return rename_columns(prefer_source(joined, "gender", "cst_gndr", "gen"), CUSTOMER_COLUMNS)
+
+
+def dim_customers(
+    customers: DataFrame, demographics: DataFrame, locations: DataFrame, names: Names = None
+) -> DataFrame:
+    """The ``customer_members``, numbered in the order of their ids."""
+    members = customer_members(customers, demographics, locations)
     return _named(surrogate_keys(members, "customer_key", CUSTOMER_ORDER), names)
 
 
@@ -126,6 +131,11 @@ class Star:
     products: DataFrame
     sales: DataFrame
 
+    @property
+    def dimensions(self) -> dict[str, DataFrame]:
+        """The dimensions by their surrogate key column."""
+        return {"customer_key": self.customers, "product_key": self.products}
+
     def sales_with(self, customer: Sequence[str] = (), product: Sequence[str] = ()) -> DataFrame:
         """The fact with the named attributes of its customers and products; no row is lost or multiplied."""
         wanted = [(self.customers, "customer_key", customer), (self.products, "product_key", product)]

@@ -1,120 +1,71 @@
 """The quality reports of the three layers: one row per check, with the number of findings.
 
-An *assertion* passes when it finds nothing. A *listing* counts the distinct values of a coded column, for a
-person to judge, and always passes.
+A report only counts. The operators of ``operators.checks`` list the rows behind a count.
 """
 
-from collections import defaultdict
-from collections.abc import Sequence
 from datetime import date
 from functools import cache
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsmelt.functions import faults
-from starsmelt.functions.constants import literal
-from starsmelt.operators import checks
-from starsmelt.operators.aggregates import duplicate_keys, value_domain
-from starsmelt.operators.frames import union_all
+from starsmelt.operators.checks import check_star_integrity, flag_missing_members
+from starsmelt.operators.suites import (
+    LISTING,
+    Check,
+    distinct_values,
+    faulty_rows,
+    repeated_keys,
+    run_checks,
+    surplus_rows,
+)
 from starsmelt.plans.gold import Star
 from starsmelt.plans.silver import silver_sales
 from starsmelt.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SALES_MEASURES
 from starsmelt.sources.folder import Tables
 
-ASSERTION, LISTING = "assertion", "listing"
 OK = "ok"
 EARLIEST_BIRTHDATE = date(1924, 1, 1)
 CATEGORY_TEXTS = ("cat", "subcat", "maintenance")
 
 
-class RowTest(NamedTuple):
-    """Finds the rows of ``table`` for which ``fault`` is true. Tests of one DataFrame share one scan."""
-
-    table: DataFrame
-    fault: Column
-
-
-class Surplus(NamedTuple):
-    """Finds how many more rows ``table`` has than ``source``."""
-
-    table: DataFrame
-    source: DataFrame
-
-
-class Check(NamedTuple):
-    """A named check. Where ``findings`` is a DataFrame, each of its rows is one finding."""
-
-    table_name: str
-    check_name: str
-    findings: DataFrame | RowTest | Surplus
-    kind: str = ASSERTION
-
-
-def _tallies(suite: Sequence[Check]) -> list[DataFrame]:
-    """Frames of ``check_no`` and ``found`` whose sums per check are the numbers of findings."""
-    tallies, row_tests = [], defaultdict(list)
-    for number, check in enumerate(suite, start=1):
-        match check.findings:
-            case RowTest(table, fault):
-                row_tests[table].append(F.when(fault, number))
-            case Surplus(table, source):
-                tallies.append(table.selectExpr(f"{number} AS check_no", "1 AS found"))
-                tallies.append(source.selectExpr(f"{number} AS check_no", "-1 AS found"))
-            case rows:
-                tallies.append(rows.selectExpr(f"{number} AS check_no", "1 AS found"))
-    for table, failed_checks in row_tests.items():
-        tallies.append(table.select(F.explode(F.array(*failed_checks)).alias("check_no"), F.expr("1 AS found")))
-    return tallies
-
-
-def quality_report(suite: Sequence[Check]) -> DataFrame:
-    """Run the checks, numbered from 1, as a single query that ends in one small aggregation."""
-    tallies = _tallies(suite)
-    nothing = tallies[0].sparkSession.range(1, len(suite) + 1, 1, 1).selectExpr("int(id) AS check_no", "0 AS found")
-    found = union_all([nothing, *tallies]).where("check_no IS NOT NULL")
-    totals = found.groupBy("check_no").agg(F.sum("found").alias("result_rows"))
-    labels = literal([[check.table_name, check.check_name, check.kind] for check in suite], "array<array<string>>")
-    return totals.withColumn("label", F.element_at(labels, F.col("check_no"))).selectExpr(
-        "check_no",
-        "label[0] AS table_name",
-        "label[1] AS check_name",
-        "label[2] AS kind",
-        "result_rows",
-        f"label[2] = '{LISTING}' OR result_rows = 0 AS passed",
-    )
+def _ordered_late() -> Column:
+    return faults.out_of_order("sls_order_dt", ["sls_ship_dt", "sls_due_dt"])
+
+
+def _no_rows(tables: Tables, name: str, promise: str, fault: Column) -> Check:
+    return Check(name, promise, faulty_rows(tables(name), fault))
 
 
-def _listing(tables: Tables, table: str, column: str) -> Check:
-    return Check(table, f"values of {column}", value_domain(tables(table), column), LISTING)
+def _listing(tables: Tables, name: str, column: str) -> Check:
+    return Check(name, f"values of {column}", distinct_values(tables(name), [column]), LISTING)
 
 
-def _primary_key(tables: Tables, table: str, key: str) -> Check:
-    return Check(table, f"{key} is present and unique", checks.check_primary_key(tables(table), [key]))
+def _primary_key(tables: Tables, name: str, key: str) -> Check:
+    return Check(name, f"{key} is present and unique", repeated_keys(tables(name), key, or_null=True))
 
 
-def _no_padding(tables: Tables, table: str, *columns: str) -> Check:
-    return Check(table, f"no outer spaces in {', '.join(columns)}", RowTest(tables(table), faults.padded(columns)))
+def _no_padding(tables: Tables, name: str, *columns: str) -> Check:
+    return _no_rows(tables, name, f"no outer spaces in {', '.join(columns)}", faults.padded(columns))
 
 
 def _versions_run_forward(tables: Tables) -> Check:
-    fault = faults.out_of_order("prd_start_dt", ["prd_end_dt"])
-    return Check(PRODUCTS, "no version ends before it starts", RowTest(tables(PRODUCTS), fault))
+    ends_early = faults.out_of_order("prd_start_dt", ["prd_end_dt"])
+    return _no_rows(tables, PRODUCTS, "no version ends before it starts", ends_early)
 
 
 def bronze_quality_report(bronze: Tables) -> DataFrame:
     """Profile the raw tables, to see what the cleaning has to deal with."""
     bronze = cache(bronze)
-    undated, costless = F.isnull("cst_create_date"), faults.below("prd_cost", strict=True)
-    return quality_report(
+    return run_checks(
         [
             _primary_key(bronze, CUSTOMERS, "cst_id"),
             _no_padding(bronze, CUSTOMERS, "cst_lastname"),
             _no_padding(bronze, CUSTOMERS, "cst_key"),
             _listing(bronze, CUSTOMERS, "cst_marital_status"),
-            Check(CUSTOMERS, "every record is dated", RowTest(bronze(CUSTOMERS), undated)),
-            Check(PRODUCTS, "costs are positive", RowTest(bronze(PRODUCTS), costless)),
+            _no_rows(bronze, CUSTOMERS, "every record is dated", F.isnull("cst_create_date")),
+            _no_rows(bronze, PRODUCTS, "costs are positive", faults.below("prd_cost", strict=True)),
             _listing(bronze, PRODUCTS, "prd_line"),
             _versions_run_forward(bronze),
             _no_padding(bronze, CATEGORIES, *CATEGORY_TEXTS),
@@ -126,24 +77,24 @@ def bronze_quality_report(bronze: Tables) -> DataFrame:
 def silver_quality_report(silver: Tables, bronze: Tables, as_of: date | None = None) -> DataFrame:
     """Audit the cleaned tables. Due dates are checked in bronze, where they are still integers."""
     silver = cache(silver)
-    bad_cost, bad_due_date = faults.below("prd_cost", allow_null=False), faults.bad_int_date("sls_due_dt")
-    ordered_late = faults.out_of_order("sls_order_dt", ["sls_ship_dt", "sls_due_dt"])
-    odd_amounts = checks.check_amount_identity(silver(SALES), *SALES_MEASURES)
-    odd_births = checks.check_date_range(silver(DEMOGRAPHICS), "bdate", EARLIEST_BIRTHDATE, as_of)
-    return quality_report(
+    bad_cost = faults.below("prd_cost", allow_null=False)
+    odd_amount = faults.inconsistent_amount(*SALES_MEASURES)
+    odd_birth = faults.outside_dates("bdate", EARLIEST_BIRTHDATE, as_of)
+    people = silver(DEMOGRAPHICS)
+    return run_checks(
         [
             _primary_key(silver, CUSTOMERS, "cst_id"),
             _no_padding(silver, CUSTOMERS, "cst_key"),
             _listing(silver, CUSTOMERS, "cst_marital_status"),
             _primary_key(silver, PRODUCTS, "prd_id"),
             _no_padding(silver, PRODUCTS, "prd_nm"),
-            Check(PRODUCTS, "costs are present and not negative", RowTest(silver(PRODUCTS), bad_cost)),
+            _no_rows(silver, PRODUCTS, "costs are present and not negative", bad_cost),
             _listing(silver, PRODUCTS, "prd_line"),
             _versions_run_forward(silver),
-            Check(SALES, "delivered due dates are in range", RowTest(bronze(SALES), bad_due_date)),
-            Check(SALES, "orders precede shipping and payment", RowTest(silver(SALES), ordered_late)),
-            Check(SALES, "amount is quantity times price", odd_amounts),
-            Check(DEMOGRAPHICS, "birth dates are plausible", odd_births),
+            _no_rows(bronze, SALES, "delivered due dates are in range", faults.bad_int_date("sls_due_dt")),
+            _no_rows(silver, SALES, "orders precede shipping and payment", _ordered_late()),
+            Check(SALES, "amount is quantity times price", distinct_values(silver(SALES), SALES_MEASURES, odd_amount)),
+            Check(DEMOGRAPHICS, "birth dates are plausible", distinct_values(people, ["bdate"], odd_birth)),
             _listing(silver, DEMOGRAPHICS, "gen"),
             _listing(silver, LOCATIONS, "cntry"),
             _no_padding(silver, CATEGORIES, *CATEGORY_TEXTS),
@@ -152,33 +103,35 @@ def silver_quality_report(silver: Tables, bronze: Tables, as_of: date | None = N
     )
 
 
-def with_verdict(raw: DataFrame) -> DataFrame:
-    """Cleaned lines with a ``verdict``: the first sales check that they fail, or ``ok``."""
-    verdict = (
-        F.when(faults.bad_int_date("_raw_due_date"), "bad_due_date")
-        .when(faults.out_of_order("sls_order_dt", ["sls_ship_dt", "sls_due_dt"]), "date_order")
-        .when(faults.inconsistent_amount(*SALES_MEASURES), "bad_amount")
-        .otherwise(OK)
+def gold_quality_report(star: Star, source_sales: DataFrame) -> DataFrame:
+    """Audit the star. Surrogate keys are unique by construction; it is natural keys that multiply facts."""
+    fact = flag_missing_members(star.sales, star.dimensions)
+    gold = {"dim_customers": star.customers, "dim_products": star.products, "fact_sales": fact}.get
+    is_unlinked = F.col("missing_customer") | F.col("missing_product")
+    return run_checks(
+        [
+            Check("dim_customers", "customer_key is unique", repeated_keys(star.customers, "customer_key")),
+            Check("dim_products", "product_key is unique", repeated_keys(star.products, "product_key")),
+            _no_rows(gold, "fact_sales", "every line finds both dimensions", is_unlinked),
+            _primary_key(gold, "dim_customers", "customer_id"),
+            _primary_key(gold, "dim_products", "product_number"),
+            Check("fact_sales", "no line is multiplied", surplus_rows(fact, source_sales)),
+        ]
     )
-    lines = silver_sales(raw.selectExpr("*", "sls_due_dt AS _raw_due_date"))
-    return lines.withColumn("verdict", verdict).drop("_raw_due_date")
 
 
 def unlinked_facts(star: Star) -> DataFrame:
     """The fact rows that miss the customer or the product dimension."""
-    return checks.check_star_integrity(star.sales, {"customer_key": star.customers, "product_key": star.products})
+    return check_star_integrity(star.sales, star.dimensions)
 
 
-def gold_quality_report(star: Star, source_sales: DataFrame) -> DataFrame:
-    """Audit the star. Surrogate keys are unique by construction; it is natural keys that multiply facts."""
-    tables = {"dim_customers": star.customers, "dim_products": star.products}.get
-    return quality_report(
-        [
-            Check("dim_customers", "customer_key is unique", duplicate_keys(star.customers, ["customer_key"])),
-            Check("dim_products", "product_key is unique", duplicate_keys(star.products, ["product_key"])),
-            Check("fact_sales", "every line finds both dimensions", unlinked_facts(star)),
-            _primary_key(tables, "dim_customers", "customer_id"),
-            _primary_key(tables, "dim_products", "product_number"),
-            Check("fact_sales", "no line is multiplied", Surplus(star.sales, source_sales)),
-        ]
+def with_verdict(raw: DataFrame) -> DataFrame:
+    """Cleaned sales lines with a ``verdict``: the first sales check that they fail, or ``ok``."""
+    verdict = (
+        F.when(faults.bad_int_date("_raw_due_date"), "bad_due_date")
+        .when(_ordered_late(), "date_order")
+        .when(faults.inconsistent_amount(*SALES_MEASURES), "bad_amount")
+        .otherwise(OK)
     )
+    lines = silver_sales(raw.withColumn("_raw_due_date", F.col("sls_due_dt")))
+    return lines.withColumn("verdict", verdict).drop("_raw_due_date")

@@ -17,7 +17,7 @@ from starsmelt.concurrency import run_together
 from starsmelt.functions import keys
 from starsmelt.functions.codes import UNKNOWN
 from starsmelt.operators import cleansing
-from starsmelt.operators.frames import union_all
+from starsmelt.operators.frames import labelled, union_all
 from starsmelt.operators.rows import conform, drop_null_keys
 from starsmelt.operators.versions import close_versions, latest_per_key
 from starsmelt.sources.folder import Tables
@@ -176,16 +176,17 @@ def load_silver(
     return run_together(run.warehouse.spark, [partial(load, name) for name in tables])
 
 
-def _cell_counts(table: str, rows: DataFrame) -> DataFrame:
-    nulls = " + ".join(f"count_if({column} IS NULL)" for column in rows.columns)
-    unknowns = " + ".join(f"count_if({name} = '{UNKNOWN}')" for name, kind in rows.dtypes if kind == "string")
-    return rows.selectExpr(
-        f"'{table}' AS table_name", "count(*) AS rows_out", f"{nulls} AS null_cells", f"{unknowns} AS na_cells"
+def _cell_counts(rows: DataFrame) -> DataFrame:
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.agg(
+        F.count("*").alias("rows_out"),
+        sum(F.count_if(F.isnull(column)) for column in rows.columns).alias("null_cells"),
+        sum(F.count_if(F.col(column) == UNKNOWN) for column in texts).alias("na_cells"),
     )
 
 
 def silver_summary(bronze: Tables, silver: Tables) -> DataFrame:
     """Per table, the rows that went in and came out, and how many cells are null or unknown afterwards."""
     rows_in = row_counts({name: bronze(name) for name in schemas.SILVER})
-    stored = union_all(_cell_counts(table, silver(table)) for table in schemas.SILVER)
+    stored = union_all(labelled(_cell_counts(silver(name)), table_name=name) for name in schemas.SILVER)
     return rows_in.select("table_name", F.col("row_count").alias("rows_in")).join(stored, "table_name")
