@@ -79,6 +79,12 @@ def sales_by_layer(raw: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
+def sales_before_launch(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Cleaned lines that were ordered before their product's first version starts, on its ``launch_date``."""
+    launches = products.groupBy("prd_key").agg(F.min("prd_start_dt").alias("launch_date"))
+    return enrich(sales, launches, ("sls_prd_key", "prd_key")).where(F.col("sls_order_dt") < F.col("launch_date"))
+
+
 def code_value_domains(**layers: Tables) -> DataFrame:
     """The values of every coded column in each of the named layers, with their row counts."""
     return union_all(

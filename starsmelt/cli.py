@@ -2,28 +2,31 @@
 
 import argparse
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsmelt import layout
+from starsmelt import layout, schemas
 from starsmelt.jobs.listing import all_jobs
 from starsmelt.operators.frames import labelled
-from starsmelt.plans.bronze import extracts_in
+from starsmelt.plans.bronze import extracts_in, schema_of
 from starsmelt.plans.merges import apply_delivery
 from starsmelt.plans.refresh import refresh_warehouse
 from starsmelt.plans.resume import load_progress, resume_load
 from starsmelt.plans.silver import RULE_SETS
+from starsmelt.plans.views import publish_gold_views
 from starsmelt.session import WITH_METASTORE, build_session
+from starsmelt.sources.archive import archive_files, malformed_lines
 from starsmelt.sources.delimited import CSV, TSV
 from starsmelt.sources.folder import parquet_folder
 from starsmelt.sources.load_log import LoadFailed
-from starsmelt.sources.tables import table_row_counts
+from starsmelt.sources.retention import replaced_folders
+from starsmelt.sources.tables import row_counts, table_row_counts
 from starsmelt.sources.warehouse import Warehouse
 
-DIALECTS = {"csv": CSV, "tsv": TSV}
+DIALECTS = {"csv": CSV, "csv-iso-dates": CSV._replace(integer_sales_dates=False), "tsv": TSV}
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -41,6 +44,13 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return silver.union(gold).orderBy(F.desc("layer"), "check_no")
 
 
+def quarantine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store the file, line number and fault of every malformed extract line, for the source to fix."""
+    dialect, lines = DIALECTS[options.dialect], archive_files(spark, extracts_in(options.extracts))
+    faulty = malformed_lines(lines, {name: schema_of(name, dialect) for name in schemas.BRONZE}, dialect)
+    return _warehouse(spark, options).full_refresh(layout.REJECTED_LINES, faulty)
+
+
 def resume(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Build silver and gold from bronze, skipping the tables that this load has finished before."""
     warehouse = _warehouse(spark, options)
@@ -56,6 +66,17 @@ def merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return table_row_counts(warehouse, "gold")
 
 
+def views(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Define the star as views that follow the silver tables, and show their row counts."""
+    names = publish_gold_views(_warehouse(spark, options), options.layer)
+    return row_counts({view: spark.table(name) for view, name in names.items()})
+
+
+def replaced(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the folders that no table reads any more. Nothing is deleted."""
+    return replaced_folders(_warehouse(spark, options), timedelta(days=options.days))
+
+
 def sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a Spark SQL query, for example on gold.fact_sales or audit.load_log."""
     return spark.sql(options.query)
@@ -79,22 +100,26 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    def add_load(command: Command) -> argparse.ArgumentParser:
+    def add_for_warehouse(command: Command) -> argparse.ArgumentParser:
         subparser = add(command)
         subparser.add_argument("root", help="the folder for the warehouse's files")
         subparser.add_argument("--prefix", default="", help="put this before the name of each layer's database")
-        subparser.add_argument("--rules", choices=RULE_SETS, default="standard", help="the set of cleaning rules")
         return subparser
 
-    refreshing, resuming, merging = add_load(refresh), add_load(resume), add_load(merge)
-    refreshing.add_argument("extracts", help="a folder with files or subfolders named after the six tables")
-    refreshing.add_argument("--dialect", choices=DIALECTS, default="csv", help="how the files are written")
+    refreshing, screening, resuming, merging = map(add_for_warehouse, (refresh, quarantine, resume, merge))
+    for subparser in (refreshing, screening):
+        subparser.add_argument("extracts", help="a folder with files or subfolders named after the six tables")
+        subparser.add_argument("--dialect", choices=DIALECTS, default="csv", help="how the files are written")
+    for subparser in (refreshing, resuming, merging):
+        subparser.add_argument("--rules", choices=RULE_SETS, default="standard", help="the set of cleaning rules")
+    for subparser in (refreshing, resuming):
+        subparser.add_argument("--as-of", type=date.fromisoformat, metavar="DATE", help="the day to take as today")
     resuming.add_argument("load_id", help="names the load; give it again to continue that load")
     resuming.add_argument("--bronze", metavar="FOLDER", help="read Parquet source tables, not the bronze layer")
-    for load in (refreshing, resuming):
-        load.add_argument("--as-of", type=date.fromisoformat, metavar="DATE", help="the day to take as today")
     merging.add_argument("tables", help="a folder with the three delta tables as Parquet")
     merging.add_argument("delivery", help="names the delivery; each name is merged once")
+    add_for_warehouse(views).add_argument("--layer", default="live", help="the database for the views")
+    add_for_warehouse(replaced).add_argument("--days", type=float, default=7, help="leave out younger folders")
 
     add(sql).add_argument("query", help="the query's text")
     jobs = add(job).add_subparsers(dest="name", required=True, metavar="NAME")
@@ -115,4 +140,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(options.rows, truncate=60)
+        result.show(options.rows, truncate=False)

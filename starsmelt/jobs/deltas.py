@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsmelt import layout, schemas
-from starsmelt.analytics import customers
+from starsmelt.analytics import comparisons, customers
 from starsmelt.jobs.context import (
     DELTA_LOAD_TIME,
     LOAD_TIME,
@@ -42,6 +42,12 @@ def append_sales_delta(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(layout.SILVER[schemas.SALES])
 
 
+def preview_sales_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """For each delivered order, whether it is new, unchanged or corrected, and the money that merging it moves."""
+    delivered = silver_sales(raw_table(spark, folder, schemas.SALES_DELTA))
+    return comparisons.sales_merge_effects(clean_sales(spark, folder), delivered)
+
+
 def merge_sales_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Merge new, late and corrected orders into silver sales, replacing each resent order as a whole."""
     warehouse = _warehouse_with(spark, folder, schemas.SALES)

@@ -1,7 +1,8 @@
 """Plain DuckDB SQL that states what a job returns, written for clarity and without regard to scale.
 
-``sql/<name>.sql`` reads the source tables as views of their names, and may select from any other file by that
-file's name. A line ``-- with A as B`` runs the statement, and all that it builds on, with A in the place of B.
+``sql/<job>.sql`` reads the source tables as views of their names. It may also select from another job's
+statement, or from an intermediate result in ``sql/shared``, by that file's name. A line ``-- with A as B`` runs
+the statement, and all that it builds on, with A in the place of B.
 """
 
 import re
@@ -14,18 +15,27 @@ _STAND_IN = re.compile(r"^-- with (\w+) as (\w+)$", re.MULTILINE)
 
 
 @cache
-def names_with_sql() -> frozenset[str]:
-    """The jobs, and the intermediate results, that have a statement."""
-    return frozenset(entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir())
+def _statements() -> dict[str, str]:
+    entries = [entry for folder in (_FOLDER, _FOLDER / "shared") for entry in folder.iterdir() if entry.is_file()]
+    return {entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8") for entry in entries}
+
+
+def has_sql(name: str) -> bool:
+    """Whether SQL can state the job's result. It can't for estimates, models, samples and logged times."""
+    return name in _statements()
 
 
 def _define(name: str, stand_ins: dict[str, str], scope: str, parts: dict[str, str]) -> str:
-    """Add the statement to ``parts``, after those that it needs, and return the name to select it by."""
-    if name in stand_ins or name not in names_with_sql():
+    """Add the statement to ``parts``, after those that it needs, and return the name to select it by.
+
+    Statements that run with stand-ins are defined anew, with ``scope`` before their names.
+    """
+    if name in stand_ins or not has_sql(name):
         return stand_ins.get(name, name)
-    text, defined = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8"), scope + name
+    text, defined = _statements()[name], scope + name
     for substitute, original in _STAND_IN.findall(text):
-        stand_ins, scope = stand_ins | {original: _define(substitute, {}, "", parts)}, f"{name}__"
+        stand_ins = stand_ins | {original: _define(substitute, {}, "", parts)}
+        scope = f"{name}__"
     parts[defined] = _INPUT.sub(lambda found: f"{found[1]} {_define(found[2], stand_ins, scope, parts)}", text)
     return defined
 

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsmelt import schemas
-from starsmelt.analytics import audits
+from starsmelt.analytics import audits, comparisons
 from starsmelt.functions.keys import product_number
-from starsmelt.jobs.context import raw_table, silver_layer, star_of
+from starsmelt.jobs.context import TODAY, raw_table, silver_layer, star_of
 from starsmelt.operators.frames import labelled, union_all
 from starsmelt.operators.joins import referenced_rows
 from starsmelt.operators.ordering import running_values, surrogate_keys
 from starsmelt.operators.rows import keep_valid_dates, lookup_keys, preview, sort_rows
 from starsmelt.operators.sketches import column_profile, heavy_values
+from starsmelt.plans.silver import RULE_SETS, STANDARD
 from starsmelt.sources.folder import parquet_folder
 
 WATCHED_PRODUCTS = ("NV-AL-AL-APSW-S", "WA-OA-OA-APSX-S")
@@ -53,6 +54,12 @@ def code_value_domains(spark: SparkSession, folder: str) -> DataFrame:
     return audits.code_value_domains(bronze=parquet_folder(spark, folder), silver=silver_layer(spark, folder))
 
 
+def compare_rule_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows of each silver table would change under the other sets of cleaning rules."""
+    alternatives = {name: rules for name, rules in RULE_SETS.items() if rules != STANDARD}
+    return comparisons.rule_differences(parquet_folder(spark, folder), STANDARD, alternatives, TODAY)
+
+
 def reconcile_gender_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Where CRM and ERP disagree on gender, and which value the warehouse takes."""
     return audits.gender_agreement(silver_layer(spark, folder))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsmelt import schemas
+from starsmelt.analytics import audits
 from starsmelt.functions import faults
 from starsmelt.jobs.context import TODAY, clean_sales, raw_table, silver_layer, star_of
 from starsmelt.operators import checks
@@ -13,6 +14,7 @@ from starsmelt.operators.frames import labelled, union_all
 from starsmelt.operators.joins import orphan_rows
 from starsmelt.operators.rows import current_versions
 from starsmelt.plans import quality
+from starsmelt.plans.merges import has_order_number
 from starsmelt.plans.silver import STANDARD
 from starsmelt.sources.folder import Tables, parquet_folder
 
@@ -95,6 +97,18 @@ def check_sales_date_order(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_date_order(clean_sales(spark, folder), "sls_order_dt", ["sls_ship_dt", "sls_due_dt"])
 
 
+def check_order_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose cleaned lines disagree on the customer or the order date, which splits them in reports."""
+    orders = clean_sales(spark, folder).where(has_order_number())
+    return checks.check_dependency(orders, ["sls_ord_num"], ["sls_cust_id", "sls_order_dt"])
+
+
+def check_sales_before_launch(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned sales lines that predate their product's first version, so that no cost applies to them."""
+    silver = silver_layer(spark, folder)
+    return audits.sales_before_launch(silver(schemas.SALES), silver(schemas.PRODUCTS))
+
+
 def check_integer_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Raw sales lines whose integer due date is malformed or out of range."""
     lines = raw_table(spark, folder, schemas.SALES).select("sls_ord_num", "sls_prd_key", "sls_due_dt")

@@ -4,6 +4,8 @@ from typing import NamedTuple
 
 from starsmelt import schemas
 
+LAYERS = ("bronze", "silver", "gold", "reject", "audit", "staging")
+
 DELIVERY = "dwh_delivery"
 BATCH = "dwh_batch"
 
@@ -29,6 +31,11 @@ class Table(NamedTuple):
         return f"{self.layer}.{self.name}"
 
 
+def by_year(day: str) -> Partitioning:
+    """One partition per calendar year of a date, and partition 0 for rows without a date."""
+    return Partitioning("dwh_year", f"coalesce(year({day}), 0)")
+
+
 def by_quarter(day: str) -> Partitioning:
     """One partition per calendar quarter of a date, such as 20244, and partition 0 for rows without a date."""
     return Partitioning("dwh_quarter", f"coalesce(year({day}) * 10 + quarter({day}), 0)")
@@ -61,7 +68,8 @@ RELEASED_SALES = Table("silver", "crm_sales_released", BY_DELIVERY)
 
 DIM_CUSTOMERS = Table("gold", "dim_customers")
 DIM_PRODUCTS = Table("gold", "dim_products")
-FACT_SALES = Table("gold", "fact_sales", by_quarter("order_date"))
+# After its joins every task holds sales of all dates and writes a file per partition, so these are kept few.
+FACT_SALES = Table("gold", "fact_sales", by_year("order_date"))
 CUSTOMER_KEY_MAP = Table("gold", "customer_key_map")
 
 REJECTED_LINES = Table("reject", "extract_lines")

@@ -50,13 +50,16 @@ def reconcile_sources(
     return resolved.select(master, fallback, "resolved", "entities")
 
 
-def key_coverage(sources: Mapping[str, DataFrame], key: str) -> DataFrame:
-    """One row per non-null ``key``, with one column per source that counts the source's rows for it.
+def count_side_by_side(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each distinct row of tables with equal columns, with one column per table that counts its copies there.
 
-    Each source has a single column, its key. Counting a union takes one shuffle and multiplies nothing.
+    Counting a union takes one shuffle and multiplies nothing, however often rows repeat.
     """
-    tagged = union_all(
-        rows.toDF(key).withColumn("_source", F.lit(number)) for number, rows in enumerate(sources.values())
-    )
-    counts = [F.count_if(F.col("_source") == number).alias(name) for number, name in enumerate(sources)]
-    return tagged.where(F.isnotnull(key)).groupBy(key).agg(*counts)
+    tagged = union_all(rows.withColumn("_table", F.lit(number)) for number, rows in enumerate(tables.values()))
+    counts = [F.count_if(F.col("_table") == number).alias(name) for number, name in enumerate(tables)]
+    return tagged.groupBy(*tagged.drop("_table").columns).agg(*counts)
+
+
+def key_coverage(sources: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """One row per non-null ``key``, with each source's number of rows for it. A source has one column, its key."""
+    return count_side_by_side({name: rows.toDF(key).where(F.isnotnull(key)) for name, rows in sources.items()})

@@ -11,6 +11,8 @@ from starsmelt.functions import faults
 from starsmelt.functions.dates import ZERO_DATE
 from starsmelt.operators.joins import enrich, flag_matches
 from starsmelt.operators.rows import sort_rows
+from starsmelt.operators.skew import fits_broadcast
+from starsmelt.scratch import materialize
 
 
 def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -19,6 +21,16 @@ def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.where(faults.any_of([F.col("row_count") > 1, *map(F.isnull, keys)]))
 
 
+def check_dependency(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Keys whose rows disagree on a column that the key should decide; a null disagrees with nothing.
+
+    Each comes with its ``row_count`` and with one flag ``<column>_differs`` per column.
+    """
+    flags = {f"{column}_differs": ~F.min(column).eqNullSafe(F.max(column)) for column in columns}
+    groups = df.groupBy(*keys).agg(F.count("*").alias("row_count"), *[flags[name].alias(name) for name in flags])
+    return groups.where(faults.any_of(map(F.col, flags)))
+
+
 def check_join_fanout(df: DataFrame, lookup: DataFrame, on: tuple[str, str], keys: Sequence[str]) -> DataFrame:
     """Keys that would occur more than once after a left join, with ``duplicate_count`` and ``current_rows``.
 
@@ -82,9 +94,18 @@ def flag_missing_members(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -
     """All fact rows, with one flag per dimension that says whether the row's key is null or absent from it.
 
     ``dimensions`` is keyed by surrogate key column; the flag for ``customer_key`` is ``missing_customer``.
+    A large dimension meets only the fact's distinct keys. The fact itself is then joined to those that dangle,
+    which in a sound star are none, so it needn't be shuffled.
     """
-    flags = {f"missing_{key.removesuffix('_key')}": (dimension, key) for key, dimension in dimensions.items()}
-    return flag_matches(fact, flags).withColumns({flag: ~F.col(flag) for flag in flags})
+    lookups, flags = {}, {}
+    for key, dimension in dimensions.items():
+        flag, members = f"missing_{key.removesuffix('_key')}", dimension.select(key).distinct()
+        if fits_broadcast(members):
+            lookups[flag], flags[flag] = (members, key), ~F.col(flag)
+        else:
+            dangling = materialize(fact.select(key).distinct().join(members, key, "anti"), "dangling-keys")
+            lookups[flag], flags[flag] = (dangling, key), F.col(flag) | F.isnull(key)
+    return flag_matches(fact, lookups).withColumns(flags)
 
 
 def check_star_integrity(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starsmelt import layout, schemas
 from starsmelt.concurrency import run_together
@@ -24,8 +25,23 @@ class BronzeLoad(NamedTuple):
 
 
 def extracts_in(folder: str) -> dict[str, str]:
-    """Where to find each extract in a delivery folder: in the files or subfolders named after its table."""
-    return {name: f"{folder}/{name}*" for name in schemas.BRONZE}
+    """A glob pattern for each extract in a delivery folder.
+
+    It finds files or subfolders that are named after the table, such as ``crm_cust_info_0001.csv``, or that lie in
+    a folder of their source system and are named after the rest, in any case, such as ``crm/CUST_INFO.csv``.
+    """
+    patterns = {}
+    for name in schemas.BRONZE:
+        system, _, entity = name.partition("_")
+        any_case = "".join(f"[{letter}{letter.upper()}]" if letter.isalpha() else letter for letter in entity)
+        patterns[name] = f"{folder}/{{{name}*,*{system}/{any_case}*}}"
+    return patterns
+
+
+def schema_of(name: str, dialect: Dialect) -> StructType:
+    """The declared layout of an extract that is written in this dialect."""
+    has_dates = name == schemas.SALES and not dialect.integer_sales_dates
+    return schemas.SALES_WITH_DATES if has_dates else schemas.BRONZE[name]
 
 
 def purge_undated_customers(warehouse: Warehouse) -> int:
@@ -42,7 +58,7 @@ def load_bronze(run: LoadRun, extracts: Mapping[str, str], dialect: Dialect = CS
     spark, rows_purged = run.warehouse.spark, dict.fromkeys(extracts, 0)
 
     def load(name: str) -> LogEntry:
-        rows = partial(read_extract, spark, extracts[name], schemas.BRONZE[name], dialect)
+        rows = partial(read_extract, spark, extracts[name], schema_of(name, dialect), dialect)
         outcome = logged_load(run, layout.BRONZE[name], rows)
         if name == schemas.CUSTOMERS and outcome.status == SUCCESS:
             rows_purged[name] = purge_undated_customers(run.warehouse)

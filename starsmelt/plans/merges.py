@@ -9,7 +9,7 @@ from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsmelt import layout
@@ -49,6 +49,11 @@ def merge_customers(
     return changes.select("cst_id", "merge_action")
 
 
+def has_order_number() -> Column:
+    """Whether a cleaned sales line can be matched to an order. It is never null."""
+    return F.coalesce("sls_ord_num", F.lit("")) != ""
+
+
 def merge_sales(
     warehouse: Warehouse, raw: DataFrame, delivery: str, load_time: datetime | None = None, rules: Rules = STANDARD
 ) -> None:
@@ -60,8 +65,7 @@ def merge_sales(
     if was_applied(warehouse, table, delivery):
         return
     delivered = as_stored(SALES, clean(SALES, raw, rules=rules), load_time)
-    has_number = F.coalesce("sls_ord_num", F.lit("")) != ""
-    orders, rejects = delivered.where(has_number), delivered.where(~has_number)
+    orders, rejects = delivered.where(has_order_number()), delivered.where(~has_order_number())
 
     def replace_orders() -> None:
         superseded = referenced_rows(warehouse.read(table), orders, "sls_ord_num")

@@ -8,8 +8,10 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from starsmelt.functions import faults
+from starsmelt.functions.dates import date_from_int, date_from_text
 from starsmelt.operators.checks import check_star_integrity, flag_missing_members
 from starsmelt.operators.suites import (
     LISTING,
@@ -34,6 +36,15 @@ def _ordered_late() -> Column:
     return faults.out_of_order("sls_order_dt", ["sls_ship_dt", "sls_due_dt"])
 
 
+def _bad_due_date(raw: DataFrame) -> Column:
+    """The delivered due date is out of range, in whichever layout the sales came."""
+    due, kind = F.col("sls_due_dt"), raw.schema["sls_due_dt"].dataType
+    if isinstance(kind, IntegralType):
+        return faults.bad_int_date("sls_due_dt")
+    day = date_from_text(due) if isinstance(kind, StringType) else due
+    return ~day.between(date_from_int(F.lit(faults.EARLIEST_INT_DATE)), date_from_int(F.lit(faults.LATEST_INT_DATE)))
+
+
 def _no_rows(tables: Tables, name: str, promise: str, fault: Column) -> Check:
     return Check(name, promise, faulty_rows(tables(name), fault))
 
@@ -75,8 +86,8 @@ def bronze_quality_report(bronze: Tables) -> DataFrame:
 
 
 def silver_quality_report(silver: Tables, bronze: Tables, as_of: date | None = None) -> DataFrame:
-    """Audit the cleaned tables. Due dates are checked in bronze, where they are still integers."""
-    silver = cache(silver)
+    """Audit the cleaned tables. Due dates are checked in bronze, before cleaning nulls the worst."""
+    silver, bronze = cache(silver), cache(bronze)
     bad_cost = faults.below("prd_cost", allow_null=False)
     odd_amount = faults.inconsistent_amount(*SALES_MEASURES)
     odd_birth = faults.outside_dates("bdate", EARLIEST_BIRTHDATE, as_of)
@@ -91,7 +102,7 @@ def silver_quality_report(silver: Tables, bronze: Tables, as_of: date | None = N
             _no_rows(silver, PRODUCTS, "costs are present and not negative", bad_cost),
             _listing(silver, PRODUCTS, "prd_line"),
             _versions_run_forward(silver),
-            _no_rows(bronze, SALES, "delivered due dates are in range", faults.bad_int_date("sls_due_dt")),
+            _no_rows(bronze, SALES, "delivered due dates are in range", _bad_due_date(bronze(SALES))),
             _no_rows(silver, SALES, "orders precede shipping and payment", _ordered_late()),
             Check(SALES, "amount is quantity times price", distinct_values(silver(SALES), SALES_MEASURES, odd_amount)),
             Check(DEMOGRAPHICS, "birth dates are plausible", distinct_values(people, ["bdate"], odd_birth)),
@@ -128,10 +139,10 @@ def unlinked_facts(star: Star) -> DataFrame:
 def with_verdict(raw: DataFrame) -> DataFrame:
     """Cleaned sales lines with a ``verdict``: the first sales check that they fail, or ``ok``."""
     verdict = (
-        F.when(faults.bad_int_date("_raw_due_date"), "bad_due_date")
+        F.when(F.col("_bad_due_date"), "bad_due_date")
         .when(_ordered_late(), "date_order")
         .when(faults.inconsistent_amount(*SALES_MEASURES), "bad_amount")
         .otherwise(OK)
     )
-    lines = silver_sales(raw.withColumn("_raw_due_date", F.col("sls_due_dt")))
-    return lines.withColumn("verdict", verdict).drop("_raw_due_date")
+    lines = silver_sales(raw.withColumn("_bad_due_date", _bad_due_date(raw)))
+    return lines.withColumn("verdict", verdict).drop("_bad_due_date")

@@ -1,6 +1,7 @@
 """The star schema as three SQL views, which always show what the silver tables hold at the time.
 
-Every read numbers the dimensions again. Where reads outnumber loads, the tables of ``plans.gold`` are cheaper.
+Every read that asks for a surrogate key numbers its dimension again, and hot keys are left to Spark's adaptive
+skew join. Where reads outnumber loads, the tables of ``plans.gold`` are cheaper.
 """
 
 from collections.abc import Mapping
@@ -11,21 +12,21 @@ from starsmelt.operators.ordering import surrogate_keys_sql
 from starsmelt.plans import gold
 from starsmelt.sources.warehouse import Warehouse
 
-VIEWS = ("dim_customers", "dim_products", "fact_sales")
+# The columns of each view.
+VIEWS = {
+    "dim_customers": ["customer_key", *gold.CUSTOMER_COLUMNS.values()],
+    "dim_products": ["product_key", *gold.PRODUCT_COLUMNS.values()],
+    "fact_sales": list(gold.FACT_COLUMNS.values()),
+}
 
 
 def _renamed(columns: Mapping[str, str]) -> str:
-    return ", ".join(f"{source} AS {name}" for source, name in columns.items())
+    return ", ".join(f"`{source}` AS `{name}`" for source, name in columns.items())
 
 
-def publish_gold_views(warehouse: Warehouse, layer: str = "gold") -> dict[str, str]:
-    """Define the views over the warehouse's silver tables and return the SQL name of each.
-
-    Choose another ``layer`` if the warehouse also stores gold tables, which have the same names.
-    """
-    silver = {name: warehouse.sql_name(table) for name, table in layout.SILVER.items()}
-    views = {view: warehouse.sql_name(layout.Table(layer, view)) for view in VIEWS}
-    customers = f"""
+def _customers_query(silver: Mapping[str, str]) -> str:
+    key, *columns = VIEWS["dim_customers"]
+    members = f"""
         SELECT {_renamed(gold.CUSTOMER_COLUMNS)}
         FROM (
             SELECT crm.*, bdate, cntry, coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}') AS gender
@@ -33,23 +34,40 @@ def publish_gold_views(warehouse: Warehouse, layer: str = "gold") -> dict[str, s
             LEFT JOIN {silver[schemas.DEMOGRAPHICS]} AS person ON person.cid = cst_key
             LEFT JOIN {silver[schemas.LOCATIONS]} AS place ON place.cid = cst_key
         )"""
-    products = f"""
+    return surrogate_keys_sql(members, columns, key, gold.CUSTOMER_ORDER)
+
+
+def _products_query(silver: Mapping[str, str]) -> str:
+    key, *columns = VIEWS["dim_products"]
+    members = f"""
         SELECT {_renamed(gold.PRODUCT_COLUMNS)}
         FROM {silver[schemas.PRODUCTS]} LEFT JOIN {silver[schemas.CATEGORIES]} ON id = cat_id
         WHERE prd_end_dt IS NULL"""
-    queries = {
-        "dim_customers": surrogate_keys_sql(
-            customers, list(gold.CUSTOMER_COLUMNS.values()), "customer_key", gold.CUSTOMER_ORDER
-        ),
-        "dim_products": surrogate_keys_sql(
-            products, list(gold.PRODUCT_COLUMNS.values()), "product_key", gold.PRODUCT_ORDER
-        ),
-        "fact_sales": f"""
-            SELECT {_renamed(gold.FACT_COLUMNS)}
-            FROM {silver[schemas.SALES]}
-            LEFT JOIN {views["dim_products"]} ON product_number = sls_prd_key
-            LEFT JOIN {views["dim_customers"]} ON customer_id = sls_cust_id""",
-    }
-    for view, query in queries.items():
-        warehouse.publish_view(layout.Table(layer, view), query)
+    return surrogate_keys_sql(members, columns, key, gold.PRODUCT_ORDER)
+
+
+def _fact_query(silver: Mapping[str, str], views: Mapping[str, str], names: Mapping[str, str]) -> str:
+    def keys_of(view: str, *columns: str) -> str:
+        return f"(SELECT {_renamed({names.get(column, column): column for column in columns})} FROM {views[view]})"
+
+    return f"""
+        SELECT {_renamed(gold.FACT_COLUMNS)}
+        FROM {silver[schemas.SALES]}
+        LEFT JOIN {keys_of("dim_products", "product_key", "product_number")} ON product_number = sls_prd_key
+        LEFT JOIN {keys_of("dim_customers", "customer_key", "customer_id")} ON customer_id = sls_cust_id"""
+
+
+def publish_gold_views(warehouse: Warehouse, layer: str = "gold", names: gold.Names = None) -> dict[str, str]:
+    """Define the views over the warehouse's silver tables and return the SQL name of each.
+
+    Choose another ``layer`` if the warehouse also stores gold tables, which have the same names. ``names`` gives
+    columns other names, for readers whose queries expect them.
+    """
+    names = names or {}
+    silver = {name: warehouse.sql_name(table) for name, table in layout.SILVER.items()}
+    views = {view: warehouse.sql_name(layout.Table(layer, view)) for view in VIEWS}
+    queries = [_customers_query(silver), _products_query(silver), _fact_query(silver, views, names)]
+    for (view, columns), query in zip(VIEWS.items(), queries, strict=True):
+        shown = _renamed({column: names.get(column, column) for column in columns})
+        warehouse.publish_view(layout.Table(layer, view), f"SELECT {shown} FROM ({query})")
     return views

@@ -75,7 +75,8 @@ BRONZE = {
     CATEGORIES: _layout(id=_TEXT, cat=_TEXT, subcat=_TEXT, maintenance=_TEXT),
 }
 
-# Sales also arrive with dates as text, or with money in whole units.
+# Sales also arrive with real dates or dates as text, or with money in whole units.
+SALES_WITH_DATES = _layout(BRONZE[SALES], **dict.fromkeys(SALES_DATES, _DATE))
 SALES_WITH_TEXT_DATES = _layout(BRONZE[SALES], **dict.fromkeys(SALES_DATES, _TEXT))
 SALES_IN_WHOLE_UNITS = _layout(BRONZE[SALES], sls_sales=_INT, sls_price=_INT)
 

@@ -20,11 +20,15 @@ BAD_LINE = "dwh_bad_line"
 
 
 class Dialect(NamedTuple):
-    """How an extract is written. Lines end with LF or CRLF, and fields may be in double quotes."""
+    """How an extract is written. Lines end with LF or CRLF, and fields may be in double quotes.
+
+    The dates of sales are yyyymmdd integers, whatever the ``date_format``, unless ``integer_sales_dates`` is off.
+    """
 
     separator: str = ","
     date_format: str = ISO_FORMAT
     header: bool = True
+    integer_sales_dates: bool = True
 
 
 CSV = Dialect()

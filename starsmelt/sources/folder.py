@@ -33,6 +33,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     files.mkdirs(path)
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders in a folder, which may be missing."""
+    files, path = _locate(spark, folder)
+    entries = files.listStatus(path) if files.exists(path) else []
+    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+
 def move_folder(spark: SparkSession, source: str, target: str) -> bool:
     """Give a folder a new, unused name. Returns whether there was such a folder."""
     (files, old), (_, new) = _locate(spark, source), _locate(spark, target)

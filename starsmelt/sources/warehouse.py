@@ -8,7 +8,9 @@ Here new content goes to a new folder, and the catalog is pointed at that folder
 Replaced folders stay, so queries that are still reading them can finish. A table has one writer at a time.
 """
 
+import json
 import os
+import re
 import uuid
 from collections.abc import Collection
 from contextlib import ExitStack
@@ -25,6 +27,8 @@ from starsmelt.sources.folder import Tables, make_folder
 # Values of a table's partition column, or None for the whole table.
 Partitions = Collection[int | str] | None
 
+# A version folder is named after the time at which it was begun, in UTC, and a random number.
+VERSION = re.compile(r"\d{8}T\d{6}-[0-9a-f]{12}")
 # Marks the names that tables have only while they are being swapped.
 _SPARE = "__"
 
@@ -63,6 +67,15 @@ class Warehouse:
         """What Spark SQL calls the table."""
         return f"{self.prefix}{table}"
 
+    def folder(self, table: Table) -> str:
+        """The folder under which the table's versions are written."""
+        return f"{self.root}/{table.layer}/{table.name}"
+
+    def location(self, table: Table) -> str:
+        """The folder at which the catalog points for the table."""
+        (description,) = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name(table)} AS JSON").first()
+        return json.loads(description)["location"]
+
     def has(self, table: Table) -> bool:
         """Whether the table has been published."""
         return self.spark.catalog.tableExists(self.sql_name(table))
@@ -88,7 +101,7 @@ class Warehouse:
 
     def stage(self, table: Table, rows: DataFrame) -> Draft:
         """Write rows to a new folder of the table, without publishing them."""
-        folder = self._folder(table, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}")
+        folder = f"{self.folder(table)}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         stored = _with_technical_column(table, rows)
         stored.write.parquet(folder, partitionBy=table.partitioning and table.partitioning.column)
         return Draft(table, folder, ", ".join(f"`{name}` {kind}" for name, kind in stored.dtypes))
@@ -158,7 +171,7 @@ class Warehouse:
     def open_journal(self, table: Table, columns: str) -> DataFrame:
         """Read a table that only grows. Its folder is fixed, so its rows are found again even by a new catalog."""
         if not self.has(table):
-            folder = self._folder(table, "entries")
+            folder = f"{self.folder(table)}/entries"
             make_folder(self.spark, folder)
             self._create(self.sql_name(table), Draft(table, folder, columns))
         self.spark.catalog.refreshTable(self.sql_name(table))
@@ -178,9 +191,6 @@ class Warehouse:
         statement = f"ALTER TABLE {self.sql_name(table)} SET TBLPROPERTIES (:key = :value)"
         self.spark.sql(statement, {"key": key, "value": value})
 
-    def _folder(self, table: Table, version: str) -> str:
-        return f"{self.root}/{table.layer}/{table.name}/{version}"
-
     def _spare_name(self, table: Table, role: str) -> str:
         return f"{self.sql_name(table)}{_SPARE}{role}_{uuid.uuid4().hex[:8]}"
 

@@ -38,9 +38,9 @@ def largest_partition_share(df):
     return max(sizes) / sum(sizes)
 
 
-def plan_of(df):
+def plan_of(df, mode="formatted"):
     with redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
+        df.explain(mode)
     return text.getvalue()
 
 

@@ -1,9 +1,12 @@
+"""Each check finds the faults that are planted for it, and passes clean tables."""
+
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from starsmelt import schemas
-from starsmelt.operators import checks
+from starsmelt.operators import checks, suites
 from starsmelt.operators.aggregates import duplicate_keys
 from starsmelt.plans import quality
 from starsmelt.plans.gold import build_star
@@ -43,6 +46,42 @@ def test_star_check_finds_dangling_keys_and_reports_each_row_once():
     assert bag(checks.check_star_integrity(fact, dimensions)) == bag([(1, 9, False, True), (None, 9, True, True)])
 
 
+def test_a_null_disagrees_with_no_other_value():
+    lines = table("id int, buyer int", [(1, 7), (1, None), (2, 7), (2, 8), (3, None)])
+    assert bag(checks.check_dependency(lines, ["id"], ["buyer"])) == bag([(2, 2, True)])
+
+
+def test_a_suite_counts_what_the_single_checks_list():
+    rows = table("a string, b string", [(None, "x"), ("x", None), ("", "null"), ("null", ""), ("null", "")])
+    tallies = {
+        "faulty": (suites.faulty_rows(rows, F.col("a") > ""), 3),
+        "values": (suites.distinct_values(rows, ["a"]), 4),
+        "pairs": (suites.distinct_values(rows, ["a", "b"]), 4),
+        "faulty values": (suites.distinct_values(rows, ["a"], F.col("a") > ""), 2),
+        "repeats": (suites.repeated_keys(rows, "a"), duplicate_keys(rows, ["a"]).count()),
+        "bad keys": (suites.repeated_keys(rows, "a", or_null=True), checks.check_primary_key(rows, ["a"]).count()),
+        "surplus": (suites.surplus_rows(rows, rows.distinct()), 1),
+        "empty": (suites.distinct_values(rows.limit(0), ["a"]), 0),
+    }
+    report = suites.run_checks([suites.Check("rows", name, tally) for name, (tally, _) in tallies.items()])
+    expected = [(name, findings, findings == 0) for name, (_, findings) in tallies.items()]
+    assert bag(report.select("check_name", "result_rows", "passed")) == bag(expected)
+
+
+@pytest.mark.parametrize(
+    ("layout", "last_good", "first_bad"),
+    [
+        (schemas.BRONZE[schemas.SALES], 20500101, 20500102),
+        (schemas.SALES_WITH_TEXT_DATES, "2050-01-01", "2050-01-02"),
+        (schemas.SALES_WITH_DATES, date(2050, 1, 1), date(2050, 1, 2)),
+    ],
+)
+def test_due_dates_are_judged_in_every_layout(layout, last_good, first_bad):
+    days = [("ok", last_good), ("ok", None), ("bad_due_date", first_bad)]
+    lines = table(layout, [(verdict, "P", 1, None, None, day, 20, 2, 10) for verdict, day in days])
+    assert all(line.verdict == line.sls_ord_num for line in quality.with_verdict(lines).collect())
+
+
 def test_clean_tables_pass_all_three_reports(spark):
     # A made-up customer with one order.
     bronze = {

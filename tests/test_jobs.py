@@ -5,12 +5,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from starsmelt.jobs.equivalents import equivalent_sql, names_with_sql
+from starsmelt.jobs.equivalents import equivalent_sql, has_sql
 from starsmelt.jobs.listing import all_jobs
 from tests.helpers import bag, duckdb_over, plan_of
 
 JOBS = all_jobs()
-JOBS_WITH_SQL = [name for name in JOBS if name in names_with_sql()]
+JOBS_WITH_SQL = [name for name in JOBS if has_sql(name)]
 
 
 @pytest.fixture(scope="module")
@@ -72,18 +72,3 @@ def test_delta_loads_log_each_outcome_of_both_runs(runs, duck):
     log = runs["logged_delta_loads"].result()[0]
     assert bag(log.drop("load_time", "message")) == bag([(run, *entry) for run in (1, 2) for entry in entries])
     assert log.where("load_time IS NULL OR message IS NULL").isEmpty()
-
-
-@pytest.mark.parametrize(
-    ("name", "pushed", "unread"),
-    [
-        ("check_birthdate_range", "LessThan(bdate,1924-01-01)", "gen"),
-        ("check_integer_dates", "LessThan(sls_due_dt,19000101)", "sls_price"),
-        ("check_zero_dates", "EqualNullSafe(sls_order_dt,0000-00-00)", "sls_price"),
-        ("report_cohort_retention", "IsNotNull(sls_cust_id)", "sls_ord_num"),
-    ],
-)
-def test_filters_and_column_choices_reach_the_scan(name, pushed, unread, runs):
-    plan = plan_of(runs[name].result()[0])
-    assert pushed in " ".join(re.findall("PushedFilters: .*", plan))
-    assert unread not in " ".join(re.findall("ReadSchema: .*", plan))

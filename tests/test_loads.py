@@ -1,16 +1,19 @@
 """Whole loads from extract files, as an operator runs them. The people in the files are made up."""
 
+import re
 from datetime import date, datetime
 
 import pytest
 
 from starsmelt import cli, layout, schemas
-from starsmelt.plans.bronze import extracts_in
+from starsmelt.plans.bronze import extracts_in, load_bronze
 from starsmelt.plans.refresh import refresh_warehouse
 from starsmelt.plans.resume import STEPS, LoadStopped, load_progress, resume_load
 from starsmelt.plans.views import publish_gold_views
+from starsmelt.sources.delimited import Dialect
 from starsmelt.sources.folder import parquet_folder
-from tests.helpers import bag, files_of, source, with_new_catalog
+from starsmelt.sources.load_log import LoadRun
+from tests.helpers import bag, files_of, plan_of, source, with_new_catalog
 
 AS_OF, LOAD_TIME = date(2025, 1, 1), datetime(2025, 1, 1)
 
@@ -42,7 +45,7 @@ def test_refreshing_twice_changes_nothing_but_the_log_and_views_agree(spark, war
     def refresh():
         refresh_warehouse(warehouse, extracts_in(str(delivery)), as_of=AS_OF, load_time=LOAD_TIME)
         everything = tables_of(warehouse, "bronze", "silver", "gold", "audit")
-        return {str(stored): bag(warehouse.read(stored).drop("dwh_quarter")) for stored in everything}
+        return {str(stored): bag(warehouse.read(stored).drop("dwh_quarter", "dwh_year")) for stored in everything}
 
     first, second = refresh(), refresh()
     assert second.pop("audit.load_log").total() == 2 * first.pop("audit.load_log").total() == 2 * (len(first) + 1)
@@ -51,8 +54,11 @@ def test_refreshing_twice_changes_nothing_but_the_log_and_views_agree(spark, war
         [(1, 7, "CU7", "Ada", "Example", "Germany", "Single", "Female", date(1980, 5, 5), date(2024, 1, 1))]
     )
     assert {row[:3] for row in first["gold.fact_sales"]} == {("SO1", 1, 1), ("SO2", None, None), ("END", None, None)}
-    for view, name in publish_gold_views(warehouse, layer="live").items():
+    views = publish_gold_views(warehouse, layer="live", names={"first_name": "given name", "customer_id": "account"})
+    for view, name in views.items():
         assert bag(spark.table(name)) == first[f"gold.{view}"]
+    assert spark.table(views["dim_customers"]).select("account", "given name").first() == (7, "Ada")
+    assert "Window" not in plan_of(spark.table(views["fact_sales"]).select("sales_amount"))
 
 
 def test_command_line_refreshes_merges_and_queries(spark, warehouse, delivery, tmp_path, capsys):
@@ -73,6 +79,34 @@ def test_command_line_refreshes_merges_and_queries(spark, warehouse, delivery, t
     cli.main(["--output", f"{tmp_path}/answer", "sql", query])
     assert bag(spark.read.parquet(f"{tmp_path}/answer")) == bag([("SO1", "Ada", "Tarp", 30), ("SO2", "Bo", "Tarp", 10)])
 
+    capsys.readouterr()
+    cli.main(["views", warehouse.root, "--prefix", "shop_"])
+    assert re.search(r"dim_customers *\|2 ", capsys.readouterr().out)
+    cli.main(["replaced", warehouse.root, "--prefix", "shop_", "--days", "0"])
+    assert "gold/fact_sales/" in capsys.readouterr().out
+
+
+def test_command_line_quarantines_malformed_lines(spark, warehouse, delivery):
+    cli.main(["quarantine", warehouse.root, str(delivery), "--prefix", warehouse.prefix])
+    assert bag(warehouse.read(layout.REJECTED_LINES).drop("file_name")) == bag(
+        [(4, schemas.SALES, "field_count", None, "END")]
+    )
+
+
+def test_extracts_are_found_by_source_system_and_sales_may_have_real_dates(warehouse, tmp_path):
+    files = {
+        "from_crm/sales_details.csv": "SO1,P1,7,2024-02-01,0000-00-00,,20,2,10",
+        "erp/PX_CAT_G1V2.txt": "AB_CD,Shelter,Tents,Yes",
+    }
+    for name, line in files.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_text(f"header\n{line}\n")
+    with LoadRun(warehouse) as run:
+        load = load_bronze(run, extracts_in(str(tmp_path)), Dialect(integer_sales_dates=False))
+    loaded = {entry.table_name: entry.bad_lines for entry in load.outcomes if entry.status == "SUCCESS"}
+    assert loaded == {schemas.SALES: 0, schemas.CATEGORIES: 0}
+    assert warehouse.read(layout.BRONZE[schemas.SALES]).first()[3:6] == (date(2024, 2, 1), None, None)
+
 
 def test_command_line_runs_a_job(odd_folder, capsys):
     cli.main(["job", "value_domain", odd_folder])

@@ -125,6 +125,13 @@ def test_with_few_candidates_all_are_recommended_and_later_sales_are_unseen():
     )
 
 
+def test_splitting_long_histories_changes_no_recommendation(spark, odd_folder, monkeypatch):
+    lines = clean_sales(spark, odd_folder)
+    whole = bag(recommendations.recommend_products(lines, CUTOFF))
+    monkeypatch.setattr(recommendations, "STRETCH", 4)
+    assert bag(recommendations.recommend_products(lines, CUTOFF)) == whole
+
+
 def test_later_orders_change_no_probability(spark, odd_folder):
     lines = clean_sales(spark, odd_folder)
 

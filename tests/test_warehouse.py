@@ -1,6 +1,6 @@
 """Stored tables: what readers see during and after a change, and what the log says about it."""
 
-from datetime import date
+from datetime import date, timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -14,6 +14,7 @@ from starsmelt.scratch import materialize, shared_folder
 from starsmelt.sources import tables
 from starsmelt.sources.deliveries import file_under_delivery, mark_applied, was_applied
 from starsmelt.sources.load_log import LoadRun, logged_load
+from starsmelt.sources.retention import replaced_folders
 from tests.helpers import bag, fail_once, files_of, plan_of, table, with_new_catalog
 
 WINTER, SUMMER = date(2024, 1, 5), date(2024, 7, 5)
@@ -148,6 +149,19 @@ def test_applied_deliveries_are_remembered_until_a_full_refresh(warehouse, store
     assert not was_applied(warehouse, stored, "spring's key accounts")
 
 
+def test_a_folder_is_listed_as_replaced_only_when_none_of_its_partitions_is_read(warehouse):
+    def listed(**age):
+        return [row.folder for row in replaced_folders(warehouse, timedelta(**age)).collect()]
+
+    first = warehouse.stage(PARTITIONED, orders(*ROWS))
+    warehouse.publish(first)
+    tables.delete_rows(warehouse, PARTITIONED, F.col("id") == 1)
+    assert first.folder not in listed(days=0)
+    warehouse.full_refresh(PARTITIONED, orders())
+    assert first.folder in listed(days=0) and len(listed(days=0)) == 2
+    assert listed(hours=1) == [] and replaced_folders(with_new_catalog(warehouse), timedelta(0)).isEmpty()
+
+
 def test_log_records_real_outcomes_and_outlives_run_and_catalog(spark, warehouse):
     with LoadRun(warehouse) as run:
         logged_load(run, PLAIN, lambda: orders(*ROWS))
