@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -72,3 +73,8 @@ def test_delta_loads_log_each_outcome_of_both_runs(runs, duck):
     log = runs["logged_delta_loads"].result()[0]
     assert bag(log.drop("load_time", "message")) == bag([(run, *entry) for run in (1, 2) for entry in entries])
     assert log.where("load_time IS NULL OR message IS NULL").isEmpty()
+
+
+def test_every_job_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)` \|", documented, re.MULTILINE) == list(JOBS)
