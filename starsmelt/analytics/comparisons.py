@@ -22,19 +22,22 @@ def rule_differences(
 
     A row that would only be cleaned differently counts as one that goes and one that comes.
     """
-    rule_sets = {"_current": current, **alternatives}
 
     def differences(name: str) -> DataFrame:
-        versions = {label: clean(name, bronze(name), as_of, rules) for label, rules in rule_sets.items()}
-        outcomes = []
-        for label in alternatives:
-            kept = F.least("_current", label)
+        raw = bronze(name)
+        versions, outcomes = {"_current": clean(name, raw, as_of, current)}, []
+        for rule_set, rules in alternatives.items():
+            rows = clean(name, raw, as_of, rules)
+            # Rules that don't concern this table give the same query, which needn't run twice.
+            version = "_current" if rows.sameSemantics(versions["_current"]) else rule_set
+            versions[version] = rows
+            kept = F.least("_current", version)
             outcomes.append(
                 F.struct(
-                    F.lit(label).alias("rule_set"),
+                    F.lit(rule_set).alias("rule_set"),
                     total(kept).alias("rows_kept"),
                     total(F.col("_current") - kept).alias("rows_removed"),
-                    total(F.col(label) - kept).alias("rows_added"),
+                    total(F.col(version) - kept).alias("rows_added"),
                 )
             )
         return labelled(count_side_by_side(versions).select(F.inline(F.array(*outcomes))), table_name=name)

@@ -1,6 +1,7 @@
 WITH before_gold AS (
     SELECT date_trunc('month', sls_order_dt)::DATE AS order_month, count(*) AS n,
-        coalesce(sum(raw_amount), 0)::DECIMAL(38, 2) AS bronze_amount, coalesce(sum(sls_sales), 0)::BIGINT AS silver_amount
+        coalesce(sum(raw_amount), 0)::DECIMAL(38, 2) AS bronze_amount,
+        coalesce(sum(sls_sales), 0)::BIGINT AS silver_amount
     FROM judged_sales_lines GROUP BY ALL
 ), gold AS (
     SELECT date_trunc('month', order_date)::DATE AS gold_month, count(*) AS gold_rows,

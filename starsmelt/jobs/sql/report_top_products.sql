@@ -4,6 +4,7 @@ WITH totals AS (
     WHERE order_date IS NOT NULL AND sales_amount IS NOT NULL GROUP BY ALL
 )
 SELECT country, order_year,
-    (row_number() OVER (PARTITION BY country, order_year ORDER BY total_sales DESC, product_number))::INTEGER AS sales_rank,
+    (row_number() OVER (PARTITION BY country, order_year ORDER BY total_sales DESC, product_number))::INTEGER
+        AS sales_rank,
     product_number, total_sales
 FROM totals QUALIFY sales_rank <= 10

@@ -102,3 +102,21 @@ def balanced_join(
     if fits_broadcast(right):
         return left.join(F.broadcast(right), F.col(left_key) == F.col(_RIGHT_KEY), how).drop(_RIGHT_KEY)
     return _salted_join(left, right, left_key, how, keys_like or left).drop(_RIGHT_KEY)
+
+
+def balanced_left_join_sql(left: DataFrame, key: str, row_number: str, right_query: str, right_key: str) -> str:
+    """A salted ``LEFT JOIN`` clause, for views, which can't take a sample when they are read.
+
+    The keys that are hot in ``left`` now are written into the text, as hashes, and their rows are dealt out by
+    the column ``row_number``. Whatever the tables hold later, the result is the whole join.
+    """
+    salts = hot_keys(left.select(F.xxhash64(key).alias(key)), key)
+    if not salts:
+        return f"LEFT JOIN ({right_query}) ON {right_key} = {key}"
+
+    def salt_count(column: str) -> str:
+        entries = ", ".join(f"{hashed}L, {count}" for hashed, count in salts.items())
+        return f"coalesce(try_element_at(map({entries}), xxhash64({column})), 1)"
+
+    copies = f"SELECT *, explode(sequence(0, {salt_count(right_key)} - 1)) AS {right_key}_salt FROM ({right_query})"
+    return f"LEFT JOIN ({copies}) ON {right_key} = {key} AND {right_key}_salt = {row_number} % {salt_count(key)}"

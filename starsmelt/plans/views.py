@@ -1,14 +1,17 @@
 """The star schema as three SQL views, which always show what the silver tables hold at the time.
 
-Every read that asks for a surrogate key numbers its dimension again, and hot keys are left to Spark's adaptive
-skew join. Where reads outnumber loads, the tables of ``plans.gold`` are cheaper.
+Every read that asks for a surrogate key numbers its dimension again. Where reads outnumber loads, the tables of
+``plans.gold`` are cheaper. The joins are salted for the keys that are hot when the views are defined.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from starsmelt import layout, schemas
+from starsmelt.concurrency import run_together
 from starsmelt.functions.codes import UNKNOWN
 from starsmelt.operators.ordering import surrogate_keys_sql
+from starsmelt.operators.skew import balanced_left_join_sql
 from starsmelt.plans import gold
 from starsmelt.sources.warehouse import Warehouse
 
@@ -24,37 +27,47 @@ def _renamed(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{source}` AS `{name}`" for source, name in columns.items())
 
 
-def _customers_query(silver: Mapping[str, str]) -> str:
-    key, *columns = VIEWS["dim_customers"]
+def _silver(warehouse: Warehouse, name: str) -> str:
+    return warehouse.sql_name(layout.SILVER[name])
+
+
+def _joined(warehouse: Warehouse, name: str, lookups: Sequence[tuple[str, str, str]]) -> str:
+    """A silver table with left joins, each given as the table's key, the query to join and that query's key."""
+    rows = warehouse.read(layout.SILVER[name])
+    clauses = [partial(balanced_left_join_sql, rows, key, "dwh_row", query, other) for key, query, other in lookups]
+    numbered = f"(SELECT *, _metadata.row_index AS dwh_row FROM {_silver(warehouse, name)})"
+    return "\n".join([numbered, *run_together(warehouse.spark, clauses)])
+
+
+def _customers_query(warehouse: Warehouse) -> str:
+    people = f"SELECT cid AS person, bdate, gen FROM {_silver(warehouse, schemas.DEMOGRAPHICS)}"
+    places = f"SELECT cid AS resident, cntry FROM {_silver(warehouse, schemas.LOCATIONS)}"
+    sources = _joined(warehouse, schemas.CUSTOMERS, [("cst_key", people, "person"), ("cst_key", places, "resident")])
     members = f"""
         SELECT {_renamed(gold.CUSTOMER_COLUMNS)}
-        FROM (
-            SELECT crm.*, bdate, cntry, coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}') AS gender
-            FROM {silver[schemas.CUSTOMERS]} AS crm
-            LEFT JOIN {silver[schemas.DEMOGRAPHICS]} AS person ON person.cid = cst_key
-            LEFT JOIN {silver[schemas.LOCATIONS]} AS place ON place.cid = cst_key
-        )"""
+        FROM (SELECT *, coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}') AS gender FROM {sources})"""
+    key, *columns = VIEWS["dim_customers"]
     return surrogate_keys_sql(members, columns, key, gold.CUSTOMER_ORDER)
 
 
-def _products_query(silver: Mapping[str, str]) -> str:
-    key, *columns = VIEWS["dim_products"]
+def _products_query(warehouse: Warehouse) -> str:
     members = f"""
         SELECT {_renamed(gold.PRODUCT_COLUMNS)}
-        FROM {silver[schemas.PRODUCTS]} LEFT JOIN {silver[schemas.CATEGORIES]} ON id = cat_id
+        FROM {_silver(warehouse, schemas.PRODUCTS)} LEFT JOIN {_silver(warehouse, schemas.CATEGORIES)} ON id = cat_id
         WHERE prd_end_dt IS NULL"""
+    key, *columns = VIEWS["dim_products"]
     return surrogate_keys_sql(members, columns, key, gold.PRODUCT_ORDER)
 
 
-def _fact_query(silver: Mapping[str, str], views: Mapping[str, str], names: Mapping[str, str]) -> str:
+def _fact_query(warehouse: Warehouse, views: Mapping[str, str], names: Mapping[str, str]) -> str:
     def keys_of(view: str, *columns: str) -> str:
-        return f"(SELECT {_renamed({names.get(column, column): column for column in columns})} FROM {views[view]})"
+        return f"SELECT {_renamed({names.get(column, column): column for column in columns})} FROM {views[view]}"
 
-    return f"""
-        SELECT {_renamed(gold.FACT_COLUMNS)}
-        FROM {silver[schemas.SALES]}
-        LEFT JOIN {keys_of("dim_products", "product_key", "product_number")} ON product_number = sls_prd_key
-        LEFT JOIN {keys_of("dim_customers", "customer_key", "customer_id")} ON customer_id = sls_cust_id"""
+    lookups = [
+        ("sls_prd_key", keys_of("dim_products", "product_key", "product_number"), "product_number"),
+        ("sls_cust_id", keys_of("dim_customers", "customer_key", "customer_id"), "customer_id"),
+    ]
+    return f"SELECT {_renamed(gold.FACT_COLUMNS)} FROM {_joined(warehouse, schemas.SALES, lookups)}"
 
 
 def publish_gold_views(warehouse: Warehouse, layer: str = "gold", names: gold.Names = None) -> dict[str, str]:
@@ -64,9 +77,8 @@ def publish_gold_views(warehouse: Warehouse, layer: str = "gold", names: gold.Na
     columns other names, for readers whose queries expect them.
     """
     names = names or {}
-    silver = {name: warehouse.sql_name(table) for name, table in layout.SILVER.items()}
     views = {view: warehouse.sql_name(layout.Table(layer, view)) for view in VIEWS}
-    queries = [_customers_query(silver), _products_query(silver), _fact_query(silver, views, names)]
+    queries = [_customers_query(warehouse), _products_query(warehouse), _fact_query(warehouse, views, names)]
     for (view, columns), query in zip(VIEWS.items(), queries, strict=True):
         shown = _renamed({column: names.get(column, column) for column in columns})
         warehouse.publish_view(layout.Table(layer, view), f"SELECT {shown} FROM ({query})")

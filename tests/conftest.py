@@ -1,3 +1,5 @@
+"""The Spark session, source tables and empty warehouses that the tests share."""
+
 import os
 from pathlib import Path
 

@@ -24,8 +24,8 @@ PRODUCT_NUMBERS = [None, "", " ", "P1", " P1\r", "p1", "P2", "-P2", "P|3", "𝒜
 STARTS = [None, datetime(2022, 1, 1), datetime(2022, 1, 1, 13, 30), datetime(2022, 1, 2), datetime(2024, 3, 1)]
 INT_DAYS = [None, 0, -20220101, 5489, 202201011, 20230229, 20221301, 20220100, *[20220101, 20220131, 20240229] * 4]
 DUE_DAYS = [*INT_DAYS, 18991231, 19000101, 20500101, 20500102, 99991231, -(2**31)]
-TEXT_DAYS = [None, "", "0000-00-00", "0000-01-01", "0001-01-01", "2025-1-1", " 2025-01-01", "2025-01-01\n", "+2025-01-01"]
-TEXT_DAYS += ["2025-02-29", "2025-01-01 10:00", "1582-10-10", *["2024-02-29", "2025-03-31"] * 5]
+TEXT_DAYS = [None, "", "0000-00-00", "0000-01-01", "0001-01-01", "2025-1-1", " 2025-01-01", "2025-01-01\n"]
+TEXT_DAYS += ["+2025-01-01", "2025-02-29", "2025-01-01 10:00", "1582-10-10", *["2024-02-29", "2025-03-31"] * 5]
 MONEY = [None, *map(Decimal, ["0", "0.01", "0.49", "0.50", "2.50", "-2.50", "25", "-25", "50", "70", "99999999.99"])]
 
 VALUES = {

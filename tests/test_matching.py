@@ -61,7 +61,8 @@ def test_itemset_counts_include_the_largest_baskets(min_count):
     counts = Counter(items for basket in baskets for size in (1, 2, 3, 4) for items in combinations(basket, size))
 
     memberships = table("basket int, item string", [(n, item) for n, basket in enumerate(baskets) for item in basket])
-    found = [(tuple(items), n) for level in frequent_itemsets(memberships, min_count, 4) for items, n in level.collect()]
+    levels = frequent_itemsets(memberships, min_count, 4)
+    found = [(tuple(items), n) for level in levels for items, n in level.collect()]
     assert bag(found) == bag([(items, n) for items, n in counts.items() if n >= min_count])
 
 

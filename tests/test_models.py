@@ -58,7 +58,8 @@ def test_costs_of_new_products_beat_the_median_by_half(learned):
     products = learned(predictions.predict_product_cost)
     held_out, median = products[products.data_split == "test"], products[products.data_split == "train"].cost.median()
     assert np.isfinite(np.log(products.predicted_cost)).all()
-    assert np.log(held_out.predicted_cost / held_out.cost).abs().mean() <= np.log(median / held_out.cost).abs().mean() / 2
+    error, median_error = (np.log(guess / held_out.cost).abs().mean() for guess in (held_out.predicted_cost, median))
+    assert error <= median_error / 2
 
 
 def test_repeat_purchases_are_ranked_well_and_calibrated(learned):
@@ -92,7 +93,8 @@ def test_forecast_beats_last_years_monthly_mean(learned, exact):
         WHERE category IS NOT NULL AND order_date BETWEEN DATE '2024-07-01' AND DATE '2024-12-31' GROUP BY ALL""",
     )
     assert bag(months[months.actual_sales != 0].iloc[:, :3].values.tolist()) == bag(sold)
-    error, flat_error = ((guess - months.actual_sales).abs().sum() for guess in (months.forecast_sales, months.category.map(flat)))
+    error = (months.forecast_sales - months.actual_sales).abs().sum()
+    flat_error = (months.category.map(flat) - months.actual_sales).abs().sum()
     assert error <= 0.7 * flat_error
 
 
@@ -143,8 +145,10 @@ def test_later_orders_change_no_probability(spark, odd_folder):
 
 def test_repeat_purchase_counts_days_and_needs_no_examples():
     yesterday, last_day = CUTOFF - timedelta(days=1), CUTOFF + timedelta(days=9)
-    visits = [(1, yesterday), (1, yesterday), (1, last_day), (2, yesterday), (2, last_day + timedelta(days=1)), (3, CUTOFF)]
-    buyers = repeat_purchase.predict_repeat_purchase(sales(*[("A", "p", *v) for v in visits]), CUTOFF, timedelta(days=10))
+    too_late = last_day + timedelta(days=1)
+    visits = [(1, yesterday), (1, yesterday), (1, last_day), (2, yesterday), (2, too_late), (3, CUTOFF)]
+    lines = sales(*[("A", "p", *visit) for visit in visits])
+    buyers = repeat_purchase.predict_repeat_purchase(lines, CUTOFF, timedelta(days=10))
     assert bag(buyers) == bag([(1, 1, 1, True, 0.5), (2, 1, 1, False, 0.5)])
 
 
@@ -162,7 +166,8 @@ def test_held_out_products_teach_the_models_nothing():
     products = catalog_of((1, "Peak", 10, "Road", None), (2, "Peak", 999, "Touring", CUTOFF), (3, None, 0, "n/a", None))
     lines = catalog.predict_product_line(products, CUTOFF).select("data_split", "predicted_line")
     assert bag(lines) == bag([("train", "Road"), ("test", "Road"), ("unlabelled", "Road")])
-    assert [row.predicted_cost for row in catalog.predict_product_cost(products, CUTOFF).collect()] == pytest.approx([10] * 3)
+    costs = [row.predicted_cost for row in catalog.predict_product_cost(products, CUTOFF).collect()]
+    assert costs == pytest.approx([10] * 3)
 
 
 def test_without_training_rows_nothing_is_predicted():
@@ -178,7 +183,11 @@ def test_products_that_differ_only_in_cost_get_its_geometric_mean():
 
 
 def test_forecast_continues_trend_and_season_and_ignores_the_future():
-    steady = [(1, date(year + (month < 7), month, 9), month * (year - 2020)) for year in (2021, 2022, 2023) for month in range(1, 13)]
+    steady = [
+        (1, date(year + (month < 7), month, 9), month * (year - 2020))
+        for year in (2021, 2022, 2023)
+        for month in range(1, 13)
+    ]
     young, future = [(2, date(2024, 5, 1), 40)], [(1, CUTOFF, 10**9), (3, CUTOFF, 5)]
     products = table("product_key bigint, category string", [(1, "steady"), (2, "young"), (3, "unborn")])
     fact = table("product_key bigint, order_date date, sales_amount bigint", steady + young + future)
@@ -199,7 +208,8 @@ def test_planted_anomalies_are_found_with_their_reason():
     usual = [line("usual", price=95 + n % 11, quantity=1 + n % 2, days=3 + n % 5) for n in range(100)]
     planted = [line("price", price=10), line("quantity", quantity=50), line("shipping", days=60)]
     rare = [line("price", "q", price=2000), line("usual", "r", price=400), line("usual", "unlisted", days=None)]
-    products = table(schemas.SILVER[schemas.PRODUCTS], [(1, "AB", "p", "", 50), (2, "AB", "q", "", 50), (3, "AB", "r", "", 200)])
+    versions = [(1, "AB", "p", "", 50), (2, "AB", "q", "", 50), (3, "AB", "r", "", 200)]
+    products = table(schemas.SILVER[schemas.PRODUCTS], versions)
     scored = anomalies.score_anomalies(sales(*usual, *planted, *rare), products).collect()
     assert len(scored) == 106 and all(math.isfinite(row.anomaly_score) for row in scored)
     flagged = [(row.sls_ord_num, row.main_reason) for row in scored if row.is_anomaly]

@@ -18,7 +18,8 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 def events():
     """Rows with nulls everywhere, one key that holds most of them, and a third that are copies of one row."""
     chance = random.Random(5)
-    keys, times = [None, "a", "b", "é", *["hot"] * 4], [None, *(datetime(2024, 1, 1) + timedelta(hours=7 * n) for n in range(20))]
+    keys = [None, "a", "b", "é", *["hot"] * 4]
+    times = [None, *(datetime(2024, 1, 1) + timedelta(hours=7 * n) for n in range(20))]
     rows = [(chance.choice(keys), chance.choice(times), chance.choice([None, -3, 1, 8])) for _ in range(400)]
     rows += [("hot", datetime(2024, 1, 3), 2)] * 200
     chance.shuffle(rows)
@@ -86,4 +87,6 @@ def test_lookup_takes_the_version_in_force():
     sales = table("key string, day date", [("a", first), ("a", second), ("a", third), ("b", third), (None, third)])
     costs = table("key string, day date, cost int", [("a", second, 5), ("a", None, 9), (None, first, 7)])
     found = as_of_lookup(sales, costs, "key", "day").select("key", "day", "version.cost")
-    assert bag(found) == bag([("a", first, None), ("a", second, 5), ("a", third, 5), ("b", third, None), (None, third, None)])
+    assert bag(found) == bag(
+        [("a", first, None), ("a", second, 5), ("a", third, 5), ("b", third, None), (None, third, None)]
+    )

@@ -1,6 +1,8 @@
+"""The balanced join equals the plain one, and gives no task a hot key to itself."""
+
 import pytest
 
-from starsmelt.operators.skew import balanced_join, hot_keys
+from starsmelt.operators.skew import balanced_join, balanced_left_join_sql, hot_keys
 from tests.helpers import bag, largest_partition_share, plan_of, table
 
 
@@ -37,6 +39,18 @@ def test_a_hot_key_on_the_right_is_spread_too(spark, as_if_large):
     assert largest_partition_share(balanced_join(left, right, "key", "left")) < 0.3
 
 
+def test_the_sql_clause_spreads_hot_keys_and_stays_right_when_others_get_hot(spark, as_if_large):
+    def joined(hot_key):
+        left = skewed(spark, hot_key).selectExpr("key", "monotonically_increasing_id() div 3 AS row_no")
+        return spark.sql(f"SELECT key, other FROM {{left}} {clause}", left=left)
+
+    clause = balanced_left_join_sql(skewed(spark, 0), "key", "row_no", "SELECT id AS other FROM range(9999)", "other")
+    assert largest_partition_share(joined(0)) < 0.3
+    for hot_key in (0, 5):
+        left, right = skewed(spark, hot_key), spark.range(9999)
+        assert bag(joined(hot_key)) == bag(left.join(right, left.key == right.id, "left"))
+
+
 def test_a_small_right_side_spares_the_left_a_shuffle(spark):
     plan = plan_of(balanced_join(skewed(spark, 0), table("key bigint, value int", [(0, 1)]), "key", "left"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
