@@ -40,10 +40,11 @@ class _Measure(NamedTuple):
         return F.abs(self.level() - F.col(f"usual_{self.name}"))
 
     def usual_value(self) -> Column:
-        return F.round(F.exp(f"usual_{self.name}") - self.offset, 2)
+        return F.round(F.exp(f"usual_{self.name}") - self.offset, 1)
 
 
-_PRICE = _Measure("price", "sls_price", least_spread=0.05)
+# Discounts and a few years of price rises together move a price by a quarter, which mustn't reach the threshold.
+_PRICE = _Measure("price", "sls_price", least_spread=0.08)
 _QUANTITY = _Measure("quantity", "sls_quantity", least_spread=0.5)
 _SHIPPING = _Measure("shipping", "shipping_days", least_spread=0.25, offset=1)
 _MEASURES = (_PRICE, _QUANTITY, _SHIPPING)

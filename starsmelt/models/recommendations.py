@@ -6,6 +6,7 @@ products nor all pairs of buyers and products are ever formed.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from starsmelt.concurrency import run_together
 from starsmelt.operators.frames import union_all
 from starsmelt.operators.ordering import running_values, surrogate_keys
-from starsmelt.operators.skew import balanced_join
+from starsmelt.operators.skew import balanced_join, hot_keys
 from starsmelt.scratch import materialize
 
 # A purchase's context is this many new products before and after it.
@@ -63,7 +64,8 @@ def _rules(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
         .select(F.stack(F.lit(2), "a", "b", "b", "a").alias("product", "pick"), "count")
     )
     confidence = F.col("count") / (2 * CONTEXT * (F.col("buyers") + PRIOR_BUYERS))
-    rules = balanced_join(together, buyers, "product", "inner", keys_like=purchases).where(confidence >= MIN_CONFIDENCE)
+    rules = balanced_join(together, buyers, "product", "inner", salts_of=partial(hot_keys, purchases))
+    rules = rules.where(confidence >= MIN_CONFIDENCE)
     return materialize(rules.select("product", "pick", F.floor(confidence * 1e9).alias("score")), "rules")
 
 

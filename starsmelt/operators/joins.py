@@ -5,12 +5,13 @@ broadcast a small right side and salt hot keys otherwise.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsmelt.operators.skew import JoinColumns, balanced_join
+from starsmelt.operators.skew import JoinColumns, balanced_join, hot_keys
 
 
 class KeyLookup(NamedTuple):
@@ -29,9 +30,9 @@ def enrich(df: DataFrame, lookup: DataFrame, on: JoinColumns) -> DataFrame:
 
 def integrate_sources(master: DataFrame, sources: Iterable[tuple[DataFrame, JoinColumns]]) -> DataFrame:
     """Add what each secondary source knows about the master's rows. Rows only they have are ignored."""
-    joined = master
+    joined, salts_of = master, cache(partial(hot_keys, master))
     for source, on in sources:
-        joined = balanced_join(joined, source, on, "left", keys_like=master)
+        joined = balanced_join(joined, source, on, "left", salts_of)
     return joined
 
 

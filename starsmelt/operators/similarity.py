@@ -1,9 +1,11 @@
 """Find texts that are at most one typing error apart, without comparing all texts of a block."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsmelt.operators.skew import balanced_join
+from starsmelt.operators.skew import balanced_join, hot_keys
 from starsmelt.scratch import materialize
 
 
@@ -35,10 +37,11 @@ def near_equal_pairs(df: DataFrame, entity: str, block: str, text: str) -> DataF
     """
     records = df.select(entity, block, text).toDF("entity", "block", "text").dropna().distinct()
     records = materialize(records.withColumn("spelling", F.xxhash64("block", "text")), "records")
-    candidates = pairs = materialize(_neighbouring_spellings(records), "spellings")
+    pairs = materialize(_neighbouring_spellings(records), "spellings")
+    salts_of = partial(hot_keys, pairs)
     holders = records.select("spelling", F.struct("entity", "block", "text"))
     for side in ("a", "b"):
-        pairs = balanced_join(pairs, holders.toDF(side, f"record_{side}"), side, "inner", keys_like=candidates)
+        pairs = balanced_join(pairs, holders.toDF(side, f"record_{side}"), side, "inner", salts_of)
 
     a, b = F.col("record_a"), F.col("record_b")
     compared = pairs.where((a["entity"] != b["entity"]) & (a["block"] == b["block"])).select(

@@ -6,12 +6,17 @@ are copied to each. The sample only steers where rows meet: the result is always
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsmelt.concurrency import run_together
+
 JoinColumns = str | tuple[str, str]
+# The number of tasks over which each hot key is spread.
+Salts = Mapping[object, int]
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
@@ -28,7 +33,7 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def hot_keys(df: DataFrame, key: str) -> dict[object, int]:
+def hot_keys(df: DataFrame, key: str) -> Salts:
     """The keys that would fill over half a shuffle partition, each with the number of salts that it needs."""
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = (
@@ -39,6 +44,7 @@ def hot_keys(df: DataFrame, key: str) -> dict[object, int]:
         .orderBy(F.desc("rows"))
         .take(MAX_SALTED_KEYS + 1)
     )
+    # The largest count is the rollup's grand total.
     total = max((rows for _, rows in counts), default=0)
     salts = {
         value: math.ceil(2 * partitions * rows / total)
@@ -48,7 +54,7 @@ def hot_keys(df: DataFrame, key: str) -> dict[object, int]:
     return {value: count for value, count in salts.items() if count > 1}
 
 
-def _salt_count(key: str, salts: Mapping[object, int]) -> Column:
+def _salt_count(key: str, salts: Salts) -> Column:
     if not salts:
         return F.lit(1)
     # Spark searches a map entry by entry, so the many ordinary keys are turned away by a set first.
@@ -56,18 +62,20 @@ def _salt_count(key: str, salts: Mapping[object, int]) -> Column:
     return F.when(F.col(key).isin(*salts), F.element_at(lookup, F.col(key))).otherwise(1)
 
 
-def _one_salt(key: str, salts: Mapping[object, int]) -> Column:
+def _one_salt(key: str, salts: Salts) -> Column:
     """A salt from the input partition: it splits identical rows too, and a retried task repeats it."""
     return F.spark_partition_id() % _salt_count(key, salts)
 
 
-def _every_salt(key: str, salts: Mapping[object, int]) -> Column:
+def _every_salt(key: str, salts: Salts) -> Column:
     return F.explode(F.sequence(F.lit(0), _salt_count(key, salts) - 1)) if salts else F.lit(0)
 
 
-def _salted_join(left: DataFrame, right: DataFrame, key: str, how: str, keys_like: DataFrame) -> DataFrame:
-    left_salts = hot_keys(keys_like, key)
-    right_salts = {} if how in _FILTERING_JOINS else hot_keys(right, _RIGHT_KEY)
+def _salted_join(left: DataFrame, right: DataFrame, key: str, how: str, salts_of: Callable[[str], Salts]) -> DataFrame:
+    def sample_right() -> Salts:
+        return {} if how in _FILTERING_JOINS else hot_keys(right, _RIGHT_KEY)
+
+    left_salts, right_salts = run_together(left.sparkSession, [partial(salts_of, key), sample_right])
     # Null keys match nothing, so they can go anywhere without copies of a partner.
     spread = F.when(F.isnull(key), F.spark_partition_id()).otherwise(_one_salt(key, left_salts))
     left = left.withColumn(_LEFT_SALT, spread).withColumn(_RIGHT_SALT, _every_salt(key, right_salts))
@@ -85,13 +93,13 @@ def _salted_join(left: DataFrame, right: DataFrame, key: str, how: str, keys_lik
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, on: JoinColumns, how: str, keys_like: DataFrame | None = None
+    left: DataFrame, right: DataFrame, on: JoinColumns, how: str, salts_of: Callable[[str], Salts] | None = None
 ) -> DataFrame:
     """Join on one column, or on a pair of a left and a right column; nulls never match.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. The result has the left columns, followed in the
     first two cases by the right columns without their key. If ``left`` is costly, such as an earlier join,
-    pass a cheaper table with about the same keys as ``keys_like``, to be sampled in its place.
+    ``salts_of`` can supply the ``hot_keys`` of a column from a cheaper table with about the same keys.
     """
     if how not in ("inner", "left", *_FILTERING_JOINS):
         raise ValueError(f"Unsupported join type {how!r}.")
@@ -101,7 +109,7 @@ def balanced_join(
         right = right.select(_RIGHT_KEY).distinct()
     if fits_broadcast(right):
         return left.join(F.broadcast(right), F.col(left_key) == F.col(_RIGHT_KEY), how).drop(_RIGHT_KEY)
-    return _salted_join(left, right, left_key, how, keys_like or left).drop(_RIGHT_KEY)
+    return _salted_join(left, right, left_key, how, salts_of or partial(hot_keys, left)).drop(_RIGHT_KEY)
 
 
 def balanced_left_join_sql(left: DataFrame, key: str, row_number: str, right_query: str, right_key: str) -> str:

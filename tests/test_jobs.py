@@ -46,8 +46,9 @@ def test_job_agrees_with_its_sql(name, runs, duck):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_result_needs_no_python_worker_and_no_cross_join(name, runs):
-    plan = plan_of(runs[name].result()[0])
+def test_result_needs_no_python_worker_no_cross_join_and_no_global_window(name, runs):
+    plan = plan_of(runs[name].result()[0], "simple")
+    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
     assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
 
 
