@@ -36,7 +36,10 @@ def load_sales_files(warehouse: Warehouse, path: str, dialect: Dialect = CSV) ->
 
 
 def load_fact_sales(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
-    """Clean arriving lines and append them to a fact table, keyed to the dimensions as published at the time."""
+    """Clean arriving lines and append them to a fact table, keyed to the published dimensions.
+
+    A gold load numbers the dimensions anew, which makes the keys of all rows streamed before it stale.
+    """
 
     def append(lines: DataFrame, batch_id: int) -> None:
         keyed = fact_sales(lines, warehouse.read(layout.DIM_PRODUCTS), warehouse.read(layout.DIM_CUSTOMERS))
