@@ -1,6 +1,7 @@
 """Nested constants for lookups inside an expression."""
 
 import json
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +13,14 @@ def literal(value: list | dict, kind: str) -> Column:
     Spark folds it while planning. Building it from ``lit`` would take several calls into the JVM per element.
     """
     return F.from_json(F.lit(json.dumps(value, default=str)), kind)
+
+
+def look_up(key: Column, values: Mapping[object, object], default: object) -> Column:
+    """The key's value in a small mapping that lacks most keys.
+
+    Spark searches a map entry by entry, so a set turns the unlisted keys away first.
+    """
+    if not values:
+        return F.lit(default)
+    entries = F.create_map(*[F.lit(part) for entry in values.items() for part in entry])
+    return F.when(key.isin(*values), F.element_at(entries, key)).otherwise(default)

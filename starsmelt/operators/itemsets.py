@@ -1,9 +1,10 @@
 """Exact frequent itemsets, grown one item at a time by joins, so that no basket is ever held in memory.
 
 Two things keep a huge basket from producing all of its combinations. A set only grows from two frequent sets
-that differ in their last item. And a set that ``n`` baskets contain must occur outside the ``n - 1`` largest
-ones, so those propose no sets at all: each item carries a *mask* with a bit for each of them that holds it,
-and the bits that all items of a set share are added to the set's count.
+that differ in their last item. And the largest baskets are counted without being expanded: each item carries a
+*mask* with a bit for each of them that holds it, and the bits that all items of a set share are added to the set's
+count. That leaves the sets that only large baskets hold. If ``n`` do, the smallest of them can propose the set, so
+a large basket takes part only with the items that it shares with ``n - 1`` larger ones.
 
 An *occurrence* is a row that says: this ``basket`` holds the items of ``stem`` and, after them, ``item``.
 """
@@ -11,18 +12,19 @@ An *occurrence* is a row that says: this ``basket`` holds the items of ``stem``
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsmelt.functions.constants import look_up
 from starsmelt.operators.skew import balanced_join
 from starsmelt.scratch import materialize
 
 _MASK_BITS = 63
 
 
-def _large_basket_bit(memberships: DataFrame, how_many: int) -> Column:
-    """A bit of its own for each of the largest baskets, and 0 for all others."""
+def _large_basket_bit(memberships: DataFrame) -> Column:
+    """A bit of its own for each of the largest baskets, lower for larger ones, and 0 for all others."""
     sizes = memberships.groupBy("basket").count()
-    largest = sizes.orderBy(F.desc("count"), "basket").take(min(how_many, _MASK_BITS))
-    bits = [F.when(F.col("basket") == row.basket, 1 << place) for place, row in enumerate(largest)]
-    return F.coalesce(*bits, F.lit(0)).cast("bigint")
+    largest = sizes.orderBy(F.desc("count"), "basket").take(_MASK_BITS)
+    bits = {row.basket: 1 << place for place, row in enumerate(largest)}
+    return look_up(F.col("basket"), bits, default=0).cast("bigint")
 
 
 def _grown(occurrences: DataFrame) -> DataFrame:
@@ -35,6 +37,7 @@ def _grown(occurrences: DataFrame) -> DataFrame:
         .where((F.col("item") < F.col("other.item")) & is_sibling)
         .select(
             "basket",
+            "is_ordinary",
             F.concat("stem", F.array("item")).alias("stem"),
             F.col("other.item").alias("item"),
             F.col("mask").bitwiseAND(F.col("other.mask")).alias("mask"),
@@ -51,17 +54,23 @@ def frequent_itemsets(memberships: DataFrame, min_count: int, max_size: int) ->
     first size of two or more that has no sets.
     """
     is_frequent = F.col("basket_count") >= min_count
-    marked = memberships.withColumn("bit", _large_basket_bit(memberships, min_count - 1))
+    marked = memberships.withColumn("bit", _large_basket_bit(memberships))
     items = marked.groupBy("item").agg(F.count("*").alias("basket_count"), F.bit_or("bit").alias("mask"))
     items = materialize(items.where(is_frequent), "items")
     found = [items.select(F.array("item").alias("items"), "basket_count")]
 
-    ordinary = balanced_join(marked.where(F.col("bit") == 0), items.select("item", "mask"), "item", "inner")
+    is_ordinary = F.col("bit") == 0
+    larger_holders = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
     no_stem = F.array().cast(found[0].schema["items"].dataType)
-    occurrences = ordinary.select("basket", no_stem.alias("stem"), "item", "mask")
+    occurrences = (
+        balanced_join(marked, items.select("item", "mask"), "item", "inner")
+        .where(is_ordinary | (larger_holders >= min_count - 1))
+        .select("basket", is_ordinary.alias("is_ordinary"), no_stem.alias("stem"), "item", "mask")
+    )
+    basket_count = F.count_if("is_ordinary") + F.bit_count("mask")
     for size in range(2, max_size + 1):
         candidates = _grown(materialize(occurrences, "occurrences"))
-        counts = candidates.groupBy("items", "mask").agg((F.count("*") + F.bit_count("mask")).alias("basket_count"))
+        counts = candidates.groupBy("items", "mask").agg(basket_count.alias("basket_count"))
         frequent = materialize(counts.where(is_frequent).drop("mask"), "itemsets")
         found.append(frequent)
         if size == max_size or frequent.isEmpty():

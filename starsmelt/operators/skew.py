@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsmelt.concurrency import run_together
+from starsmelt.functions.constants import look_up
 
 JoinColumns = str | tuple[str, str]
 # The number of tasks over which each hot key is spread.
@@ -55,11 +56,7 @@ def hot_keys(df: DataFrame, key: str) -> Salts:
 
 
 def _salt_count(key: str, salts: Salts) -> Column:
-    if not salts:
-        return F.lit(1)
-    # Spark searches a map entry by entry, so the many ordinary keys are turned away by a set first.
-    lookup = F.create_map(*[F.lit(part) for entry in salts.items() for part in entry])
-    return F.when(F.col(key).isin(*salts), F.element_at(lookup, F.col(key))).otherwise(1)
+    return look_up(F.col(key), salts, default=1)
 
 
 def _one_salt(key: str, salts: Salts) -> Column:

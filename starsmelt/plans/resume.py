@@ -6,12 +6,14 @@ the folder that it wrote. So a restart needs nothing but the warehouse's storage
 
 from collections.abc import Callable
 from datetime import date, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsmelt import layout, schemas
+from starsmelt.concurrency import run_together
 from starsmelt.layout import Table
 from starsmelt.operators.aggregates import total
 from starsmelt.operators.frames import literal_rows, union_all
@@ -122,7 +124,8 @@ def resume_load(
                     attempt.drafts.append(finished[_CUSTOMER_STEP].draft._replace(table=layout.DIM_CUSTOMERS))
                     attempt.drafts.append(finished[_PRODUCT_STEP].draft._replace(table=layout.DIM_PRODUCTS))
             finished[step] = Finished(run.run_no, draft)
-            _record(warehouse, load_id, step, finished[step])
+            # The log is saved with each step, because a process that is killed doesn't get to save it at the end.
+            run_together(warehouse.spark, [run.save, partial(_record, warehouse, load_id, step, finished[step])])
     return [step.name for step in pending]
 
 

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Where each partition of a dimension turns out this small, the fact is joined to it without being sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task writes to this many partitions side by side. Sorting its rows first would take half as long again.
+    "spark.sql.maxConcurrentOutputFileWriters": "24",
     # The JVM doesn't compile longer methods, so Spark should split such a stage instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A full load compiles more than the 100 classes that Spark keeps by default.

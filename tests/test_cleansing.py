@@ -1,5 +1,6 @@
 """The cleaning rules at their edges. The garbled values are made up for the tests."""
 
+from calendar import monthrange
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -88,6 +89,22 @@ def test_rule(rule, ansi, spark):
         assert dict(apply(values).collect()) == expected
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_integer_dates_agree_with_the_calendar_on_every_month_and_day(spark, ansi):
+    years = [1000, 1582, 1900, 2000, 2023, 2024, 2100, 9999]
+    expected = {
+        year * 10000 + month * 100 + day: date(year, month, day)
+        for year in years
+        for month in range(1, 13)
+        for day in range(1, monthrange(year, month)[1] + 1)
+    }
+    numbers = table("year int", [(year,) for year in years])
+    numbers = numbers.selectExpr("explode(sequence(year * 10000, year * 10000 + 9999)) AS raw")
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        parsed = cleansing.parse_int_dates(numbers.withColumn("v", F.col("raw")), ["v"])
+        assert dict(parsed.dropna().collect()) == expected
+
+
 # Delivered amount, quantity and price, and the amount and price that they become.
 REPAIRS = {
     (50, 2, 25): (50, 25),

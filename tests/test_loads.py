@@ -144,3 +144,15 @@ def test_a_stopped_load_shows_no_half_and_resumes_from_storage_alone(spark, ware
     assert len(tables_of(third, "silver", "gold")) == len(STEPS)
     attempts = third.read(layout.LOAD_LOG).where(f"table_name = '{schemas.SALES}'").select("run_no", "status")
     assert bag(attempts) == bag([(1, "FAILED"), (2, "SUCCESS")])
+
+
+def test_finished_steps_are_in_the_log_while_the_load_still_runs(spark, warehouse, odd_folder):
+    logged = []
+
+    def look_and_stop(step):
+        logged[:] = warehouse.read(layout.LOAD_LOG).select("run_no", "table_name", "status").collect()
+        return step == "silver_products"
+
+    with pytest.raises(LoadStopped):
+        resume_load(warehouse, parquet_folder(spark, odd_folder), "night", must_stop=look_and_stop)
+    assert logged == [(1, schemas.CUSTOMERS, "SUCCESS")]

@@ -53,10 +53,10 @@ def test_every_pair_within_one_edit_is_found(as_if_large):
     assert bag(near_equal_pairs(with_nulls, "id", "block", "text")) == bag([(*ids, n) for ids, n in expected.items()])
 
 
-@pytest.mark.parametrize("min_count", [1, 4])
-def test_itemset_counts_include_the_largest_baskets(min_count):
+@pytest.mark.parametrize(("how_many", "min_count"), [(60, 1), (60, 4), (400, 1), (400, 6), (900, 70)])
+def test_itemset_counts_include_the_largest_baskets(how_many, min_count):
     chance = random.Random(4)
-    baskets = [sorted(chance.sample("abcdefghijkl", chance.choice([1, 2, 3, 4, 6]))) for _ in range(60)]
+    baskets = [sorted(chance.sample("abcdefghijkl", chance.choice([1, 2, 3, 4, 6]))) for _ in range(how_many)]
     baskets += [list("abcdefghijklmnop"), list("abcdefghijklmn")]
     counts = Counter(items for basket in baskets for size in (1, 2, 3, 4) for items in combinations(basket, size))
 
@@ -71,3 +71,12 @@ def test_a_giant_basket_is_not_expanded_into_its_billions_of_pairs(spark):
     couples = spark.range(100_000).selectExpr("id div 2 AS basket", "id AS item")
     pairs = frequent_itemsets(giant.union(couples), min_count=2, max_size=2)[1]
     assert bag(pairs.groupBy("basket_count").count()) == bag([(2, 50_000)])
+
+
+def test_more_giant_baskets_than_a_set_needs_are_not_expanded_either(spark):
+    giants = spark.range(200_000).selectExpr("explode(array(-1 - id div 20000, -11 - id div 20000)) AS basket", "id")
+    couples = spark.range(200_000).selectExpr("id div 2 AS basket", "id")
+    only_in_giants = spark.range(-20, 0).selectExpr("id AS basket", "explode(array(-1L, -2L))")
+    memberships = giants.union(couples).union(only_in_giants).toDF("basket", "item")
+    pairs = frequent_itemsets(memberships, min_count=3, max_size=2)[1]
+    assert bag(pairs.groupBy("basket_count").count()) == bag([(3, 100_000), (20, 1)])
