@@ -5,17 +5,19 @@ tokens back over the texts.
 """
 
 import re
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from starsmelt.llm.arrays import LOW_BYTES, Texts, eight_bytes, list_array
 from starsmelt.llm.bpe_vocabulary import Vocabulary
 from starsmelt.llm.tasks import text_function, utf8
-from starsmelt.llm.words import character_classes
+from starsmelt.llm.words import character_classes, every_character
 
 # Token ids are stored the way training jobs map them into memory.
 TOKEN_TYPE = np.dtype("<u4")
@@ -29,9 +31,23 @@ _WHITE_SPACE = 3
 _CHUNK_BYTES = 1 << 21
 
 
-def _word_borders(texts: Texts, specials: list[bytes]) -> np.ndarray:
+@cache
+def tokenizer_classes() -> np.ndarray:
+    """The class of each code point.
+
+    What counts as a letter changes with each Unicode version, so this asks the library that defines the file format.
+    """
+    characters = every_character()
+    table = np.zeros(len(characters), dtype=np.uint8)
+    for number, pattern in enumerate(_CLASSES, start=1):
+        for _, (start, end) in Split(Regex(f"{pattern}+"), "removed", invert=True).pre_tokenize_str(characters):
+            table[start:end] = number
+    return table
+
+
+def _word_borders(texts: Texts, class_table: np.ndarray, specials: list[bytes]) -> np.ndarray:
     """The offsets of the words that the usual byte-level pattern gives. A special token is a word of its own."""
-    data, classes = texts.data, character_classes(texts.data, _CLASSES)
+    data, classes = texts.data, character_classes(texts.data, class_table)
     pattern = b"|".join(map(re.escape, sorted(specials, key=len, reverse=True)))
     reserved = [found.span() for found in re.finditer(pattern, data.tobytes())] if specials else []
     fixed = np.zeros(len(data) + 1, dtype=bool)
@@ -59,9 +75,9 @@ def _word_borders(texts: Texts, specials: list[bytes]) -> np.ndarray:
     return np.flatnonzero(borders)
 
 
-def encode_chunk(texts: Texts, vocabulary: Vocabulary) -> pa.Array:
+def encode_chunk(texts: Texts, vocabulary: Vocabulary, class_table: np.ndarray) -> pa.Array:
     """The packed token ids of each text."""
-    borders = _word_borders(texts, list(vocabulary.specials))
+    borders = _word_borders(texts, class_table, list(vocabulary.specials))
     words = Texts(texts.data, borders).to_arrow().dictionary_encode()
     tokens, offsets = vocabulary.encode_words(Texts.from_arrow(words.dictionary))
     packed = Texts(tokens.astype(TOKEN_TYPE).view(np.uint8), offsets * TOKEN_TYPE.itemsize)
@@ -86,7 +102,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, *, text: str = "text")
     text has no tokens, and bytes that aren't UTF-8 count as U+FFFD. Rows are encoded one by one, so ids and repeats
     play no part. Columns with the names of the outputs are replaced.
     """
-    function = partial(encode_chunk, vocabulary=vocabulary)
+    function = partial(encode_chunk, vocabulary=vocabulary, class_table=tokenizer_classes())
     to_tokens = text_function(documents.sparkSession, function, "binary", _CHUNK_BYTES)
     encoded = documents.withColumn("tokens", to_tokens(F.make_valid_utf8(utf8(text).cast("string"))))
     return encoded.withColumn("n_tokens", (F.length("tokens") / TOKEN_TYPE.itemsize).cast("long"))

@@ -64,19 +64,23 @@ def split_words(texts: Texts) -> Words:
     return _words_where(texts, (data != 0x20) & ((data < 0x09) | (data > 0x0D)), texts.offsets)
 
 
+def every_character() -> str:
+    """All code points in order, with U+FFFD in the places of the surrogates."""
+    return np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "replace")
+
+
 @cache
-def _class_table(patterns: tuple[str, ...]) -> np.ndarray:
-    every_character = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    table = np.zeros(len(every_character), dtype=np.uint8)
+def class_table(*patterns: str) -> np.ndarray:
+    """For each code point, the last pattern that it matches, counted from 1, or else 0."""
+    table = np.zeros(sys.maxunicode + 1, dtype=np.uint8)
     for number, pattern in enumerate(patterns, start=1):
-        for found in regex.finditer(f"{pattern}+", every_character):
+        for found in regex.finditer(f"{pattern}+", every_character()):
             table[found.start() : found.end()] = number
     return table
 
 
-def character_classes(data: np.ndarray, patterns: tuple[str, ...]) -> np.ndarray:
-    """For each byte of valid UTF-8, the last pattern that its character matches, counted from 1, or else 0."""
-    table = _class_table(patterns)
+def character_classes(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """For each byte of valid UTF-8, the table's class for the character that it is part of."""
     classes = np.frombuffer(bytearray(data).translate(table[:256].tobytes()), dtype=np.uint8)
     beyond_ascii = np.flatnonzero(data >= 0x80)
     encoded = data[beyond_ascii]
@@ -92,7 +96,7 @@ def fold_case(texts: Texts) -> Texts:
 def plain_words(texts: Texts) -> Words:
     """Runs of letters and digits in folded case, so that capitals, punctuation and spacing make no difference."""
     folded = fold_case(texts)
-    classes = character_classes(folded.data, _WORD_CLASSES)
+    classes = character_classes(folded.data, class_table(*_WORD_CLASSES))
     alone = np.flatnonzero((classes == _UNSPACED) & (folded.data >= 0xC0))
     widths = np.where(folded.data[alone] >= 0xF0, 4, 3)
     return _words_where(folded, classes > 0, np.concatenate([folded.offsets, alone, alone + widths]))

@@ -22,7 +22,7 @@ def tokenizer():
 
 
 def ids_of(texts, vocabulary):
-    packed = bpe.encode_chunk(Texts.of([text.encode() for text in texts]), vocabulary)
+    packed = bpe.encode_chunk(Texts.of([text.encode() for text in texts]), vocabulary, bpe.tokenizer_classes())
     return [np.frombuffer(ids, bpe.TOKEN_TYPE).tolist() for ids in packed.to_pylist()]
 
 
