@@ -1,7 +1,8 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
 In each pass every node merges into whichever of itself and its neighbours has the smallest hash, and edges
-inside a merged node vanish. The graph shrinks by a constant factor per pass, however long its chains are.
+inside a merged node vanish. Hashes are drawn anew for every second pass, so a star of any size takes two passes,
+and the graph shrinks by a constant factor in two, however long its chains are.
 Passes use only aggregates and balanced joins, so a hub is never gathered in one task.
 """
 
@@ -40,11 +41,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     labels = nodes.toDF("node").withColumn("component", F.col("node"))
     edges = edges.toDF("a", "b")
-    for seed in count():
+    for step in count():
         edges = materialize(edges, "edges")
         if edges.isEmpty():
             return labels
-        targets = materialize(_merge_targets(edges, seed), "merges")
+        targets = materialize(_merge_targets(edges, seed=step // 2), "merges")
         merged = enrich(labels, targets, ("component", "node"))
         labels = merged.select("node", F.coalesce("into", "component").alias("component"))
         # Broadcast joins run together in one stage, so only a shuffle is worth cutting the lineage for.
