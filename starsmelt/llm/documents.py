@@ -22,6 +22,11 @@ def key_columns(doc_id: str, text: str) -> list[Column]:
     return [doc.alias("doc"), F.xxhash64(F.isnull(doc_id), utf8(text)).alias("variant")]
 
 
+def id_of(key: Column) -> Column:
+    """The id in a struct of the key columns."""
+    return F.nullif(key["doc"], F.lit(_LAST_ID))
+
+
 def keyed_texts(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     """The key of each row, and its ``text`` as bytes."""
     return documents.select(*key_columns(doc_id, text), utf8(text).alias("text"))
@@ -49,6 +54,9 @@ def with_findings(documents: DataFrame, findings: DataFrame, doc_id: str, text:
 
     Returns the table and the name that was chosen for that column.
     """
-    name = unused_name(documents)
-    same_key = [own == F.col(name)[field] for field, own in zip(KEY, key_columns(doc_id, text))]
-    return documents.join(findings.select(F.struct("*").alias(name)), same_key, "left"), name
+    key = unused_name(documents)
+    # With the key in a column of its own, the text is shuffled only if it is needed after the join.
+    keyed = documents.withColumn(key, F.struct(*key_columns(doc_id, text)))
+    name = unused_name(keyed)
+    same_key = [F.col(key)[field] == F.col(name)[field] for field in KEY]
+    return keyed.join(findings.select(F.struct("*").alias(name)), same_key, "left").drop(key), name

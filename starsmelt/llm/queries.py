@@ -7,14 +7,28 @@ from pyspark.sql import functions as F
 
 from starsmelt.llm import bpe
 from starsmelt.llm.bpe_vocabulary import Vocabulary
+from starsmelt.llm.decontamination import flag_contaminated
+from starsmelt.llm.html_text import extract_text
+from starsmelt.llm.language import fit_languages, identify_language
+from starsmelt.llm.near_duplicates import group_near_duplicates
 from starsmelt.llm.quality import judge_quality
 from starsmelt.llm.recompression import remove_repeated_passages
+from starsmelt.llm.samples import held_out
 from starsmelt.llm.suffix_dedup import remove_repeated_bytes
+from starsmelt.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from starsmelt.llm.urls import ALLOW, BLOCK, Rule, fit_url_filter, judge_urls, label_by_terms
 from starsmelt.llm.words import words_of
 from starsmelt.sources.folder import parquet_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+URL_RULES = (
+    Rule("net", "/", BLOCK),
+    Rule("example.net", "/en/", ALLOW),
+    Rule("example.com", "/de/", BLOCK),
+    Rule("org", "/fr/", ALLOW),
+)
+
 
 def default_vocabulary() -> Vocabulary:
     """The tokenizer in the folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -25,6 +39,11 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return parquet_folder(spark, folder)("documents").select("doc_id", "text")
 
 
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """A model of the folder's labels, without those that are held out."""
+    return fit_toxicity(_texts(spark, folder), parquet_folder(spark, folder)("labels").where(~held_out()))
+
+
 def _sha256(value: Column | str, name: str) -> Column:
     return F.sha2(value, 256).alias(name)
 
@@ -35,6 +54,18 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_passages(_texts(spark, folder)).select("doc_id", "n_words", "n_removed", digest)
 
 
+def decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and which with how many word edits."""
+    flagged = flag_contaminated(_texts(spark, folder), parquet_folder(spark, folder)("benchmark"))
+    return flagged.select("doc_id", "contaminated", F.size("matches").alias("n_matches"), "matches")
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score and prediction, and whether its label was kept from the model."""
+    scored = score_toxicity(_texts(spark, folder), toxicity_model(spark, folder))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's basic counts, whether it is kept, and the rules that it fails."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -48,6 +79,31 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", spans, _sha256("kept_bytes", "kept_sha256"))
 
 
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of each page, and its length."""
+    pages = extract_text(parquet_folder(spark, folder)("pages").select("page_id", "html"))
+    return pages.select("page_id", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language and score, and whether its own language was kept from the model."""
+    model = fit_languages(parquet_folder(spark, folder)("documents").where(~held_out()))
+    identified = identify_language(_texts(spark, folder), model)
+    return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates, at a similarity of 0.8 on shingles of five words."""
+    return group_near_duplicates(_texts(spark, folder)).select("doc_id", "class_id", "class_size", "is_first")
+
+
+def url_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict on each page's URL: that of ``URL_RULES``, or else of trees that learn from unwanted host names."""
+    pages = parquet_folder(spark, folder)("pages").select("page_id", "url")
+    judged = judge_urls(pages, fit_url_filter(label_by_terms(pages)), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
     vocabulary = default_vocabulary()

@@ -28,3 +28,20 @@ SELECT doc_id,
        n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
 FROM texts LEFT JOIN covered USING (place)
 """
+
+# The parts of each URL in ``queries.url_filter``, with the rule that fits it and that rule's verdict.
+URL_RULE_MATCHES = """
+WITH rules(rule_host, rule_path, verdict) AS (
+    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'),
+           ('org', '/fr/', 'allow')
+), parts AS (
+    SELECT row_number() OVER () AS place, page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, rule_host || rule_path AS rule, verdict
+FROM parts LEFT JOIN rules ON (host = rule_host OR ends_with(host, '.' || rule_host)) AND starts_with(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY place ORDER BY length(rule) DESC) = 1
+"""
