@@ -6,6 +6,7 @@ tokens back over the texts.
 
 import re
 from functools import cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,11 +46,16 @@ def tokenizer_classes() -> np.ndarray:
     return table
 
 
+def _special_spans(texts: Texts, specials: list[bytes]) -> list[tuple[int, int]]:
+    longest_first = re.compile(b"|".join(map(re.escape, sorted(specials, key=len, reverse=True))))
+    data, bounds = texts.data.tobytes(), pairwise(texts.offsets.tolist())
+    return [found.span() for start, end in bounds for found in longest_first.finditer(data, start, end)]
+
+
 def _word_borders(texts: Texts, class_table: np.ndarray, specials: list[bytes]) -> np.ndarray:
     """The offsets of the words that the usual byte-level pattern gives. A special token is a word of its own."""
     data, classes = texts.data, character_classes(texts.data, class_table)
-    pattern = b"|".join(map(re.escape, sorted(specials, key=len, reverse=True)))
-    reserved = [found.span() for found in re.finditer(pattern, data.tobytes())] if specials else []
+    reserved = _special_spans(texts, specials) if specials else []
     fixed = np.zeros(len(data) + 1, dtype=bool)
     fixed[texts.offsets] = fixed[np.array(reserved, dtype=np.int64)] = True
     borders = fixed.copy()

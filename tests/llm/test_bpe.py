@@ -36,6 +36,11 @@ def test_spacing_contractions_and_special_tokens(vocabulary, tokenizer, texts):
     assert ids_of(texts, vocabulary) == expected_ids(texts, tokenizer)
 
 
+def test_no_word_reaches_into_the_next_text(vocabulary, tokenizer):
+    texts = ["a <|endof", "text|> it'", "s", "we'l", "l ", "x"]
+    assert ids_of(texts, vocabulary) == expected_ids(texts, tokenizer)
+
+
 def test_every_character_ends_words_as_it_should(vocabulary, tokenizer):
     characters = [chr(code) for code in [*range(0xD800), *range(0xE000, 0x34000), sys.maxunicode]]
     texts = [f"{character}'s" for character in characters]
