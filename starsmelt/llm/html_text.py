@@ -237,7 +237,7 @@ def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
 
 def render(html: str) -> str:
     """The visible text of one page."""
-    root, sheets = parse(html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
+    root, sheets = parse(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
     return "\n".join(_lines_of(root, _Context(_style_rules(sheets)))).replace("\xa0", " ").strip("\n")
 
 
@@ -249,8 +249,8 @@ def extract_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
     """Add the visible ``text`` of each whole page.
 
     Scripts, styles, the title, comments and closed dialogs aren't visible, nor is what the ``hidden`` attribute, an
-    inline style, or a style rule for one tag, class or id hides. Malformed markup is read as browsers read it, and
-    never fails. A null or empty page gives an empty text. Rows are rendered one by one, so ids and repeats play no
-    part. A column named ``text`` is replaced.
+    inline style, or a style rule for one tag, class or id hides. Missing tags are implied, and no markup is an
+    error. A null or empty page gives an empty text. Rows are rendered one by one, so ids and repeats play no part.
+    A column named ``text`` is replaced.
     """
     return pages.withColumn("text", text_function(pages.sparkSession, _render_chunk, "string")(utf8(html)))

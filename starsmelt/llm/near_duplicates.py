@@ -3,8 +3,9 @@
 1. Documents with equal bags become one node. Nodes that agree on a band of their BagMinHash signatures share a bucket.
 2. Each member of a bucket is compared with one *pivot* of it, on the whole bags. In most buckets that links them all.
 3. Members of the other buckets may still be similar to one another. Trying all their pairs would be quadratic, so they
-   go through an exact prefix filter (Xiao et al., WWW 2008): two similar bags share one of their rarest shingles. Those
-   who do are again compared with a pivot first, and then only if they are in different classes and could overlap enough.
+   go through an exact prefix filter (Xiao et al., WWW 2008): two similar bags share one of their rarest shingles.
+   Those that do are again compared with a pivot first, and then only if their classes differ and they could overlap
+   enough.
 
 No bucket is capped, so two similar documents end in different classes only if they share no band. With the default
 bands, the chance of that is 3 in a million at a similarity of 0.8, and falls fast above it. Hot keys are salted.

@@ -1,5 +1,28 @@
 """DuckDB SQL that states what some queries return, written for clarity and without regard to scale."""
 
+# The result of ``queries.substring_dedup``, for documents with distinct ids.
+WORDS_LEFT_AFTER_REPEATS = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), numbered AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM texts
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING
+    ) AS passage
+    FROM numbered
+), judged AS (
+    SELECT *, place + 19 <= n_words AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS repeats
+    FROM windows
+), covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM texts LEFT JOIN covered USING (doc_id)
+GROUP BY doc_id
+"""
+
 # The columns of ``queries.quality_rules`` that don't depend on the threshold table.
 QUALITY_COUNTS = r"""
 WITH texts AS MATERIALIZED (
@@ -11,7 +34,9 @@ WITH texts AS MATERIALIZED (
     SELECT place, unnest(words) AS word, generate_subscripts(words, 1) AS start, len(words) AS n_words FROM texts
 ), windows AS (
     SELECT place, start,
-           string_agg(word, ' ') OVER (PARTITION BY place ORDER BY start ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS five
+           string_agg(word, ' ') OVER (
+               PARTITION BY place ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+           ) AS five
     FROM numbered QUALIFY start + 4 <= n_words
 ), repeated AS (
     SELECT place, start FROM windows QUALIFY count(*) OVER (PARTITION BY place, five) > 1

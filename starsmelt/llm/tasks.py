@@ -1,5 +1,6 @@
 """Run NumPy code over a text column, a small chunk of whole texts at a time."""
 
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -19,10 +20,17 @@ CHUNK_ROWS = 1024
 
 Batches = Iterator[pa.RecordBatch]
 
+_shipping = threading.Lock()
+
 
-@cache
 def _ship_library(context: SparkContext) -> None:
-    """Send this library to the executors, so that it needs installing only where the application starts."""
+    """Send this library to the executors once, so that it needs installing only where the application starts."""
+    with _shipping:
+        _add_modules(context)
+
+
+@cache
+def _add_modules(context: SparkContext) -> None:
     package = Path(__file__).parents[1]
     if not package.is_dir():
         return

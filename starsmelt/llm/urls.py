@@ -55,8 +55,12 @@ class UrlModel:
     suffixes: DataFrame
 
 
+def _whole(url: Column) -> Column:
+    return F.make_valid_utf8(F.coalesce(url, F.lit("")))
+
+
 def _part(url: Column, group: int) -> Column:
-    return F.regexp_extract(F.coalesce(url, F.lit("")), r"://([^/?#]*)([^?#]*)\??([^#]*)", group)
+    return F.regexp_extract(_whole(url), r"://([^/?#]*)([^?#]*)\??([^#]*)", group)
 
 
 def host_of(url: Column) -> Column:
@@ -67,8 +71,7 @@ def host_of(url: Column) -> Column:
 def _parts(url: Column) -> dict[str, Column]:
     # The last label, or the last two as in co.uk, without a port.
     suffix = F.regexp_extract(host_of(url), r"\.((?:(?:ac|co|com|edu|gov|net|org)\.(?=..\b))?[^.:]+)\.?(:\d*)?$", 1)
-    whole = F.coalesce(url, F.lit(""))
-    return {"url": whole, "host": host_of(url), "path": _part(url, 2), "query": _part(url, 3), "suffix": suffix}
+    return {"url": _whole(url), "host": host_of(url), "path": _part(url, 2), "query": _part(url, 3), "suffix": suffix}
 
 
 def _entropy(name: str) -> Column:
@@ -134,8 +137,8 @@ def fit_url_filter(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, *, trees
     known = known.groupBy("url").agg(F.max("blocked").alias("label"))
     # Ten imaginary allowed URLs keep a rare suffix from being judged by one or two.
     rate = (F.sum("label") / (F.count("*") + 10)).alias("suffix_block_rate")
-    suffixes = known.groupBy(_parts(F.col("url"))["suffix"].alias("suffix")).agg(F.count("*").alias("suffix_urls"), rate)
-    suffixes = materialize(suffixes, "url-suffixes")
+    by_suffix = known.groupBy(_parts(F.col("url"))["suffix"].alias("suffix"))
+    suffixes = materialize(by_suffix.agg(F.count("*").alias("suffix_urls"), rate), "url-suffixes")
 
     names, drawn = list(_features()), known.orderBy(F.xxhash64("url")).limit(sample_rows)
     sample = _with_features(drawn, F.col("url"), F.col("label"), suffixes)

@@ -20,7 +20,7 @@ def edited(text, seed, edits):
 
 
 def patchwork(seed, documents, alphabet, separator=""):
-    """Texts stitched from fresh, periodic and copied parts over a small alphabet, so that repeats of all lengths occur."""
+    """Texts of fresh, periodic and copied parts over a small alphabet, so that repeats of all lengths occur."""
     pick, texts = random.Random(seed), []
     for _ in range(documents):
         text = []

@@ -79,4 +79,5 @@ def test_one_row_of_each_class_stays(spark, as_if_large):
 
 def test_query_matches_brute_force(spark, folder, corpus):
     found, ids = by_id(queries.near_dedup(spark, folder)), list(corpus)
-    assert [found[doc_id].class_id for doc_id in ids] == [ids[first] for first in classes_by_brute_force(corpus.values())]
+    expected = [ids[first] for first in classes_by_brute_force(corpus.values())]
+    assert [found[doc_id].class_id for doc_id in ids] == expected

@@ -39,7 +39,8 @@ EMPTY_RESULTS = {
 
 def apply(name, rows, vocabulary):
     """Run an operator, fitted on the same rows, on the texts in the column ``body``."""
-    labelled = rows.withColumns({"toxic": F.pmod("doc_id", 2), "lang": F.pmod("doc_id", 2), "url": F.col("body")})
+    labelled = rows.withColumns({"toxic": F.pmod("doc_id", 2), "lang": F.pmod("doc_id", 2)})
+    urls = labelled.selectExpr("body AS url", "toxic AS blocked")
     items = rows.select(F.col("doc_id").alias("item_id"), F.col("body").alias("text"))
     operators = {
         "passages": partial(remove_repeated_passages, rows, text="body"),
@@ -50,7 +51,7 @@ def apply(name, rows, vocabulary):
         "html": partial(extract_text, rows, html="body"),
         "language": lambda: identify_language(rows, fit_languages(labelled, text="body"), text="body"),
         "near duplicates": partial(group_near_duplicates, rows, text="body"),
-        "urls": lambda: judge_urls(rows, fit_url_filter(labelled.selectExpr("url", "toxic blocked"), trees=1), url="body"),
+        "urls": lambda: judge_urls(rows, fit_url_filter(urls, trees=1), url="body"),
         "tokens": lambda: bpe.decode(bpe.encode(rows, vocabulary, text="body"), vocabulary),
     }
     return operators[name]()

@@ -15,7 +15,12 @@ COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, s
 
 def test_each_stage_acts_on_all_that_the_last_one_kept(spark, folder, monkeypatch):
     results = [spark.read.parquet(f"{folder}/documents.parquet")]
-    monkeypatch.setattr(corpus_pipeline, "materialize", lambda *stage: results.append(materialize(*stage)) or results[-1])
+
+    def store_and_note(docs, name):
+        results.append(materialize(docs, name))
+        return results[-1]
+
+    monkeypatch.setattr(corpus_pipeline, "materialize", store_and_note)
     tokens = corpus_pipeline.run(spark, folder).collect()
     assert all(result.dtypes == results[0].dtypes for result in results[:-1])
     raw, polite, distinct, cut, clean = (dict(sorted(docs.select("doc_id", "text").collect())) for docs in results[:-1])

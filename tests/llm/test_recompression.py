@@ -1,6 +1,6 @@
-import hashlib
 import re
 
+import duckdb
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,7 +8,9 @@ from hypothesis import strategies as st
 from starsmelt.llm import queries
 from starsmelt.llm.arrays import Texts
 from starsmelt.llm.recompression import highest_symbols, remove_repeated_passages
+from starsmelt.llm.sql import WORDS_LEFT_AFTER_REPEATS
 from starsmelt.llm.words import WORD, split_words
+from tests.helpers import bag
 from tests.llm.corpora import DOCUMENTS, by_id, patchwork, prose, table
 
 
@@ -62,8 +64,7 @@ def test_null_ids_come_last_and_repeated_rows_are_one_document(spark):
     assert [(row.doc_id, row.n_removed) for row in found] == [(None, 25), (7, 0), (7, 0), (8, 0), (8, 25)]
 
 
-def test_query_matches_brute_force(spark, folder, corpus):
-    found = by_id(queries.substring_dedup(spark, folder))
-    for (doc_id, text), kept in zip(corpus.items(), kept_by_brute_force(corpus.values(), 20)):
-        words, digest = len(re.findall(WORD, text)), hashlib.sha256(" ".join(kept).encode()).hexdigest()
-        assert found[doc_id] == (doc_id, words, words - len(kept), digest)
+def test_query_matches_sql(spark, folder):
+    documents = spark.read.parquet(f"{folder}/documents.parquet").toArrow()
+    expected = duckdb.connect().register("documents", documents).sql(WORDS_LEFT_AFTER_REPEATS).fetchall()
+    assert bag(queries.substring_dedup(spark, folder)) == bag(expected)

@@ -58,7 +58,8 @@ def test_long_clean_and_empty_texts(spark, model):
 
 
 def test_characters_carry_over_to_unseen_spellings(model):
-    assert model.scores(Texts.of([b"w1 w2 dunderpates w3 lackwitted w4"]))[0] > 5 * model.scores(Texts.of([b"w1 w2"]))[0]
+    inflected, clean = model.scores(Texts.of([b"w1 w2 dunderpates w3 lackwitted w4", b"w1 w2 unheard w3 words w4"]))
+    assert inflected > 5 * clean
 
 
 @pytest.mark.parametrize("labels, share", [([], 0.1), ([(0, 0)], 0.05), ([(0, 0), (1, 1)], 1.1 / 3)])

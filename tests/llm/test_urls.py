@@ -19,7 +19,7 @@ CASES = {
     "http://net/": ("net", "/", "net/", "block"),
     "http://example.net?/en/": ("example.net", "", None, "allow"),
     "http://example.com:80/de/": ("example.com:80", "/de/", None, "allow"),
-    "a/b://É.example.com/de/\nhttp://x.org/fr/": ("É.example.com", "/de/\nhttp://x.org/fr/", "example.com/de/", "block"),
+    "a/b://É.example.com/de/\nc://x.org/fr/": ("É.example.com", "/de/\nc://x.org/fr/", "example.com/de/", "block"),
     "http://planet/" + "ab/" * 50_000: ("planet", "/" + "ab/" * 50_000, None, "allow"),
     "example.net/en/": ("", "", None, "allow"),
     "": ("", "", None, "allow"),
