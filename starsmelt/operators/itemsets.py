@@ -1,30 +1,22 @@
 """Exact frequent itemsets, grown one item at a time by joins, so that no basket is ever held in memory.
 
-Two things keep a huge basket from producing all of its combinations. A set only grows from two frequent sets
-that differ in their last item. And the largest baskets are counted without being expanded: each item carries a
-*mask* with a bit for each of them that holds it, and the bits that all items of a set share are added to the set's
-count. That leaves the sets that only large baskets hold. If ``n`` do, the smallest of them can propose the set, so
-a large basket takes part only with the items that it shares with ``n - 1`` larger ones.
+Two things keep a huge basket from producing all of its combinations. A set only grows from two frequent sets that
+differ in their last item. And *large* baskets, however many there are, are counted without being expanded: each
+proposed set is looked up in those that hold its rarest item. That leaves the sets that only large baskets hold. If
+``n`` do, the smallest of them can propose the set, so a large basket takes part only with the items that it shares
+with ``n - 1`` larger ones.
 
 An *occurrence* is a row that says: this ``basket`` holds the items of ``stem`` and, after them, ``item``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsmelt.functions.constants import look_up
 from starsmelt.operators.skew import balanced_join
 from starsmelt.scratch import materialize
 
-_MASK_BITS = 63
-
-
-def _large_basket_bit(memberships: DataFrame) -> Column:
-    """A bit of its own for each of the largest baskets, lower for larger ones, and 0 for all others."""
-    sizes = memberships.groupBy("basket").count()
-    largest = sizes.orderBy(F.desc("count"), "basket").take(_MASK_BITS)
-    bits = {row.basket: 1 << place for place, row in enumerate(largest)}
-    return look_up(F.col("basket"), bits, default=0).cast("bigint")
+# Baskets with more items than this are large. The bound decides how a basket is counted, never whether.
+LARGE_BASKET = 100
 
 
 def _grown(occurrences: DataFrame) -> DataFrame:
@@ -35,18 +27,34 @@ def _grown(occurrences: DataFrame) -> DataFrame:
     return (
         balanced_join(keyed, siblings, "family", "inner")
         .where((F.col("item") < F.col("other.item")) & is_sibling)
-        .select(
-            "basket",
-            "is_ordinary",
-            F.concat("stem", F.array("item")).alias("stem"),
-            F.col("other.item").alias("item"),
-            F.col("mask").bitwiseAND(F.col("other.mask")).alias("mask"),
-        )
+        .select("basket", "is_ordinary", F.concat("stem", F.array("item")).alias("stem"), "other.item")
         .withColumn("items", F.concat("stem", F.array("item")))
     )
 
 
-def frequent_itemsets(memberships: DataFrame, min_count: int, max_size: int) -> list[DataFrame]:
+def _proposing(large: DataFrame, min_count: int) -> DataFrame:
+    """The memberships of large baskets, less those in each item's ``min_count - 1`` largest."""
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
+    largest = large.withColumn("place", place).where(F.col("place") < min_count)
+    return large.join(largest, ["basket", "item"], "anti").select("basket", "item")
+
+
+def _with_large_baskets(counts: DataFrame, large: DataFrame) -> DataFrame:
+    """Add to each set's ``basket_count`` the large baskets that hold all of its items."""
+    counts = materialize(counts, "proposed-sets")
+    has_all = F.col("count") == F.size("items")
+    holders = materialize(large.groupBy("item").agg(F.count("*").alias("holders")), "large-holders")
+    members = balanced_join(counts.select("items", F.explode("items").alias("item")), holders, "item", "inner")
+    rarest = members.groupBy("items").agg(F.min_by("item", "holders").alias("item"), F.count("*").alias("count"))
+    tried = balanced_join(materialize(rarest.where(has_all), "rarest-items"), large, "item", "inner")
+    held = tried.select("items", "basket", F.explode("items").alias("item")).join(large, ["basket", "item"], "semi")
+    hits = held.groupBy("items", "basket").count().where(has_all).select("items", F.lit(1))
+    return counts.union(hits).groupBy("items").agg(F.sum("basket_count").alias("basket_count"))
+
+
+def frequent_itemsets(
+    memberships: DataFrame, min_count: int, max_size: int, large_basket: int = LARGE_BASKET
+) -> list[DataFrame]:
     """The sets that at least ``min_count`` baskets contain, in one DataFrame per size from 1 on.
 
     ``memberships`` holds distinct, non-null pairs of ``basket`` and ``item`` and is read several times. Each
@@ -54,24 +62,23 @@ def frequent_itemsets(memberships: DataFrame, min_count: int, max_size: int) ->
     first size of two or more that has no sets.
     """
     is_frequent = F.col("basket_count") >= min_count
-    marked = memberships.withColumn("bit", _large_basket_bit(memberships))
-    items = marked.groupBy("item").agg(F.count("*").alias("basket_count"), F.bit_or("bit").alias("mask"))
-    items = materialize(items.where(is_frequent), "items")
+    items = materialize(memberships.groupBy("item").agg(F.count("*").alias("basket_count")).where(is_frequent), "items")
     found = [items.select(F.array("item").alias("items"), "basket_count")]
 
-    is_ordinary = F.col("bit") == 0
-    larger_holders = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
-    no_stem = F.array().cast(found[0].schema["items"].dataType)
-    occurrences = (
-        balanced_join(marked, items.select("item", "mask"), "item", "inner")
-        .where(is_ordinary | (larger_holders >= min_count - 1))
-        .select("basket", is_ordinary.alias("is_ordinary"), no_stem.alias("stem"), "item", "mask")
-    )
-    basket_count = F.count_if("is_ordinary") + F.bit_count("mask")
+    sizes = memberships.groupBy("basket").agg(F.count("*").alias("size"))
+    sizes = materialize(sizes.where(F.col("size") > large_basket), "large-baskets")
+    sized = balanced_join(balanced_join(memberships, items, "item", "semi"), sizes, "basket", "left")
+    occurrences = sized.where(F.isnull("size")).select("basket", "item", F.lit(True).alias("is_ordinary"))
+    large = None if sizes.isEmpty() else materialize(sized.where(F.isnotnull("size")), "large-memberships")
+    if large is not None:
+        occurrences = occurrences.union(_proposing(large, min_count).withColumn("is_ordinary", F.lit(False)))
+    occurrences = occurrences.withColumn("stem", F.array().cast(found[0].schema["items"].dataType))
+
     for size in range(2, max_size + 1):
         candidates = _grown(materialize(occurrences, "occurrences"))
-        counts = candidates.groupBy("items", "mask").agg(basket_count.alias("basket_count"))
-        frequent = materialize(counts.where(is_frequent).drop("mask"), "itemsets")
+        counts = candidates.groupBy("items").agg(F.count_if("is_ordinary").alias("basket_count"))
+        counts = counts if large is None else _with_large_baskets(counts, large)
+        frequent = materialize(counts.where(is_frequent), "itemsets")
         found.append(frequent)
         if size == max_size or frequent.isEmpty():
             break

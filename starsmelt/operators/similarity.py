@@ -12,20 +12,21 @@ from starsmelt.scratch import materialize
 def _neighbouring_spellings(records: DataFrame) -> DataFrame:
     """Pairs of spellings ``a`` and ``b`` that may be one edit apart, and each shared spelling paired with itself.
 
-    A spelling is hashed whole (cut 0) and with each character cut out. A replacement leaves two spellings
-    equal under the same cut; an insertion leaves one, uncut, equal to a cut of the other. So only near-equal
-    spellings ever meet, even in a block that holds most of the table.
+    A spelling is hashed whole (cut 0) and with one character cut out of each run of equal ones. A replacement
+    leaves a cut of each spelling equal; an insertion leaves one, uncut, equal to a cut of the other. So only
+    near-equal spellings ever meet, and each once under a hash, even in a block that holds most of the table.
     """
     spellings = records.groupBy("spelling", "block", "text").count()
     shared = spellings.where(F.col("count") > 1).select("spelling", "spelling")
 
     cuts = spellings.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("text"))))
+    cuts = cuts.where("cut = 0 OR substring(text, cut, 1) <> substring(text, cut + 1, 1)")
     rest = F.when(F.col("cut") == 0, F.col("text")).otherwise(F.overlay("text", F.lit(""), "cut", 1))
     hashed = cuts.select(F.xxhash64("block", rest), "spelling", "cut")
     # Spark underestimates exploded rows, so it is told not to broadcast them.
     met = hashed.toDF("rest", "a", "cut_a").join(hashed.toDF("rest", "b", "cut_b").hint("merge"), "rest")
     is_insertion = (F.col("cut_a") == 0) & (F.col("cut_b") > 0)
-    is_replacement = (F.col("cut_a") == F.col("cut_b")) & (F.col("a") < F.col("b"))
+    is_replacement = (F.least("cut_a", "cut_b") > 0) & (F.col("a") < F.col("b"))
     return met.where(is_insertion | is_replacement).select("a", "b").union(shared).distinct()
 
 

@@ -21,8 +21,6 @@ Salts = Mapping[object, int]
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
-# Keys beyond the heaviest few hundred are left to Spark's adaptive skew handling.
-MAX_SALTED_KEYS = 256
 
 _LEFT_SALT, _RIGHT_SALT, _RIGHT_KEY = "_left_salt", "_right_salt", "_right_key"
 _FILTERING_JOINS = ("semi", "anti")
@@ -35,7 +33,10 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def hot_keys(df: DataFrame, key: str) -> Salts:
-    """The keys that would fill over half a shuffle partition, each with the number of salts that it needs."""
+    """The keys that would fill over half a shuffle partition, each with the number of salts that it needs.
+
+    There are fewer than twice as many of them as partitions, so all are found.
+    """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = (
         df.select(F.col(key).alias("value"))
@@ -43,7 +44,7 @@ def hot_keys(df: DataFrame, key: str) -> Salts:
         .rollup("value")
         .agg(F.count("*").alias("rows"))
         .orderBy(F.desc("rows"))
-        .take(MAX_SALTED_KEYS + 1)
+        .take(2 * partitions + 1)
     )
     # The largest count is the rollup's grand total.
     total = max((rows for _, rows in counts), default=0)

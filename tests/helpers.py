@@ -8,7 +8,8 @@ from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import SparkSession
+import pytest
+from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -61,7 +62,9 @@ def settings(spark, values):
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
 
 
 def with_new_catalog(warehouse):
@@ -85,3 +88,28 @@ def fail_once(warehouse, method, *, after=0, when_done=False):
         raise OSError("power cut")
 
     setattr(warehouse, method, unreliable)
+
+
+@contextmanager
+def stored_plans():
+    """Collects the physical plan of everything that is written to files or tables within the block."""
+    plans = []
+
+    def noting(write):
+        def write_and_note(writer, *arguments, **options):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            return write(writer, *arguments, **options)
+
+        return write_and_note
+
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("parquet", "text", "insertInto"):
+            patch.setattr(DataFrameWriter, method, noting(getattr(DataFrameWriter, method)))
+        yield plans
+
+
+def shuffled_bytes(spark):
+    """All that this session has written to shuffles so far."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()

@@ -9,7 +9,7 @@ import pytest
 from starsmelt.operators.graph import groups_by_shared_value
 from starsmelt.operators.itemsets import frequent_itemsets
 from starsmelt.operators.similarity import near_equal_pairs
-from tests.helpers import bag, table
+from tests.helpers import bag, shuffled_bytes, table
 
 
 def test_groups_follow_long_chains_and_hubs():
@@ -53,15 +53,17 @@ def test_every_pair_within_one_edit_is_found(as_if_large):
     assert bag(near_equal_pairs(with_nulls, "id", "block", "text")) == bag([(*ids, n) for ids, n in expected.items()])
 
 
-@pytest.mark.parametrize(("how_many", "min_count"), [(60, 1), (60, 4), (400, 1), (400, 6), (900, 70)])
-def test_itemset_counts_include_the_largest_baskets(how_many, min_count):
+@pytest.mark.parametrize(
+    ("how_many", "min_count", "large_basket"), [(60, 1, 0), (60, 4, 100), (400, 1, 10), (400, 6, 3), (900, 70, 2)]
+)
+def test_itemset_counts_include_any_number_of_large_baskets(how_many, min_count, large_basket):
     chance = random.Random(4)
     baskets = [sorted(chance.sample("abcdefghijkl", chance.choice([1, 2, 3, 4, 6]))) for _ in range(how_many)]
     baskets += [list("abcdefghijklmnop"), list("abcdefghijklmn")]
     counts = Counter(items for basket in baskets for size in (1, 2, 3, 4) for items in combinations(basket, size))
 
     memberships = table("basket int, item string", [(n, item) for n, basket in enumerate(baskets) for item in basket])
-    levels = frequent_itemsets(memberships, min_count, 4)
+    levels = frequent_itemsets(memberships, min_count, 4, large_basket)
     found = [(tuple(items), n) for level in levels for items, n in level.collect()]
     assert bag(found) == bag([(items, n) for items, n in counts.items() if n >= min_count])
 
@@ -80,3 +82,12 @@ def test_more_giant_baskets_than_a_set_needs_are_not_expanded_either(spark):
     memberships = giants.union(couples).union(only_in_giants).toDF("basket", "item")
     pairs = frequent_itemsets(memberships, min_count=3, max_size=2)[1]
     assert bag(pairs.groupBy("basket_count").count()) == bag([(3, 100_000), (20, 1)])
+
+
+def test_hundreds_of_disjoint_giant_baskets_are_not_expanded(spark):
+    memberships = spark.range(400_000).selectExpr("explode(array(-1 - id div 2000, id div 2)) AS basket", "id AS item")
+    before = shuffled_bytes(spark)
+    pairs = frequent_itemsets(memberships, min_count=2, max_size=2)[1]
+    assert bag(pairs.groupBy("basket_count").count()) == bag([(2, 200_000)])
+    # Their 400 million pairs would take gigabytes.
+    assert shuffled_bytes(spark) - before < 200e6

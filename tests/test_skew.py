@@ -3,7 +3,7 @@
 import pytest
 
 from starsmelt.operators.skew import balanced_join, balanced_left_join_sql, hot_keys
-from tests.helpers import bag, largest_partition_share, plan_of, table
+from tests.helpers import bag, largest_partition_share, plan_of, settings, table
 
 
 def skewed(spark, hot_key, rows=30_000):
@@ -59,3 +59,8 @@ def test_a_small_right_side_spares_the_left_a_shuffle(spark):
 def test_other_join_types_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         balanced_join(spark.range(1), spark.range(1), "id", "full")
+
+
+def test_every_hot_key_is_salted_however_many_partitions_there_are(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        assert len(hot_keys(spark.range(3_000_000).selectExpr("id % 300 AS key"), "key")) == 300
