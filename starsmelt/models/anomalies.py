@@ -23,6 +23,8 @@ MIN_LINES = 5
 # Nine in ten normally distributed values lie within this many standard deviations of the centre.
 _NINTH_DECILE = 1.645
 
+_ALL_LINES = "all lines"
+
 
 class _Measure(NamedTuple):
     """A column to judge. ``least_spread`` is for categories in which nearly all lines are alike."""
@@ -55,23 +57,31 @@ def _percentile(level: Column, share: float, weight: Column | int = 1) -> Column
     return F.percentile(F.round(level, 4), share, weight)
 
 
+def _norm_key(product: str) -> Column:
+    """Names whose norms a line is judged by: its product's, or without one those of all lines."""
+    return F.coalesce(F.concat(F.lit("product "), product), F.lit(_ALL_LINES)).alias("norm_key")
+
+
 def _histogram(lines: DataFrame) -> DataFrame:
-    """How often each product has each value of a measure. In each row the other two measures are null."""
+    """How often each product, and all lines together, have each value of a measure. The other two are null."""
     columns = [measure.column for measure in _MEASURES]
-    counts = lines.groupingSets([["sls_prd_key", column] for column in columns], "sls_prd_key", *columns).count()
-    return materialize(counts, "product-histogram")
+    counts = lines.groupingSets([["norm_key", column] for column in columns], "norm_key", *columns).count()
+    counts = materialize(counts, "product-histogram")
+    overall = counts.groupBy(*columns).agg(F.sum("count").alias("count"), F.lit(_ALL_LINES).alias("norm_key"))
+    return counts.where(F.col("norm_key") != _ALL_LINES).unionByName(overall)
 
 
 def _usual_levels(histogram: DataFrame, products: DataFrame) -> DataFrame:
     """Per product, its ``cat_id`` and the usual level of each measure."""
-    medians = histogram.groupBy("sls_prd_key").agg(
+    medians = histogram.groupBy("norm_key").agg(
         (F.sum("count") / len(_MEASURES)).alias("lines"),
         *[_percentile(measure.level(), 0.5, F.col("count")).alias(measure.name) for measure in _MEASURES],
     )
-    versions = products.select("prd_key", "prd_start_dt", "prd_id", "cat_id", "prd_cost")
+    versions = products.dropna(subset="prd_key").select("prd_key", "prd_start_dt", "prd_id", "cat_id", "prd_cost")
     latest = latest_per_key(versions, ["prd_key"], ["prd_start_dt", "prd_id"])
-    catalog = latest.select(F.col("prd_key").alias("sls_prd_key"), "cat_id", F.log("prd_cost").alias("cost"))
-    own = materialize(medians.join(catalog, "sls_prd_key", "left").fillna({"cat_id": ""}), "product-medians")
+    catalog = latest.select(_norm_key("prd_key"), "cat_id", F.log("prd_cost").alias("cost"))
+    category = F.when(F.col("norm_key") == _ALL_LINES, _ALL_LINES).otherwise(F.coalesce("cat_id", F.lit("")))
+    own = materialize(medians.join(catalog, "norm_key", "left").withColumn("cat_id", category), "product-medians")
 
     peers = own.groupBy("cat_id").agg(
         _percentile(F.col("price") - F.col("cost"), 0.5).alias("markup"),
@@ -84,7 +94,7 @@ def _usual_levels(histogram: DataFrame, products: DataFrame) -> DataFrame:
         F.coalesce(F.when(is_rare, F.col(f"peer_{measure.name}")), measure.name).alias(f"usual_{measure.name}")
         for measure in _MEASURES
     ]
-    return materialize(compared.select("sls_prd_key", "cat_id", *usual), "product-levels")
+    return materialize(compared.select("norm_key", "cat_id", *usual), "product-levels")
 
 
 def _norms(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -96,7 +106,7 @@ def _norms(lines: DataFrame, products: DataFrame) -> DataFrame:
         deviation = _percentile(measure.distance(), 0.9, F.col("count")) / _NINTH_DECILE
         return F.greatest(deviation, F.lit(measure.least_spread)).alias(f"spread_{measure.name}")
 
-    spreads = enrich(histogram, usual, "sls_prd_key").groupBy("cat_id").agg(*map(spread, _MEASURES))
+    spreads = enrich(histogram, usual, "norm_key").groupBy("cat_id").agg(*map(spread, _MEASURES))
     shown = F.struct(
         _PRICE.usual_value().alias("usual_price"),
         _QUANTITY.usual_value().alias("usual_quantity"),
@@ -107,12 +117,12 @@ def _norms(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def score_anomalies(accepted: DataFrame, products: DataFrame) -> DataFrame:
-    """Each accepted silver line that names a product, with what is usual for it and an ``anomaly_score``.
+    """Each accepted silver line, with what is usual for it and an ``anomaly_score``.
 
     The score is the largest distance in standard deviations, ``main_reason`` the measure that has it, and
-    ``is_anomaly`` says whether it reaches the threshold.
+    ``is_anomaly`` says whether it reaches the threshold. A line without a product is compared with all lines.
     """
-    lines = accepted.where(F.isnotnull("sls_prd_key")).select(
+    lines = accepted.select(
         "sls_ord_num",
         "sls_prd_key",
         "sls_cust_id",
@@ -126,7 +136,8 @@ def score_anomalies(accepted: DataFrame, products: DataFrame) -> DataFrame:
         score = measure.distance() / F.col(f"spread_{measure.name}")
         return F.struct(score.alias("score"), F.lit(measure.name).alias("measure"))
 
-    scored = enrich(lines, _norms(lines, products), "sls_prd_key")
+    keyed = lines.select("*", _norm_key("sls_prd_key"))
+    scored = enrich(keyed, _norms(keyed, products), "norm_key")
     worst = scored.withColumn("worst", F.greatest(*map(judged, _MEASURES))).select(
         *lines.columns,
         "shown.*",

@@ -8,15 +8,17 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsmelt.functions.codes import UNKNOWN
 
-# The models weigh this many of the most common terms, few enough to solve the regression in one pass.
-VOCABULARY_SIZE = 1024
+# Every term is hashed to one of so many weights, so no vocabulary is gathered and none is cut.
+HASHED_FEATURES = 1 << 18
+# Nearly all of those features never occur, so each gets only a small imaginary count.
+SMOOTHING = 0.001
 RIDGE_PENALTY = 0.01
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -32,8 +34,8 @@ def _examples(products: DataFrame, is_labelled: Column, test_from: date, **trait
     )
 
 
-def _term_vectors() -> CountVectorizer:
-    return CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
+def _term_vectors() -> HashingTF:
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
 
 
 def predict_product_line(products: DataFrame, test_from: date) -> DataFrame:
@@ -68,6 +70,7 @@ def predict_product_cost(products: DataFrame, test_from: date) -> DataFrame:
     if lowest == highest:
         return examples.select(*kept, F.exp(F.lit(lowest)).alias("predicted_cost"))
 
-    model = Pipeline(stages=[_term_vectors(), LinearRegression(solver="normal", regParam=RIDGE_PENALTY)]).fit(train)
+    ridge = LinearRegression(solver="l-bfgs", regParam=RIDGE_PENALTY, tol=1e-4)
+    model = Pipeline(stages=[_term_vectors(), ridge]).fit(train)
     log_cost = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     return model.transform(examples).select(*kept, F.exp(log_cost).alias("predicted_cost"))

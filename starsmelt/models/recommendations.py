@@ -1,8 +1,7 @@
-"""Recommend products from what other buyers bought around the same products.
+"""Recommend products from what other buyers ordered together with the same products.
 
-The model is a set of rules "who buys this also buys that", learned from the products that follow one another
-closely in a buyer's history. Work grows in proportion to the purchases: neither all pairs of a buyer's
-products nor all pairs of buyers and products are ever formed.
+The model is a set of rules "who buys this also buys that", from exact counts of the products that share an order.
+Every line of every order counts, and all pairs of buyers and products are never formed.
 """
 
 from datetime import date
@@ -13,59 +12,37 @@ from pyspark.sql import functions as F
 
 from starsmelt.concurrency import run_together
 from starsmelt.operators.frames import union_all
+from starsmelt.operators.itemsets import frequent_itemsets
 from starsmelt.operators.ordering import running_values, surrogate_keys
-from starsmelt.operators.skew import balanced_join, hot_keys
+from starsmelt.operators.skew import balanced_join
 from starsmelt.scratch import materialize
 
-# A purchase's context is this many new products before and after it.
-CONTEXT = 3
-# A rule needs this many observations, and this share of its product's contexts.
-MIN_OBSERVATIONS = 2
-MIN_CONFIDENCE = 0.015
-# Added to each product's buyers, so that rules of rarely bought products count for less.
-PRIOR_BUYERS = 3
-# Long histories are read in stretches of this many products, each by a task of its own.
-STRETCH = 10_000
+MIN_ORDERS = 2
+MIN_CONFIDENCE = 0.02
+# Added to each product's orders, so that rules of rarely bought products count for less.
+PRIOR_ORDERS = 3
 
 
-def _purchases(sales: DataFrame, cutoff: date) -> DataFrame:
-    """Each buyer's distinct products, numbered by ``step`` in the order in which they were first bought."""
-    lines = sales.select("sls_cust_id", "sls_prd_key", "sls_order_dt").toDF("customer_id", "product", "day").dropna()
-    firsts = lines.where(F.col("day") < cutoff).groupBy("customer_id", "product").agg(F.min("day").alias("day"))
-    # Within a day the order is shuffled, so that products don't become neighbours by the alphabet.
-    order = ["day", F.xxhash64("customer_id", "product"), "product"]
-    return materialize(running_values(firsts, ["customer_id"], order, position="step").drop("day"), "purchases")
+def _purchases(lines: DataFrame) -> DataFrame:
+    """Each buyer's distinct products, numbered by ``step``."""
+    owned = lines.select("customer_id", "product").distinct()
+    return materialize(running_values(owned, ["customer_id"], ["product"], position="step"), "purchases")
 
 
-def _neighbours(purchases: DataFrame) -> DataFrame:
-    """Each ``product`` with each ``other`` that follows it closely. Stretches overlap, so that no pair is lost."""
-    own, previous = F.floor(F.col("step") / STRETCH), F.floor((F.col("step") - CONTEXT) / STRETCH)
-    stretch = Window.partitionBy("customer_id", "stretch").orderBy("step")
-    following = F.array(*[F.lead("product", offset).over(stretch) for offset in range(1, CONTEXT + 1)])
-    return (
-        purchases.withColumn("stretch", F.explode(F.sequence(F.greatest(previous, F.lit(0)), own)))
-        .withColumn("following", following)
-        .where(F.col("stretch") == own)
-        .select("product", F.explode("following").alias("other"))
-        .where(F.isnotnull("other"))
-    )
-
-
-def _rules(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
+def _rules(lines: DataFrame, min_orders: int, min_confidence: float) -> DataFrame:
     """For each ``product``, the products that it suggests as a ``pick``, with a ``score``.
 
     The score is the confidence in billionths: as whole numbers, scores add up alike in any order.
     """
-    together = (
-        _neighbours(purchases)
-        .groupBy(F.least("product", "other").alias("a"), F.greatest("product", "other").alias("b"))
-        .count()
-        .where(F.col("count") >= MIN_OBSERVATIONS)
-        .select(F.stack(F.lit(2), "a", "b", "b", "a").alias("product", "pick"), "count")
-    )
-    confidence = F.col("count") / (2 * CONTEXT * (F.col("buyers") + PRIOR_BUYERS))
-    rules = balanced_join(together, buyers, "product", "inner", salts_of=partial(hot_keys, purchases))
-    rules = rules.where(confidence >= MIN_CONFIDENCE)
+    # A buyer's lines of one day stand in for an order that has no number.
+    order = F.concat_ws(" ", "customer_id", F.coalesce("order", F.col("day").cast("string")))
+    baskets = materialize(lines.select(order, "product").toDF("basket", "item").distinct(), "baskets")
+    singles, pairs = frequent_itemsets(baskets, min_orders, max_size=2)
+    a, b = F.col("items")[0], F.col("items")[1]
+    together = pairs.select(F.stack(F.lit(2), a, b, b, a).alias("product", "pick"), "basket_count")
+    rules = balanced_join(together, singles.select(a, "basket_count").toDF("product", "orders"), "product", "inner")
+    confidence = F.col("basket_count") / (F.col("orders") + PRIOR_ORDERS)
+    rules = rules.where(confidence >= min_confidence)
     return materialize(rules.select("product", "pick", F.floor(confidence * 1e9).alias("score")), "rules")
 
 
@@ -77,17 +54,26 @@ def _best_sellers(purchases: DataFrame, charts: DataFrame, picks: int) -> DataFr
     return balanced_join(offered, charts.select("place", F.col("product").alias("pick")), "place", "inner")
 
 
-def recommend_products(sales: DataFrame, cutoff: date, picks: int = 10) -> DataFrame:
+def recommend_products(
+    sales: DataFrame,
+    cutoff: date,
+    picks: int = 10,
+    min_orders: int = MIN_ORDERS,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
     """For each buyer before ``cutoff``, the best ``picks`` products that they hadn't bought, or all there are.
 
-    Rules come first, by their summed confidence. Best-sellers fill what is left.
+    Rules come first, by their summed confidence. Best-sellers fill what is left. Two products make a rule if they
+    share at least ``min_orders`` orders, and those are at least ``min_confidence`` of the first product's orders.
+    Weaker rules are mostly chance; 1 and 0 keep them all.
     """
-    purchases = _purchases(sales, cutoff)
+    lines = sales.select("sls_cust_id", "sls_prd_key", "sls_order_dt", "sls_ord_num")
+    lines = lines.toDF("customer_id", "product", "day", "order").dropna(subset=["customer_id", "product"])
+    lines = lines.where(F.col("day") < cutoff)
+    learn = [partial(_purchases, lines), partial(_rules, lines, min_orders, min_confidence)]
+    purchases, rules = run_together(sales.sparkSession, learn)
     buyers = purchases.groupBy("product").agg(F.count("*").alias("buyers"))
-    rules, charts = run_together(
-        sales.sparkSession,
-        [lambda: _rules(purchases, buyers), lambda: surrogate_keys(buyers, "place", [F.desc("buyers"), "product"])],
-    )
+    charts = surrogate_keys(buyers, "place", [F.desc("buyers"), "product"])
     offers = [
         balanced_join(purchases, rules, "product", "inner").select("customer_id", "pick", "score"),
         _best_sellers(purchases, charts, picks),

@@ -127,11 +127,12 @@ def test_with_few_candidates_all_are_recommended_and_later_sales_are_unseen():
     )
 
 
-def test_splitting_long_histories_changes_no_recommendation(spark, odd_folder, monkeypatch):
-    lines = clean_sales(spark, odd_folder)
-    whole = bag(recommendations.recommend_products(lines, CUTOFF))
-    monkeypatch.setattr(recommendations, "STRETCH", 4)
-    assert bag(recommendations.recommend_products(lines, CUTOFF)) == whole
+def test_every_companion_in_a_long_order_is_learned():
+    day, kit = CUTOFF - timedelta(days=1), [f"part {number}" for number in range(20)]
+    kits = [(f"K{buyer}", part, buyer, day) for buyer in (1, 2) for part in kit]
+    best_sellers = [(f"B{buyer}", f"hit {buyer % 20}", buyer, day) for buyer in range(100, 200)]
+    picks = recommendations.recommend_products(sales(*kits, *best_sellers, ("A", kit[0], 3, day)), CUTOFF, picks=19)
+    assert {row.product_number for row in picks.where("customer_id = 3").collect()} == set(kit[1:])
 
 
 def test_later_orders_change_no_probability(spark, odd_folder):
@@ -170,6 +171,16 @@ def test_held_out_products_teach_the_models_nothing():
     assert costs == pytest.approx([10] * 3)
 
 
+def test_a_rare_word_decides_among_over_a_thousand_commoner_ones():
+    common = " ".join(f"word{number}" for number in range(1500))
+    kinds = [(f"{common} Gravel", 10, "Road"), (f"{common} Pannier", 1000, "Touring")]
+    products = catalog_of(*[(key, *kinds[key % 2], CUTOFF if key < 2 else None) for key in range(12)])
+    lines = catalog.predict_product_line(products, CUTOFF).orderBy("product_key").take(2)
+    costs = catalog.predict_product_cost(products, CUTOFF).orderBy("product_key").take(2)
+    assert [row.predicted_line for row in lines] == ["Road", "Touring"]
+    assert [row.predicted_cost for row in costs] == pytest.approx([10, 1000], rel=0.1)
+
+
 def test_without_training_rows_nothing_is_predicted():
     products = catalog_of((1, "Peak", 10, "Road", CUTOFF))
     assert catalog.predict_product_line(products, CUTOFF).first().predicted_line is None
@@ -208,9 +219,10 @@ def test_planted_anomalies_are_found_with_their_reason():
     usual = [line("usual", price=95 + n % 11, quantity=1 + n % 2, days=3 + n % 5) for n in range(100)]
     planted = [line("price", price=10), line("quantity", quantity=50), line("shipping", days=60)]
     rare = [line("price", "q", price=2000), line("usual", "r", price=400), line("usual", "unlisted", days=None)]
+    rare += [line("usual", None), line("price", None, price=90_000)]
     versions = [(1, "AB", "p", "", 50), (2, "AB", "q", "", 50), (3, "AB", "r", "", 200)]
     products = table(schemas.SILVER[schemas.PRODUCTS], versions)
     scored = anomalies.score_anomalies(sales(*usual, *planted, *rare), products).collect()
-    assert len(scored) == 106 and all(math.isfinite(row.anomaly_score) for row in scored)
+    assert len(scored) == 108 and all(math.isfinite(row.anomaly_score) for row in scored)
     flagged = [(row.sls_ord_num, row.main_reason) for row in scored if row.is_anomaly]
-    assert bag(flagged) == bag([(reason, reason) for reason in ("price", "price", "quantity", "shipping")])
+    assert bag(flagged) == bag([(reason, reason) for reason in ("price", "price", "price", "quantity", "shipping")])
