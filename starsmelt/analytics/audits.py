@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsmelt.functions.dates import date_from_int
 from starsmelt.functions.faults import any_of, inconsistent_amount
 from starsmelt.functions.money import expected_amount
 from starsmelt.operators.aggregates import key_coverage, reconcile_sources, total, value_counts
@@ -50,29 +51,23 @@ def sales_repairs(raw: DataFrame) -> DataFrame:
 
 
 def sales_by_layer(raw: DataFrame, fact: DataFrame) -> DataFrame:
-    """Monthly rows and amounts in all three layers, which exposes repairs and multiplied lines.
+    """Monthly rows and amounts in all three layers, which exposes repairs and lost or multiplied lines.
 
-    Cleaning keeps every line, so one scan serves both bronze and silver.
+    Each layer is counted on its own rows; of the raw ones, only the order date is parsed.
     """
-    before_gold = silver_sales(raw.withColumn("bronze_amount", F.col("sls_sales"))).select(
-        F.col("sls_order_dt").alias("order_date"),
-        F.lit(False).alias("in_gold"),
-        "bronze_amount",
-        F.col("sls_sales").alias("silver_amount"),
-    )
+    bronze = raw.select(date_from_int(F.col("sls_order_dt")), "sls_sales").toDF("order_date", "bronze_amount")
+    silver = silver_sales(raw).select("sls_order_dt", "sls_sales").toDF("order_date", "silver_amount")
     gold = fact.select(
         "order_date",
-        F.lit(True).alias("in_gold"),
         F.col("sales_amount").alias("gold_amount"),
         F.when(F.isnull("product_key") | F.isnull("customer_key"), F.col("sales_amount")).alias("unlinked_amount"),
     )
+    layers = {"bronze": bronze, "silver": silver, "gold": gold}
     return (
-        union_all([before_gold, gold])
+        union_all(labelled(rows, layer=layer) for layer, rows in layers.items())
         .groupBy(F.trunc("order_date", "month").alias("order_month"))
         .agg(
-            F.count_if(~F.col("in_gold")).alias("bronze_rows"),
-            F.count_if(~F.col("in_gold")).alias("silver_rows"),
-            F.count_if("in_gold").alias("gold_rows"),
+            *[F.count_if(F.col("layer") == layer).alias(f"{layer}_rows") for layer in layers],
             total("bronze_amount").cast(_MONEY_TOTAL).alias("bronze_amount"),
             *[total(amount).alias(amount) for amount in ("silver_amount", "gold_amount", "unlinked_amount")],
         )
