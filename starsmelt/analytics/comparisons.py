@@ -65,3 +65,10 @@ def sales_merge_effects(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         total(F.col("removed") * F.col("sls_sales")).alias("amount_removed"),
         total(F.col("added") * F.col("sls_sales")).alias("amount_added"),
     )
+
+
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each distinct row whose ``copies_before`` and ``copies_after`` differ, from one aggregation and no join."""
+    both = before.withColumn("_is_new", F.lit(False)).unionByName(after.withColumn("_is_new", F.lit(True)))
+    counts = F.count_if(~F.col("_is_new")).alias("copies_before"), F.count_if("_is_new").alias("copies_after")
+    return both.groupBy(*before.columns).agg(*counts).where(F.col("copies_before") != F.col("copies_after"))

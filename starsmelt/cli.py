@@ -13,17 +13,19 @@ from starsmelt.jobs.listing import all_jobs
 from starsmelt.operators.frames import labelled
 from starsmelt.plans.bronze import extracts_in, schema_of
 from starsmelt.plans.merges import apply_delivery
+from starsmelt.plans.reconciliation import load_and_reconcile
 from starsmelt.plans.refresh import refresh_warehouse
 from starsmelt.plans.resume import load_progress, resume_load
 from starsmelt.plans.silver import RULE_SETS
 from starsmelt.plans.views import publish_gold_views
 from starsmelt.session import WITH_METASTORE, build_session
 from starsmelt.sources.archive import archive_files, malformed_lines
+from starsmelt.sources.compaction import TARGET_FILE_BYTES, compact_table
 from starsmelt.sources.delimited import CSV, TSV
 from starsmelt.sources.folder import parquet_folder
 from starsmelt.sources.load_log import LoadFailed
 from starsmelt.sources.retention import replaced_folders
-from starsmelt.sources.tables import row_counts, table_row_counts
+from starsmelt.sources.tables import inventory, row_counts, table_row_counts
 from starsmelt.sources.warehouse import Warehouse
 
 DIALECTS = {"csv": CSV, "csv-iso-dates": CSV._replace(integer_sales_dates=False), "tsv": TSV}
@@ -51,6 +53,11 @@ def quarantine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return _warehouse(spark, options).full_refresh(layout.REJECTED_LINES, faulty)
 
 
+def reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store the extracts' rows with their files, and show what became of each file's lines."""
+    return load_and_reconcile(_warehouse(spark, options), extracts_in(options.extracts), DIALECTS[options.dialect])
+
+
 def resume(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Build silver and gold from bronze, skipping the tables that this load has finished before."""
     warehouse = _warehouse(spark, options)
@@ -72,6 +79,19 @@ def views(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return row_counts({view: spark.table(name) for view, name in names.items()})
 
 
+def tables(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the stored tables with their columns, rows and nulls."""
+    return inventory(_warehouse(spark, options), layout.LAYERS)
+
+
+def compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge a table's small files, and show the files that it then has."""
+    warehouse = _warehouse(spark, options)
+    table = warehouse.find(options.layer, options.table)
+    compact_table(warehouse, table, options.file_bytes)
+    return warehouse.read_stored(table).select("_metadata.file_path", "_metadata.file_size").distinct()
+
+
 def replaced(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """List the folders that no table reads any more. Nothing is deleted."""
     return replaced_folders(_warehouse(spark, options), timedelta(days=options.days))
@@ -79,6 +99,8 @@ def replaced(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a Spark SQL query, for example on gold.fact_sales or audit.load_log."""
+    if options.root:
+        _warehouse(spark, options).reopen()
     return spark.sql(options.query)
 
 
@@ -107,7 +129,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     refreshing, screening, resuming, merging = map(add_for_warehouse, (refresh, quarantine, resume, merge))
-    for subparser in (refreshing, screening):
+    for subparser in (refreshing, screening, add_for_warehouse(reconcile)):
         subparser.add_argument("extracts", help="a folder with files or subfolders named after the six tables")
         subparser.add_argument("--dialect", choices=DIALECTS, default="csv", help="how the files are written")
     for subparser in (refreshing, resuming, merging):
@@ -120,8 +142,16 @@ def _parser() -> argparse.ArgumentParser:
     merging.add_argument("delivery", help="names the delivery; each name is merged once")
     add_for_warehouse(views).add_argument("--layer", default="live", help="the database for the views")
     add_for_warehouse(replaced).add_argument("--days", type=float, default=7, help="leave out younger folders")
-
-    add(sql).add_argument("query", help="the query's text")
+    add_for_warehouse(tables)
+    compacting = add_for_warehouse(compact)
+    compacting.add_argument("layer", help="the table's layer")
+    compacting.add_argument("table", help="the table's name")
+    compacting.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="the size to aim at")
+
+    querying = add(sql)
+    querying.add_argument("query", help="the query's text")
+    querying.add_argument("--root", help="the folder of a warehouse whose tables the query uses")
+    querying.add_argument("--prefix", default="", help="put this before the name of each layer's database")
     jobs = add(job).add_subparsers(dest="name", required=True, metavar="NAME")
     for name, function in all_jobs().items():
         named = jobs.add_parser(name, help=function.__doc__.partition("\n")[0], description=function.__doc__)
@@ -135,7 +165,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(options.local, WITH_METASTORE if options.metastore else None)
     try:
         result = options.command(spark, options)
-    except (AnalysisException, LoadFailed) as error:
+    except (AnalysisException, LoadFailed, LookupError) as error:
         raise SystemExit(f"starsmelt: {str(error).splitlines()[0]}") from error
     if options.output:
         result.write.parquet(options.output)

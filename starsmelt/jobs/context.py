@@ -18,9 +18,18 @@ LOAD_TIME = datetime(2025, 1, 1)
 DELTA_LOAD_TIME = datetime(2025, 4, 1)
 
 
+def _new_prefix() -> str:
+    return f"job_{uuid.uuid4().hex[:12]}_"
+
+
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in the session's shared checkpoint folder, with database names of its own."""
-    return Warehouse(spark, scratch_path(spark, "warehouse"), prefix=f"job_{uuid.uuid4().hex[:12]}_")
+    return Warehouse(spark, scratch_path(spark, "warehouse"), _new_prefix())
+
+
+def in_new_session(warehouse: Warehouse) -> Warehouse:
+    """The warehouse as another process without a metastore finds it: all files, but none of the table names."""
+    return Warehouse(warehouse.spark, warehouse.root, _new_prefix())
 
 
 def raw_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -18,14 +18,15 @@ from starsmelt.jobs.context import (
 from starsmelt.operators.frames import union_all
 from starsmelt.operators.joins import enrich, flag_matches
 from starsmelt.operators.ordering import surrogate_keys
-from starsmelt.plans import holding, merges
+from starsmelt.plans import gold, holding, merges
 from starsmelt.plans.key_map import extend_key_map
 from starsmelt.plans.silver import as_stored, load_silver, silver_sales
+from starsmelt.scratch import materialize
 from starsmelt.sources.folder import parquet_folder
 from starsmelt.sources.load_log import LoadRun, require_success
 from starsmelt.sources.warehouse import Warehouse
 
-DELIVERY = "2025-Q1"
+YEAR_END, DELIVERY = "2024", "2025-Q1"
 
 
 def _warehouse_with(spark: SparkSession, folder: str, table: str) -> Warehouse:
@@ -92,7 +93,7 @@ def release_held_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Hold back sales of unknown customers or products, then release those that the delivery completes."""
     source, warehouse = parquet_folder(spark, folder), new_warehouse(spark)
     sales = clean_sales(spark, folder)
-    holding.hold_unmatched_sales(warehouse, sales, source(schemas.CUSTOMERS), source(schemas.PRODUCTS))
+    holding.hold_unmatched_sales(warehouse, sales, source(schemas.CUSTOMERS), source(schemas.PRODUCTS), YEAR_END)
     holding.release_held_sales(warehouse, source(schemas.CUSTOMER_DELTA), source(schemas.PRODUCT_DELTA), DELIVERY)
     ever_held = union_all(
         warehouse.read(table).withColumn("released", F.lit(table == layout.RELEASED_SALES))
@@ -101,13 +102,27 @@ def release_held_sales(spark: SparkSession, folder: str) -> DataFrame:
     return ever_held.drop("sls_ship_dt", "sls_due_dt", "sls_quantity", "sls_price", layout.DELIVERY)
 
 
-def apply_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge all three delta tables into a loaded warehouse and publish the star again; returns the sales fact."""
+def _loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     source, warehouse = parquet_folder(spark, folder), new_warehouse(spark)
     warehouse.full_refresh(layout.BRONZE[schemas.PRODUCTS], source(schemas.PRODUCTS))
     with LoadRun(warehouse) as run:
         require_success(load_silver(run, source, TODAY, LOAD_TIME))
-    return merges.apply_delivery(warehouse, source, DELIVERY, DELTA_LOAD_TIME).sales
+    return warehouse
+
+
+def apply_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all three delta tables into a loaded warehouse and publish the star again; returns the sales fact."""
+    warehouse = _loaded_warehouse(spark, folder)
+    return merges.apply_delivery(warehouse, parquet_folder(spark, folder), DELIVERY, DELTA_LOAD_TIME).sales
+
+
+def star_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales rows that the delivery adds to, removes from or restates in the star, whatever their keys."""
+    warehouse = _loaded_warehouse(spark, folder)
+    with LoadRun(warehouse) as run:
+        before = materialize(gold.load_gold(run, warehouse.layer(layout.SILVER)).described_sales(), "old-star")
+    after = merges.apply_delivery(warehouse, parquet_folder(spark, folder), DELIVERY, DELTA_LOAD_TIME).described_sales()
+    return warehouse.full_refresh(layout.STAR_CHANGES, comparisons.changed_rows(before, after))
 
 
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:

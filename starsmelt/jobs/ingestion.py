@@ -3,18 +3,18 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsmelt import layout, schemas
 from starsmelt.jobs.context import LOAD_TIME, TODAY, new_warehouse, raw_table
 from starsmelt.plans import bronze, gold, refresh, silver
+from starsmelt.plans.reconciliation import load_and_reconcile
 from starsmelt.scratch import scratch_path
-from starsmelt.sources.archive import malformed_lines, restore_extracts
-from starsmelt.sources.delimited import CSV, TSV, ingest_csv, ingest_tsv
+from starsmelt.sources.archive import FILE_TAG, malformed_lines, restore_extracts, tag_of_restored
+from starsmelt.sources.delimited import CSV, FILE, TSV, ingest_csv, ingest_tsv
 from starsmelt.sources.load_log import LoadRun, require_success
 from starsmelt.sources.tables import create_table
 
-RESTORED_CSV, RESTORED_TSV = CSV._replace(header=False), TSV._replace(header=False)
-
 
 def _restored(spark: SparkSession, folder: str, archive: str, extracts: Iterable[str]) -> dict[str, str]:
     return restore_extracts(raw_table(spark, folder, archive), extracts, scratch_path(spark, "extracts"))
@@ -23,7 +23,7 @@ def _restored(spark: SparkSession, folder: str, archive: str, extracts: Iterable
 def _ingest(spark: SparkSession, folder: str, archive: str, table: str) -> DataFrame:
     read = ingest_tsv if archive == schemas.TSV_ARCHIVE else ingest_csv
     files, schema = _restored(spark, folder, archive, [table])[table], schemas.BRONZE[table]
-    return create_table(new_warehouse(spark), layout.BRONZE[table], read(spark, files, schema, header=False), schema)
+    return create_table(new_warehouse(spark), layout.BRONZE[table], read(spark, files, schema), schema)
 
 
 def ingest_customers_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,16 +51,32 @@ def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Load all six extracts, purge undated customers, and report what was logged and stored."""
     extracts = _restored(spark, folder, schemas.CSV_ARCHIVE, schemas.BRONZE)
     with LoadRun(new_warehouse(spark)) as run:
-        load = bronze.load_bronze(run, extracts, RESTORED_CSV)
+        load = bronze.load_bronze(run, extracts, CSV)
     return bronze.bronze_summary(run.warehouse, load)
 
 
+def reconcile_extract_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the extract files with their headers, and account for every line of every file."""
+    archive = raw_table(spark, folder, schemas.CSV_ARCHIVE)
+    parts = load_and_reconcile(new_warehouse(spark), _restored(spark, folder, schemas.CSV_ARCHIVE, schemas.BRONZE))
+    names = archive.select("file_name").distinct()
+    return (
+        parts.join(names, tag_of_restored(FILE) == F.expr(FILE_TAG))
+        .groupBy("extract_name", "file_name")
+        .agg(
+            F.max("header_line").alias("header_line"),
+            (F.sum(F.col("line_count") - 1) + 1).alias("line_count"),
+            *[F.sum(count).alias(count) for count in ("empty_lines", "repeated_headers", "rows_loaded", "bad_lines")],
+        )
+    )
+
+
 def dim_products_from_tsv(spark: SparkSession, folder: str) -> DataFrame:
     """Take the two tab-separated extracts through all three layers to the product dimension."""
     extracts = _restored(spark, folder, schemas.TSV_ARCHIVE, [schemas.PRODUCTS, schemas.CATEGORIES])
     warehouse = new_warehouse(spark)
     with LoadRun(warehouse) as run:
-        require_success(bronze.load_bronze(run, extracts, RESTORED_TSV).outcomes)
+        require_success(bronze.load_bronze(run, extracts, TSV).outcomes)
         require_success(silver.load_silver(run, warehouse.layer(layout.BRONZE), TODAY, LOAD_TIME, tables=extracts))
         with run.attempt(layout.DIM_PRODUCTS) as attempt:
             attempt.stage(layout.DIM_PRODUCTS, gold.product_dimension(warehouse.layer(layout.SILVER)))
@@ -70,4 +86,4 @@ def dim_products_from_tsv(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild bronze, silver, gold and the quality reports from the six extracts; returns the sales fact."""
     extracts = _restored(spark, folder, schemas.CSV_ARCHIVE, schemas.BRONZE)
-    return refresh.refresh_warehouse(new_warehouse(spark), extracts, RESTORED_CSV, TODAY, LOAD_TIME).sales
+    return refresh.refresh_warehouse(new_warehouse(spark), extracts, CSV, TODAY, LOAD_TIME).sales

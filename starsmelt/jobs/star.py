@@ -8,9 +8,12 @@ from starsmelt.jobs.context import DELTA_LOAD_TIME, LOAD_TIME, TODAY, new_wareho
 from starsmelt.operators.aggregates import total
 from starsmelt.operators.frames import labelled, union_all
 from starsmelt.plans import gold, silver, views
+from starsmelt.plans.merges import merge_customers
+from starsmelt.plans.refresh import refresh_from_tables
 from starsmelt.scratch import materialize
 from starsmelt.sources.folder import parquet_folder
 from starsmelt.sources.load_log import LoadRun, require_success
+from starsmelt.sources.warehouse import Warehouse
 
 
 def _publish_dimension(
@@ -62,10 +65,26 @@ def fact_sales_trim_only(spark: SparkSession, folder: str) -> DataFrame:
 def load_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the three tables together, and read sales back with customer and product attributes."""
     with LoadRun(new_warehouse(spark)) as run:
-        star = gold.load_gold(run, silver_layer(spark, folder))
-    customer, product = ["customer_id", "country", "gender"], ["product_number", "category", "product_line"]
-    lines = star.sales_with(customer, product)
-    return lines.select("order_number", "order_date", *customer, *product, "sales_amount", "quantity")
+        return gold.load_gold(run, silver_layer(spark, folder)).described_sales()
+
+
+def load_star_all_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Run all layers on the sales with text dates, keeping every dated customer record, and read the star back."""
+    source = parquet_folder(spark, folder)
+
+    def raw(name: str) -> DataFrame:
+        return source(schemas.SALES_DELTA if name == schemas.SALES else name)
+
+    star = refresh_from_tables(new_warehouse(spark), raw, TODAY, DELTA_LOAD_TIME, silver.KEEP_ALL)
+    customer = ["customer_id", "marital_status", "birthdate", "create_date"]
+    order_number, product_key, _, *measures = gold.FACT_COLUMNS.values()
+    return star.sales_with(customer).select(order_number, product_key, *customer, *measures)
+
+
+def _warehouse_with_views(spark: SparkSession, folder: str) -> tuple[Warehouse, dict[str, str]]:
+    with LoadRun(new_warehouse(spark)) as run:
+        require_success(silver.load_silver(run, parquet_folder(spark, folder), TODAY, LOAD_TIME))
+    return run.warehouse, views.publish_gold_views(run.warehouse)
 
 
 def _view_totals(spark: SparkSession, names: dict[str, str], stage: str) -> DataFrame:
@@ -81,11 +100,17 @@ def _view_totals(spark: SparkSession, names: dict[str, str], stage: str) -> Data
 
 def publish_gold_views(spark: SparkSession, folder: str) -> DataFrame:
     """Define the star as views over silver, and show their totals before and after more sales are appended."""
-    source, warehouse = parquet_folder(spark, folder), new_warehouse(spark)
-    with LoadRun(warehouse) as run:
-        require_success(silver.load_silver(run, source, TODAY, LOAD_TIME))
-    names = views.publish_gold_views(warehouse)
+    source, (warehouse, names) = parquet_folder(spark, folder), _warehouse_with_views(spark, folder)
     before = _view_totals(spark, names, "before")
     delivery = silver.as_stored(schemas.SALES, silver.silver_sales(source(schemas.SALES_DELTA)), DELTA_LOAD_TIME)
     warehouse.append_rows(layout.SILVER[schemas.SALES], delivery)
     return before.unionByName(_view_totals(spark, names, "after"))
+
+
+def check_gold_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Shift the views' keys by merging new customers, check the views, and list the sales that miss a dimension."""
+    warehouse, names = _warehouse_with_views(spark, folder)
+    merge_customers(warehouse, parquet_folder(spark, folder)(schemas.CUSTOMER_DELTA), DELTA_LOAD_TIME)
+    views.audit_views(warehouse, names)
+    keys = ["customer_key", "product_key", "customer_id", "product_number"]
+    return warehouse.read(layout.UNLINKED_SALES).select("order_number", "order_date", "sales_amount", *keys)

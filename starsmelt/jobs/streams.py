@@ -1,26 +1,32 @@
-"""Jobs that replay source tables through the streams, with restarts, and return the tables that result."""
+"""Jobs that replay source tables through the streams, and return the tables that result.
 
+After each delivery the stream is restarted in a session that knows nothing but the warehouse's folder.
+"""
+
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from starsmelt import layout, schemas
 from starsmelt.concurrency import run_together
-from starsmelt.jobs.context import new_warehouse, raw_table, silver_layer
-from starsmelt.jobs.ingestion import RESTORED_CSV
+from starsmelt.jobs.context import in_new_session, new_warehouse, raw_table, silver_layer
 from starsmelt.plans import gold
-from starsmelt.sources.archive import data_lines
-from starsmelt.sources.delimited import LINE
 from starsmelt.sources.folder import parquet_folder
+from starsmelt.sources.warehouse import Warehouse
 from starsmelt.streaming import customers, sales
-from starsmelt.streaming.replay import replay_files, replay_table
+from starsmelt.streaming.replay import replay_extract, replay_table
+
+
+def _replay(rows: DataFrame, consume: Callable[[Warehouse, DataFrame], DataStreamWriter], warehouse: Warehouse) -> None:
+    replay_table(rows, lambda stream: consume(in_new_session(warehouse), stream))
 
 
 def stream_sales_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load sales extract files as they arrive, through bronze into silver."""
-    warehouse = new_warehouse(spark)
-    lines = data_lines(raw_table(spark, folder, schemas.CSV_ARCHIVE), [schemas.SALES]).select(LINE)
-    replay_files(lines, "text", partial(sales.load_sales_files, warehouse, dialect=RESTORED_CSV))
+    warehouse, archive = new_warehouse(spark), raw_table(spark, folder, schemas.CSV_ARCHIVE)
+    replay_extract(archive, schemas.SALES, lambda inbox: sales.load_sales_files(in_new_session(warehouse), inbox))
     return warehouse.read(layout.STREAMED_SALES).drop(schemas.LOAD_TIME)
 
 
@@ -32,7 +38,7 @@ def stream_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
         warehouse.full_refresh(dimension, gold.DIMENSIONS[dimension](silver))
 
     run_together(spark, [partial(publish, dimension) for dimension in gold.DIMENSIONS])
-    replay_table(raw_table(spark, folder, schemas.SALES_DELTA), partial(sales.load_fact_sales, warehouse))
+    _replay(raw_table(spark, folder, schemas.SALES_DELTA), sales.load_fact_sales, warehouse)
     return warehouse.read(layout.STREAMED_FACT)
 
 
@@ -40,26 +46,26 @@ def stream_latest_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the customer table current from both deliveries' records, arriving out of order."""
     warehouse, source = new_warehouse(spark), parquet_folder(spark, folder)
     records = source(schemas.CUSTOMERS).unionByName(source(schemas.CUSTOMER_DELTA))
-    replay_table(records, partial(customers.keep_latest_customers, warehouse))
+    _replay(records, customers.keep_latest_customers, warehouse)
     return warehouse.read(layout.CURRENT_CUSTOMERS)
 
 
 def stream_dedupe_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Drop the sales lines that the source delivers more than once, however far apart."""
     warehouse = new_warehouse(spark)
-    replay_table(raw_table(spark, folder, schemas.SALES), partial(sales.dedupe_sales, warehouse))
+    _replay(raw_table(spark, folder, schemas.SALES), sales.dedupe_sales, warehouse)
     return warehouse.read(layout.DISTINCT_SALES)
 
 
 def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Keep daily totals per product, correcting past days when lines come late."""
     warehouse = new_warehouse(spark)
-    replay_table(raw_table(spark, folder, schemas.SALES), partial(sales.keep_daily_sales, warehouse))
+    _replay(raw_table(spark, folder, schemas.SALES), sales.keep_daily_sales, warehouse)
     return warehouse.read(layout.DAILY_SALES)
 
 
 def stream_sales_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Check sales lines as they arrive, quarantine the failing ones, and count verdicts per month."""
     warehouse = new_warehouse(spark)
-    replay_table(raw_table(spark, folder, schemas.SALES), partial(sales.screen_sales, warehouse))
+    _replay(raw_table(spark, folder, schemas.SALES), sales.screen_sales, warehouse)
     return sales.verdict_counts(warehouse)

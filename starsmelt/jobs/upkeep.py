@@ -9,12 +9,25 @@ from pyspark.sql.types import IntegerType
 
 from starsmelt import layout, schemas
 from starsmelt.concurrency import run_together
-from starsmelt.jobs.context import LOAD_TIME, TODAY, new_warehouse, raw_table
-from starsmelt.plans import bronze
+from starsmelt.jobs.context import (
+    DELTA_LOAD_TIME,
+    LOAD_TIME,
+    TODAY,
+    clean_sales,
+    in_new_session,
+    new_warehouse,
+    raw_table,
+    store_silver,
+)
+from starsmelt.operators.aggregates import total
+from starsmelt.operators.frames import labelled
+from starsmelt.plans import bronze, gold, silver
 from starsmelt.plans.resume import LoadStopped, load_progress, resume_load
+from starsmelt.scratch import materialize
+from starsmelt.sources.compaction import compact_table
 from starsmelt.sources.folder import parquet_folder
-from starsmelt.sources.load_log import LoadRun, logged_load, read_log
-from starsmelt.sources.tables import retype_table, update_rows
+from starsmelt.sources.load_log import LoadRun, logged_load, read_log, require_success
+from starsmelt.sources.tables import inventory, retype_table, update_rows
 from starsmelt.sources.warehouse import Warehouse
 
 # Country values that are corrected in place, compared exactly.
@@ -62,11 +75,53 @@ def logged_delta_loads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop a load inside its sales step, restart it twice, and report which run finished each table."""
+    """Stop a load inside its sales step, restart it in two new sessions, and report which run finished each table."""
     warehouse, load_id = new_warehouse(spark), TODAY.isoformat()
-    start = partial(resume_load, warehouse, parquet_folder(spark, folder), load_id, TODAY, LOAD_TIME)
+    load = (parquet_folder(spark, folder), load_id, TODAY, LOAD_TIME)
     with suppress(LoadStopped):
-        start(must_stop=lambda step: step == "silver_sales")
-    start()
-    start()
+        resume_load(in_new_session(warehouse), *load, must_stop=lambda step: step == "silver_sales")
+    resume_load(in_new_session(warehouse), *load)
+    resume_load(warehouse, *load)
     return load_progress(warehouse, load_id)
+
+
+def _later_sales(spark: SparkSession, folder: str) -> DataFrame:
+    cleaned = silver.silver_sales(raw_table(spark, folder, schemas.SALES_DELTA))
+    return silver.as_stored(schemas.SALES, cleaned, DELTA_LOAD_TIME)
+
+
+def reopen_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Build each layer in a session of its own, and list all tables as a fourth session finds them."""
+    source, first = parquet_folder(spark, folder), new_warehouse(spark)
+    run_together(spark, [partial(first.full_refresh, table, source(name)) for name, table in layout.BRONZE.items()])
+    with LoadRun(in_new_session(first)) as run:
+        require_success(silver.load_silver(run, run.warehouse.layer(layout.BRONZE), TODAY, LOAD_TIME))
+    with LoadRun(in_new_session(first)) as run:
+        run.warehouse.require(*layout.SILVER.values())
+        run.warehouse.append_rows(layout.SILVER[schemas.SALES], _later_sales(spark, folder))
+        gold.load_gold(run, run.warehouse.layer(layout.SILVER))
+    last = in_new_session(first)
+    last.require(*layout.BRONZE.values(), *layout.SILVER.values(), *gold.DIMENSIONS, layout.FACT_SALES)
+    return inventory(last, ["bronze", "silver", "gold"])
+
+
+def compact_sales_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the later sales in small batches, compact the table, and show its months and files before and after."""
+    warehouse, table, batches = new_warehouse(spark), layout.SILVER[schemas.SALES], 4
+    store_silver(warehouse, schemas.SALES, clean_sales(spark, folder))
+    delivery = materialize(_later_sales(spark, folder), "delivered-sales")
+    for batch in range(batches):
+        warehouse.append_rows(table, delivery.where(F.pmod(F.xxhash64("sls_ord_num"), batches) == batch))
+
+    def months(stage: str) -> DataFrame:
+        lines = warehouse.read(table)
+        totals = lines.groupBy(F.trunc("sls_order_dt", "month").alias("order_month")).agg(
+            F.count("*").alias("line_count"),
+            total("sls_sales").alias("sales_total"),
+            F.lit(len(lines.inputFiles())).cast("bigint").alias("table_files"),
+        )
+        return labelled(totals, stage=stage)
+
+    before = materialize(months("before"), "months")
+    compact_table(warehouse, table)
+    return before.unionByName(months("after"))

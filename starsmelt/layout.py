@@ -47,16 +47,13 @@ def by_raw_quarter(number: str) -> Partitioning:
     return Partitioning("dwh_quarter", f"IF({number} BETWEEN 19000101 AND 20991231, {quarter}, 0)")
 
 
-def by_hash(key: str, buckets: int) -> Partitioning:
-    """Even buckets of a key column."""
-    return Partitioning("dwh_bucket", f"pmod(xxhash64({key}), {buckets})")
-
-
 # A delivery or a stream's batch has a partition to itself, so that writing it again can't double its rows.
 BY_DELIVERY = Partitioning(DELIVERY)
 BY_BATCH = Partitioning(BATCH, f"bigint({BATCH})")
 
 BRONZE = {name: Table("bronze", name) for name in schemas.BRONZE}
+# Bronze rows with the file that each came from.
+TRACED = {name: Table("audit", f"{name}_traced") for name in schemas.BRONZE}
 
 # Deliveries are quarterly and mostly touch recent orders, so a merge rewrites only a few partitions of sales.
 SILVER = {
@@ -80,6 +77,10 @@ LOAD_LOG = Table("audit", "load_log")
 FINISHED_STEPS = Table("audit", "finished_steps")
 SILVER_QUALITY = Table("audit", "silver_quality")
 GOLD_QUALITY = Table("audit", "gold_quality")
+VIEW_QUALITY = Table("audit", "view_quality")
+UNLINKED_SALES = Table("audit", "unlinked_sales")
+FILE_ACCOUNTS = Table("audit", "file_accounts")
+STAR_CHANGES = Table("audit", "star_changes")
 
 # Each of these tables is written by one stream and by nothing else.
 STREAMED_RAW_SALES = Table("bronze", "crm_sales_streamed", BY_BATCH)
@@ -89,5 +90,11 @@ DISTINCT_SALES = Table("bronze", "crm_sales_distinct", by_raw_quarter("sls_order
 ACCEPTED_SALES = Table("silver", "crm_sales_accepted", BY_BATCH)
 QUARANTINED_SALES = Table("reject", "crm_sales_quarantined", BY_BATCH)
 SALES_VERDICTS = Table("audit", "sales_verdicts", BY_BATCH)
-DAILY_SALES = Table("gold", "report_daily_sales", by_quarter("order_date"))
-CURRENT_CUSTOMERS = Table("silver", "crm_cust_current", by_hash("cst_id", 8))
+# These are views of each key's latest row, over tables of the changes that each batch brought.
+DAILY_SALES = Table("gold", "report_daily_sales")
+CURRENT_CUSTOMERS = Table("silver", "crm_cust_current")
+
+
+def changes_of(view: Table) -> Table:
+    """The table behind a view that a stream keeps current."""
+    return Table(view.layer, f"{view.name}_changes", BY_BATCH)

@@ -106,24 +106,32 @@ def running_values(
 
 
 def surrogate_keys_sql(
-    query: str, columns: Sequence[str], name: str, order_by: Sequence[str], slices: int = 4096
+    query: str,
+    columns: Sequence[str],
+    name: str,
+    order_by: Sequence[str],
+    slices: int,
+    leading: int = 1,
+    sampled: str | None = None,
 ) -> str:
     """``surrogate_keys`` as the text of one query, for views, which can store nothing on the way.
 
-    The slice boundaries are the distinct sort keys with the smallest hashes. That is a uniform sample which
-    comes out the same every time, so a retried task can't move a row. Identical rows share a slice.
-    For a reader that doesn't select the key, Spark leaves all of this out.
+    Rows are sliced by the ``leading`` columns of the order alone, so rows that agree on those share a slice. The
+    boundaries are their distinct values with the smallest hashes in the query ``sampled``, which can be a cheaper one
+    with about the same values. That is a uniform sample which comes out the same every time, so a retried task
+    can't move a row. For a reader that doesn't select the key, Spark leaves all of this out.
     """
     steps = ", ".join(str(2**power) for power in reversed(range((slices - 1).bit_length())))
+    lead = f"struct({', '.join(order_by[:leading])}) AS lead"
     return f"""
-        WITH members AS (SELECT struct({", ".join(order_by)}) AS sort_key, * FROM ({query})),
-        sampled AS (
-            SELECT sort_key FROM members GROUP BY sort_key ORDER BY xxhash64(sort_key), sort_key LIMIT {slices - 1}
+        WITH sampled AS (
+            SELECT lead FROM (SELECT DISTINCT {lead} FROM ({sampled or query}))
+            ORDER BY xxhash64(lead), lead LIMIT {slices - 1}
         ),
-        bounded AS (SELECT *, (SELECT sort_array(collect_list(sort_key)) FROM sampled) AS bounds FROM members),
+        bounded AS (SELECT *, {lead}, (SELECT sort_array(collect_list(lead)) FROM sampled) AS bounds FROM ({query})),
         sliced AS (
             SELECT *, reduce(
-                array({steps}), 0, (found, step) -> IF(get(bounds, found + step - 1) <= sort_key, found + step, found)
+                array({steps}), 0, (found, step) -> IF(get(bounds, found + step - 1) <= lead, found + step, found)
             ) AS slice
             FROM bounded
         ),
@@ -131,5 +139,6 @@ def surrogate_keys_sql(
             SELECT slice, sum(count(*)) OVER (ORDER BY slice) - count(*) AS rows_before FROM sliced GROUP BY slice
         )
         SELECT /*+ BROADCAST(offsets) */
-            rows_before + row_number() OVER (PARTITION BY slice ORDER BY sort_key) AS {name}, {", ".join(columns)}
+            rows_before + row_number() OVER (PARTITION BY slice ORDER BY {", ".join(order_by)}) AS {name},
+            {", ".join(columns)}
         FROM sliced LEFT JOIN offsets USING (slice)"""

@@ -1,10 +1,10 @@
 """The bronze layer: a typed, uncleaned copy of each extract."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +12,7 @@ from starsmelt import layout, schemas
 from starsmelt.concurrency import run_together
 from starsmelt.operators.frames import literal_rows
 from starsmelt.sources.delimited import CSV, Dialect, read_extract
+from starsmelt.sources.folder import Tables
 from starsmelt.sources.load_log import SUCCESS, LoadRun, LogEntry, logged_load
 from starsmelt.sources.tables import delete_rows, table_row_counts
 from starsmelt.sources.warehouse import Warehouse
@@ -49,22 +50,31 @@ def purge_undated_customers(warehouse: Warehouse) -> int:
     return delete_rows(warehouse, layout.BRONZE[schemas.CUSTOMERS], F.isnull("cst_create_date"))
 
 
-def load_bronze(run: LoadRun, extracts: Mapping[str, str], dialect: Dialect = CSV) -> BronzeLoad:
-    """Replace the bronze table of each extract from its files, then purge undated customers.
+def extract_tables(spark: SparkSession, extracts: Mapping[str, str], dialect: Dialect = CSV) -> Tables:
+    """The typed rows of each extract. ``extracts`` gives a file, folder or glob pattern per table."""
+    return lambda name: read_extract(spark, extracts[name], schema_of(name, dialect), dialect)
+
+
+def store_bronze(run: LoadRun, raw: Tables, tables: Collection[str] = tuple(schemas.BRONZE)) -> BronzeLoad:
+    """Replace the bronze tables by raw rows, then purge undated customers.
 
-    ``extracts`` gives a file, folder or glob pattern per table. The tables load side by side and without a
-    shuffle. One that fails keeps its old content and doesn't stop the others.
+    The tables load side by side and without a shuffle. One that fails keeps its old content and doesn't stop the
+    others.
     """
-    spark, rows_purged = run.warehouse.spark, dict.fromkeys(extracts, 0)
+    rows_purged = dict.fromkeys(tables, 0)
 
     def load(name: str) -> LogEntry:
-        rows = partial(read_extract, spark, extracts[name], schema_of(name, dialect), dialect)
-        outcome = logged_load(run, layout.BRONZE[name], rows)
+        outcome = logged_load(run, layout.BRONZE[name], partial(raw, name))
         if name == schemas.CUSTOMERS and outcome.status == SUCCESS:
             rows_purged[name] = purge_undated_customers(run.warehouse)
         return outcome
 
-    return BronzeLoad(run_together(spark, [partial(load, name) for name in extracts]), rows_purged)
+    return BronzeLoad(run_together(run.warehouse.spark, [partial(load, name) for name in tables]), rows_purged)
+
+
+def load_bronze(run: LoadRun, extracts: Mapping[str, str], dialect: Dialect = CSV) -> BronzeLoad:
+    """``store_bronze`` from extract files."""
+    return store_bronze(run, extract_tables(run.warehouse.spark, extracts, dialect), extracts)
 
 
 def bronze_summary(warehouse: Warehouse, load: BronzeLoad) -> DataFrame:

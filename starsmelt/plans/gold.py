@@ -142,6 +142,12 @@ class Star:
         sources = [(dimension.select(key, *names), key) for dimension, key, names in wanted if names]
         return integrate_sources(self.sales, sources)
 
+    def described_sales(self) -> DataFrame:
+        """The fact in business terms, without surrogate keys, so that it can be compared across loads."""
+        customer, product = ["customer_id", "country", "gender"], ["product_number", "category", "product_line"]
+        lines = self.sales_with(customer, product)
+        return lines.select("order_number", "order_date", *customer, *product, "sales_amount", "quantity")
+
 
 @dataclass
 class _UnpublishedStar(Star):

@@ -10,7 +10,7 @@ from starsmelt.functions.faults import any_of
 from starsmelt.functions.keys import product_number
 from starsmelt.layout import HELD_SALES, RELEASED_SALES
 from starsmelt.operators.joins import flag_matches
-from starsmelt.sources.deliveries import file_under_delivery, mark_applied, was_applied
+from starsmelt.sources.deliveries import file_under_delivery, mark_applied, publish_as_applied, was_applied
 from starsmelt.sources.warehouse import Warehouse
 
 # A member is known when its sale arrives, or comes late, or is still missing.
@@ -36,12 +36,19 @@ def _find_members(lines: DataFrame, customers: DataFrame, products: DataFrame, n
 
 
 def hold_unmatched_sales(
-    warehouse: Warehouse, sales: DataFrame, customers: DataFrame, products: DataFrame
+    warehouse: Warehouse, sales: DataFrame, customers: DataFrame, products: DataFrame, delivery: str
 ) -> DataFrame:
-    """Add the cleaned lines that lack a member to the holding table, and return the lines that may go on."""
+    """Add the cleaned lines that lack a member to the holding table, and return the lines that may go on.
+
+    Holding the same delivery again changes nothing.
+    """
     unchecked = sales.withColumns(dict.fromkeys(_FOUND, F.lit(MISSING)))
     checked = _find_members(unchecked, customers, products, KNOWN)
-    warehouse.append_rows(HELD_SALES, checked.where(_lacks_a_member()))
+    if not was_applied(warehouse, HELD_SALES, delivery):
+        held = checked.where(_lacks_a_member())
+        if warehouse.has(HELD_SALES):
+            held = warehouse.read(HELD_SALES).unionByName(held)
+        publish_as_applied(warehouse, warehouse.stage(HELD_SALES, held), delivery)
     return checked.where(~_lacks_a_member()).drop(*_FOUND)
 
 

@@ -59,12 +59,13 @@ def merge_sales(
 ) -> None:
     """Replace each order of the named delivery as a whole, so that it may lose lines or move to another date.
 
-    One scan of two columns finds the partitions that hold or receive such orders; only they are rewritten.
+    One scan of two columns finds the partitions that hold or receive such orders; only they are rewritten, and
+    they replace the old ones all at once.
     """
     table = layout.SILVER[SALES]
     if was_applied(warehouse, table, delivery):
         return
-    delivered = as_stored(SALES, clean(SALES, raw, rules=rules), load_time)
+    delivered = materialize(as_stored(SALES, clean(SALES, raw, rules=rules), load_time), "delivered-sales")
     orders, rejects = delivered.where(has_order_number()), delivered.where(~has_order_number())
 
     def replace_orders() -> None:

@@ -1,15 +1,16 @@
 """Rebuild the whole warehouse from a delivery of extract files."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date, datetime
 
 from starsmelt import layout, schemas
 from starsmelt.concurrency import run_together
-from starsmelt.plans.bronze import load_bronze
+from starsmelt.plans.bronze import extract_tables, store_bronze
 from starsmelt.plans.gold import Star, load_gold
 from starsmelt.plans.quality import gold_quality_report, silver_quality_report
 from starsmelt.plans.silver import STANDARD, Rules, load_silver
 from starsmelt.sources.delimited import CSV, Dialect
+from starsmelt.sources.folder import Tables
 from starsmelt.sources.load_log import LoadRun, logged_load, require_success
 from starsmelt.sources.warehouse import Warehouse
 
@@ -21,6 +22,19 @@ def refresh_warehouse(
     as_of: date | None = None,
     load_time: datetime | None = None,
     rules: Rules = STANDARD,
+) -> Star:
+    """``refresh_from_tables`` from extract files: a file, folder or glob pattern per table."""
+    raw = extract_tables(warehouse.spark, extracts, dialect)
+    return refresh_from_tables(warehouse, raw, as_of, load_time, rules, delivered=extracts)
+
+
+def refresh_from_tables(
+    warehouse: Warehouse,
+    raw: Tables,
+    as_of: date | None = None,
+    load_time: datetime | None = None,
+    rules: Rules = STANDARD,
+    delivered: Collection[str] = tuple(schemas.BRONZE),
 ) -> Star:
     """Load bronze, silver and gold in turn, store the two quality reports, and return the published star.
 
@@ -29,7 +43,7 @@ def refresh_warehouse(
     """
     bronze, silver = warehouse.layer(layout.BRONZE), warehouse.layer(layout.SILVER)
     with LoadRun(warehouse) as run:
-        require_success(load_bronze(run, extracts, dialect).outcomes)
+        require_success(store_bronze(run, raw, delivered).outcomes)
         run.save()
         require_success(load_silver(run, bronze, as_of, load_time, rules))
 

@@ -111,7 +111,6 @@ def resume_load(
     for example whether the maintenance window has closed. If so, ``LoadStopped`` is raised.
     """
     finished = _finished_steps(warehouse, load_id)
-    warehouse.publish(*[draft for _, draft in finished.values() if not warehouse.has(draft.table)])
     pending = [step for step in STEPS if step not in finished]
     cleaned, load_time = silver.cleaned(bronze, as_of, rules), load_time or datetime.now()
     with LoadRun(warehouse) as run:

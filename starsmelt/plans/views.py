@@ -7,12 +7,18 @@ Every read that asks for a surrogate key numbers its dimension again. Where read
 from collections.abc import Mapping, Sequence
 from functools import partial
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from starsmelt import layout, schemas
 from starsmelt.concurrency import run_together
 from starsmelt.functions.codes import UNKNOWN
 from starsmelt.operators.ordering import surrogate_keys_sql
 from starsmelt.operators.skew import balanced_left_join_sql
+from starsmelt.operators.suites import Check, faulty_rows, repeated_keys, run_checks
 from starsmelt.plans import gold
+from starsmelt.plans.quality import unlinked_facts
+from starsmelt.scratch import materialize
 from starsmelt.sources.warehouse import Warehouse
 
 # The columns of each view.
@@ -39,6 +45,11 @@ def _joined(warehouse: Warehouse, name: str, lookups: Sequence[tuple[str, str, s
     return "\n".join([numbered, *run_together(warehouse.spark, clauses)])
 
 
+def _slices(warehouse: Warehouse) -> int:
+    """Several per shuffle partition, which evens out their sizes."""
+    return 8 * int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _customers_query(warehouse: Warehouse) -> str:
     people = f"SELECT cid AS person, bdate, gen FROM {_silver(warehouse, schemas.DEMOGRAPHICS)}"
     places = f"SELECT cid AS resident, cntry FROM {_silver(warehouse, schemas.LOCATIONS)}"
@@ -47,7 +58,8 @@ def _customers_query(warehouse: Warehouse) -> str:
         SELECT {_renamed(gold.CUSTOMER_COLUMNS)}
         FROM (SELECT *, coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}') AS gender FROM {sources})"""
     key, *columns = VIEWS["dim_customers"]
-    return surrogate_keys_sql(members, columns, key, gold.CUSTOMER_ORDER)
+    ids = f"SELECT cst_id AS customer_id FROM {_silver(warehouse, schemas.CUSTOMERS)}"
+    return surrogate_keys_sql(members, columns, key, gold.CUSTOMER_ORDER, _slices(warehouse), sampled=ids)
 
 
 def _products_query(warehouse: Warehouse) -> str:
@@ -56,7 +68,9 @@ def _products_query(warehouse: Warehouse) -> str:
         FROM {_silver(warehouse, schemas.PRODUCTS)} LEFT JOIN {_silver(warehouse, schemas.CATEGORIES)} ON id = cat_id
         WHERE prd_end_dt IS NULL"""
     key, *columns = VIEWS["dim_products"]
-    return surrogate_keys_sql(members, columns, key, gold.PRODUCT_ORDER)
+    starts = f"""SELECT prd_start_dt AS start_date, prd_key AS product_number
+        FROM {_silver(warehouse, schemas.PRODUCTS)} WHERE prd_end_dt IS NULL"""
+    return surrogate_keys_sql(members, columns, key, gold.PRODUCT_ORDER, _slices(warehouse), leading=2, sampled=starts)
 
 
 def _fact_query(warehouse: Warehouse, views: Mapping[str, str], names: Mapping[str, str]) -> str:
@@ -83,3 +97,25 @@ def publish_gold_views(warehouse: Warehouse, layer: str = "gold", names: gold.Na
         shown = _renamed({column: names.get(column, column) for column in columns})
         warehouse.publish_view(layout.Table(layer, view), f"SELECT {shown} FROM ({query})")
     return views
+
+
+def audit_views(warehouse: Warehouse, views: Mapping[str, str]) -> DataFrame:
+    """Check the views as they are now for repeated keys, and for sales that miss a dimension; returns the report.
+
+    Each view is read once, for the columns that the checks need. The report and the unlinked sales are stored.
+    """
+    wanted = {
+        "dim_customers": ["customer_key", "customer_id"],
+        "dim_products": ["product_key", "product_number"],
+        "fact_sales": ["order_number", "order_date", "sales_amount", "customer_key", "product_key"],
+    }
+    reads = [partial(materialize, warehouse.spark.table(views[view]).select(*wanted[view]), view) for view in wanted]
+    star = gold.Star(*run_together(warehouse.spark, reads))
+    unlinked = gold.Star(star.customers, star.products, unlinked_facts(star))
+    unlinked = warehouse.full_refresh(layout.UNLINKED_SALES, unlinked.sales_with(["customer_id"], ["product_number"]))
+    checks = [
+        Check("dim_customers", "customer_key is unique", repeated_keys(star.customers, "customer_key")),
+        Check("dim_products", "product_key is unique", repeated_keys(star.products, "product_key")),
+        Check("fact_sales", "every line finds both dimensions", faulty_rows(unlinked, F.lit(True))),
+    ]
+    return warehouse.full_refresh(layout.VIEW_QUALITY, run_checks(checks))

@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +12,24 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
 
 
+def require_shared(spark: SparkSession, folder: str) -> None:
+    """On a cluster, refuse a relative folder, and warn of a local one, which works only as a shared mount."""
+    if spark.sparkContext.master.startswith("local"):
+        return
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.isAbsolute():
+        raise ValueError(f"{folder} is relative; on a cluster, name a folder that every executor can reach.")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getScheme() == "file":
+        warnings.warn(f"{folder} is on the local file system, so every machine must mount it.", stacklevel=2)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back to a temporary one."""
     context = spark.sparkContext
     with _choosing_folder:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if folder:
+            require_shared(spark, folder)
             return folder.rstrip("/")
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")

@@ -29,7 +29,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Without a metastore, Spark forgets the names of tables when the session ends.
+# With a metastore, other tools see the tables by name too.
 WITH_METASTORE = {"spark.sql.catalogImplementation": "hive"}
 
 

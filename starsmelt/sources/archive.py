@@ -5,7 +5,7 @@ It lets a delivery be audited line by line, and loaded again long after the file
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,10 @@ from starsmelt.operators.ordering import running_values
 from starsmelt.sources.delimited import CSV, LINE, Dialect, bad_lines
 from starsmelt.sources.folder import make_folder
 
+PART_LINES = 1_000_000
+# Stands for an archived file's name in paths, whatever characters the name has.
+FILE_TAG = "md5(file_name)"
+
 
 def archive_files(spark: SparkSession, extracts: Mapping[str, str]) -> DataFrame:
     """The archive rows for the files of each extract, which is given as a file, folder or glob pattern."""
@@ -35,19 +39,32 @@ def data_lines(archive: DataFrame, extracts: Iterable[str]) -> DataFrame:
     return archive.where(F.col("extract_name").isin(*extracts)).where("line_no > 1")
 
 
-def restore_extracts(archive: DataFrame, extracts: Iterable[str], target: str) -> dict[str, str]:
+def restore_extracts(
+    archive: DataFrame, extracts: Iterable[str], target: str, part_lines: int = PART_LINES
+) -> dict[str, str]:
     """Write extracts back out as text files under the new folder ``target``; returns each one's folder.
 
-    The headers are left behind, so read the files with a dialect that has none. In return the lines need no
-    order: there is no shuffle, and even a huge file is written by many tasks.
+    A file of more than ``part_lines`` lines comes back as several, each with the header, so many tasks share it.
     """
     folders = {extract: f"{target}/extract_name={extract}" for extract in extracts}
-    data_lines(archive, folders).select("extract_name", LINE).write.partitionBy("extract_name").text(target)
+    place = ["extract_name", "file", "part"]
+    lines = archive.where(F.col("extract_name").isin(*folders)).selectExpr(
+        "extract_name", f"{FILE_TAG} AS file", f"(line_no - 1) div {part_lines} AS part", "line_no", LINE
+    )
+    header, parts = F.expr(f"max(IF(line_no = 1, {LINE}, '')) AS {LINE}"), F.expr("collect_set(part) AS parts")
+    headers = lines.groupBy(*place[:2]).agg(header, parts).selectExpr(*place[:2], "explode(parts)", "1L", LINE)
+    ordered = lines.where("line_no > 1").union(headers).repartition(*place).sortWithinPartitions(*place, "line_no")
+    ordered.select(*place, LINE).write.partitionBy(*place).text(target)
     for folder in folders.values():
         make_folder(archive.sparkSession, folder)
     return folders
 
 
+def tag_of_restored(path: str) -> Column:
+    """From a column with a restored file's path, the ``FILE_TAG`` of the archived file that it is a part of."""
+    return F.regexp_extract(path, r"/file=(\w+)/part=\d+/[^/]*$", 1)
+
+
 def malformed_lines(archive: DataFrame, layouts: Mapping[str, StructType], dialect: Dialect = CSV) -> DataFrame:
     """Every line that doesn't fit its extract's layout, with its place and the reason."""
     found = union_all(

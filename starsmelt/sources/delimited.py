@@ -1,10 +1,11 @@
 """Load delimited extract files into typed rows, without losing a line.
 
 Spark reads the files in splits, a line at a time, and built-in expressions cut and type the fields. That
-gives two things which the field parser of Spark's CSV source doesn't: a CR inside a field stays data while
-a final one is a line ending, and a line's fault can be named down to the column.
+gives three things which Spark's CSV source doesn't: a line of only white space is a line, a CR inside a field
+stays data while a final one is a line ending, and a line's fault can be named down to the column.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -17,6 +18,8 @@ from starsmelt.functions.fields import is_filled, split_fields, typed_field, wit
 
 LINE = "line_text"
 BAD_LINE = "dwh_bad_line"
+FILE = "dwh_file"
+IS_HEADER = "is_header"
 
 
 class Dialect(NamedTuple):
@@ -35,16 +38,32 @@ CSV = Dialect()
 TSV = Dialect("\t", "M/d/yyyy")
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, path: str, dialect: Dialect) -> DataFrame:
-    """The data lines of the files, as a batch or a stream, in the column ``line_text``.
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Every line of the files, as a batch or a stream: its ``line_text``, its file and where its split starts."""
+    lines = reader.schema(f"{LINE} string").text(path, lineSep="\n", recursiveFileLookup=True)
+    return lines.selectExpr(LINE, f"_metadata.file_path AS {FILE}", "_metadata.file_block_start AS _split")
 
-    Only the CSV source can skip a header. Since LF never occurs within a line, making it the separator and
-    the quote has that source hand over whole lines. It takes a line of nothing but white space as empty.
+
+def mark_headers(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """Add ``is_header`` and the file's ``header_line`` to a batch of ``read_lines``.
+
+    A header is the first row, even if empty, of the split that starts at byte 0. A task may read several files, so
+    a first scan, which parses nothing, finds where each begins. Its result is no larger than Spark's list of the
+    files. Should Spark cut the files differently for the second scan, the load fails rather than lose a line.
     """
-    reader = reader.schema(f"{LINE} string").option("lineSep", "\n")
-    if dialect.header:
-        return reader.csv(path, header=True, sep="\n", quote="\n", escape="\n").select(LINE)
-    return reader.text(path).select(LINE)
+    if not dialect.header:
+        return lines.selectExpr("*", "string(NULL) AS header_line", f"false AS {IS_HEADER}")
+    numbered = lines.withColumn("_row", F.monotonically_increasing_id())
+    bounds = (f"min_by({LINE}, _row) AS header_line", "min(_row) AS _first", "max(_row) AS _last")
+    openings = numbered.where("_split = 0").groupBy(FILE).agg(*map(F.expr, bounds))
+    is_header = f"""CASE WHEN _split > 0 THEN false WHEN _row BETWEEN _first AND _last THEN _row = _first
+        ELSE raise_error(concat({FILE}, ' was split differently between two scans')) END AS {IS_HEADER}"""
+    return numbered.join(F.broadcast(openings), FILE, "left").selectExpr(*lines.columns, "header_line", is_header)
+
+
+def without_headers(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """The data lines of a batch of ``read_lines``."""
+    return mark_headers(lines, dialect).where(f"NOT {IS_HEADER}").select(LINE)
 
 
 def _with_fields(lines: DataFrame, dialect: Dialect) -> DataFrame:
@@ -76,13 +95,13 @@ def _diagnosed(lines: DataFrame, schema: StructType, dialect: Dialect) -> DataFr
     return typed.withColumn("_unfit", first_unfit).withColumn("_reason", reason)
 
 
-def parse_lines(lines: DataFrame, schema: StructType, dialect: Dialect = CSV) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: StructType, dialect: Dialect = CSV, keep: Sequence[str] = ()) -> DataFrame:
     """One typed row per non-empty line, with fields bound by position, and the flag ``dwh_bad_line``.
 
     A line is bad if its field count is wrong or a field doesn't fit its type. It still loads: unfit and
-    missing fields are null, and extra fields are dropped.
+    missing fields are null, and extra fields are dropped. The columns ``keep`` of the lines come along.
     """
-    return _diagnosed(lines, schema, dialect).select(*schema.names, F.isnotnull("_reason").alias(BAD_LINE))
+    return _diagnosed(lines, schema, dialect).select(*schema.names, F.isnotnull("_reason").alias(BAD_LINE), *keep)
 
 
 def bad_lines(lines: DataFrame, schema: StructType, dialect: Dialect = CSV) -> DataFrame:
@@ -94,7 +113,7 @@ def bad_lines(lines: DataFrame, schema: StructType, dialect: Dialect = CSV) -> D
 
 def read_extract(spark: SparkSession, path: str, schema: StructType, dialect: Dialect = CSV) -> DataFrame:
     """The typed rows of a file, folder or glob pattern, with the flag ``dwh_bad_line``."""
-    return parse_lines(read_lines(spark.read, path, dialect), schema, dialect)
+    return parse_lines(without_headers(read_lines(spark.read, path), dialect), schema, dialect)
 
 
 def ingest_csv(spark: SparkSession, path: str, schema: StructType, *, header: bool = True) -> DataFrame:

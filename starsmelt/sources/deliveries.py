@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsmelt.layout import DELIVERY, Table
-from starsmelt.sources.warehouse import Warehouse
+from starsmelt.sources.warehouse import Draft, Warehouse
 
 _PROPERTY = "starsmelt.applied.{}"
 
 
+def _now() -> str:
+    return datetime.now(UTC).isoformat(timespec="seconds")
+
+
 def was_applied(warehouse: Warehouse, table: Table, delivery: str) -> bool:
     """Whether the delivery has been worked into the table completely."""
     return _PROPERTY.format(delivery) in warehouse.properties(table)
@@ -21,7 +25,13 @@ def was_applied(warehouse: Warehouse, table: Table, delivery: str) -> bool:
 
 def mark_applied(warehouse: Warehouse, table: Table, delivery: str) -> None:
     """Note the delivery. Do this last, so that an interrupted run is repeated."""
-    warehouse.set_property(table, _PROPERTY.format(delivery), datetime.now(UTC).isoformat(timespec="seconds"))
+    warehouse.set_property(table, _PROPERTY.format(delivery), _now())
+
+
+def publish_as_applied(warehouse: Warehouse, draft: Draft, delivery: str) -> None:
+    """Publish a table and note the delivery in one step, for changes that mustn't be repeated."""
+    properties = warehouse.properties(draft.table) | {_PROPERTY.format(delivery): _now()}
+    warehouse.publish(draft._replace(properties=properties))
 
 
 def file_under_delivery(warehouse: Warehouse, table: Table, rows: DataFrame, delivery: str) -> None:

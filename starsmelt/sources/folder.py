@@ -1,6 +1,8 @@
 """Folders on any storage that Spark can reach, and the source tables that are delivered in them as Parquet."""
 
 from collections.abc import Callable
+from contextlib import closing
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,7 @@ def parquet_folder(spark: SparkSession, folder: str) -> Tables:
 
 def _locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds the folder, and the folder's path in it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -33,18 +35,43 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     files.mkdirs(path)
 
 
+def _entries(spark: SparkSession, folder: str) -> list[JavaObject]:
+    files, path = _locate(spark, folder)
+    return list(files.listStatus(path)) if files.exists(path) else []
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders in a folder, which may be missing."""
-    files, path = _locate(spark, folder)
-    entries = files.listStatus(path) if files.exists(path) else []
-    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+    return [entry.getPath().getName() for entry in _entries(spark, folder) if entry.isDirectory()]
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files in a folder, which may be missing."""
+    return [entry.getPath().getName() for entry in _entries(spark, folder) if entry.isFile()]
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    """The content of a small file."""
+    files, path = _locate(spark, file)
+    with closing(files.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Write a small new file. It gets its name only when it is complete."""
+    unfinished = f"{file.rpartition('/')[0]}/.{uuid4().hex}"
+    files, path = _locate(spark, unfinished)
+    with closing(files.create(path, False)) as stream:
+        stream.write(text.encode())
+    if not files.rename(path, _locate(spark, file)[1]):
+        raise OSError(f"Could not write {file}.")
 
 
 def move_folder(spark: SparkSession, source: str, target: str) -> bool:
-    """Give a folder a new, unused name. Returns whether there was such a folder."""
+    """Give a folder a new name, unless it is missing or the name is taken. Returns whether it moved."""
     (files, old), (_, new) = _locate(spark, source), _locate(spark, target)
-    if not files.exists(old):
+    if not files.exists(old) or files.exists(new):
         return False
-    if files.exists(new) or not files.rename(old, new):
+    if not files.rename(old, new):
         raise OSError(f"Could not move {source} to {target}.")
     return True

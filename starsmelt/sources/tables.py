@@ -75,10 +75,7 @@ def retype_table(warehouse: Warehouse, table: Table, types: Mapping[str, DataTyp
 
 
 def _replace_keeping_properties(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
-    properties = warehouse.properties(table)
-    warehouse.full_refresh(table, rows)
-    for key, value in properties.items():
-        warehouse.set_property(table, key, value)
+    warehouse.publish(warehouse.stage(table, rows)._replace(properties=warehouse.properties(table)))
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -92,3 +89,21 @@ def table_row_counts(warehouse: Warehouse, layer: str) -> DataFrame:
     """The exact ``row_count`` of every table in a layer, by ``table_name``."""
     tables = {name: warehouse.read(Table(layer, name)) for name in warehouse.table_names(layer)}
     return row_counts(tables) if tables else literal_rows(warehouse.spark, [], "table_name string, row_count bigint")
+
+
+def inventory(warehouse: Warehouse, layers: Sequence[str]) -> DataFrame:
+    """Every table of the layers, with its ``column_names``, ``row_count`` and ``null_cells``."""
+
+    def described(table: Table) -> DataFrame:
+        rows = warehouse.read(table)
+        return rows.agg(
+            F.lit(table.layer).alias("layer"),
+            F.lit(table.name).alias("table_name"),
+            F.lit(",".join(rows.columns)).alias("column_names"),
+            F.count("*").alias("row_count"),
+            sum(F.count_if(F.isnull(column)) for column in rows.columns).alias("null_cells"),
+        )
+
+    tables = [warehouse.find(layer, name) for layer in layers for name in warehouse.table_names(layer)]
+    columns = "layer string, table_name string, column_names string, row_count bigint, null_cells bigint"
+    return union_all([literal_rows(warehouse.spark, [], columns), *map(described, tables)])

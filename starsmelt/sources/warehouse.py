@@ -6,23 +6,29 @@ Here new content goes to a new folder, and the catalog is pointed at that folder
     <root>/silver/crm_sales_details/<version>/dwh_quarter=20244/part-….parquet
 
 Replaced folders stay, so queries that are still reading them can finish. A table has one writer at a time.
+Each change also saves the table's definition, so a later session finds the table even without a metastore.
 """
 
 import json
 import os
 import re
+import threading
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from contextlib import ExitStack
 from datetime import UTC, datetime
-from typing import NamedTuple
+from types import MappingProxyType
+from typing import NamedTuple, Self
 from urllib.parse import unquote, urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsmelt.layout import Table
-from starsmelt.sources.folder import Tables, make_folder
+from starsmelt.layout import Partitioning, Table
+from starsmelt.scratch import require_shared
+from starsmelt.sources.definitions import save_definition, saved_definition
+from starsmelt.sources.folder import Tables, make_folder, move_folder, subfolders
 
 # Values of a table's partition column, or None for the whole table.
 Partitions = Collection[int | str] | None
@@ -34,11 +40,21 @@ _SPARE = "__"
 
 
 class Draft(NamedTuple):
-    """Rows that are completely written to ``folder``, but that no reader of ``table`` sees yet."""
+    """Rows that are completely written to ``folder``, but that no reader of ``table`` sees yet.
+
+    ``kept`` has the folder of each partition that is taken over from earlier versions, by its value as text.
+    """
 
     table: Table
     folder: str
     columns: str
+    kept: Mapping[str, str] = MappingProxyType({})
+    properties: Mapping[str, str] = MappingProxyType({})
+
+
+def _draft_from(table: Table, saved: dict) -> Draft:
+    table = table._replace(partitioning=saved["partitioning"] and Partitioning(*saved["partitioning"]))
+    return Draft(table, saved["folder"], saved["columns"], saved["kept"], saved["properties"])
 
 
 def _with_technical_column(table: Table, rows: DataFrame) -> DataFrame:
@@ -62,6 +78,26 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/") if urlparse(root).scheme else os.path.abspath(root)
         self.prefix = prefix
+        self._naming = threading.RLock()
+        require_shared(spark, root)
+
+    def reopen(self) -> Self:
+        """Enter all tables and views that earlier sessions published in this session's catalog.
+
+        Reads and writes through this class do so by themselves; call it before using the names in Spark SQL.
+        """
+        layers = [layer for layer in subfolders(self.spark, self.root) if not layer.startswith("_")]
+        tables = [Table(layer, name) for layer in layers for name in subfolders(self.spark, f"{self.root}/{layer}")]
+        with self._naming:
+            unknown = [(self._saved(table), table) for table in tables if not self._in_catalog(table)]
+            found = [(saved, table) for saved, table in unknown if saved]
+            for saved, table in sorted(found, key=lambda entry: ("query" in entry[0], entry[0]["defined"])):
+                if "query" in saved:
+                    old_prefix = rf"\b{saved['prefix']}(?=({'|'.join(map(re.escape, layers))})\.)"
+                    self._create_view(table, re.sub(old_prefix, self.prefix, saved["query"]))
+                else:
+                    self._rename(self._register(_draft_from(table, saved)), self.sql_name(table))
+        return self
 
     def sql_name(self, table: Table) -> str:
         """What Spark SQL calls the table."""
@@ -77,20 +113,36 @@ class Warehouse:
         return json.loads(description)["location"]
 
     def has(self, table: Table) -> bool:
-        """Whether the table has been published."""
-        return self.spark.catalog.tableExists(self.sql_name(table))
+        """Whether this session or an earlier one has published the table."""
+        return self._in_catalog(table) or bool(self._saved(table)) and self.reopen()._in_catalog(table)
+
+    def require(self, *tables: Table) -> None:
+        """Fail unless all of these have been published."""
+        if missing := [str(table) for table in tables if not self.has(table)]:
+            raise LookupError(f"{', '.join(missing)} can't be found under {self.root}.")
+
+    def find(self, layer: str, name: str) -> Table:
+        """A published table, with the partitioning that it was stored in."""
+        return self._published(Table(layer, name)).table
 
     def table_names(self, layer: str) -> list[str]:
         """The names of a layer's tables, without its views."""
-        database = self.prefix + layer
+        database = self.reopen().prefix + layer
         if not self.spark.catalog.databaseExists(database):
             return []
         names = [entry.name for entry in self.spark.catalog.listTables(database) if entry.tableType == "EXTERNAL"]
         return [name for name in names if _SPARE not in name]
 
+    def read_stored(self, table: Table) -> DataFrame:
+        """A table as Spark SQL shows it, with its technical partition column."""
+        try:
+            return self.spark.table(self.sql_name(table))
+        except AnalysisException:
+            return self.spark.table(self.reopen().sql_name(table))
+
     def read(self, table: Table, partitions: Partitions = None) -> DataFrame:
         """A table or view, or some of a table's partitions."""
-        rows = self.spark.table(self.sql_name(table))
+        rows = self.read_stored(table)
         if partitions is not None:
             rows = rows.where(F.col(table.partitioning.column).isin(*partitions))
         return _without_technical_column(table, rows)
@@ -119,33 +171,31 @@ class Warehouse:
         replaced = [draft.table for draft in drafts if self.has(draft.table)]
         leaving = {self.sql_name(table): self._spare_name(table, "previous") for table in replaced}
         arriving = {self._register(draft): self.sql_name(draft.table) for draft in drafts}
-        with ExitStack() as undo:
+        with self._naming, ExitStack() as undo:
             for name, new_name in (leaving | arriving).items():
                 self._rename(name, new_name)
                 undo.callback(self._rename, new_name, name)
+            for draft in drafts:
+                self._save(draft)
             undo.pop_all()
         for name in leaving.values():
             self.spark.sql(f"DROP TABLE {name}")
 
     def repoint(self, draft: Draft, partitions: Partitions = None) -> None:
-        """Point the existing table at the draft's files. It keeps its name, schema and properties throughout.
+        """Point the existing table at the draft's files, all at once. It keeps its schema and properties.
 
-        Of a partitioned table only those partitions change in which the draft has rows, one after another, and
-        any other ``partitions`` are emptied.
+        Of a partitioned table only those partitions change in which the draft has rows, and any other
+        ``partitions`` are emptied. Old and new ones are put together under a spare name, which is then swapped in.
         """
-        name = self.sql_name(draft.table)
+        old = self._published(draft.table)
+        draft = draft._replace(properties={**old.properties, **draft.properties})
         if draft.table.partitioning is None:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", {"folder": draft.folder})
-            return
-        partition = f"PARTITION ({draft.table.partitioning.column} = :value)"
-        staged = self._register(draft)
-        written, stored = self._partition_folders(staged), self._partition_folders(name)
-        self.spark.sql(f"DROP TABLE {staged}")
-        for value, subfolder in written.items():
-            change = f"{partition} SET LOCATION :folder" if value in stored else f"ADD {partition} LOCATION :folder"
-            self.spark.sql(f"ALTER TABLE {name} {change}", {"value": value, "folder": f"{draft.folder}/{subfolder}"})
-        for value in set(map(str, partitions or ())) - written.keys():
-            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partition}", {"value": value})
+            self.spark.sql(f"ALTER TABLE {self.sql_name(draft.table)} SET LOCATION :folder", {"folder": draft.folder})
+            self._save(draft)
+        else:
+            changed = {*self._partitions_in(draft.folder), *map(str, partitions or ())}
+            stored = {**self._partitions_in(old.folder), **old.kept}
+            self.publish(draft._replace(kept={value: stored[value] for value in stored.keys() - changed}))
 
     def full_refresh(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return it as read back. Doing it again gives the same table."""
@@ -168,28 +218,69 @@ class Warehouse:
         else:
             self.publish(self.stage(table, rows))
 
+    def add_partitions(self, table: Table, rows: DataFrame) -> None:
+        """Add the rows' partitions, each whole or not at all. One that the table has already stays as it is.
+
+        The work doesn't grow with the number of stored partitions. A missing table is created.
+        """
+        if not self.has(table):
+            self.publish(self.stage(table, rows))
+            return
+        draft, home = self.stage(table, self._fitted(table, rows)), self._published(table).folder
+        for value, folder in self._partitions_in(draft.folder).items():
+            move_folder(self.spark, folder, home + folder.removeprefix(draft.folder))
+            partition = f"PARTITION ({table.partitioning.column} = :value)"
+            self.spark.sql(f"ALTER TABLE {self.sql_name(table)} ADD IF NOT EXISTS {partition}", {"value": value})
+        self.spark.catalog.refreshTable(self.sql_name(table))
+
     def open_journal(self, table: Table, columns: str) -> DataFrame:
-        """Read a table that only grows. Its folder is fixed, so its rows are found again even by a new catalog."""
+        """Read a table that only grows. It is created empty if it is missing."""
         if not self.has(table):
             folder = f"{self.folder(table)}/entries"
             make_folder(self.spark, folder)
             self._create(self.sql_name(table), Draft(table, folder, columns))
+            self._save(Draft(table, folder, columns))
         self.spark.catalog.refreshTable(self.sql_name(table))
         return self.read(table)
 
     def publish_view(self, view: Table, query: str) -> None:
         """Name a query. It is kept as text, so every read sees what its tables and views then hold."""
-        self._create_layer(view.layer)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(view)} AS {query}")
+        self._create_view(view, query)
+        save_definition(self.spark, self.folder(view), {"query": query, "prefix": self.prefix})
 
     def properties(self, table: Table) -> dict[str, str]:
-        """The table's properties. A full refresh starts without any."""
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name(table)}").collect())
+        """The table's properties. A missing table has none, and a full refresh starts without any."""
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name(table)}").collect()) if self.has(table) else {}
 
     def set_property(self, table: Table, key: str, value: str) -> None:
         """Note something about the table in the catalog."""
-        statement = f"ALTER TABLE {self.sql_name(table)} SET TBLPROPERTIES (:key = :value)"
-        self.spark.sql(statement, {"key": key, "value": value})
+        published = self._published(table)
+        self._set_property(self.sql_name(table), key, value)
+        self._save(published._replace(properties={**published.properties, key: value}))
+
+    def _in_catalog(self, table: Table) -> bool:
+        return self.spark.catalog.tableExists(self.sql_name(table))
+
+    def _saved(self, table: Table) -> dict | None:
+        return saved_definition(self.spark, self.folder(table))
+
+    def _save(self, draft: Draft) -> None:
+        table, folder, columns, kept, properties = draft
+        place = {"folder": folder, "partitioning": table.partitioning, "kept": dict(kept)}
+        save_definition(self.spark, self.folder(table), place | {"columns": columns, "properties": dict(properties)})
+
+    def _published(self, table: Table) -> Draft:
+        """The draft that is the table now."""
+        if not (self.has(table) and (saved := self._saved(table))):
+            raise LookupError(f"{table} has no definition in {self.folder(table)}; load it in full first.")
+        return _draft_from(table, saved)
+
+    def _set_property(self, name: str, key: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES (:key = :value)", {"key": key, "value": value})
+
+    def _create_view(self, view: Table, query: str) -> None:
+        self._create_layer(view.layer)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(view)} AS {query}")
 
     def _spare_name(self, table: Table, role: str) -> str:
         return f"{self.sql_name(table)}{_SPARE}{role}_{uuid.uuid4().hex[:8]}"
@@ -208,6 +299,14 @@ class Warehouse:
         self.spark.sql(statement, {"folder": draft.folder})
         if partitioning:
             self.spark.catalog.recoverPartitions(name)
+        if draft.kept:
+            clauses, arguments = [], {}
+            for number, (value, folder) in enumerate(draft.kept.items()):
+                clauses.append(f"PARTITION ({partitioning.column} = :value{number}) LOCATION :folder{number}")
+                arguments |= {f"value{number}": value, f"folder{number}": folder}
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(clauses)}", arguments)
+        for key, value in draft.properties.items():
+            self._set_property(name, key, value)
 
     def _register(self, draft: Draft) -> str:
         """Enter the draft in the catalog under a spare name, and return that name."""
@@ -218,10 +317,10 @@ class Warehouse:
     def _rename(self, name: str, new_name: str) -> None:
         self.spark.sql(f"ALTER TABLE {name} RENAME TO {new_name}")
 
-    def _partition_folders(self, name: str) -> dict[str, str]:
-        """The name of each partition's folder, by the partition's value as text."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
-        return {unquote(folder.partition("=")[2]): folder for (folder,) in listed}
+    def _partitions_in(self, folder: str) -> dict[str, str]:
+        """The partition folders of one version, by the partition's value as text."""
+        names = [name for name in subfolders(self.spark, folder) if "=" in name]
+        return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in names}
 
     def _fitted(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows in the order of the stored columns. Other columns or types are refused, not converted."""

@@ -16,8 +16,7 @@ def keep_latest_customers(warehouse: Warehouse, raw: DataFrame, table: Table = C
     """Upsert each id's latest record, cleaned, with the number of ``records_seen`` for it.
 
     The state holds each id's winning record as it was delivered. Arrivals are compared with that, not with
-    cleaned values, so an old record never wins by arriving last. A batch rewrites the buckets of ``table``
-    in which it has customers.
+    cleaned values, so an old record never wins by arriving last. A batch writes only the customers that it changes.
     """
     record = F.struct("cst_create_date", *CUSTOMER_ATTRIBUTES)
     winners = (
@@ -29,6 +28,6 @@ def keep_latest_customers(warehouse: Warehouse, raw: DataFrame, table: Table = C
     )
 
     def write_changes(changes: DataFrame, batch_id: int) -> None:
-        upsert(warehouse, table, changes, ["cst_id"])
+        upsert(warehouse, table, changes, ["cst_id"], batch_id)
 
     return stream_into(warehouse, table, silver_customers(winners, dedupe=False), write_changes)

@@ -1,4 +1,8 @@
-"""Feed a stored table through a stream, to backfill its tables or to rehearse it before it goes live."""
+"""Feed a stored table through a stream, to backfill its tables or to rehearse it before it goes live.
+
+The rows are dealt out over several deliveries of files. The stream stops whenever it has caught up; when the next
+delivery has arrived, it is built anew and started from its stored progress.
+"""
 
 from collections.abc import Callable
 
@@ -7,34 +11,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starsmelt.scratch import scratch_path
-from starsmelt.sources.folder import make_folder, move_folder
+from starsmelt.sources.archive import restore_extracts
+from starsmelt.sources.folder import make_folder, move_folder, write_text
+
+
+def _catch_up(writer: DataStreamWriter) -> None:
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay_files(
-    rows: DataFrame, file_format: str, consume: Callable[[str], DataStreamWriter], deliveries: int = 3
+def replay_extract(
+    archive: DataFrame, extract: str, consume: Callable[[str], DataStreamWriter], deliveries: int = 3
 ) -> None:
-    """Deal all rows out over several deliveries of files and let a stream take them in, one by one.
+    """Deliver an archived extract as files with their headers. ``consume`` builds the stream over a folder."""
+    inbox = scratch_path(archive.sparkSession, "replay")
+    # A file without data lines still makes a batch, so that the stream creates its tables.
+    write_text(archive.sparkSession, f"{inbox}/empty.txt", "\n")
+    for number in range(deliveries):
+        lines = archive.where((F.col("line_no") == 1) | (F.col("line_no") % deliveries == number))
+        restore_extracts(lines, [extract], f"{inbox}/{number}")
+        _catch_up(consume(inbox))
+
 
-    ``consume`` builds the stream over a path pattern. It stops whenever it has caught up, and is started
-    again from its stored progress when the next delivery has arrived.
-    """
+def replay_table(rows: DataFrame, consume: Callable[[DataFrame], DataStreamWriter], deliveries: int = 3) -> None:
+    """Deliver typed rows. ``consume`` gets them as a stream with the table's schema."""
     spark = rows.sparkSession
     folder = scratch_path(spark, "replay")
     outbox, inbox = f"{folder}/outbox", f"{folder}/inbox"
     dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-    dealt.write.partitionBy("delivery").format(file_format).save(outbox)
+    dealt.write.parquet(outbox, partitionBy="delivery")
     if rows.isEmpty():
-        # One empty file still makes a batch, so that the stream creates its tables.
-        rows.write.format(file_format).save(f"{outbox}/delivery=0")
+        rows.write.parquet(f"{outbox}/delivery=0")
 
     make_folder(spark, inbox)
-    writer = consume(f"{inbox}/*").trigger(availableNow=True)
     for number in range(deliveries):
         if move_folder(spark, f"{outbox}/delivery={number}", f"{inbox}/{number}"):
-            writer.start().awaitTermination()
-
-
-def replay_table(rows: DataFrame, consume: Callable[[DataFrame], DataStreamWriter], deliveries: int = 3) -> None:
-    """``replay_files`` for a consumer of typed rows, which it gets as a stream with the table's schema."""
-    reader = rows.sparkSession.readStream.schema(rows.schema)
-    replay_files(rows, "parquet", lambda path: consume(reader.parquet(path)), deliveries)
+            _catch_up(consume(spark.readStream.schema(rows.schema).parquet(f"{inbox}/*")))

@@ -9,12 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from starsmelt import layout, schemas
 from starsmelt.concurrency import run_together
 from starsmelt.operators.aggregates import total
+from starsmelt.operators.joins import referenced_rows
 from starsmelt.plans.gold import fact_sales
 from starsmelt.plans.quality import OK, with_verdict
 from starsmelt.plans.silver import as_stored, silver_sales
-from starsmelt.sources.delimited import BAD_LINE, CSV, Dialect, parse_lines, read_lines
+from starsmelt.scratch import materialize
+from starsmelt.sources.delimited import BAD_LINE, CSV, Dialect, parse_lines, read_lines, without_headers
 from starsmelt.sources.warehouse import Warehouse, partitions_of
-from starsmelt.streaming.sink import append_batch, computed_once, stream_into, upsert
+from starsmelt.streaming.sink import append_batch, computed_once, require_history, stream_into, upsert
 
 
 def _append_each(warehouse: Warehouse, outputs: dict[layout.Table, DataFrame], batch_id: int) -> None:
@@ -24,15 +26,17 @@ def _append_each(warehouse: Warehouse, outputs: dict[layout.Table, DataFrame], b
 
 def load_sales_files(warehouse: Warehouse, path: str, dialect: Dialect = CSV) -> DataStreamWriter:
     """Take each extract file that appears under ``path`` into a bronze table and, cleaned, into a silver one."""
-    lines = read_lines(warehouse.spark.readStream, path, dialect)
-    parsed = parse_lines(lines, schemas.BRONZE[schemas.SALES], dialect).drop(BAD_LINE)
 
     @computed_once
     def append(raw: DataFrame, batch_id: int) -> None:
         cleaned = as_stored(schemas.SALES, silver_sales(raw), load_time=None)
         _append_each(warehouse, {layout.STREAMED_RAW_SALES: raw, layout.STREAMED_SALES: cleaned}, batch_id)
 
-    return stream_into(warehouse, layout.STREAMED_SALES, parsed, append)
+    def parse_and_append(lines: DataFrame, batch_id: int) -> None:
+        parsed = parse_lines(without_headers(lines, dialect), schemas.BRONZE[schemas.SALES], dialect)
+        append(parsed.drop(BAD_LINE), batch_id)
+
+    return stream_into(warehouse, layout.STREAMED_SALES, read_lines(warehouse.spark.readStream, path), parse_and_append)
 
 
 def load_fact_sales(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
@@ -52,18 +56,19 @@ def dedupe_sales(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
     """Append each raw line the first time it arrives.
 
     A copy may come years later, so as state every line would have to be kept a second time. A batch is compared
-    with the table instead. Copies share an order date, so only the batch's own partitions are read.
+    with the table instead. Copies share an order date, so only the batch's own partitions are read, and
+    only stored lines with the hash of an arriving one leave that scan, as long as the batch can be broadcast.
     """
     table = layout.DISTINCT_SALES
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        unseen = batch.distinct()
+        require_history(warehouse, table, batch_id)
+        unseen = materialize(batch.distinct(), "arrived-lines")
         if warehouse.has(table):
-            seen = warehouse.read(table, partitions_of(table, batch))
-            same_row = [unseen[column].eqNullSafe(seen[column]) for column in batch.columns]
-            # As an outer join, this can't be pushed below the distinct, where a flood of copies would skew it.
-            compared = unseen.join(seen.withColumn("_seen", F.lit(True)), same_row, "left")
-            unseen = compared.where(F.isnull("_seen")).select(unseen["*"])
+            history, row_hash = warehouse.read(table, partitions_of(table, unseen)), F.xxhash64(*batch.columns)
+            hashed = [rows.withColumn("_hash", row_hash) for rows in (history, unseen)]
+            alike = referenced_rows(*hashed, "_hash")
+            unseen = unseen.join(alike, [unseen[column].eqNullSafe(alike[column]) for column in batch.columns], "anti")
         warehouse.append_rows(table, unseen)
 
     return stream_into(warehouse, table, raw, append_unseen)
@@ -83,7 +88,7 @@ def keep_daily_sales(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
     )
 
     def write_changes(changes: DataFrame, batch_id: int) -> None:
-        upsert(warehouse, layout.DAILY_SALES, changes, ["order_date", "product_number"])
+        upsert(warehouse, layout.DAILY_SALES, changes, ["order_date", "product_number"], batch_id)
 
     return stream_into(warehouse, layout.DAILY_SALES, totals, write_changes)
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starsmelt.layout import BATCH, Table
-from starsmelt.scratch import materialize
-from starsmelt.sources.warehouse import Warehouse, partitions_of
+from starsmelt.layout import BATCH, Table, changes_of
+from starsmelt.sources.warehouse import Warehouse
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+BATCHES_PER_COMPACTION = 100
+
 
 def stream_into(warehouse: Warehouse, table: Table, stream: DataFrame, write_batch: BatchWriter) -> DataStreamWriter:
     """A writer that hands each batch's new or changed rows to ``write_batch``. Choose a trigger and start it.
@@ -35,21 +36,28 @@ def computed_once(write_batch: BatchWriter) -> BatchWriter:
     return write_cached
 
 
+def require_history(warehouse: Warehouse, table: Table, batch_id: int) -> None:
+    """Refuse to go on if the stream has written batches before but their table is gone."""
+    if batch_id > 0 and not warehouse.has(table):
+        raise LookupError(f"The stream is at batch {batch_id}, but {table} with the earlier ones can't be found.")
+
+
 def append_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Add the rows as the batch's own partition. A batch that comes again takes the place of its first attempt."""
-    warehouse.rewrite(table, rows.withColumn(BATCH, F.lit(batch_id)))
+    """Add the rows as the batch's own partition. A batch that comes again isn't added a second time."""
+    require_history(warehouse, table, batch_id)
+    warehouse.add_partitions(table, rows.withColumn(BATCH, F.lit(batch_id)))
 
 
-def upsert(warehouse: Warehouse, table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
-    """Put each row in the place of the stored one with its key, rewriting only the partitions that they fall in.
+def upsert(warehouse: Warehouse, view: Table, changes: DataFrame, keys: Sequence[str], batch_id: int) -> None:
+    """Let each row take the place of the one with its key in the view. Keys are unique in a batch and may be null.
 
-    Keys are unique on both sides, may be null, and decide a row's partition.
+    A batch only appends its own rows, and the view shows the latest of each key. Now and then the superseded rows
+    are dropped, so that reading stays cheap.
     """
-    # Stored first, so that the stream's state is updated once however often the changes are read.
-    rows = changes = materialize(changes, "changes")
-    if warehouse.has(table):
-        stored = warehouse.read(table, partitions_of(table, changes))
-        same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
-        rows = stored.join(changes, same_key, "anti").unionByName(changes)
-    # Unless rows are regrouped, every task leaves a small file in every partition after every batch.
-    warehouse.rewrite(table, rows.repartitionByRange(F.expr(table.partitioning.expression), *keys))
+    table = changes_of(view)
+    append_batch(warehouse, table, changes, batch_id)
+    if not warehouse.has(view):
+        latest = ", ".join(name if name in keys else f"max_by({name}, {BATCH}) AS {name}" for name in changes.columns)
+        warehouse.publish_view(view, f"SELECT {latest} FROM {warehouse.sql_name(table)} GROUP BY {', '.join(keys)}")
+    if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+        warehouse.full_refresh(table, warehouse.read(view).withColumn(BATCH, F.lit(batch_id)))

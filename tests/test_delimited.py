@@ -73,6 +73,19 @@ def test_split_files_lose_only_their_header_and_keep_their_line_numbers(spark, t
     faults = malformed_lines(archive, {"people": layout}).select("line_no", "reason", "column_name")
     assert bag(faults) == {(777, "bad_value", "id"): 2}
 
-    folders = restore_extracts(archive, ["people", "absent"], str(tmp_path / "restored"))
-    assert bag(ingest_csv(spark, folders["people"], layout, header=False)) == loaded
-    assert ingest_csv(spark, folders["absent"], layout, header=False).isEmpty()
+    folders = restore_extracts(archive, ["people", "absent"], str(tmp_path / "restored"), part_lines=300)
+    restored = ingest_csv(spark, folders["people"], layout)
+    assert bag(restored) == loaded and len(restored.inputFiles()) == 2 * 4
+    assert ingest_csv(spark, folders["absent"], layout).isEmpty()
+
+
+def test_exactly_the_first_line_of_each_file_is_skipped_even_when_one_task_reads_them_all(spark, tmp_path):
+    files = ["a\tb\n  \n\t\nx\ty\na\tb\n", "\nfirst\trow\n", "only a header", ""]
+    for number, text in enumerate(files):
+        write(tmp_path, text, f"{number}.tsv")
+    schema, expected = StructType.fromDDL("a string, b string"), [("  ", None), (None, None), ("x", "y"), ("a", "b")]
+    with settings(spark, {"spark.sql.files.openCostInBytes": "0", "spark.sql.files.minPartitionNum": "1"}):
+        rows = ingest_tsv(spark, str(tmp_path), schema)
+        assert rows.rdd.getNumPartitions() == 1
+        assert bag(rows) == bag([*expected, ("first", "row")])
+    assert ingest_tsv(spark, str(tmp_path), schema, header=False).count() == 7

@@ -8,14 +8,27 @@ import pytest
 
 from starsmelt.jobs.equivalents import equivalent_sql, has_sql
 from starsmelt.jobs.listing import all_jobs
-from tests.helpers import bag, duckdb_over, plan_of
+from starsmelt.scratch import materialize
+from tests.helpers import bag, duckdb_over, plan_of, stored_plans
 
 JOBS = all_jobs()
 JOBS_WITH_SQL = [name for name in JOBS if has_sql(name)]
 
+# A window over the views' slices sees one row per slice, so it alone may run in one task.
+UNSCALABLE = re.compile(
+    r"Window .*\n.*Sort \[(?!slice#).*\n.*Exchange SinglePartition"
+    "|EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin"
+)
+
+
+@pytest.fixture(scope="module")
+def plans_of_writes():
+    with stored_plans() as plans:
+        yield plans
+
 
 @pytest.fixture(scope="module")
-def runs(spark, odd_folder):
+def runs(spark, odd_folder, plans_of_writes):
     """Each job's DataFrame and rows. They run side by side, because on tables this small most cores would idle."""
 
     def run(job):
@@ -47,9 +60,14 @@ def test_job_agrees_with_its_sql(name, runs, duck):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_result_needs_no_python_worker_no_cross_join_and_no_global_window(name, runs):
-    plan = plan_of(runs[name].result()[0], "simple")
-    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
-    assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
+    assert not UNSCALABLE.search(plan_of(runs[name].result()[0], "simple"))
+
+
+def test_neither_does_anything_that_jobs_store_on_the_way(spark, runs, plans_of_writes):
+    assert len(plans_of_writes) > len(JOBS)
+    assert [plan for plan in plans_of_writes if UNSCALABLE.search(plan)] == []
+    materialize(spark.range(9).selectExpr("row_number() OVER (ORDER BY id) AS place"), "planted")
+    assert UNSCALABLE.search(plans_of_writes.pop())
 
 
 @pytest.mark.parametrize("name", ["sorted_create_dates", "check_amount_identity", "value_domain"])
@@ -79,3 +97,12 @@ def test_delta_loads_log_each_outcome_of_both_runs(runs, duck):
 def test_every_job_is_documented():
     documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
     assert re.findall(r"^\| `(\w+)` \|", documented, re.MULTILINE) == list(JOBS)
+
+
+def test_compaction_keeps_every_month_and_leaves_fewer_files(runs, duck):
+    months = f"""SELECT date_trunc('month', sls_order_dt)::DATE, count(*), coalesce(sum(sls_sales), 0)
+        FROM ({equivalent_sql("append_sales_delta")}) GROUP BY ALL"""
+    rows = [tuple(row.values()) for row in runs["compact_sales_table"].result()[1].to_pylist()]
+    expected = [(stage, *month) for month in duck.execute(months).fetchall() for stage in ("before", "after")]
+    files = {row[0]: row[-1] for row in rows}
+    assert bag([row[:-1] for row in rows]) == bag(expected) and files["after"] < files["before"]

@@ -7,9 +7,10 @@ import pytest
 
 from starsmelt import cli, layout, schemas
 from starsmelt.plans.bronze import extracts_in, load_bronze
+from starsmelt.plans.gold import read_star
 from starsmelt.plans.refresh import refresh_warehouse
 from starsmelt.plans.resume import STEPS, LoadStopped, load_progress, resume_load
-from starsmelt.plans.views import publish_gold_views
+from starsmelt.plans.views import audit_views, publish_gold_views
 from starsmelt.sources.delimited import Dialect
 from starsmelt.sources.folder import parquet_folder
 from starsmelt.sources.load_log import LoadRun
@@ -59,6 +60,11 @@ def test_refreshing_twice_changes_nothing_but_the_log_and_views_agree(spark, war
         assert bag(spark.table(name)) == first[f"gold.{view}"]
     assert spark.table(views["dim_customers"]).select("account", "given name").first() == (7, "Ada")
     assert "Window" not in plan_of(spark.table(views["fact_sales"]).select("sales_amount"))
+    assert plan_of(spark.table(views["dim_customers"]), "simple").count("FileScan") <= 8
+
+    report = audit_views(warehouse, publish_gold_views(warehouse, layer="live"))
+    assert [row.passed for row in report.orderBy("check_no").collect()] == [True, True, False]
+    assert bag(with_new_catalog(warehouse).read(layout.Table("live", "fact_sales"))) == first["gold.fact_sales"]
 
 
 def test_command_line_refreshes_merges_and_queries(spark, warehouse, delivery, tmp_path, capsys):
@@ -72,18 +78,30 @@ def test_command_line_refreshes_merges_and_queries(spark, warehouse, delivery, t
     }
     for name, row in later.items():
         source(name, row).write.parquet(f"{tmp_path}/later/{name}.parquet")
-    cli.main(["merge", warehouse.root, f"{tmp_path}/later", "spring", "--prefix", "shop_"])
+    cli.main(["merge", warehouse.root, f"{tmp_path}/later", "spring", "--prefix", "night_"])
 
-    query = """SELECT order_number, first_name, product_name, sales_amount FROM shop_gold.fact_sales
-        JOIN shop_gold.dim_customers USING (customer_key) JOIN shop_gold.dim_products USING (product_key)"""
-    cli.main(["--output", f"{tmp_path}/answer", "sql", query])
+    query = """SELECT order_number, first_name, product_name, sales_amount FROM desk_gold.fact_sales
+        JOIN desk_gold.dim_customers USING (customer_key) JOIN desk_gold.dim_products USING (product_key)"""
+    cli.main(["--output", f"{tmp_path}/answer", "sql", query, "--root", warehouse.root, "--prefix", "desk_"])
     assert bag(spark.read.parquet(f"{tmp_path}/answer")) == bag([("SO1", "Ada", "Tarp", 30), ("SO2", "Bo", "Tarp", 10)])
 
     capsys.readouterr()
-    cli.main(["views", warehouse.root, "--prefix", "shop_"])
+    cli.main(["views", warehouse.root, "--prefix", "desk_"])
     assert re.search(r"dim_customers *\|2 ", capsys.readouterr().out)
-    cli.main(["replaced", warehouse.root, "--prefix", "shop_", "--days", "0"])
+    cli.main(["replaced", warehouse.root, "--prefix", "desk_", "--days", "0"])
     assert "gold/fact_sales/" in capsys.readouterr().out
+    cli.main(["compact", warehouse.root, "audit", "load_log", "--prefix", "desk_"])
+    assert capsys.readouterr().out.count(".parquet") == 1
+    cli.main(["tables", warehouse.root, "--prefix", "desk_"])
+    assert "fact_sales" in capsys.readouterr().out
+
+
+def test_command_line_accounts_for_every_line(warehouse, delivery):
+    (delivery / f"{schemas.LOCATIONS}_00002.csv").write_bytes(b"cid,cntry\r\n\r\n \ncid,cntry\n\n,")
+    cli.main(["reconcile", warehouse.root, str(delivery), "--prefix", warehouse.prefix])
+    accounts = warehouse.read(layout.FILE_ACCOUNTS).where(f"extract_name = '{schemas.LOCATIONS}'")
+    counts = accounts.drop("extract_name", "dwh_file")
+    assert bag(counts) == bag([("cid,cntry", 2, 0, 0, 1, 0), ("cid,cntry", 6, 2, 1, 3, 1)])
 
 
 def test_command_line_quarantines_malformed_lines(spark, warehouse, delivery):
@@ -126,7 +144,7 @@ def test_a_stopped_load_shows_no_half_and_resumes_from_storage_alone(spark, ware
         bronze = parquet_folder(spark, odd_folder)
         return resume_load(session, bronze, "night", AS_OF, LOAD_TIME, must_stop=lambda step: step == stop_during)
 
-    first, second, third = (with_new_catalog(warehouse) for _ in range(3))
+    first, second, third, fourth = (with_new_catalog(warehouse) for _ in range(4))
     with pytest.raises(LoadStopped):
         start(first, stop_during="silver_sales")
     finished = {stored: files_of(first, stored) for stored in tables_of(first, "silver", "gold")}
@@ -139,7 +157,8 @@ def test_a_stopped_load_shows_no_half_and_resumes_from_storage_alone(spark, ware
     assert [run for (run,) in runs.collect()] == [1, 1, 2, 2, 2, 2, 2, 2, None]
 
     assert start(third) == ["fact_sales"]
-    assert start(third) == []
+    assert start(fourth) == []
+    assert bag(read_star(fourth).described_sales()) == bag(read_star(third).described_sales())
     assert {stored: files_of(third, stored) for stored in finished} == finished
     assert len(tables_of(third, "silver", "gold")) == len(STEPS)
     attempts = third.read(layout.LOAD_LOG).where(f"table_name = '{schemas.SALES}'").select("run_no", "status")

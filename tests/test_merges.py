@@ -1,14 +1,17 @@
 """Working later deliveries into stored tables, also twice and after a failure."""
 
+from contextlib import suppress
 from datetime import date, datetime
+from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from starsmelt import layout, schemas
 from starsmelt.jobs.context import store_silver
 from starsmelt.plans import holding, merges, silver
 from starsmelt.plans.key_map import extend_key_map
-from tests.helpers import bag, fail_once, files_of, source, table
+from tests.helpers import bag, fail_once, files_of, source, table, with_new_catalog
 
 EARLY, LATE = date(2024, 1, 1), date(2024, 6, 1)
 CUSTOMERS, PRODUCTS, SALES = (layout.SILVER[name] for name in (schemas.CUSTOMERS, schemas.PRODUCTS, schemas.SALES))
@@ -61,6 +64,29 @@ def test_a_resent_order_replaces_all_its_lines_and_other_partitions_stay(warehou
     assert lines() == expected
 
 
+def test_whichever_catalog_call_fails_readers_see_all_old_or_all_new_sales(spark, warehouse, monkeypatch):
+    def days(session):
+        return sorted(session.read(SALES).selectExpr("sls_ord_num", "string(sls_order_dt)").collect())
+
+    lines = [("A", "p", 1, 20220101), ("A", "p", 1, 20230101), ("B", "p", 1, 20240101), ("C", "p", 1, 20240501)]
+    stored = silver.as_stored(schemas.SALES, silver.silver_sales(source(schemas.SALES, *lines)), None)
+    old_files = warehouse.stage(SALES, stored)
+    moved = warehouse.read_draft(old_files).where("sls_ord_num > 'A'").withColumn("sls_order_dt", F.lit(LATE))
+    new_files = warehouse.stage(SALES, moved)
+    old = [("A", "2022-01-01"), ("A", "2023-01-01"), ("B", "2024-01-01"), ("C", "2024-05-01")]
+    new = [*old[:2], ("B", "2024-06-01"), ("C", "2024-06-01")]
+
+    for good_calls in count():
+        warehouse.publish(old_files)
+        with monkeypatch.context() as patch, suppress(OSError):
+            patch.setattr(spark, "sql", spark.sql)
+            fail_once(spark, "sql", after=good_calls)
+            warehouse.repoint(new_files, [20241, 20242])
+            break
+        assert days(warehouse) == days(with_new_catalog(warehouse)) in (old, new)
+    assert good_calls >= 4 and days(warehouse) == days(with_new_catalog(warehouse)) == new
+
+
 def test_merged_versions_close_and_reopen_their_neighbours_even_after_a_failure(warehouse):
     p, q, r = "AB-CD-P", "AB-CD-Q", "AB-CD-R"
     stored = versions((1, p, 2020), (2, p, 2024), (3, q, 2020), (4, q, 2022), (5, None, 2020))
@@ -99,8 +125,9 @@ def test_a_line_is_released_once_when_its_last_member_arrives(warehouse):
         return bag(warehouse.read(stored).select("sls_ord_num", "customer_state", "product_state"))
 
     sales = source(schemas.SALES, ("A", "P", 1), ("B", "P", 2), ("C", "Q", 2), ("D", None, None))
-    passed = holding.hold_unmatched_sales(warehouse, sales, *members(1, "AB-CD-P"))
-    assert bag(passed) == bag(sales.where("sls_ord_num = 'A'"))
+    for session in (with_new_catalog(warehouse), warehouse):
+        passed = holding.hold_unmatched_sales(session, sales, *members(1, "AB-CD-P"), "autumn")
+        assert bag(passed) == bag(sales.where("sls_ord_num = 'A'")) and session.read(layout.HELD_SALES).count() == 3
 
     fail_once(warehouse, "repoint")
     with pytest.raises(OSError, match="power cut"):

@@ -42,9 +42,9 @@ def test_no_rows_get_no_keys(events):
     assert surrogate_keys(events.limit(0), "id", ["key"]).collect() == []
 
 
-@pytest.mark.parametrize("slices", [2, 5, 4096])
-def test_keys_in_sql_equal_the_stored_ones(spark, events, slices):
-    query = surrogate_keys_sql("SELECT * FROM {events}", events.columns, "id", events.columns, slices)
+@pytest.mark.parametrize(("slices", "leading"), [(2, 1), (5, 2), (4096, 3)])
+def test_keys_in_sql_equal_the_stored_ones(spark, events, slices, leading):
+    query = surrogate_keys_sql("SELECT * FROM {events}", events.columns, "id", events.columns, slices, leading)
     assert bag(spark.sql(query, events=events)) == bag(surrogate_keys(events, "id", events.columns))
 
 

@@ -6,10 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starsmelt import layout, schemas
-from starsmelt.streaming import customers, sales
+from starsmelt.streaming import customers, sales, sink
 from starsmelt.streaming.replay import replay_table
 from starsmelt.streaming.sink import stream_into
-from tests.helpers import bag, fail_once, source, table
+from tests.helpers import bag, fail_once, files_of, shuffled_bytes, source, table, with_new_catalog
 
 NEW_YEAR, LONG_AGO = date(2024, 1, 1), date(2019, 1, 1)
 FIRST = ("A", "P", 1, 20240101, None, None, 20, 2, 10)
@@ -20,18 +20,18 @@ VERY_LATE = ("C", None, 1, 20190101)
 STREAMS = {
     "daily totals": (
         sales.keep_daily_sales,
-        "rewrite",
+        "add_partitions",
         {layout.DAILY_SALES: [(NEW_YEAR, "P", 3, 50, 5), (LONG_AGO, None, 1, 0, 0)]},
     ),
     "distinct lines": (sales.dedupe_sales, "append_rows", {layout.DISTINCT_SALES: [("A",), ("B",), ("C",)]}),
     "fact": (
         sales.load_fact_sales,
-        "rewrite",
+        "add_partitions",
         {layout.STREAMED_FACT: [("A", 7, 9), ("A", 7, 9), ("B", 7, 9), ("C", None, 9)]},
     ),
     "screening": (
         sales.screen_sales,
-        "rewrite",
+        "add_partitions",
         {
             layout.ACCEPTED_SALES: [("A",), ("A",), ("B",)],
             layout.QUARANTINED_SALES: [("C",)],
@@ -47,7 +47,7 @@ def drain(writer):
 
 @pytest.mark.parametrize("written", [False, True], ids=["before the write", "after the write"])
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_batch_that_crashes_is_applied_once_on_restart(spark, warehouse, tmp_path, name, written):
+def test_a_batch_that_crashes_is_applied_once_by_a_new_session(spark, warehouse, tmp_path, name, written):
     consume, write, expected = STREAMS[name]
     if consume is sales.load_fact_sales:
         warehouse.full_refresh(layout.DIM_PRODUCTS, table("product_key bigint, product_number string", [(7, "P")]))
@@ -58,12 +58,13 @@ def test_a_batch_that_crashes_is_applied_once_on_restart(spark, warehouse, tmp_p
     drain(consume(warehouse, stream))
 
     source(schemas.SALES, FIRST, SAME_DAY, VERY_LATE).write.mode("append").parquet(inbox)
-    fail_once(warehouse, write, when_done=written)
+    crashing, restarted, reading = (with_new_catalog(warehouse) for _ in range(3))
+    fail_once(crashing, write, when_done=written)
     with pytest.raises(StreamingQueryException, match="power cut"):
-        drain(consume(warehouse, stream))
-    drain(consume(warehouse, stream))
+        drain(consume(crashing, stream))
+    drain(consume(restarted, stream))
     for target, rows in expected.items():
-        assert bag([row[: len(rows[0])] for row in warehouse.read(target).collect()]) == bag(rows)
+        assert bag([row[: len(rows[0])] for row in reading.read(target).collect()]) == bag(rows)
 
 
 def test_files_with_headers_reach_bronze_and_silver_as_they_arrive(warehouse, tmp_path):
@@ -72,15 +73,15 @@ def test_files_with_headers_reach_bronze_and_silver_as_they_arrive(warehouse, tm
 
     for number in (1, 2):
         (tmp_path / f"sales_{number}.csv").write_bytes(f"header\r\n SO{number},P,1,20240101,0,,,2,5\r\n".encode())
-        drain(sales.load_sales_files(warehouse, f"{tmp_path}/sales_*.csv"))
+        drain(sales.load_sales_files(with_new_catalog(warehouse), f"{tmp_path}/sales_*.csv"))
     assert amounts(layout.STREAMED_RAW_SALES) == bag([(" SO1", None), (" SO2", None)])
     assert amounts(layout.STREAMED_SALES) == bag([("SO1", 10), ("SO2", 10)])
 
 
 @pytest.mark.parametrize("keys", [(" Z", "A"), ("A", " Z")])
 def test_raw_values_not_arrival_break_a_tie(warehouse, keys):
-    records = source(schemas.CUSTOMERS, *[(1, key, None, None, None, None, NEW_YEAR) for key in keys])
-    replay_table(records.coalesce(1), lambda stream: customers.keep_latest_customers(warehouse, stream), deliveries=2)
+    records = source(schemas.CUSTOMERS, *[(1, key, None, None, None, None, NEW_YEAR) for key in keys]).coalesce(1)
+    replay_table(records, lambda stream: customers.keep_latest_customers(with_new_catalog(warehouse), stream), 2)
     assert bag(warehouse.read(layout.CURRENT_CUSTOMERS).select("cst_key", "records_seen")) == bag([("A", 2)])
 
 
@@ -101,3 +102,38 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, warehouse):
 def test_an_empty_replay_still_creates_the_table(warehouse, consume, target):
     replay_table(source(schemas.SALES), lambda stream: consume(warehouse, stream))
     assert warehouse.read(target).isEmpty()
+
+
+def feed(warehouse, consume, rows, inbox):
+    rows.write.mode("append").parquet(str(inbox))
+    drain(consume(warehouse, warehouse.spark.readStream.schema(rows.schema).parquet(str(inbox))))
+
+
+def test_a_small_batch_writes_only_its_own_customers_until_a_compaction(spark, warehouse, tmp_path, monkeypatch):
+    def arrive(count, key):
+        records = source(schemas.CUSTOMERS, *[(number, key) for number in range(count)])
+        feed(warehouse, customers.keep_latest_customers, records, tmp_path / "inbox")
+        return files_of(warehouse, layout.changes_of(layout.CURRENT_CUSTOMERS))
+
+    monkeypatch.setattr(sink, "BATCHES_PER_COMPACTION", 3)
+    first, second, compacted, _ = arrive(500, "A"), arrive(10, "B"), arrive(5, "C"), arrive(1, "D")
+    assert first < second and spark.read.parquet(*second - first).count() == 10
+    assert spark.read.parquet(*compacted).count() == 500
+    keys = bag(with_new_catalog(warehouse).read(layout.CURRENT_CUSTOMERS).select("cst_key", "records_seen"))
+    assert keys == {("A", 1): 490, ("B", 2): 5, ("C", 3): 4, ("D", 4): 1}
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_sales(spark, warehouse, tmp_path):
+    def shuffled_for(numbers):
+        before = shuffled_bytes(spark)
+        lines = source(schemas.SALES, *[(f"SO{number}", "P", number, 20240101) for number in numbers])
+        feed(warehouse, sales.dedupe_sales, lines, tmp_path / "inbox")
+        return shuffled_bytes(spark) - before
+
+    assert shuffled_for(range(40_000)) > 20 * shuffled_for(range(39_995, 40_005))
+    assert warehouse.read(layout.DISTINCT_SALES).count() == 40_005
+
+
+def test_a_stream_does_not_start_over_when_its_table_is_gone(warehouse):
+    with pytest.raises(LookupError, match="batch 3"):
+        sink.append_batch(warehouse, layout.STREAMED_RAW_SALES, source(schemas.SALES, FIRST), 3)

@@ -10,8 +10,9 @@ from pyspark.sql.types import LongType
 
 from starsmelt import Warehouse
 from starsmelt.layout import BY_DELIVERY, LOAD_LOG, Table, by_quarter
-from starsmelt.scratch import materialize, shared_folder
+from starsmelt.scratch import materialize, require_shared, shared_folder
 from starsmelt.sources import tables
+from starsmelt.sources.compaction import compact_table
 from starsmelt.sources.deliveries import file_under_delivery, mark_applied, was_applied
 from starsmelt.sources.load_log import LoadRun, logged_load
 from starsmelt.sources.retention import replaced_folders
@@ -159,7 +160,7 @@ def test_a_folder_is_listed_as_replaced_only_when_none_of_its_partitions_is_read
     assert first.folder not in listed(days=0)
     warehouse.full_refresh(PARTITIONED, orders())
     assert first.folder in listed(days=0) and len(listed(days=0)) == 2
-    assert listed(hours=1) == [] and replaced_folders(with_new_catalog(warehouse), timedelta(0)).isEmpty()
+    assert listed(hours=1) == [] and replaced_folders(with_new_catalog(warehouse), timedelta(0)).count() == 2
 
 
 def test_log_records_real_outcomes_and_outlives_run_and_catalog(spark, warehouse):
@@ -188,3 +189,38 @@ def test_a_cluster_gets_no_machine_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_cluster_refuses_relative_folders_and_warns_of_local_ones(spark):
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), _jvm=spark._jvm, _jsc=spark._jsc)
+    with pytest.raises(ValueError, match="relative"):
+        Warehouse(cluster, "warehouse")
+    with pytest.warns(UserWarning, match="every machine"):
+        require_shared(cluster, "file:/data/scratch")
+
+
+def test_each_new_session_continues_from_what_the_last_one_published(warehouse, stored):
+    tables.delete_rows(with_new_catalog(warehouse), stored, F.col("id") == 1)
+    mark_applied(with_new_catalog(warehouse), stored, "spring")
+    with_new_catalog(warehouse).append_rows(stored, orders((7, WINTER), (8, SUMMER)))
+    with_new_catalog(warehouse).stage(stored, orders())
+
+    last = with_new_catalog(warehouse)
+    assert last.find("silver", "orders") == stored and was_applied(last, stored, "spring")
+    assert bag(last.read(stored)) == bag([*ROWS[1:], (7, WINTER), (8, SUMMER)])
+    with pytest.raises(LookupError, match="gold.orders"):
+        last.require(stored, COPY)
+
+
+def test_compaction_merges_only_fragmented_partitions_and_only_once(warehouse):
+    warehouse.full_refresh(PARTITIONED, orders(*ROWS).coalesce(1))
+    warehouse.append_rows(PARTITIONED, orders(*[(7, WINTER)] * 8))
+    rows, before = bag(warehouse.read(PARTITIONED)), files_of(warehouse, PARTITIONED)
+    compact_table(warehouse, PARTITIONED, target_bytes=100)
+    assert files_of(warehouse, PARTITIONED) == before
+
+    compact_table(warehouse, PARTITIONED)
+    after = files_of(warehouse, PARTITIONED)
+    assert len(after) == 3 and len(after & before) == 2 and bag(warehouse.read(PARTITIONED)) == rows
+    compact_table(warehouse, PARTITIONED)
+    assert files_of(warehouse, PARTITIONED) == after
