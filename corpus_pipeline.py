@@ -3,6 +3,10 @@
 Toxic documents go, then all but the first of each group of near duplicates, then passages that occurred earlier,
 then documents that hold a benchmark item. What is left is tokenized. Each stage takes the session, the documents
 that the stage before it kept, and the folder that holds the ``documents``, ``labels`` and ``benchmark`` tables.
+
+Every stage reads whole texts, however long, accepts null ids and texts, and gives an empty table for an empty one.
+All but the last return the columns that they were given, whatever their names. Ties go to the smaller id. Repeated
+rows share one fate, except among near duplicates, where one of them stays.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -16,7 +16,7 @@ from typing import Self
 import numpy as np
 import pandas as pd
 
-from starsmelt.llm.arrays import Texts, offsets_of, owners, run_heads
+from starsmelt.llm.arrays import Texts, offsets_of, owners, ranges, run_heads
 
 # Tokens, after the number of the word that each belongs to. A word's tokens are adjacent and in order.
 Tokens = tuple[np.ndarray, np.ndarray]
@@ -106,15 +106,19 @@ class Vocabulary:
         return tokens, reached
 
     def propose(self, words: Texts) -> Tokens:
-        """Cut each non-empty word greedily into the longest tokens."""
-        unfinished, at, ends = np.arange(len(words)), words.offsets[:-1], words.offsets[1:]
+        """Cut each word greedily into the longest tokens. The pieces of a long word are cut side by side."""
+        counts = -(-words.sizes // _LONG_WORD)
+        of_pieces = owners(counts)
+        at = words.offsets[of_pieces] + _LONG_WORD * ranges(0, counts)
+        unfinished, ends = np.arange(len(at)), np.minimum(at + _LONG_WORD, words.offsets[of_pieces + 1])
         parts = [(unfinished[:0], at[:0])]
         while len(unfinished):
             tokens, at = self._longest_tokens(words.data, at, ends)
             parts.append((unfinished, tokens))
             going = np.flatnonzero(at < ends)
             unfinished, at, ends = unfinished[going], at[going], ends[going]
-        return _by_word(parts)
+        pieces, tokens = _by_word(parts)
+        return of_pieces[pieces], tokens
 
     def compatible(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         """Whether BPE, given the bytes of two tokens, arrives at those two.
