@@ -18,13 +18,15 @@ _LAST_ID = (1 << 63) - 1
 
 
 def key_columns(doc_id: str, text: str) -> list[Column]:
+    """The sign of the variant tells a null id from the greatest one."""
     doc = F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST_ID))
-    return [doc.alias("doc"), F.xxhash64(F.isnull(doc_id), utf8(text)).alias("variant")]
+    text_hash = F.xxhash64(utf8(text)).bitwiseAND(_LAST_ID)
+    return [doc.alias("doc"), F.when(F.isnull(doc_id), text_hash).otherwise(-1 - text_hash).alias("variant")]
 
 
 def id_of(key: Column) -> Column:
     """The id in a struct of the key columns."""
-    return F.nullif(key["doc"], F.lit(_LAST_ID))
+    return F.when(key["variant"] < 0, key["doc"])
 
 
 def keyed_texts(documents: DataFrame, doc_id: str, text: str) -> DataFrame:

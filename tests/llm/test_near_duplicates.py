@@ -77,6 +77,17 @@ def test_one_row_of_each_class_stays(spark, as_if_large):
     assert Counter(row.doc_id for row in kept.collect()) == {5: 1, 7: 1, None: 1, 9: 1, 12: 2}
 
 
+def test_extreme_and_null_ids_name_their_classes(spark):
+    lowest, highest = -(2**63), 2**63 - 1
+    rows = [(None, "a"), (highest, "a"), (None, "b"), (lowest, "c"), (0, "c")]
+    grouped = group_near_duplicates(spark.createDataFrame(rows, DOCUMENTS).coalesce(1)).where("is_first")
+    assert set(grouped.select("doc_id", "class_id", "class_size").collect()) == {
+        (highest, highest, 2),
+        (None, None, 1),
+        (lowest, lowest, 2),
+    }
+
+
 def test_query_matches_brute_force(spark, folder, corpus):
     found, ids = by_id(queries.near_dedup(spark, folder)), list(corpus)
     expected = [ids[first] for first in classes_by_brute_force(corpus.values())]
