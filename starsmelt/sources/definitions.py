@@ -10,16 +10,16 @@ from pyspark.sql import SparkSession
 
 from starsmelt.sources.folder import file_names, read_text, write_text
 
-_PREFIX = "_defined-"
+_SUBFOLDER = "_definitions"
 
 
 def save_definition(spark: SparkSession, folder: str, definition: dict) -> None:
     """Supersede the folder's definition. The file appears whole or not at all."""
     now = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-    write_text(spark, f"{folder}/{_PREFIX}{now}.json", json.dumps(definition | {"defined": now}))
+    write_text(spark, f"{folder}/{_SUBFOLDER}/{now}.json", json.dumps(definition | {"defined": now}))
 
 
 def saved_definition(spark: SparkSession, folder: str) -> dict | None:
     """The folder's newest definition, with the time at which it was ``defined``."""
-    newest = max((name for name in file_names(spark, folder) if name.startswith(_PREFIX)), default=None)
-    return newest and json.loads(read_text(spark, f"{folder}/{newest}"))
+    names = [name for name in file_names(spark, f"{folder}/{_SUBFOLDER}") if name.endswith(".json")]
+    return json.loads(read_text(spark, f"{folder}/{_SUBFOLDER}/{max(names)}")) if names else None

@@ -10,6 +10,7 @@ Each change also saves the table's definition, so a later session finds the tabl
 """
 
 import json
+import logging
 import os
 import re
 import threading
@@ -38,6 +39,8 @@ VERSION = re.compile(r"\d{8}T\d{6}-[0-9a-f]{12}")
 # Marks the names that tables have only while they are being swapped.
 _SPARE = "__"
 
+_logger = logging.getLogger(__name__)
+
 
 class Draft(NamedTuple):
     """Rows that are completely written to ``folder``, but that no reader of ``table`` sees yet.
@@ -89,12 +92,11 @@ class Warehouse:
         layers = [layer for layer in subfolders(self.spark, self.root) if not layer.startswith("_")]
         tables = [Table(layer, name) for layer in layers for name in subfolders(self.spark, f"{self.root}/{layer}")]
         with self._naming:
-            unknown = [(self._saved(table), table) for table in tables if not self._in_catalog(table)]
-            found = [(saved, table) for saved, table in unknown if saved]
-            for saved, table in sorted(found, key=lambda entry: ("query" in entry[0], entry[0]["defined"])):
+            found = [(saved, table) for table in tables if (saved := self._saved(table))]
+            unknown = [(saved, table) for saved, table in found if not self._in_catalog(table)]
+            for saved, table in sorted(unknown, key=lambda entry: ("query" in entry[0], entry[0]["defined"])):
                 if "query" in saved:
-                    old_prefix = rf"\b{saved['prefix']}(?=({'|'.join(map(re.escape, layers))})\.)"
-                    self._create_view(table, re.sub(old_prefix, self.prefix, saved["query"]))
+                    self._restore_view(table, saved, layers)
                 else:
                     self._rename(self._register(_draft_from(table, saved)), self.sql_name(table))
         return self
@@ -282,6 +284,14 @@ class Warehouse:
         self._create_layer(view.layer)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(view)} AS {query}")
 
+    def _restore_view(self, view: Table, saved: dict, layers: Collection[str]) -> None:
+        """Define a saved view under this session's prefix. One that no longer fits its tables blocks nothing else."""
+        old_prefix = rf"\b{saved['prefix']}(?=({'|'.join(map(re.escape, layers))})\.)"
+        try:
+            self._create_view(view, re.sub(old_prefix, self.prefix, saved["query"]))
+        except AnalysisException as error:
+            _logger.warning("The view %s can't be restored: %s", view, error)
+
     def _spare_name(self, table: Table, role: str) -> str:
         return f"{self.sql_name(table)}{_SPARE}{role}_{uuid.uuid4().hex[:8]}"
 

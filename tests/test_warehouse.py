@@ -124,6 +124,10 @@ def test_views_follow_their_tables(warehouse, stored):
     warehouse.full_refresh(stored, orders())
     assert warehouse.read(ids).isEmpty()
 
+    warehouse.full_refresh(stored, orders(*ROWS).drop("id"))
+    later = with_new_catalog(warehouse)
+    assert later.read(stored).count() == 4 and not later.has(ids)
+
 
 def test_a_relative_root_with_odd_characters_works(spark, tmp_path, monkeypatch):
     monkeypatch.chdir(tmp_path)
