@@ -37,6 +37,8 @@ WINDOW = 20
 # The words from start up to end of a document, which are a stretch or a single window.
 _PASSAGES = f"{KEY_SCHEMA}, start int, end int, core long, name long"
 _PLACE = (*KEY, "start", "end")
+# Cores are counted in so many parts, one after the other, so that less of the largest shuffle is on disk at once.
+_CORE_PARTS = 2
 
 
 def _run_step(words: np.ndarray, symbols: np.ndarray, edges: np.ndarray, level: int) -> tuple[np.ndarray, ...]:
@@ -146,10 +148,18 @@ def _later_places(passages: DataFrame, firsts: DataFrame) -> DataFrame:
     return joined.where((F.col("core") == F.col("first_core")) & (F.struct(*_PLACE) > F.col("first"))).select(*_PLACE)
 
 
+def _parse(texts: DataFrame, window: int, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The repeats within single documents, and the stretches that share their core."""
+    with Workspace(texts.sparkSession, "stretches") as parsing:
+        stretches = parsing.store(map_texts(texts, partial(_stretches, window=window), _PASSAGES))
+        parts = (stretches.where(F.pmod("core", _CORE_PARTS) == part) for part in range(_CORE_PARTS))
+        shared = [work.store(parsing.shared_rows(part, "core").drop("holders")) for part in parts]
+        return work.store(stretches.where(F.isnull("core")).select(*_PLACE)), union_all(shared)
+
+
 def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     with Workspace(texts.sparkSession, "repeated-passages") as work:
-        stretches = work.store(map_texts(texts, partial(_stretches, window=window), _PASSAGES))
-        shared = work.store(work.shared_rows(stretches.where(F.isnotnull("core")), "core").drop("holders"))
+        within_documents, shared = _parse(texts, window, work)
         first_stretches = work.store(_first_places(shared))
 
         differing = work.shared_rows(first_stretches.select("core", "first.*"), "core")
@@ -157,7 +167,6 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
         windows = work.store(map_texts(texts.join(listed, list(KEY)), partial(_windows, window=window), _PASSAGES))
         first_windows = work.store(_first_places(windows).where(F.col("copies") > 1))
 
-        within_documents = stretches.where(F.isnull("core")).select(*_PLACE)
         repeats = [within_documents, _later_places(shared, first_stretches), _later_places(windows, first_windows)]
         return work.result(spans_by_document(union_all(repeats)))
 
