@@ -17,20 +17,26 @@ from starsmelt.llm.arrays import Texts
 # Chunks this small keep a task's working arrays in the processor's cache. A longer text is a chunk of its own.
 CHUNK_BYTES = 1 << 19
 CHUNK_ROWS = 1024
+# Spark and each Python worker hold several copies of a batch, which at Spark's own 64 MB can exhaust an executor.
+BATCH_BYTES = 1 << 22
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
 _shipping = threading.Lock()
 
 
-def _ship_library(context: SparkContext) -> None:
-    """Send this library to the executors once, so that it needs installing only where the application starts."""
+def _prepare(spark: SparkSession) -> None:
+    """Make the session fit for this library's tasks. A batch size that it has been given stays."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     with _shipping:
-        _add_modules(context)
+        _ship_library(spark.sparkContext)
 
 
 @cache
-def _add_modules(context: SparkContext) -> None:
+def _ship_library(context: SparkContext) -> None:
+    """Send this library to the executors once, so that it needs installing only where the application starts."""
     package = Path(__file__).parents[1]
     if not package.is_dir():
         return
@@ -72,14 +78,14 @@ def text_function(
         parts = chunks(columns[0], chunk_bytes)
         return pa.concat_arrays([function(texts, *(other[rows] for other in columns[1:])) for rows, texts in parts])
 
-    _ship_library(spark.sparkContext)
+    _prepare(spark)
     # The mark keeps the optimizer from copying the call into a later filter, which would run it twice.
     return F.arrow_udf(apply, returns).asNondeterministic()
 
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions of this library."""
-    _ship_library(df.sparkSession.sparkContext)
+    _prepare(df.sparkSession)
     return df.mapInArrow(lambda batches: function(batches), schema)
 
 
