@@ -1,10 +1,11 @@
 """Bounded samples of labelled texts, on which classifiers are fitted."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsmelt.llm.tasks import utf8
@@ -34,7 +35,21 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def text_facts(text: str) -> list[Column]:
     """All that drawing a sample needs to know about a text."""
-    return [F.xxhash64(utf8(text)).alias("digest"), F.length(utf8(text)).alias("size")]
+    return [F.xxhash64(utf8(text)).alias("digest"), F.length(utf8(text)).cast("long").alias("size")]
+
+
+def _lowest_hashes(candidates: DataFrame, totals: Mapping[object, int], rows: int, room: int) -> DataFrame:
+    """Each label's first candidates, up to so many rows and bytes.
+
+    Hashes are uniform, so a hash times its label's total estimates the text's place within the label. One top-k by
+    that place finds twice the rows needed of all labels, without a task that gathers a whole label.
+    """
+    total = F.create_map(*(F.lit(part) for entry in totals.items() for part in entry))[F.col("label")]
+    place = (F.col("digest") / 2.0**64 + 0.5) * total
+    leaders = candidates.where(F.col("size") <= room).orderBy(place).limit(2 * rows * len(totals)).toArrow()
+    sizes = leaders.to_pandas().groupby("label")["size"]
+    fits = (sizes.cumcount() < rows) & (sizes.cumsum() <= room)
+    return candidates.sparkSession.createDataFrame(leaders.filter(fits.to_numpy()).drop_columns("size"))
 
 
 def draw_sample(documents: DataFrame, text: str, labelled: DataFrame, size: SampleSize) -> Sample:
@@ -49,17 +64,8 @@ def draw_sample(documents: DataFrame, text: str, labelled: DataFrame, size: Samp
             raise ValueError("There are more labels than the sample has room for.")
         if not totals:
             return Sample({}, {})
-        rows, room = size.texts // len(totals), size.bytes // len(totals)
-
-        # Thinning each label to about twice its share first keeps the window over it small.
-        rates = F.create_map(*(F.lit(part) for label, total in totals.items() for part in (label, 2 * rows / total)))
-        luck = F.col("digest") / 2.0**64 + 0.5
-        thinned = candidates.where((luck <= rates[F.col("label")]) & (F.col("size") <= room))
-        in_turn = Window.partitionBy("label").orderBy("digest")
-        fits = (F.row_number().over(in_turn) <= rows) & (F.sum("size").over(in_turn) <= room)
-        chosen = thinned.withColumn("fits", fits).where("fits").select("digest", "label")
-
-        texts = documents.select(utf8(text).alias("text"), text_facts(text)[0])
-        table = texts.join(F.broadcast(chosen), "digest").distinct().toArrow().sort_by("digest")
+        chosen = _lowest_hashes(candidates, totals, size.texts // len(totals), size.bytes // len(totals))
+    texts = documents.select(utf8(text).alias("text"), text_facts(text)[0])
+    table = texts.join(F.broadcast(chosen), "digest").distinct().toArrow().sort_by("digest")
     groups = {label: table.filter(pc.field("label") == label)["text"].combine_chunks() for label in totals}
     return Sample({label: texts for label, texts in groups.items() if len(texts)}, totals)
