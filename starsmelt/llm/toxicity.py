@@ -1,7 +1,8 @@
 """Score texts for toxicity with a recurrent network that reads all of their overlapping windows.
 
-A text is as toxic as its worst window. Training has labels only for whole texts, so each step learns from the window
-that currently scores highest in each of its texts. Scoring needs no shuffle.
+A text's odds of being toxic are the summed odds of its worst few windows: one clear window is enough, several doubtful
+ones add up, and length alone adds nothing. Training has labels only for whole texts, so each step learns from the
+windows that currently score highest in each of its texts. Scoring needs no shuffle.
 """
 
 import math
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsmelt.llm.arrays import RangeHasher, Texts, offsets_of, owners, ranges
+from starsmelt.llm.arrays import RangeHasher, Texts, owners, ranges
 from starsmelt.llm.gru import Adam, ForwardPass, Weights, new_weights, sigmoid
 from starsmelt.llm.samples import SampleSize, draw_sample, text_facts
 from starsmelt.llm.tasks import chunks, text_function, utf8
@@ -25,11 +26,14 @@ THRESHOLD = 0.3
 
 WINDOW_WORDS = 40
 WINDOW_STRIDE = 32
+WORST_WINDOWS = 4
 HIDDEN = 8
 
 TRAINING_STEPS = 160
 _TEXTS_PER_LABEL = 16
 _NETWORK_RATE, _VECTOR_RATE = 0.03, 0.3
+# Noise in training keeps the network from recognising single texts by the exact values of their inputs.
+_INPUT_NOISE = 0.35
 _WINDOWS_AT_ONCE = 512
 
 
@@ -50,6 +54,18 @@ def _logits(weights: Weights, features: np.ndarray, windows: np.ndarray) -> np.n
     return np.concatenate([ForwardPass(weights, features.take(part, axis=0), part >= 0).logits for part in batches])
 
 
+def _worst_windows(rows: np.ndarray, logits: np.ndarray) -> np.ndarray:
+    """Which windows score highest in their texts."""
+    order = np.lexsort((-logits, rows))
+    return order[ranges(0, np.bincount(rows)) < WORST_WINDOWS]
+
+
+def _text_logits(rows: np.ndarray, logits: np.ndarray, texts: int) -> np.ndarray:
+    pooled = np.full(texts, -np.inf)
+    np.logaddexp.at(pooled, rows, logits)
+    return pooled
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """``base_logit`` is the log odds of a toxic text. The network learns from even classes and adds to it."""
@@ -59,14 +75,14 @@ class ToxicityModel:
     weights: Weights | None = None
 
     def scores(self, texts: Texts) -> np.ndarray:
-        worst = np.zeros(len(texts))
-        if self.inputs:
-            words = plain_words(texts)
-            distinct = DistinctWords.of(words, np.zeros(len(texts), dtype=np.int64))
-            rows, windows = _windows(words, distinct.uses)
-            worst -= np.inf
-            np.maximum.at(worst, rows, _logits(self.weights, self.inputs.features(distinct), windows))
-        return sigmoid(worst + self.base_logit)
+        if not self.inputs:
+            return sigmoid(np.full(len(texts), self.base_logit))
+        words = plain_words(texts)
+        distinct = DistinctWords.of(words, np.zeros(len(texts), dtype=np.int64))
+        rows, windows = _windows(words, distinct.uses)
+        logits = _logits(self.weights, self.inputs.features(distinct), windows)
+        worst = _worst_windows(rows, logits)
+        return sigmoid(_text_logits(rows[worst], logits[worst], len(texts)) + self.base_logit)
 
 
 def _originals(column: pa.Array) -> pa.Array:
@@ -93,12 +109,15 @@ def _train(clean: pa.Array, toxic: pa.Array, steps: int) -> tuple[WordInputs, We
         words = plain_words(Texts.from_arrow(pa.concat_arrays(drawn)))
         distinct = DistinctWords.of(words, labels)
         features = inputs.features(distinct, training=True)
+        features[:-1] += _INPUT_NOISE * random.standard_normal(features[:-1].shape, dtype=np.float32)
         rows, windows = _windows(words, distinct.uses)
-        by_logit = np.lexsort((_logits(optimizer.weights, features, windows), rows))
-        worst = windows[:, by_logit[offsets_of(np.bincount(rows))[1:] - 1]]
+        chosen = _worst_windows(rows, _logits(optimizer.weights, features, windows))
+        rows, worst = rows[chosen], windows[:, chosen]
 
         forward = ForwardPass(optimizer.weights, features[worst], worst >= 0)
-        gradients, of_inputs = forward.backward((sigmoid(forward.logits) - labels.astype(np.float32)) / len(labels))
+        pooled = _text_logits(rows, forward.logits, len(labels))
+        of_logits = (sigmoid(pooled) - labels)[rows] * np.exp(forward.logits - pooled[rows]) / len(labels)
+        gradients, of_inputs = forward.backward(of_logits.astype(np.float32))
         of_features = np.zeros_like(features)
         np.add.at(of_features, worst, of_inputs)
         pace = min(1, 2 * (1 - step / steps))
