@@ -30,7 +30,7 @@ def expected_ids(texts, tokenizer):
     return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
-@settings(deadline=None, max_examples=400)
+@settings(max_examples=400)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=8))
 def test_spacing_contractions_and_special_tokens(vocabulary, tokenizer, texts):
     assert ids_of(texts, vocabulary) == expected_ids(texts, tokenizer)

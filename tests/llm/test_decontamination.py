@@ -23,7 +23,7 @@ def test_bit_parallel_distance_matches_the_table(pattern, text):
     assert least_edits(pattern, text) == edits_by_brute_force(pattern, text)
 
 
-@settings(deadline=None, max_examples=200)
+@settings(max_examples=200)
 @given(
     st.lists(st.text("abc", max_size=16), max_size=5),
     st.lists(st.text("abc", max_size=50), min_size=1, max_size=5),

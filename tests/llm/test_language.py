@@ -64,6 +64,11 @@ def test_a_sample_is_bounded_and_has_no_copies(spark, size, drawn):
     assert sample.totals == {False: 1, True: 4000}
 
 
+def test_texts_too_long_for_the_sample_are_left_out_not_cut(spark):
+    rows = table(spark, ["far too long"]).withColumn("label", F.lit("en"))
+    assert draw_sample(rows, "text", rows.select(*text_facts("text"), "label"), SampleSize(bytes=5)).texts == {}
+
+
 def test_query_is_accurate_on_held_out_documents_without_seeing_their_labels(spark, folder, tmp_path):
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     masked = documents.withColumn("lang", F.when(held_out(), "hidden").otherwise(F.col("lang")))

@@ -27,7 +27,7 @@ def kept_by_brute_force(texts, window):
     return kept
 
 
-@settings(deadline=None, max_examples=150)
+@settings(max_examples=150)
 @given(st.integers(0, 10**6), st.integers(1, 30), st.sampled_from(["ab", "abc", "abcdefghij"]))
 def test_equal_windows_get_the_same_symbol_in_any_context(seed, window, alphabet):
     words = split_words(Texts.of([text.encode() for text in patchwork(seed, 20, alphabet, " ")]))
