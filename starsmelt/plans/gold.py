@@ -17,6 +17,8 @@ from starsmelt.operators.cleansing import prefer_source, rename_columns
 from starsmelt.operators.joins import KeyLookup, enrich, integrate_sources, resolve_keys
 from starsmelt.operators.ordering import surrogate_keys
 from starsmelt.operators.rows import current_versions
+from starsmelt.operators.skew import fits_broadcast
+from starsmelt.scratch import materialize
 from starsmelt.sources.folder import Tables
 from starsmelt.sources.load_log import LoadRun
 from starsmelt.sources.warehouse import Warehouse
@@ -136,6 +138,10 @@ class Star:
         """The dimensions by their surrogate key column."""
         return {"customer_key": self.customers, "product_key": self.products}
 
+    def sales_keys(self) -> DataFrame:
+        """The fact's surrogate keys, for checks that may read them more than once."""
+        return self.sales.select(*self.dimensions)
+
     def sales_with(self, customer: Sequence[str] = (), product: Sequence[str] = ()) -> DataFrame:
         """The fact with the named attributes of its customers and products; no row is lost or multiplied."""
         wanted = [(self.customers, "customer_key", customer), (self.products, "product_key", product)]
@@ -155,6 +161,11 @@ class _UnpublishedStar(Star):
 
     silver_sales: DataFrame
 
+    def sales_keys(self) -> DataFrame:
+        """They are stored if a dimension is large, since each read would then shuffle the sales again."""
+        all_small = all(fits_broadcast(members.select(key)) for key, members in self.dimensions.items())
+        return super().sales_keys() if all_small else materialize(super().sales_keys(), "sales-keys")
+
     def sales_with(self, customer: Sequence[str] = (), product: Sequence[str] = ()) -> DataFrame:
         return _keyed_sales(self.silver_sales, self.products, self.customers, product, customer)
 

@@ -116,7 +116,7 @@ def silver_quality_report(silver: Tables, bronze: Tables, as_of: date | None = N
 
 def gold_quality_report(star: Star, source_sales: DataFrame) -> DataFrame:
     """Audit the star. Surrogate keys are unique by construction; it is natural keys that multiply facts."""
-    fact = flag_missing_members(star.sales, star.dimensions)
+    fact = flag_missing_members(star.sales_keys(), star.dimensions)
     gold = {"dim_customers": star.customers, "dim_products": star.products, "fact_sales": fact}.get
     is_unlinked = F.col("missing_customer") | F.col("missing_product")
     return run_checks(

@@ -109,7 +109,6 @@ def stored_plans():
 
 
 def shuffled_bytes(spark):
-    """All that this session has written to shuffles so far."""
-    context = spark._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+    """All that this local session has written to shuffles so far."""
+    executor = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor").head()
+    return executor.metricRegistry().counter("shuffleBytesWritten").getCount()

@@ -6,12 +6,12 @@ import pytest
 
 from starsmelt import schemas
 from starsmelt.jobs import quality, reports
-from starsmelt.jobs.context import clean_sales, raw_table
+from starsmelt.jobs.context import clean_sales, raw_table, star_of
 from starsmelt.operators.checks import check_star_integrity
-from starsmelt.plans.quality import with_verdict
+from starsmelt.plans.quality import gold_quality_report, with_verdict
 from starsmelt.sources.archive import data_lines
 from starsmelt.sources.delimited import parse_lines
-from tests.helpers import bag, plan_of, settings
+from tests.helpers import bag, plan_of, settings, stored_plans
 
 # The JVM interprets longer methods instead of compiling them, which is several times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -60,3 +60,10 @@ def test_checking_a_star_with_large_dimensions_does_not_shuffle_the_fact(spark):
         unlinked = check_star_integrity(fact, {"customer_key": spark.range(50_000).toDF("customer_key")})
         assert "BroadcastHashJoin" in plan_of(unlinked) and "SortMergeJoin" not in plan_of(unlinked)
         assert bag(unlinked) == bag([(-2, True), (-1, True), (None, True)])
+
+
+def test_auditing_an_unpublished_star_with_large_dimensions_joins_the_sales_once(spark, odd_folder):
+    expected, star = bag(quality.gold_quality_report(spark, odd_folder)), star_of(spark, odd_folder)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), stored_plans() as plans:
+        assert bag(gold_quality_report(star, raw_table(spark, odd_folder, schemas.SALES))) == expected
+    assert sum("sls_prd_key" in plan for plan in plans) == 1
