@@ -64,8 +64,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's packed ``tokens``, and whether they decode to its text. A null text has none, and does."""
-    vocabulary = default_vocabulary()
-    both = bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    both = bpe.encode_and_decode(docs.select("doc_id", "text"), default_vocabulary())
     round_trip = F.col("decoded_text") == F.coalesce("text", F.lit(""))
     return both.select("doc_id", "n_tokens", "tokens", round_trip.alias("round_trip"))
 

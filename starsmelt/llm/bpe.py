@@ -10,13 +10,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from starsmelt.llm.arrays import LOW_BYTES, Texts, eight_bytes, list_array
+from starsmelt.llm.arrays import LOW_BYTES, Texts, eight_bytes, list_array, struct_array
 from starsmelt.llm.bpe_vocabulary import Vocabulary
+from starsmelt.llm.documents import with_fields
 from starsmelt.llm.tasks import text_function, utf8
 from starsmelt.llm.words import character_classes, every_character
 
@@ -27,9 +28,7 @@ TOKEN_TYPE = np.dtype("<u4")
 _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 _CLASSES = (r"\p{L}", r"\p{N}", r"\p{White_Space}")
 _WHITE_SPACE = 3
-
-# Larger chunks than usual, so that more words repeat within one.
-_CHUNK_BYTES = 1 << 21
+_CODE_POINTS_AT_ONCE = 1 << 14
 
 
 @cache
@@ -41,8 +40,10 @@ def tokenizer_classes() -> np.ndarray:
     characters = every_character()
     table = np.zeros(len(characters), dtype=np.uint8)
     for number, pattern in enumerate(_CLASSES, start=1):
-        for _, (start, end) in Split(Regex(f"{pattern}+"), "removed", invert=True).pre_tokenize_str(characters):
-            table[start:end] = number
+        matches = Split(Regex(f"{pattern}+"), "removed", invert=True).pre_tokenize_str
+        for first in range(0, len(characters), _CODE_POINTS_AT_ONCE):
+            for _, (start, end) in matches(characters[first : first + _CODE_POINTS_AT_ONCE]):
+                table[first + start : first + end] = number
     return table
 
 
@@ -97,10 +98,23 @@ def _decode_chunk(packed: Texts, spellings: pa.Array) -> pa.Array:
     return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
 
+def _round_trip_chunk(texts: Texts, vocabulary: Vocabulary, class_table: np.ndarray) -> pa.Array:
+    tokens = encode_chunk(texts, vocabulary, class_table)
+    return struct_array(tokens=tokens, decoded_text=_decode_chunk(Texts.from_arrow(tokens), vocabulary.spellings))
+
+
 def _unpack_chunk(packed: Texts) -> pa.Array:
     return list_array(packed.offsets // TOKEN_TYPE.itemsize, packed.data.view(TOKEN_TYPE).astype(np.int32))
 
 
+def _valid(text: str) -> Column:
+    return F.make_valid_utf8(utf8(text).cast("string"))
+
+
+def _counted(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", (F.length("tokens") / TOKEN_TYPE.itemsize).cast("long"))
+
+
 def encode(documents: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> DataFrame:
     """Add each whole text's ``tokens``, as little-endian unsigned 32-bit ids, and their number ``n_tokens``.
 
@@ -109,9 +123,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, *, text: str = "text")
     play no part. Columns with the names of the outputs are replaced.
     """
     function = partial(encode_chunk, vocabulary=vocabulary, class_table=tokenizer_classes())
-    to_tokens = text_function(documents.sparkSession, function, "binary", _CHUNK_BYTES)
-    encoded = documents.withColumn("tokens", to_tokens(F.make_valid_utf8(utf8(text).cast("string"))))
-    return encoded.withColumn("n_tokens", (F.length("tokens") / TOKEN_TYPE.itemsize).cast("long"))
+    to_tokens = text_function(documents.sparkSession, function, "binary")
+    return _counted(documents.withColumn("tokens", to_tokens(_valid(text))))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, *, tokens: str = "tokens") -> DataFrame:
@@ -123,6 +136,13 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, *, tokens: str = "tokens"
     return encoded.withColumn("decoded_text", to_text(utf8(tokens)))
 
 
+def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> DataFrame:
+    """The result of ``encode`` followed by ``decode``, from one Python worker per task instead of two."""
+    function = partial(_round_trip_chunk, vocabulary=vocabulary, class_table=tokenizer_classes())
+    both = text_function(documents.sparkSession, function, "tokens binary, decoded_text string")
+    return _counted(with_fields(documents, both(_valid(text))))
+
+
 def unpack(encoded: DataFrame, *, tokens: str = "tokens") -> DataFrame:
     """Add packed tokens as the array ``token_ids``, for work on single ids. Null gives an empty array."""
     to_ids = text_function(encoded.sparkSession, _unpack_chunk, "array<int>")

@@ -106,6 +106,5 @@ def url_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
-    vocabulary = default_vocabulary()
-    both = bpe.decode(bpe.encode(_texts(spark, folder), vocabulary), vocabulary)
+    both = bpe.encode_and_decode(_texts(spark, folder), default_vocabulary())
     return both.select("doc_id", "n_tokens", _sha256("tokens", "ids_sha256"), _sha256("decoded_text", "decoded_sha256"))

@@ -52,11 +52,11 @@ def utf8(text: str) -> Column:
     return F.coalesce(F.col(text).cast("binary"), F.lit(b""))
 
 
-def chunks(column: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[slice, Texts]]:
+def chunks(column: pa.Array) -> Iterator[tuple[slice, Texts]]:
     """Consecutive rows of a binary column, with their texts."""
     offsets, start = Texts.from_arrow(column).offsets, 0
     while start < len(column):
-        fitting = int(np.searchsorted(offsets, offsets[start] + max_bytes, side="right")) - 1
+        fitting = int(np.searchsorted(offsets, offsets[start] + CHUNK_BYTES, side="right")) - 1
         rows = slice(start, min(max(fitting, start + 1), start + CHUNK_ROWS))
         yield rows, Texts.from_arrow(column[rows])
         start = rows.stop
@@ -69,13 +69,11 @@ def text_chunks(batches: Batches) -> Iterator[tuple[Texts, pa.RecordBatch]]:
             yield texts, batch.drop_columns("text")[rows]
 
 
-def text_function(
-    spark: SparkSession, function: Callable[..., pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES
-) -> Callable[..., Column]:
+def text_function(spark: SparkSession, function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function from ``function(texts, *other_columns)``, which gives one value per text."""
 
     def apply(*columns: pa.Array) -> pa.Array:
-        parts = chunks(columns[0], chunk_bytes)
+        parts = chunks(columns[0])
         return pa.concat_arrays([function(texts, *(other[rows] for other in columns[1:])) for rows, texts in parts])
 
     _prepare(spark)

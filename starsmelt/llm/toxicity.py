@@ -10,12 +10,11 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsmelt.llm.arrays import RangeHasher, Texts, owners, ranges
+from starsmelt.llm.arrays import RangeHasher, Texts, owners, ranges, run_heads
 from starsmelt.llm.gru import Adam, ForwardPass, Weights, new_weights, sigmoid
 from starsmelt.llm.samples import SampleSize, draw_sample, text_facts
 from starsmelt.llm.tasks import chunks, text_function, utf8
@@ -88,16 +87,19 @@ class ToxicityModel:
 def _originals(column: pa.Array) -> pa.Array:
     """The texts that have words and aren't mostly copies of earlier ones, whose rare words would pass for evidence."""
     marks, counts = [], []
-    for _, texts in chunks(column):
+    for place, texts in chunks(column):
         words = plain_words(texts)
         starts = np.arange(len(words.hashes))
         ends = np.minimum(starts + 4, np.repeat(words.offsets[1:], words.counts))
-        marks.append(RangeHasher(words.hashes)(starts, ends).astype(np.uint32))
+        # A phrase's hash above its text's number, so that sorting puts each phrase's first holder in front.
+        rows = (owners(words.counts) + place.start).astype(np.uint64)
+        marks.append(RangeHasher(words.hashes)(starts, ends) << 32 | rows)
         counts.append(words.counts)
-    numbers, rows = pd.factorize(np.concatenate(marks))[0], owners(np.concatenate(counts))
-    first_rows = np.full(len(numbers), len(column))
-    np.minimum.at(first_rows, numbers, rows)
-    return column.filter(2 * np.bincount(rows, first_rows[numbers] == rows, len(column)) > np.concatenate(counts))
+    ordered = np.sort(np.concatenate(marks))
+    rows, phrases = ordered.astype(np.int32), (ordered >> 32).astype(np.uint32)
+    heads = run_heads(phrases)
+    is_new = rows == np.repeat(rows[heads], np.diff(heads, append=len(rows)))
+    return column.filter(2 * np.bincount(rows[is_new], minlength=len(column)) > np.concatenate(counts))
 
 
 def _train(clean: pa.Array, toxic: pa.Array, steps: int) -> tuple[WordInputs, Weights]:

@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from starsmelt.llm.arrays import LOW_BYTES, eight_bytes, mix, offsets_of, owners, ranges
+from starsmelt.llm.arrays import LOW_BYTES, eight_bytes, mix, offsets_of, owners, ranges, run_heads
 from starsmelt.llm.tasks import chunks
 from starsmelt.llm.words import Words, plain_words
 
@@ -24,6 +24,9 @@ _SHORTEST_STEM, _LONGEST_STEM, _INNER_RUN = 4, 7, 5
 # Evidence is smoothed with so many imaginary texts, toxic and clean in the proportion of the real ones.
 _SMOOTHING = 4
 
+# Distinct keys, and how many texts of one chunk hold each.
+_KeyCounts = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class DistinctWords:
@@ -53,15 +56,21 @@ class DistinctWords:
         return self.runs[~pd.Index(self.runs + np.repeat(self.groups, self.run_counts)).duplicated()]
 
 
+def _counted(keys: np.ndarray) -> _KeyCounts:
+    distinct, counts = np.unique(keys, return_counts=True)
+    return distinct, counts.astype(np.uint16)
+
+
 class _Table:
     """For each key that training texts hold, and lastly for all others: a vector and the numbers of those texts."""
 
-    def __init__(self, held_by_clean: Sequence[np.ndarray], held_by_toxic: Sequence[np.ndarray]):
-        self._keys = pd.Index(pd.unique(np.concatenate([pd.unique(keys) for keys in (*held_by_clean, *held_by_toxic)])))
+    def __init__(self, held_by_clean: Sequence[_KeyCounts], held_by_toxic: Sequence[_KeyCounts]):
+        ordered = np.sort(np.concatenate([keys for keys, _ in (*held_by_clean, *held_by_toxic)]))
+        self._keys = pd.Index(ordered[run_heads(ordered)])
         self._clean, self._toxic = holders = np.zeros((2, len(self._keys) + 1), dtype=np.float32)
         for counts, held in zip(holders, (held_by_clean, held_by_toxic)):
-            for keys in held:
-                counts += np.bincount(self.entries(keys), minlength=len(counts))
+            for keys, texts in held:
+                counts[self.entries(keys)] += texts
         self._imagined_toxic = _SMOOTHING * float(self._toxic.sum() / holders.sum())
         self.vectors = np.zeros((VECTOR_SIZE, len(self._keys) + 1), dtype=np.float32)
 
@@ -84,8 +93,8 @@ class WordInputs:
         for label, column in enumerate((clean, toxic)):
             for _, texts in chunks(column):
                 of_texts = DistinctWords.of(plain_words(texts), np.arange(len(texts)))
-                words[label].append(of_texts.hashes)
-                runs[label].append(of_texts.distinct_runs())
+                words[label].append(_counted(of_texts.hashes))
+                runs[label].append(_counted(of_texts.distinct_runs()))
         self._words, self._runs = _Table(*words), _Table(*runs)
 
     def features(self, distinct: DistinctWords, training: bool = False) -> np.ndarray:
