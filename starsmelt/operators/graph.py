@@ -6,6 +6,7 @@ and the graph shrinks by a constant factor in two, however long its chains are.
 Passes use only aggregates and balanced joins, so a hub is never gathered in one task.
 """
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -29,15 +30,18 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contracted(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """The edges between the merged nodes."""
-    ends = integrate_sources(edges, [(targets.toDF("a", "new_a"), "a"), (targets.toDF("b", "new_b"), "b")])
+    ends = integrate_sources(edges, [(targets.toDF(end, f"new_{end}"), end) for end in ("a", "b")], unique=True)
     between = ends.where(F.col("new_a") != F.col("new_b"))
     return between.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, merge_targets: Callable[[DataFrame, int], DataFrame] = _merge_targets
+) -> DataFrame:
     """Each ``node`` with its ``component``, which is named after one of its members.
 
-    ``nodes`` has one column of distinct ids and ``edges`` two; neither holds nulls.
+    ``nodes`` has one column of distinct ids and ``edges`` two; neither holds nulls. ``merge_targets`` may choose
+    any node of the same component for each node that has an edge, given the edges ``a`` to ``b`` and a seed.
     """
     labels = nodes.toDF("node").withColumn("component", F.col("node"))
     edges = edges.toDF("a", "b")
@@ -45,8 +49,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges = materialize(edges, "edges")
         if edges.isEmpty():
             return labels
-        targets = materialize(_merge_targets(edges, seed=step // 2), "merges")
-        merged = enrich(labels, targets, ("component", "node"))
+        targets = materialize(merge_targets(edges, step // 2), "merges")
+        merged = enrich(labels, targets, ("component", "node"), unique=True)
         labels = merged.select("node", F.coalesce("into", "component").alias("component"))
         # Broadcast joins run together in one stage, so only a shuffle is worth cutting the lineage for.
         if not fits_broadcast(targets):
@@ -63,9 +67,10 @@ def groups_by_shared_value(df: DataFrame, entity: str, value: str) -> DataFrame:
     holdings = df.select(entity, value).toDF("holder", "value").where(F.isnotnull("holder"))
     spans = holdings.groupBy("value").agg(F.min("holder").alias("smallest"), F.max("holder").alias("greatest"))
     shared = spans.where(F.col("smallest") < F.col("greatest")).select("value", "smallest")
-    linked = balanced_join(holdings, shared, "value", "inner")
+    linked = balanced_join(holdings, shared, "value", "inner", unique=True)
     edges = linked.where(F.col("holder") != F.col("smallest")).select("smallest", "holder")
 
     members = materialize(connected_components(holdings.select("holder").distinct(), edges), "components")
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return enrich(members, groups, "component").select(F.col("node").alias(entity), "group_id", "group_size")
+    grouped = enrich(members, groups, "component", unique=True)
+    return grouped.select(F.col("node").alias(entity), "group_id", "group_size")

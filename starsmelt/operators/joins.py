@@ -1,7 +1,8 @@
 """The joins of a warehouse load. Null keys never match, and a key that repeats on the right multiplies rows.
 
 ``on`` is a column that both sides have, or a pair of a left and a right column. All of these joins
-broadcast a small right side and salt hot keys otherwise.
+broadcast a small right side and salt hot keys otherwise. ``unique`` says that no key repeats on the right, which
+spares that side the search for hot keys.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -23,16 +24,18 @@ class KeyLookup(NamedTuple):
     wanted: Sequence[str]
 
 
-def enrich(df: DataFrame, lookup: DataFrame, on: JoinColumns) -> DataFrame:
+def enrich(df: DataFrame, lookup: DataFrame, on: JoinColumns, *, unique: bool = False) -> DataFrame:
     """Add the lookup's other columns; rows without a match stay and get nulls."""
-    return balanced_join(df, lookup, on, "left")
+    return balanced_join(df, lookup, on, "left", unique=unique)
 
 
-def integrate_sources(master: DataFrame, sources: Iterable[tuple[DataFrame, JoinColumns]]) -> DataFrame:
+def integrate_sources(
+    master: DataFrame, sources: Iterable[tuple[DataFrame, JoinColumns]], *, unique: bool = False
+) -> DataFrame:
     """Add what each secondary source knows about the master's rows. Rows only they have are ignored."""
     joined, salts_of = master, cache(partial(hot_keys, master))
     for source, on in sources:
-        joined = balanced_join(joined, source, on, "left", salts_of)
+        joined = balanced_join(joined, source, on, "left", salts_of, unique=unique)
     return joined
 
 

@@ -69,9 +69,11 @@ def _every_salt(key: str, salts: Salts) -> Column:
     return F.explode(F.sequence(F.lit(0), _salt_count(key, salts) - 1)) if salts else F.lit(0)
 
 
-def _salted_join(left: DataFrame, right: DataFrame, key: str, how: str, salts_of: Callable[[str], Salts]) -> DataFrame:
+def _salted_join(
+    left: DataFrame, right: DataFrame, key: str, how: str, salts_of: Callable[[str], Salts], unique: bool
+) -> DataFrame:
     def sample_right() -> Salts:
-        return {} if how in _FILTERING_JOINS else hot_keys(right, _RIGHT_KEY)
+        return {} if unique or how in _FILTERING_JOINS else hot_keys(right, _RIGHT_KEY)
 
     left_salts, right_salts = run_together(left.sparkSession, [partial(salts_of, key), sample_right])
     # Null keys match nothing, so they can go anywhere without copies of a partner.
@@ -91,13 +93,20 @@ def _salted_join(left: DataFrame, right: DataFrame, key: str, how: str, salts_of
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, on: JoinColumns, how: str, salts_of: Callable[[str], Salts] | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: JoinColumns,
+    how: str,
+    salts_of: Callable[[str], Salts] | None = None,
+    *,
+    unique: bool = False,
 ) -> DataFrame:
     """Join on one column, or on a pair of a left and a right column; nulls never match.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. The result has the left columns, followed in the
     first two cases by the right columns without their key. If ``left`` is costly, such as an earlier join,
-    ``salts_of`` can supply the ``hot_keys`` of a column from a cheaper table with about the same keys.
+    ``salts_of`` can supply the ``hot_keys`` of a column from a cheaper table with about the same keys. A right
+    side whose keys are said to be ``unique`` has no hot ones, so it isn't sampled.
     """
     if how not in ("inner", "left", *_FILTERING_JOINS):
         raise ValueError(f"Unsupported join type {how!r}.")
@@ -107,7 +116,7 @@ def balanced_join(
         right = right.select(_RIGHT_KEY).distinct()
     if fits_broadcast(right):
         return left.join(F.broadcast(right), F.col(left_key) == F.col(_RIGHT_KEY), how).drop(_RIGHT_KEY)
-    return _salted_join(left, right, left_key, how, salts_of or partial(hot_keys, left)).drop(_RIGHT_KEY)
+    return _salted_join(left, right, left_key, how, salts_of or partial(hot_keys, left), unique).drop(_RIGHT_KEY)
 
 
 def balanced_left_join_sql(left: DataFrame, key: str, row_number: str, right_query: str, right_key: str) -> str:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from starsmelt.operators import skew
 from starsmelt.operators.skew import balanced_join, balanced_left_join_sql, hot_keys
 from tests.helpers import bag, largest_partition_share, plan_of, settings, table
 
@@ -39,6 +40,14 @@ def test_a_hot_key_on_the_right_is_spread_too(spark, as_if_large):
     assert largest_partition_share(balanced_join(left, right, "key", "left")) < 0.3
 
 
+def test_a_side_said_to_be_unique_is_not_sampled_and_loses_no_row_if_it_is_not(spark, as_if_large, monkeypatch):
+    sampled = []
+    monkeypatch.setattr(skew, "hot_keys", lambda df, key: sampled.append(key) or hot_keys(df, key))
+    left, right = skewed(spark, 0), table("key bigint, value int", [(0, 1), (0, 2), (2, 3)])
+    assert bag(balanced_join(left, right, "key", "left", unique=True)) == bag(left.join(right, "key", "left"))
+    assert sampled == ["key"]
+
+
 def test_the_sql_clause_spreads_hot_keys_and_stays_right_when_others_get_hot(spark, as_if_large):
     def joined(hot_key):
         left = skewed(spark, hot_key).selectExpr("key", "monotonically_increasing_id() div 3 AS row_no")
