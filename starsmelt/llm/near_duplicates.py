@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from starsmelt.llm.arrays import Texts, list_array, offsets_of
 from starsmelt.llm.bagminhash import band_hashes, shingle_bags
+from starsmelt.llm.components import linked_components
 from starsmelt.llm.documents import KEY, KEY_SCHEMA, id_of, keyed_batch, keyed_texts, with_findings
 from starsmelt.llm.tasks import map_texts
 from starsmelt.llm.workspace import Workspace
-from starsmelt.operators.graph import connected_components
 from starsmelt.operators.joins import enrich, integrate_sources
 from starsmelt.operators.skew import balanced_join
 
@@ -74,14 +74,13 @@ class _Linker:
     def verified(self, candidates: DataFrame) -> DataFrame:
         """The pairs of nodes ``a`` and ``b`` that are similar."""
         pairs = self.work.store(candidates.toDF("a", "b").distinct())
-        both = integrate_sources(pairs, [(self.bags.toDF(end, f"of_{end}"), end) for end in ("a", "b")])
+        both = integrate_sources(pairs, [(self.bags.toDF(end, f"of_{end}"), end) for end in ("a", "b")], unique=True)
         overlap = F.size(F.array_intersect("of_a", "of_b"))
         similar = both.where(self.similarity.reached(overlap, F.size("of_a"), F.size("of_b")))
         return self.work.store(similar.select("a", "b"))
 
     def components(self, links: DataFrame) -> DataFrame:
-        nodes = links.select(F.explode(F.array("a", "b"))).distinct()
-        return self.work.store(connected_components(nodes, links))
+        return self.work.store(linked_components(links))
 
     def unsettled(self, members: DataFrame, links: DataFrame) -> DataFrame:
         """The nodes of the buckets whose members the links to pivots don't visibly connect."""
@@ -127,7 +126,8 @@ class _Linker:
         shares = classed.groupBy("token", "class").count()
         main = shares.groupBy("token").agg(F.max_by("class", "count").alias("main"), F.count("*").alias("classes"))
         contested = self.work.store(main.where(F.col("classes") > 1))
-        outsiders = balanced_join(classed, contested, "token", "inner").where(F.col("class") != F.col("main"))
+        contestants = balanced_join(classed, contested, "token", "inner", unique=True)
+        outsiders = contestants.where(F.col("class") != F.col("main"))
         bridges = self.verified(self.promising(classed, outsiders))
         if bridges.isEmpty():
             return classes
@@ -147,7 +147,8 @@ def _classify(texts: DataFrame, similarity: Similarity) -> DataFrame:
         entries = nodes.select("node", F.explode("bands").alias("bucket"))
         buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
         pivots = work.store(buckets.where(F.col("size") > 1).drop("size"))
-        members = work.store(balanced_join(entries, pivots, "bucket", "inner").where(F.col("node") != F.col("pivot")))
+        shared = balanced_join(entries, pivots, "bucket", "inner", unique=True)
+        members = work.store(shared.where(F.col("node") != F.col("pivot")))
 
         compared = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
         wanted = texts.join(nodes.select("node", "first.*").join(compared, "node"), list(KEY)).select("node", "text")
@@ -156,9 +157,9 @@ def _classify(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
         classed = work.store(_with_classes(nodes.drop("bands"), classes))
         totals = classed.groupBy("class").agg(F.min("first").alias("first"), F.sum("class_size").alias("class_size"))
-        of_bags = work.store(enrich(classed.select("bag", "class"), work.store(totals), "class").drop("class"))
+        of_bags = enrich(classed.select("bag", "class"), work.store(totals), "class", unique=True).drop("class")
         keys = signed.groupBy(*KEY, "bag").agg(F.count("*").alias("rows"))
-        return work.result(enrich(keys, of_bags, "bag").drop("bag"))
+        return work.result(enrich(keys, work.store(of_bags), "bag", unique=True).drop("bag"))
 
 
 def _is_first(found: Column | DataFrame) -> Column:

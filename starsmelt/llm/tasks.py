@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsmelt.llm.arrays import Texts
+from starsmelt.llm.memory import release_freed_memory
 
 # Chunks this small keep a task's working arrays in the processor's cache. A longer text is a chunk of its own.
 CHUNK_BYTES = 1 << 19
@@ -32,6 +33,7 @@ def _prepare(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     with _shipping:
         _ship_library(spark.sparkContext)
+    release_freed_memory()
 
 
 @cache

@@ -51,4 +51,4 @@ class Workspace:
     def shared_rows(self, stored: DataFrame, key: str) -> DataFrame:
         """The rows whose key is also on another row, with the number of its ``holders``. Hot keys are salted."""
         counts = stored.groupBy(key).agg(F.count("*").alias("holders"))
-        return balanced_join(stored, self.store(counts.where(F.col("holders") > 1)), key, "inner")
+        return balanced_join(stored, self.store(counts.where(F.col("holders") > 1)), key, "inner", unique=True)
