@@ -8,6 +8,7 @@ are copied to each. The sample only steers where rows meet: the result is always
 import math
 from collections.abc import Callable, Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,16 @@ from pyspark.sql import functions as F
 from starsmelt.concurrency import run_together
 from starsmelt.functions.constants import look_up
 
+
+class Spread(NamedTuple):
+    """The number of ``tasks`` that are to share a hot key, and whether its rows now lie ``together`` in one."""
+
+    tasks: int
+    together: bool
+
+
 JoinColumns = str | tuple[str, str]
-# The number of tasks over which each hot key is spread.
-Salts = Mapping[object, int]
+Salts = Mapping[object, Spread]
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
@@ -41,28 +49,37 @@ def hot_keys(df: DataFrame, key: str) -> Salts:
     counts = (
         df.select(F.col(key).alias("value"))
         .sample(SAMPLE_FRACTION, seed=0)
+        .withColumn("partition", F.spark_partition_id())
         .rollup("value")
-        .agg(F.count("*").alias("rows"))
+        .agg(F.count("*").alias("rows"), F.min("partition") == F.max("partition"))
         .orderBy(F.desc("rows"))
         .take(2 * partitions + 1)
     )
     # The largest count is the rollup's grand total.
-    total = max((rows for _, rows in counts), default=0)
+    total = max((rows for _, rows, _ in counts), default=0)
     salts = {
-        value: math.ceil(2 * partitions * rows / total)
-        for value, rows in counts
+        value: Spread(math.ceil(2 * partitions * rows / total), together)
+        for value, rows, together in counts
         if value is not None and rows >= MIN_SAMPLED_ROWS
     }
-    return {value: count for value, count in salts.items() if count > 1}
+    return {value: spread for value, spread in salts.items() if spread.tasks > 1}
 
 
 def _salt_count(key: str, salts: Salts) -> Column:
-    return look_up(F.col(key), salts, default=1)
+    return look_up(F.col(key), {value: spread.tasks for value, spread in salts.items()}, default=1)
 
 
 def _one_salt(key: str, salts: Salts) -> Column:
-    """A salt from the input partition: it splits identical rows too, and a retried task repeats it."""
-    return F.spark_partition_id() % _salt_count(key, salts)
+    """A salt that a retried task repeats.
+
+    It comes from the input partition, which splits identical rows too. Where one partition holds all of a key, as
+    after a shuffle by it, the salt comes from the row's values instead.
+    """
+    source = F.spark_partition_id()
+    if gathered := [value for value, spread in salts.items() if spread.together]:
+        # Maps can be hashed only as text.
+        source = F.when(F.col(key).isin(gathered), F.xxhash64(F.struct("*").cast("string"))).otherwise(source)
+    return F.pmod(source, _salt_count(key, salts)).cast("int")
 
 
 def _every_salt(key: str, salts: Salts) -> Column:
@@ -130,7 +147,7 @@ def balanced_left_join_sql(left: DataFrame, key: str, row_number: str, right_que
         return f"LEFT JOIN ({right_query}) ON {right_key} = {key}"
 
     def salt_count(column: str) -> str:
-        entries = ", ".join(f"{hashed}L, {count}" for hashed, count in salts.items())
+        entries = ", ".join(f"{hashed}L, {spread.tasks}" for hashed, spread in salts.items())
         return f"coalesce(try_element_at(map({entries}), xxhash64({column})), 1)"
 
     copies = f"SELECT *, explode(sequence(0, {salt_count(right_key)} - 1)) AS {right_key}_salt FROM ({right_query})"

@@ -18,11 +18,15 @@ def salted_join(rows):
     return balanced_join(rows, rows.sparkSession.range(9000).selectExpr("id AS key", "-id AS other"), "key", "left")
 
 
+def salted_join_after_a_shuffle_by_key(rows):
+    return salted_join(rows.repartition("key"))
+
+
 def closed_versions(rows):
     return close_versions(rows, ["key"], "start", "end", ["id"])
 
 
-@pytest.mark.parametrize("operator", [salted_join, closed_versions])
+@pytest.mark.parametrize("operator", [salted_join, salted_join_after_a_shuffle_by_key, closed_versions])
 def test_recomputed_rows_reach_the_same_tasks_as_before(spark, as_if_large, operator):
     ids = spark.range(9000, numPartitions=8).repartition("id")
     rows = ids.selectExpr("id", "IF(id % 3 = 0, 0, id) AS key", "date_add(DATE '2024-01-01', int(id % 5)) AS start")

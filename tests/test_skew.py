@@ -40,6 +40,16 @@ def test_a_hot_key_on_the_right_is_spread_too(spark, as_if_large):
     assert largest_partition_share(balanced_join(left, right, "key", "left")) < 0.3
 
 
+@pytest.mark.parametrize("hot_side", ["left", "right"])
+def test_a_hot_key_that_arrives_in_one_partition_is_spread(hot_side, spark, as_if_large):
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id", "map(id, 1) AS unhashable")
+    sides = rows.repartition(8, "key"), spark.range(30_000).toDF("key")
+    left, right = sides if hot_side == "left" else reversed(sides)
+    plain, balanced = left.join(right, "key"), balanced_join(left, right, "key", "inner")
+    assert largest_partition_share(balanced) < 0.3 < largest_partition_share(plain)
+    assert bag(balanced.select("key", "id")) == bag(plain.select("key", "id"))
+
+
 def test_a_side_said_to_be_unique_is_not_sampled_and_loses_no_row_if_it_is_not(spark, as_if_large, monkeypatch):
     sampled = []
     monkeypatch.setattr(skew, "hot_keys", lambda df, key: sampled.append(key) or hot_keys(df, key))
