@@ -35,26 +35,30 @@ def _contracted(edges: DataFrame, targets: DataFrame) -> DataFrame:
     return between.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
 
 
+def _relabelled(labels: DataFrame, targets: DataFrame) -> DataFrame:
+    merged = enrich(labels, targets, ("component", "node"), unique=True)
+    labels = merged.select("node", F.coalesce("into", "component").alias("component"))
+    # Broadcast joins run together in one stage, so only a shuffle is worth cutting the lineage for.
+    return labels if fits_broadcast(targets) else materialize(labels, "components")
+
+
 def connected_components(
-    nodes: DataFrame, edges: DataFrame, merge_targets: Callable[[DataFrame, int], DataFrame] = _merge_targets
+    nodes: DataFrame | None, edges: DataFrame, merge_targets: Callable[[DataFrame, int], DataFrame] = _merge_targets
 ) -> DataFrame:
     """Each ``node`` with its ``component``, which is named after one of its members.
 
-    ``nodes`` has one column of distinct ids and ``edges`` two; neither holds nulls. ``merge_targets`` may choose
-    any node of the same component for each node that has an edge, given the edges ``a`` to ``b`` and a seed.
+    ``nodes`` has one column of distinct ids and ``edges`` two; neither holds nulls. None stands for the nodes
+    that have an edge. For each of those, ``merge_targets`` may choose any node of the same component, given the
+    edges ``a`` to ``b`` and a seed.
     """
-    labels = nodes.toDF("node").withColumn("component", F.col("node"))
+    labels = None if nodes is None else nodes.toDF("node").withColumn("component", F.col("node"))
     edges = edges.toDF("a", "b")
     for step in count():
         edges = materialize(edges, "edges")
         if edges.isEmpty():
-            return labels
+            return edges.toDF("node", "component") if labels is None else labels
         targets = materialize(merge_targets(edges, step // 2), "merges")
-        merged = enrich(labels, targets, ("component", "node"), unique=True)
-        labels = merged.select("node", F.coalesce("into", "component").alias("component"))
-        # Broadcast joins run together in one stage, so only a shuffle is worth cutting the lineage for.
-        if not fits_broadcast(targets):
-            labels = materialize(labels, "components")
+        labels = targets.toDF("node", "component") if labels is None else _relabelled(labels, targets)
         edges = _contracted(edges, targets)
 
 
