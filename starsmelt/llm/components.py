@@ -67,6 +67,4 @@ def linked_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataF
 
     ``links`` has two long columns without nulls. Links may repeat, and may lead from a node to itself.
     """
-    links = links.toDF("a", "b")
-    nodes = links.select(F.explode(F.array("a", "b"))).distinct()
-    return connected_components(nodes, links, partial(_merge_targets, block_links=block_links))
+    return connected_components(None, links, partial(_merge_targets, block_links=block_links))

@@ -151,9 +151,11 @@ def _classify(texts: DataFrame, similarity: Similarity) -> DataFrame:
         members = work.store(shared.where(F.col("node") != F.col("pivot")))
 
         compared = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
-        wanted = texts.join(nodes.select("node", "first.*").join(compared, "node"), list(KEY)).select("node", "text")
+        sources = nodes.select("node", "first.*").join(compared, "node")
+        # Repeated rows are merged before the shuffle, which the join then shares.
+        wanted = texts.dropDuplicates(list(KEY)).join(sources, list(KEY)).select("node", "text")
         bags = map_texts(wanted, partial(_list_tokens, similarity=similarity), "node long, tokens array<long>")
-        classes = _Linker(work, work.store(bags.dropDuplicates(["node"])), similarity).classes(members)
+        classes = _Linker(work, work.store(bags), similarity).classes(members)
 
         classed = work.store(_with_classes(nodes.drop("bands"), classes))
         totals = classed.groupBy("class").agg(F.min("first").alias("first"), F.sum("class_size").alias("class_size"))
