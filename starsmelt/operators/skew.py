@@ -12,16 +12,17 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, DataType, DoubleType, FloatType, StructType, VariantType
 
 from starsmelt.concurrency import run_together
 from starsmelt.functions.constants import look_up
 
 
 class Spread(NamedTuple):
-    """The number of ``tasks`` that are to share a hot key, and whether its rows now lie ``together`` in one."""
+    """The number of ``tasks`` that are to share a hot key, and whether it is ``crowded`` into few partitions."""
 
     tasks: int
-    together: bool
+    crowded: bool
 
 
 JoinColumns = str | tuple[str, str]
@@ -43,23 +44,26 @@ def fits_broadcast(df: DataFrame) -> bool:
 def hot_keys(df: DataFrame, key: str) -> Salts:
     """The keys that would fill over half a shuffle partition, each with the number of salts that it needs.
 
-    There are fewer than twice as many of them as partitions, so all are found.
+    There are fewer than twice as many of them as partitions, so all are found. A key is crowded if its rows of one
+    input partition alone would overfill a shuffle partition.
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = (
         df.select(F.col(key).alias("value"))
         .sample(SAMPLE_FRACTION, seed=0)
         .withColumn("partition", F.spark_partition_id())
+        .groupBy("value", "partition")
+        .count()
         .rollup("value")
-        .agg(F.count("*").alias("rows"), F.min("partition") == F.max("partition"))
+        .agg(F.sum("count").alias("rows"), F.max("count"))
         .orderBy(F.desc("rows"))
         .take(2 * partitions + 1)
     )
     # The largest count is the rollup's grand total.
     total = max((rows for _, rows, _ in counts), default=0)
     salts = {
-        value: Spread(math.ceil(2 * partitions * rows / total), together)
-        for value, rows, together in counts
+        value: Spread(math.ceil(2 * partitions * rows / total), partitions * most_in_one > total)
+        for value, rows, most_in_one in counts
         if value is not None and rows >= MIN_SAMPLED_ROWS
     }
     return {value: spread for value, spread in salts.items() if spread.tasks > 1}
@@ -69,16 +73,29 @@ def _salt_count(key: str, salts: Salts) -> Column:
     return look_up(F.col(key), {value: spread.tasks for value, spread in salts.items()}, default=1)
 
 
-def _one_salt(key: str, salts: Salts) -> Column:
+def _is_repeatable(kind: DataType) -> bool:
+    """Floating-point sums and collected lists aren't: they depend on the order in which a task receives its rows."""
+    if isinstance(kind, StructType):
+        return all(_is_repeatable(field.dataType) for field in kind)
+    return isinstance(kind, AtomicType) and not isinstance(kind, (DoubleType, FloatType, VariantType))
+
+
+def _row_hash(df: DataFrame) -> Column:
+    """A 32-bit hash of the repeatable columns that have a name to themselves."""
+    names = [name.lower() for name in df.columns]
+    usable = [field for field in df.schema if _is_repeatable(field.dataType) and names.count(field.name.lower()) == 1]
+    return F.hash(F.lit(0), *(f"`{field.name.replace('`', '``')}`" for field in usable)).cast("long")
+
+
+def _one_salt(df: DataFrame, key: str, salts: Salts) -> Column:
     """A salt that a retried task repeats.
 
-    It comes from the input partition, which splits identical rows too. Where one partition holds all of a key, as
-    after a shuffle by it, the salt comes from the row's values instead.
+    It comes from the input partition, which splits identical rows too. For a crowded key, as after a shuffle or a
+    sort by it, the row's values count as well.
     """
     source = F.spark_partition_id()
-    if gathered := [value for value, spread in salts.items() if spread.together]:
-        # Maps can be hashed only as text.
-        source = F.when(F.col(key).isin(gathered), F.xxhash64(F.struct("*").cast("string"))).otherwise(source)
+    if crowded := [value for value, spread in salts.items() if spread.crowded]:
+        source += F.when(F.col(key).isin(crowded), _row_hash(df)).otherwise(0)
     return F.pmod(source, _salt_count(key, salts)).cast("int")
 
 
@@ -94,11 +111,11 @@ def _salted_join(
 
     left_salts, right_salts = run_together(left.sparkSession, [partial(salts_of, key), sample_right])
     # Null keys match nothing, so they can go anywhere without copies of a partner.
-    spread = F.when(F.isnull(key), F.spark_partition_id()).otherwise(_one_salt(key, left_salts))
+    spread = F.when(F.isnull(key), F.spark_partition_id()).otherwise(_one_salt(left, key, left_salts))
     left = left.withColumn(_LEFT_SALT, spread).withColumn(_RIGHT_SALT, _every_salt(key, right_salts))
     right = (
         right.where(F.isnotnull(_RIGHT_KEY))
-        .withColumn(_RIGHT_SALT, _one_salt(_RIGHT_KEY, right_salts))
+        .withColumn(_RIGHT_SALT, _one_salt(right, _RIGHT_KEY, right_salts))
         .withColumn(_LEFT_SALT, _every_salt(_RIGHT_KEY, left_salts))
     )
     same_salts = [left[salt] == right[salt] for salt in (_LEFT_SALT, _RIGHT_SALT)]

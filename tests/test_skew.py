@@ -50,6 +50,25 @@ def test_a_hot_key_that_arrives_in_one_partition_is_spread(hot_side, spark, as_i
     assert bag(balanced.select("key", "id")) == bag(plain.select("key", "id"))
 
 
+@pytest.mark.parametrize("is_hot", ["id < 20000", "id < 10000 OR id % 8 = 0"])
+def test_a_hot_key_that_lies_mostly_in_few_partitions_is_spread(is_hot, spark, as_if_large):
+    left = spark.range(60_000, numPartitions=6).selectExpr(f"IF({is_hot}, 0, id) AS key", "id AS `row.id`")
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        joined = balanced_join(left, spark.range(60_000).toDF("key"), "key", "inner")
+        assert largest_partition_share(joined) < 0.1
+        assert bag(joined) == bag(left)
+
+
+def test_salts_ignore_values_that_a_retried_task_may_compute_differently(spark, as_if_large):
+    def tasks(attempt):
+        varying = f"id + {attempt} * 1e-9 AS total", f"array({attempt}, 3 - {attempt}) AS collected"
+        left = spark.range(9000, numPartitions=3).selectExpr("IF(id < 3000, 0, id) AS key", "id", *varying)
+        joined = balanced_join(left, spark.range(9000).toDF("key"), "key", "inner")
+        return bag(joined.selectExpr("id", "spark_partition_id()"))
+
+    assert tasks(1) == tasks(2)
+
+
 def test_a_side_said_to_be_unique_is_not_sampled_and_loses_no_row_if_it_is_not(spark, as_if_large, monkeypatch):
     sampled = []
     monkeypatch.setattr(skew, "hot_keys", lambda df, key: sampled.append(key) or hot_keys(df, key))
