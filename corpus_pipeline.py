@@ -18,7 +18,7 @@ from starsmelt.llm.near_duplicates import drop_near_duplicates
 from starsmelt.llm.queries import default_vocabulary, toxicity_model
 from starsmelt.llm.recompression import remove_repeated_passages
 from starsmelt.llm.toxicity import score_toxicity
-from starsmelt.scratch import materialize
+from starsmelt.llm.workspace import Workspace
 from starsmelt.sources.folder import parquet_folder
 
 
@@ -79,8 +79,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored in the shared folder and read back."""
+    """Apply the stages to the folder's documents. Each result is stored in the shared folder and read back.
+
+    A result is removed as soon as the next one is complete, so that folder holds at most two copies of the corpus.
+    """
     docs = parquet_folder(spark, sf_dir)("documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *filters, last = (stage for _, stage in STAGES)
+    with Workspace(spark, "pipeline") as work:
+        for stage in filters:
+            docs = work.supersede(stage(spark, docs, sf_dir))
+        return work.result(last(spark, docs, sf_dir))

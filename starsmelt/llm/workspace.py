@@ -36,7 +36,11 @@ class Workspace:
         return self
 
     def __exit__(self, *_: object) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        self._remove()
+
+    def _remove(self, table: int | str = "") -> None:
+        """Remove one of the folder's tables, or else the whole folder."""
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{table}")
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
     def store(self, df: DataFrame) -> DataFrame:
@@ -44,6 +48,12 @@ class Workspace:
         self._tables += 1
         return _write(df, f"{self._folder}/{self._tables}")
 
+    def supersede(self, df: DataFrame) -> DataFrame:
+        """``store``, and then remove the table that was stored last before it, which ``df`` may have read."""
+        stored = self.store(df)
+        self._remove(self._tables - 1)
+        return stored
+
     def result(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` into a scratch table that stays after the block."""
         return _write(df, scratch_path(self._spark, self._label))

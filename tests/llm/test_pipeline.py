@@ -16,11 +16,14 @@ COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, s
 def test_each_stage_acts_on_all_that_the_last_one_kept(spark, folder, monkeypatch):
     results = [spark.read.parquet(f"{folder}/documents.parquet")]
 
-    def store_and_note(docs, name):
-        results.append(materialize(docs, name))
-        return results[-1]
+    def noted(name, stage):
+        def run_and_note(*arguments):
+            results.append(materialize(stage(*arguments), name))
+            return results[-1]
 
-    monkeypatch.setattr(corpus_pipeline, "materialize", store_and_note)
+        return name, run_and_note
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [noted(*entry) for entry in corpus_pipeline.STAGES])
     tokens = corpus_pipeline.run(spark, folder).collect()
     assert all(result.dtypes == results[0].dtypes for result in results[:-1])
     raw, polite, distinct, cut, clean = (dict(sorted(docs.select("doc_id", "text").collect())) for docs in results[:-1])
