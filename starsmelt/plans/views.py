@@ -63,10 +63,9 @@ def _customers_query(warehouse: Warehouse) -> str:
 
 
 def _products_query(warehouse: Warehouse) -> str:
-    members = f"""
-        SELECT {_renamed(gold.PRODUCT_COLUMNS)}
-        FROM {_silver(warehouse, schemas.PRODUCTS)} LEFT JOIN {_silver(warehouse, schemas.CATEGORIES)} ON id = cat_id
-        WHERE prd_end_dt IS NULL"""
+    categories = f"SELECT id, cat, subcat, maintenance FROM {_silver(warehouse, schemas.CATEGORIES)}"
+    sources = _joined(warehouse, schemas.PRODUCTS, [("cat_id", categories, "id")])
+    members = f"SELECT {_renamed(gold.PRODUCT_COLUMNS)} FROM {sources} WHERE prd_end_dt IS NULL"
     key, *columns = VIEWS["dim_products"]
     starts = f"""SELECT prd_start_dt AS start_date, prd_key AS product_number
         FROM {_silver(warehouse, schemas.PRODUCTS)} WHERE prd_end_dt IS NULL"""

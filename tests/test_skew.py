@@ -1,9 +1,14 @@
 """The balanced join equals the plain one, and gives no task a hot key to itself."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from starsmelt import layout, schemas
+from starsmelt.jobs.context import silver_layer, store_silver
 from starsmelt.operators import skew
 from starsmelt.operators.skew import balanced_join, balanced_left_join_sql, hot_keys
+from starsmelt.plans.gold import product_dimension
+from starsmelt.plans.views import publish_gold_views
 from tests.helpers import bag, largest_partition_share, plan_of, settings, table
 
 
@@ -89,6 +94,19 @@ def test_the_sql_clause_spreads_hot_keys_and_stays_right_when_others_get_hot(spa
         assert bag(joined(hot_key)) == bag(left.join(right, left.key == right.id, "left"))
 
 
+def test_the_product_view_salts_a_hot_category_and_equals_the_dimension(spark, warehouse, odd_folder, monkeypatch):
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    tables = {name: silver_layer(spark, odd_folder)(name) for name in schemas.SILVER}
+    hot = tables[schemas.CATEGORIES].agg(F.mode("id", deterministic=True)).first()[0]
+    category = F.when(F.col("prd_id") % 3 == 0, hot).otherwise(F.col("cat_id"))
+    tables[schemas.PRODUCTS] = tables[schemas.PRODUCTS].withColumn("cat_id", category)
+    for name, rows in tables.items():
+        store_silver(warehouse, name, rows)
+    view = spark.table(publish_gold_views(warehouse)["dim_products"])
+    assert "id_salt" in plan_of(view)
+    assert bag(view) == bag(product_dimension(warehouse.layer(layout.SILVER)))
+
+
 def test_a_small_right_side_spares_the_left_a_shuffle(spark):
     plan = plan_of(balanced_join(skewed(spark, 0), table("key bigint, value int", [(0, 1)]), "key", "left"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
