@@ -52,19 +52,19 @@ def hot_keys(df: DataFrame, key: str) -> Salts:
         df.select(F.col(key).alias("value"))
         .sample(SAMPLE_FRACTION, seed=0)
         .withColumn("partition", F.spark_partition_id())
-        .groupBy("value", "partition")
+        .rollup("value", "partition")
         .count()
-        .rollup("value")
-        .agg(F.sum("count").alias("rows"), F.max("count"))
-        .orderBy(F.desc("rows"))
-        .take(2 * partitions + 1)
+        .orderBy(F.desc("count"))
+        .take(4 * partitions + 1)
     )
-    # The largest count is the rollup's grand total.
-    total = max((rows for _, rows, _ in counts), default=0)
+    # The largest count is the rollup's grand total, and a count without a partition is that of a whole key.
+    total = max((rows for _, _, rows in counts), default=0)
+    counts = [(value, partition, rows) for value, partition, rows in counts if rows >= MIN_SAMPLED_ROWS]
+    crowded = {value for value, partition, rows in counts if partition is not None and partitions * rows > total}
     salts = {
-        value: Spread(math.ceil(2 * partitions * rows / total), partitions * most_in_one > total)
-        for value, rows, most_in_one in counts
-        if value is not None and rows >= MIN_SAMPLED_ROWS
+        value: Spread(math.ceil(2 * partitions * rows / total), value in crowded)
+        for value, partition, rows in counts
+        if partition is None and value is not None
     }
     return {value: spread for value, spread in salts.items() if spread.tasks > 1}
 
