@@ -2,18 +2,23 @@
 
 The model is a set of rules "who buys this also buys that", from exact counts of the products that share an order.
 Every line of every order counts, and all pairs of buyers and products are never formed.
+
+Each purchase sets off many rules, so the offers far outnumber the sales. They are therefore not shuffled: a purchase
+travels to its buyer's task with its rules as lists of small numbers, and is unpacked, summed and ranked there.
 """
 
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsmelt.concurrency import run_together
+from starsmelt.functions.constants import literal
 from starsmelt.operators.frames import union_all
 from starsmelt.operators.itemsets import frequent_itemsets
 from starsmelt.operators.ordering import running_values, surrogate_keys
+from starsmelt.operators.partitions import tasks_for
 from starsmelt.operators.skew import balanced_join
 from starsmelt.scratch import materialize
 
@@ -22,28 +27,40 @@ MIN_CONFIDENCE = 0.02
 # Added to each product's orders, so that rules of rarely bought products count for less.
 PRIOR_ORDERS = 3
 
+# These bounds decide where offers are added up, never whether. Buyers of more products are shared between tasks.
+LARGE_BUYER = 1000
+RULES_PER_LIST = 1000
+OFFERS_PER_TASK = 1_000_000
+
 
 def _purchases(lines: DataFrame) -> DataFrame:
-    """Each buyer's distinct products, numbered by ``step``."""
-    owned = lines.select("customer_id", "product").distinct()
-    return materialize(running_values(owned, ["customer_id"], ["product"], position="step"), "purchases")
+    """Each buyer's distinct products."""
+    return materialize(lines.select("customer_id", "product").distinct(), "purchases")
 
 
-def _rules(lines: DataFrame, min_orders: int, min_confidence: float) -> DataFrame:
-    """For each ``product``, the products that it suggests as a ``pick``, with a ``score``.
+def _confidence(together: Column) -> Column:
+    return together / (F.col("orders") + PRIOR_ORDERS)
 
-    The score is the confidence in billionths: as whole numbers, scores add up alike in any order.
-    """
+
+def _score(together: Column) -> Column:
+    """The confidence in billionths: as whole numbers, scores add up alike in any order."""
+    return F.floor(_confidence(together) * 1e9).alias("score")
+
+
+def _rules(lines: DataFrame, min_orders: int, min_confidence: float) -> DataFrame:
+    """For each ``product`` with its ``orders``, each ``pick`` that it suggests and their orders ``together``."""
     # A buyer's lines of one day stand in for an order that has no number.
     order = F.concat_ws(" ", "customer_id", F.coalesce("order", F.col("day").cast("string")))
-    baskets = materialize(lines.select(order, "product").toDF("basket", "item").distinct(), "baskets")
+    tasks = tasks_for(lines.sparkSession, lines.count())
+    # Side by side, a basket's lines are stored smaller and are combined before each later shuffle.
+    memberships = lines.select(order, "product").toDF("basket", "item").repartitionByRange(tasks, "basket", "item")
+    baskets = materialize(memberships.distinct().sortWithinPartitions("basket"), "baskets")
     singles, pairs = frequent_itemsets(baskets, min_orders, max_size=2)
     a, b = F.col("items")[0], F.col("items")[1]
     together = pairs.select(F.stack(F.lit(2), a, b, b, a).alias("product", "pick"), "basket_count")
     rules = balanced_join(together, singles.select(a, "basket_count").toDF("product", "orders"), "product", "inner")
-    confidence = F.col("basket_count") / (F.col("orders") + PRIOR_ORDERS)
-    rules = rules.where(confidence >= min_confidence)
-    return materialize(rules.select("product", "pick", F.floor(confidence * 1e9).alias("score")), "rules")
+    rules = rules.withColumnRenamed("basket_count", "together")
+    return materialize(rules.where(_confidence(F.col("together")) >= min_confidence), "rules")
 
 
 def _best_sellers(purchases: DataFrame, charts: DataFrame, picks: int) -> DataFrame:
@@ -54,6 +71,87 @@ def _best_sellers(purchases: DataFrame, charts: DataFrame, picks: int) -> DataFr
     return balanced_join(offered, charts.select("place", F.col("product").alias("pick")), "place", "inner")
 
 
+def _ranked(offers: DataFrame, picks: int) -> DataFrame:
+    """Each buyer's best ``picks`` among the offers of products that they don't own."""
+    candidates = (
+        offers.groupBy("customer_id", "pick")
+        .agg(F.sum("score").alias("score"), F.min("place").alias("place"), F.max("owned").alias("owned"))
+        .where(F.isnull("owned"))
+    )
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.asc_nulls_last("place"), "pick")
+    ranked = candidates.withColumn("pick_no", F.row_number().over(best_first)).where(F.col("pick_no") <= picks)
+    return ranked.select("customer_id", "pick_no", "pick")
+
+
+def _rule_lists(rules: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each product's rules in one or more rows of lists: the ``suggested`` numbers, and the orders ``together``.
+
+    Exactly one row of each product has its ``own`` number, even if it has no rules.
+    """
+    numbered = balanced_join(rules, catalog.select("product", "number"), ("pick", "product"), "inner", unique=True)
+    place = F.row_number().over(Window.partitionBy("product").orderBy("number")) - 1
+    lists = (
+        numbered.withColumn("part", F.floor(place / RULES_PER_LIST))
+        .groupBy("product", "orders", "part")
+        .agg(F.sort_array(F.collect_list(F.struct("together", "number"))).alias("rules"))
+    )
+    listed = catalog.join(lists, "product", "left").select(
+        "product",
+        "buyers",
+        F.when(F.zeroifnull("part") == 0, F.col("number")).alias("own"),
+        "orders",
+        F.coalesce("rules.number", F.array()).alias("suggested"),
+        F.col("rules.together").alias("together"),
+    )
+    return materialize(listed, "rule-lists")
+
+
+def _unpacked(bought: DataFrame, top: list[int], picks: int) -> DataFrame:
+    """The offers in purchases with their rule lists: the rules, the owned product, and best-sellers from ``top``."""
+    step = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.asc_nulls_last("own")))
+    last_place = F.col("step") + picks
+    first_place = F.when(F.col("step") == 1, 1).otherwise(last_place)
+    best_sellers = F.slice(literal(top, "array<int>"), first_place, last_place - first_place + 1)
+    after_rules = F.when(F.isnotnull("own"), F.concat(F.array("own"), best_sellers)).otherwise(F.array())
+    each_offer = F.posexplode(F.concat("suggested", after_rules)).alias("index", "pick")
+    offers = bought.withColumn("step", step).select("*", each_offer)
+    beyond = F.col("index") - F.size("suggested")
+    return offers.select(
+        "customer_id",
+        "pick",
+        _score(F.get("together", "index")),
+        F.when(beyond > 0, first_place + beyond - 1).alias("place"),
+        F.when(beyond == 0, True).alias("owned"),
+    )
+
+
+def _for_ordinary_buyers(purchases: DataFrame, rules: DataFrame, charts: DataFrame, picks: int) -> DataFrame:
+    """The picks of buyers who fit into one task. Products are numbered by name, so that ties fall the same way."""
+    catalog = surrogate_keys(charts, "number", ["product"]).withColumn("number", F.col("number").cast("int"))
+    top = sorted(catalog.where(F.col("place") <= LARGE_BUYER + picks).select("place", "number").collect())
+    lists = _rule_lists(rules, catalog)
+    (offer_count,) = lists.select(F.sum(F.col("buyers") * (F.size("suggested") + 2))).first()
+    tasks = tasks_for(purchases.sparkSession, offer_count or 0, OFFERS_PER_TASK)
+    bought = balanced_join(purchases, lists.drop("buyers"), "product", "inner").drop("product")
+    offers = _unpacked(bought.repartition(tasks, "customer_id"), [number for _, number in top], picks)
+    # Stored, because the join below may first sample them for hot keys.
+    ranked = materialize(_ranked(offers, picks), "picks")
+    named = balanced_join(ranked, catalog.select("number", "product"), ("pick", "number"), "inner", unique=True)
+    return named.select("customer_id", "pick_no", F.col("product").alias("pick"))
+
+
+def _for_large_buyers(purchases: DataFrame, rules: DataFrame, charts: DataFrame, picks: int) -> DataFrame:
+    """The picks of buyers of any size. Offers are shuffled one by one, and each task passes on only its best."""
+    purchases = materialize(running_values(purchases, ["customer_id"], ["product"], position="step"), "large-purchases")
+    suggested = balanced_join(purchases, rules, "product", "inner")
+    offers = [
+        suggested.select("customer_id", "pick", _score(F.col("together"))),
+        _best_sellers(purchases, charts, picks),
+        purchases.select("customer_id", F.col("product").alias("pick"), F.lit(True).alias("owned")),
+    ]
+    return _ranked(union_all(offers), picks)
+
+
 def recommend_products(
     sales: DataFrame,
     cutoff: date,
@@ -74,17 +172,9 @@ def recommend_products(
     purchases, rules = run_together(sales.sparkSession, learn)
     buyers = purchases.groupBy("product").agg(F.count("*").alias("buyers"))
     charts = surrogate_keys(buyers, "place", [F.desc("buyers"), "product"])
-    offers = [
-        balanced_join(purchases, rules, "product", "inner").select("customer_id", "pick", "score"),
-        _best_sellers(purchases, charts, picks),
-        purchases.select("customer_id", F.col("product").alias("pick"), F.lit(True).alias("owned")),
-    ]
-    candidates = (
-        union_all(offers)
-        .groupBy("customer_id", "pick")
-        .agg(F.sum("score").alias("score"), F.min("place").alias("place"), F.max("owned").alias("owned"))
-        .where(F.isnull("owned"))
-    )
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.asc_nulls_last("place"), "pick")
-    ranked = candidates.withColumn("pick_no", F.row_number().over(best_first)).where(F.col("pick_no") <= picks)
-    return ranked.select("customer_id", "pick_no", F.col("pick").alias("product_number"))
+    sizes = purchases.groupBy("customer_id").count()
+    large = materialize(sizes.where(F.col("count") > LARGE_BUYER), "large-buyers")
+    ranked = [_for_ordinary_buyers(balanced_join(purchases, large, "customer_id", "anti"), rules, charts, picks)]
+    if not large.isEmpty():
+        ranked.append(_for_large_buyers(balanced_join(purchases, large, "customer_id", "semi"), rules, charts, picks))
+    return union_all(ranked).withColumnRenamed("pick", "product_number")

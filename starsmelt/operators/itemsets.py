@@ -1,4 +1,4 @@
-"""Exact frequent itemsets, grown one item at a time by joins, so that no basket is ever held in memory.
+"""Exact frequent itemsets, grown one item at a time, so that no large basket is ever held in memory.
 
 Two things keep a huge basket from producing all of its combinations. A set only grows from two frequent sets that
 differ in their last item. And *large* baskets, however many there are, are counted without being expanded: each
@@ -19,8 +19,20 @@ from starsmelt.scratch import materialize
 LARGE_BASKET = 100
 
 
-def _grown(occurrences: DataFrame) -> DataFrame:
-    """The occurrences of the sets that are one item longer, with each set's ``items``."""
+def _grown_from_lists(occurrences: DataFrame) -> DataFrame:
+    """For ordinary baskets, whose items after a stem fit into one row. That takes one shuffle instead of two."""
+    families = occurrences.groupBy("basket", "stem").agg(F.sort_array(F.collect_list("item")).alias("siblings"))
+    later = F.slice("siblings", F.col("place") + 2, F.size("siblings"))
+    return families.select("*", F.posexplode("siblings").alias("place", "first")).select(
+        "basket",
+        F.lit(True).alias("is_ordinary"),
+        F.concat("stem", F.array("first")).alias("stem"),
+        F.explode(later).alias("item"),
+    )
+
+
+def _grown_by_join(occurrences: DataFrame) -> DataFrame:
+    """For baskets of any size."""
     keyed = occurrences.withColumn("family", F.xxhash64("basket", "stem"))
     siblings = keyed.select("family", F.struct(*occurrences.columns).alias("other"))
     is_sibling = (F.col("basket") == F.col("other.basket")) & (F.col("stem") == F.col("other.stem"))
@@ -28,10 +40,17 @@ def _grown(occurrences: DataFrame) -> DataFrame:
         balanced_join(keyed, siblings, "family", "inner")
         .where((F.col("item") < F.col("other.item")) & is_sibling)
         .select("basket", "is_ordinary", F.concat("stem", F.array("item")).alias("stem"), "other.item")
-        .withColumn("items", F.concat("stem", F.array("item")))
     )
 
 
+def _grown(occurrences: DataFrame, all_ordinary: bool) -> DataFrame:
+    """The occurrences of the sets that are one item longer, with each set's ``items``."""
+    grown = _grown_from_lists(occurrences.where("is_ordinary"))
+    if not all_ordinary:
+        grown = grown.unionByName(_grown_by_join(occurrences.where("NOT is_ordinary")))
+    return grown.withColumn("items", F.concat("stem", F.array("item")))
+
+
 def _proposing(large: DataFrame, min_count: int) -> DataFrame:
     """The memberships of large baskets, less those in each item's ``min_count - 1`` largest."""
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
@@ -75,7 +94,8 @@ def frequent_itemsets(
     occurrences = occurrences.withColumn("stem", F.array().cast(found[0].schema["items"].dataType))
 
     for size in range(2, max_size + 1):
-        candidates = _grown(materialize(occurrences, "occurrences"))
+        is_read_once = large is None and size == max_size
+        candidates = _grown(occurrences if is_read_once else materialize(occurrences, "occurrences"), large is None)
         counts = candidates.groupBy("items").agg(F.count_if("is_ordinary").alias("basket_count"))
         counts = counts if large is None else _with_large_baskets(counts, large)
         frequent = materialize(counts.where(is_frequent), "itemsets")

@@ -16,7 +16,7 @@ from starsmelt.jobs.context import clean_sales
 from starsmelt.jobs.equivalents import equivalent_sql
 from starsmelt.models import anomalies, catalog, forecast, recommendations, repeat_purchase, segments
 from starsmelt.plans.gold import Star
-from tests.helpers import bag, duckdb_over, table
+from tests.helpers import bag, duckdb_over, shuffled_bytes, table
 
 CUTOFF = date(2024, 7, 1)
 
@@ -135,6 +135,28 @@ def test_every_companion_in_a_long_order_is_learned():
     assert {row.product_number for row in picks.where("customer_id = 3").collect()} == set(kit[1:])
 
 
+def test_offers_are_not_shuffled_one_by_one(spark):
+    buyers, kit_size = 3000, 30
+    lines = spark.range(buyers * kit_size).selectExpr(
+        f"id div {kit_size} AS sls_cust_id",
+        f"concat('part ', sls_cust_id % 5, '-', id % {kit_size}) AS sls_prd_key",
+        "DATE '2024-01-01' AS sls_order_dt",
+        "'A' AS sls_ord_num",
+    )
+    before = shuffled_bytes(spark)
+    assert recommendations.recommend_products(lines, CUTOFF).toArrow().num_rows == 10 * buyers
+    assert shuffled_bytes(spark) - before < 2 * buyers * kit_size * (kit_size - 1)
+
+
+def test_picks_are_the_same_wherever_offers_are_added_up(spark, odd_folder, monkeypatch):
+    def picks(large_buyer):
+        monkeypatch.setattr(recommendations, "LARGE_BUYER", large_buyer)
+        return bag(predictions.recommend_products(spark, odd_folder))
+
+    monkeypatch.setattr(recommendations, "RULES_PER_LIST", 3)
+    assert picks(large_buyer=20) == picks(large_buyer=0)
+
+
 def test_later_orders_change_no_probability(spark, odd_folder):
     lines = clean_sales(spark, odd_folder)
 
