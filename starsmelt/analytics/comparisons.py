@@ -3,15 +3,18 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsmelt import schemas
 from starsmelt.operators.aggregates import count_side_by_side, total
 from starsmelt.operators.frames import labelled, union_all
-from starsmelt.operators.joins import referenced_rows
+from starsmelt.operators.joins import integrate_sources, referenced_rows
+from starsmelt.operators.partitions import has_hot_key, tasks_for
+from starsmelt.plans.gold import DESCRIPTIONS, Star
 from starsmelt.plans.merges import has_order_number
 from starsmelt.plans.silver import Rules, clean
+from starsmelt.scratch import materialize
 from starsmelt.sources.folder import Tables
 
 
@@ -67,8 +70,61 @@ def sales_merge_effects(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
-def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each distinct row whose ``copies_before`` and ``copies_after`` differ, from one aggregation and no join."""
+def changed_rows(before: DataFrame, after: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Each distinct row whose ``copies_before`` and ``copies_after`` differ, from one aggregation and no join.
+
+    Given a number of ``tasks``, rows are dealt out to them uncombined, which takes less memory if few are copies.
+    """
     both = before.withColumn("_is_new", F.lit(False)).unionByName(after.withColumn("_is_new", F.lit(True)))
+    both = both.repartition(tasks, *before.columns) if tasks else both
     counts = F.count_if(~F.col("_is_new")).alias("copies_before"), F.count_if("_is_new").alias("copies_after")
     return both.groupBy(*before.columns).agg(*counts).where(F.col("copies_before") != F.col("copies_after"))
+
+
+def _common_keys(before: Star, after: Star, key: str) -> DataFrame:
+    """Both stars' members of a dimension, with a ``common`` key that is equal exactly if their descriptions are.
+
+    It is a key of the new star if there is one, else a negated one of the old. It is null for a member whose
+    attributes all are, like the key of an unknown member.
+    """
+    attributes = DESCRIPTIONS[key]
+    old, new = (star.dimensions[key].select(key, *attributes) for star in (before, after))
+    members = labelled(old, is_new=False).unionByName(labelled(new, is_new=True))
+    signed = F.when(F.col("is_new"), F.col(key)).otherwise(-F.col(key))
+    is_described = F.greatest(*map(F.isnotnull, attributes))
+    common = F.when(is_described, F.max(signed).over(Window.partitionBy(*attributes)))
+    return materialize(members.withColumn("common", common), "common-keys")
+
+
+def _with_common_keys(star: Star, members: Mapping[str, DataFrame]) -> DataFrame:
+    """The fact's compared columns. Only members whose key changes are looked up."""
+    lines, moved = star.sales.select("order_number", "order_date", *members, "sales_amount", "quantity"), []
+    for key, rows in members.items():
+        changing = rows.where(~F.col("common").eqNullSafe(F.col(key)))
+        # Surrogate keys start at 1, so 0 can stand for null.
+        moved.append((materialize(changing.select(key, F.zeroifnull("common").alias(f"_{key}")), "moved-keys"), key))
+    common = {key: F.nullifzero(F.coalesce(f"_{key}", key)) for key in members}
+    return integrate_sources(lines, moved, unique=True).withColumns(common).select(*lines.columns)
+
+
+def changed_sales(before: Star, after: Star) -> DataFrame:
+    """The ``changed_rows`` between the ``described_sales`` of two stars.
+
+    The facts are compared as narrow rows of keys that mean the same in both, and only the rows that differ are
+    described. Nearly all keys of the new fact stay as they are, so it is shuffled for the comparison alone.
+    """
+    members, is_new = {key: _common_keys(before, after, key) for key in DESCRIPTIONS}, F.col("is_new")
+    old = _with_common_keys(before, {key: rows.where(~is_new) for key, rows in members.items()})
+    new = _with_common_keys(after, {key: rows.where(is_new) for key, rows in members.items()})
+
+    def dimension(key: str) -> DataFrame:
+        gives_its_key = F.col("common") == F.when(is_new, F.col(key)).otherwise(-F.col(key))
+        return members[key].where(gives_its_key).select(F.col("common").alias(key), *DESCRIPTIONS[key])
+
+    orders = union_all(star.sales.select("order_number") for star in (before, after))
+    tasks = tasks_for(orders.sparkSession, orders.count())
+    is_hot = has_hot_key(orders, "order_number", tasks)
+    ordinary = changed_rows(old.where(~is_hot), new.where(~is_hot), tasks)
+    changes = materialize(ordinary.unionByName(changed_rows(old.where(is_hot), new.where(is_hot))), "changed-sales")
+    star = Star(dimension("customer_key"), dimension("product_key"), changes)
+    return star.described_sales("copies_before", "copies_after")

@@ -21,7 +21,6 @@ from starsmelt.operators.ordering import surrogate_keys
 from starsmelt.plans import gold, holding, merges
 from starsmelt.plans.key_map import extend_key_map
 from starsmelt.plans.silver import as_stored, load_silver, silver_sales
-from starsmelt.scratch import materialize
 from starsmelt.sources.folder import parquet_folder
 from starsmelt.sources.load_log import LoadRun, require_success
 from starsmelt.sources.warehouse import Warehouse
@@ -120,9 +119,10 @@ def star_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The sales rows that the delivery adds to, removes from or restates in the star, whatever their keys."""
     warehouse = _loaded_warehouse(spark, folder)
     with LoadRun(warehouse) as run:
-        before = materialize(gold.load_gold(run, warehouse.layer(layout.SILVER)).described_sales(), "old-star")
-    after = merges.apply_delivery(warehouse, parquet_folder(spark, folder), DELIVERY, DELTA_LOAD_TIME).described_sales()
-    return warehouse.full_refresh(layout.STAR_CHANGES, comparisons.changed_rows(before, after))
+        gold.load_gold(run, warehouse.layer(layout.SILVER))
+    before = gold.read_star_version(warehouse)
+    after = merges.apply_delivery(warehouse, parquet_folder(spark, folder), DELIVERY, DELTA_LOAD_TIME)
+    return warehouse.full_refresh(layout.STAR_CHANGES, comparisons.changed_sales(before, after))
 
 
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,10 @@ them then holds nearly all in memory.
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starsmelt.operators.skew import hot_keys
 
 ROWS_PER_TASK = 300_000
 
@@ -14,3 +17,8 @@ ROWS_PER_TASK = 300_000
 def tasks_for(spark: SparkSession, rows: int, rows_per_task: int | None = None) -> int:
     """Enough tasks to occupy every core and to give each at most ``rows_per_task`` rows on average."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / (rows_per_task or ROWS_PER_TASK)))
+
+
+def has_hot_key(df: DataFrame, key: str, tasks: int) -> Column:
+    """Whether a row's key is null or, by a sample of ``df``, would fill over half of one of the ``tasks``."""
+    return F.isnull(key) | F.col(key).isin(list(hot_keys(df, key, tasks)))

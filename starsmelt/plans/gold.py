@@ -63,6 +63,12 @@ FACT_COLUMNS = {
 CUSTOMER_ORDER = list(dict.fromkeys(["customer_id", "country", "gender", "birthdate", *CUSTOMER_COLUMNS.values()]))
 PRODUCT_ORDER = list(dict.fromkeys(["start_date", "product_number", *PRODUCT_COLUMNS.values()]))
 
+# The attributes that describe a sale in business terms, by the surrogate key that leads to them.
+DESCRIPTIONS = {
+    "customer_key": ["customer_id", "country", "gender"],
+    "product_key": ["product_number", "category", "product_line"],
+}
+
 Names = Mapping[str, str] | None
 
 
@@ -148,11 +154,14 @@ class Star:
         sources = [(dimension.select(key, *names), key) for dimension, key, names in wanted if names]
         return integrate_sources(self.sales, sources)
 
-    def described_sales(self) -> DataFrame:
-        """The fact in business terms, without surrogate keys, so that it can be compared across loads."""
-        customer, product = ["customer_id", "country", "gender"], ["product_number", "category", "product_line"]
+    def described_sales(self, *more: str) -> DataFrame:
+        """The fact in business terms, without surrogate keys, so that it can be compared across loads.
+
+        ``more`` names further columns of the fact to keep.
+        """
+        customer, product = DESCRIPTIONS.values()
         lines = self.sales_with(customer, product)
-        return lines.select("order_number", "order_date", *customer, *product, "sales_amount", "quantity")
+        return lines.select("order_number", "order_date", *customer, *product, "sales_amount", "quantity", *more)
 
 
 @dataclass
@@ -182,6 +191,11 @@ def read_star(warehouse: Warehouse) -> Star:
     return Star(warehouse.read(DIM_CUSTOMERS), warehouse.read(DIM_PRODUCTS), warehouse.read(FACT_SALES))
 
 
+def read_star_version(warehouse: Warehouse) -> Star:
+    """The star that is published now. It stays the same when a later load replaces it."""
+    return Star(*map(warehouse.read_version, (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES)))
+
+
 def load_gold(run: LoadRun, silver: Tables) -> Star:
     """Write both dimensions and the fact, publish them together once all three are complete, and read them back."""
     spark = run.warehouse.spark

@@ -149,6 +149,13 @@ class Warehouse:
             rows = rows.where(F.col(table.partitioning.column).isin(*partitions))
         return _without_technical_column(table, rows)
 
+    def read_version(self, table: Table) -> DataFrame:
+        """A table that was published whole, read from its present folder, so that replacing it changes nothing."""
+        published = self._published(table)
+        if published.kept:
+            raise ValueError(f"{table} is put together from several versions.")
+        return self.read_draft(published)
+
     def layer(self, tables: dict[str, Table]) -> Tables:
         """The tables of a layer, such as ``layout.SILVER``, in the form in which a load takes its input."""
         return lambda name: self.read(tables[name])
