@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsmelt.operators.aggregates import total
+from starsmelt.operators.aggregates import summarize_keys, total
 from starsmelt.operators.frames import union_all
 from starsmelt.operators.itemsets import frequent_itemsets
 from starsmelt.operators.joins import integrate_sources
@@ -22,13 +22,13 @@ _EXACT = "decimal(20,0)"
 
 def product_ranking(star: Star) -> DataFrame:
     """Each current product, sold or not, ranked by revenue and classed by its place in the cumulative total."""
-    sold = star.sales.groupBy("product_key").agg(
-        F.count_distinct("order_number").alias("order_count"),
-        F.count_distinct("customer_key").alias("customer_count"),
-        F.sum("sales_amount").alias("total_sales"),
-        F.sum("quantity").alias("total_quantity"),
-        F.max("order_date").alias("last_order_date"),
-    )
+    counts = {"order_count": "order_number", "customer_count": "customer_key"}
+    measures = {
+        "total_sales": ("sales_amount", F.sum),
+        "total_quantity": ("quantity", F.sum),
+        "last_order_date": ("order_date", F.max),
+    }
+    sold = summarize_keys(star.sales, "product_key", counts, measures)
     totals = (
         star.products.select("product_key", "product_number", "category")
         .join(sold, "product_key", "left")

@@ -1,6 +1,6 @@
-"""Groupings that describe a table's keys and codes. All of them combine rows before the shuffle."""
+"""Groupings that describe a table's keys and codes. None of them sends all rows of a hot key to one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from starsmelt.functions.codes import UNKNOWN
 from starsmelt.operators.cleansing import prefer_source
 from starsmelt.operators.frames import union_all
+from starsmelt.operators.partitions import split_hot_keys
+
+# By name, a value and an aggregate that can also be applied to its own results, such as ``sum``, ``min`` or ``max``.
+Measures = Mapping[str, tuple[Column | str, Callable[[str], Column]]]
 
 
 def total(value: Column | str) -> Column:
@@ -41,6 +45,48 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return values.groupBy("column_name", "code_value").agg(F.count("*").alias("row_count"))
 
 
+def _combined(measures: Measures) -> list[Column]:
+    return [combine(name).alias(name) for name, (_, combine) in measures.items()]
+
+
+def _per_key_and_value(df: DataFrame, key: str, columns: Sequence[str], measures: Measures) -> list[DataFrame]:
+    """The measures per key and value of each column, for ordinary keys and for hot ones.
+
+    ``_column`` has the place of the column that a row is about; the others are null. An ordinary key's rows are
+    shuffled once and only then repeated for each column. Those of a hot key are dealt out by their values, at first
+    also by input partition, because the value may be hot as well.
+    """
+    measured = {name: F.col(value) if isinstance(value, str) else value for name, (value, _) in measures.items()}
+    ordinary, hot, tasks = split_hot_keys(df.withColumns(measured).select(key, *columns, *measures), key)
+    group = [key, "_column", *columns]
+
+    def column_by_column(rows: DataFrame) -> DataFrame:
+        repeated = rows.withColumn("_column", F.explode(F.lit(list(range(len(columns))))))
+        alone = {name: F.when(F.col("_column") == place, F.col(name)) for place, name in enumerate(columns)}
+        return repeated.withColumns(alone)
+
+    def grouped(rows: DataFrame, *more: str) -> DataFrame:
+        return rows.groupBy(*group, *more).agg(*_combined(measures))
+
+    dealt = column_by_column(hot).withColumn("_origin", F.spark_partition_id()).repartition(tasks, *group, "_origin")
+    return [
+        grouped(column_by_column(ordinary.repartition(tasks, key))),
+        grouped(grouped(dealt, "_origin").repartition(tasks, *group)),
+    ]
+
+
+def summarize_keys(df: DataFrame, key: str, distinct: Mapping[str, str], measures: Measures) -> DataFrame:
+    """Per non-null key, exact counts of the ``distinct`` non-null values of some columns, and the ``measures``.
+
+    ``distinct`` maps the name of each count to its column. A task's memory doesn't grow with the table. This stores
+    the columns that it needs.
+    """
+    counts = [F.count(column).alias(name) for name, column in distinct.items()]
+    taken_once = {name: F.when(F.col("_column") == 0, F.col(name)) for name in measures}
+    parts = _per_key_and_value(df.where(F.isnotnull(key)), key, list(distinct.values()), measures)
+    return union_all(part.withColumns(taken_once).groupBy(key).agg(*counts, *_combined(measures)) for part in parts)
+
+
 def reconcile_sources(
     df: DataFrame, master: str, fallback: str, entity: str, unknown: str = UNKNOWN
 ) -> DataFrame:

@@ -5,15 +5,25 @@ them then holds nearly all in memory.
 """
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsmelt.operators.skew import hot_keys
+from starsmelt.scratch import materialize
 
 ROWS_PER_TASK = 300_000
 
 
+class Split(NamedTuple):
+    """A table's rows in two parts, and the number of ``tasks`` that suits them. An ``ordinary`` key fits into one."""
+
+    ordinary: DataFrame
+    hot: DataFrame
+    tasks: int
+
+
 def tasks_for(spark: SparkSession, rows: int, rows_per_task: int | None = None) -> int:
     """Enough tasks to occupy every core and to give each at most ``rows_per_task`` rows on average."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / (rows_per_task or ROWS_PER_TASK)))
@@ -22,3 +32,11 @@ def tasks_for(spark: SparkSession, rows: int, rows_per_task: int | None = None)
 def has_hot_key(df: DataFrame, key: str, tasks: int) -> Column:
     """Whether a row's key is null or, by a sample of ``df``, would fill over half of one of the ``tasks``."""
     return F.isnull(key) | F.col(key).isin(list(hot_keys(df, key, tasks)))
+
+
+def split_hot_keys(df: DataFrame, key: str) -> Split:
+    """Store the rows, and set those apart whose key is null or hot."""
+    rows = materialize(df, "rows-to-group")
+    tasks = tasks_for(df.sparkSession, rows.count())
+    is_hot = has_hot_key(rows, key, tasks)
+    return Split(rows.where(~is_hot), rows.where(is_hot), tasks)
