@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsmelt.operators.aggregates import total
+from starsmelt.operators.partitions import split_hot_keys
 from starsmelt.operators.rows import drop_null_keys
 from starsmelt.operators.sketches import rolling_distinct
 from starsmelt.plans.gold import Star
@@ -72,14 +73,21 @@ def sales_cube(star: Star) -> DataFrame:
 
     Counting distinct orders inside the cube would shuffle every order eight times. Instead each order is marked
     once per group, which makes it a number to add up, and the cube runs over totals. An order enters its window
-    with one row per group that it touches, however many lines it has.
+    with one row per group that it touches, however many lines it has. Lines are shuffled once, by order, to tasks of
+    a fixed size; only those of huge orders are combined beforehand.
     """
     attributes = ["order_year", "country", "category"]
     lines = star.sales_with(customer=["country"], product=["category"]).withColumn("order_year", F.year("order_date"))
     marks = {f"orders_{level}": is_first for level, is_first in _first_of_order(attributes).items()}
+    lines = lines.select("order_number", *attributes, F.lit(1).alias("lines"), F.col("sales_amount").alias("amount"))
+    ordinary, hot, tasks = split_hot_keys(lines, "order_number")
+
+    def per_order(rows: DataFrame) -> DataFrame:
+        sums = F.sum("lines").alias("lines"), total("amount").alias("amount")
+        return rows.groupBy("order_number", *attributes).agg(*sums)
+
     finest = (
-        lines.groupBy("order_number", *attributes)
-        .agg(F.count("*").alias("lines"), total("sales_amount").alias("amount"))
+        per_order(ordinary.unionByName(per_order(hot)).repartition(tasks, "order_number"))
         .withColumns(marks)
         .groupBy(*attributes)
         .agg(

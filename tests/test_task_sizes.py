@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsmelt.analytics.products import product_ranking
+from starsmelt.analytics.sales import sales_cube
 from starsmelt.operators import partitions
 from starsmelt.plans.gold import Star
 from tests.helpers import bag, plan_of, stored_plans
@@ -61,3 +62,15 @@ def test_product_ranking_sizes_its_tasks_by_rows(star):
     assert tasks_filled_by(star, "product_key") in tasks_by("product_key", plans)
     sold = ranking.drop("product_number", "category", "sales_rank", "cumulative_sales", "abc_class")
     assert bag(sold) == bag(plain_summary(star, "product_key", "customer_key", F.max("order_date")))
+
+
+def test_the_cube_shuffles_orders_once_to_tasks_sized_by_rows(star, tasks):
+    cube = sales_cube(star)
+    assert tasks_by("order_number", [plan_of(cube)]) == {tasks}
+    plain = (
+        star.sales_with(["country"], ["category"])
+        .withColumn("year", F.year("order_date"))
+        .cube("year", "country", "category")
+        .agg(F.count("*"), F.count_distinct("order_number"), F.zeroifnull(F.sum("sales_amount")), F.grouping_id())
+    )
+    assert bag(cube) == bag([(level, *rest) for *rest, level in plain.collect()])
