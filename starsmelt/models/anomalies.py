@@ -12,7 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsmelt.operators.aggregates import histograms
 from starsmelt.operators.joins import enrich
+from starsmelt.operators.partitions import tasks_for
 from starsmelt.operators.versions import latest_per_key
 from starsmelt.scratch import materialize
 
@@ -65,15 +67,15 @@ def _norm_key(product: str) -> Column:
 def _histogram(lines: DataFrame) -> DataFrame:
     """How often each product, and all lines together, have each value of a measure. The other two are null."""
     columns = [measure.column for measure in _MEASURES]
-    counts = lines.groupingSets([["norm_key", column] for column in columns], "norm_key", *columns).count()
-    counts = materialize(counts, "product-histogram")
+    counts = materialize(histograms(lines, "norm_key", columns), "product-histogram")
     overall = counts.groupBy(*columns).agg(F.sum("count").alias("count"), F.lit(_ALL_LINES).alias("norm_key"))
     return counts.where(F.col("norm_key") != _ALL_LINES).unionByName(overall)
 
 
 def _usual_levels(histogram: DataFrame, products: DataFrame) -> DataFrame:
     """Per product, its ``cat_id`` and the usual level of each measure."""
-    medians = histogram.groupBy("norm_key").agg(
+    by_product = histogram.repartition(tasks_for(histogram.sparkSession, histogram.count()), "norm_key")
+    medians = by_product.groupBy("norm_key").agg(
         (F.sum("count") / len(_MEASURES)).alias("lines"),
         *[_percentile(measure.level(), 0.5, F.col("count")).alias(measure.name) for measure in _MEASURES],
     )

@@ -87,6 +87,11 @@ def summarize_keys(df: DataFrame, key: str, distinct: Mapping[str, str], measure
     return union_all(part.withColumns(taken_once).groupBy(key).agg(*counts, *_combined(measures)) for part in parts)
 
 
+def histograms(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Per key, the ``count`` of each value of each column. In a row about one column, the others are null."""
+    return union_all(_per_key_and_value(df, key, columns, {"count": (F.lit(1), F.sum)})).drop("_column")
+
+
 def reconcile_sources(
     df: DataFrame, master: str, fallback: str, entity: str, unknown: str = UNKNOWN
 ) -> DataFrame:

@@ -6,11 +6,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starsmelt import schemas
 from starsmelt.analytics.products import product_ranking
 from starsmelt.analytics.sales import sales_cube
+from starsmelt.models.anomalies import score_anomalies
 from starsmelt.operators import partitions
+from starsmelt.operators.aggregates import histograms
 from starsmelt.plans.gold import Star
-from tests.helpers import bag, plan_of, stored_plans
+from tests.helpers import bag, plan_of, stored_plans, table
 
 ROWS_PER_TASK = 1000
 
@@ -74,3 +77,17 @@ def test_the_cube_shuffles_orders_once_to_tasks_sized_by_rows(star, tasks):
         .agg(F.count("*"), F.count_distinct("order_number"), F.zeroifnull(F.sum("sales_amount")), F.grouping_id())
     )
     assert bag(cube) == bag([(level, *rest) for *rest, level in plain.collect()])
+
+
+def test_anomaly_norms_are_counted_in_tasks_sized_by_rows(star, tasks):
+    names = "sls_ord_num", "sls_cust_id", "sls_prd_key", "sls_order_dt", "sls_price", "sls_quantity"
+    lines = star.sales.toDF(*names).withColumn("sls_ship_dt", F.date_add("sls_order_dt", 3))
+    with stored_plans() as plans:
+        score_anomalies(lines, table(schemas.SILVER[schemas.PRODUCTS], []))
+    assert tasks in tasks_by("norm_key", plans)
+
+
+def test_histograms_equal_grouping_sets(star):
+    columns = ["sales_amount", "quantity"]
+    plain = star.sales.groupingSets([["product_key", column] for column in columns], "product_key", *columns).count()
+    assert bag(histograms(star.sales, "product_key", columns)) == bag(plain)
