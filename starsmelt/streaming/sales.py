@@ -8,8 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starsmelt import layout, schemas
 from starsmelt.concurrency import run_together
-from starsmelt.operators.aggregates import total
+from starsmelt.operators.aggregates import count_side_by_side, total
 from starsmelt.operators.joins import referenced_rows
+from starsmelt.operators.skew import fits_broadcast
 from starsmelt.plans.gold import fact_sales
 from starsmelt.plans.quality import OK, with_verdict
 from starsmelt.plans.silver import as_stored, silver_sales
@@ -58,18 +59,22 @@ def dedupe_sales(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
     A copy may come years later, so as state every line would have to be kept a second time. A batch is compared
     with the table instead. Copies share an order date, so only the batch's own partitions are read, and
     only stored lines with the hash of an arriving one leave that scan, as long as the batch can be broadcast.
+    One shuffle then finds both the copies within the batch and the lines that are stored already.
     """
     table = layout.DISTINCT_SALES
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         require_history(warehouse, table, batch_id)
-        unseen = materialize(batch.distinct(), "arrived-lines")
-        if warehouse.has(table):
-            history, row_hash = warehouse.read(table, partitions_of(table, unseen)), F.xxhash64(*batch.columns)
-            hashed = [rows.withColumn("_hash", row_hash) for rows in (history, unseen)]
-            alike = referenced_rows(*hashed, "_hash")
-            unseen = unseen.join(alike, [unseen[column].eqNullSafe(alike[column]) for column in batch.columns], "anti")
-        warehouse.append_rows(table, unseen)
+        if not warehouse.has(table):
+            warehouse.append_rows(table, batch.distinct())
+            return
+        arrived = materialize(batch, "arrived-lines")
+        history = warehouse.read(table, partitions_of(table, arrived))
+        if fits_broadcast(arrived):
+            hashed = [rows.withColumn("_hash", F.xxhash64(*batch.columns)) for rows in (history, arrived)]
+            history = referenced_rows(*hashed, "_hash")
+        copies = count_side_by_side({"_arrived": arrived, "_stored": history.select(*batch.columns)})
+        warehouse.append_rows(table, copies.where(F.col("_stored") == 0).select(*batch.columns))
 
     return stream_into(warehouse, table, raw, append_unseen)
 

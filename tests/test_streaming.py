@@ -134,6 +134,20 @@ def test_a_small_batch_does_not_shuffle_the_stored_sales(spark, warehouse, tmp_p
     assert warehouse.read(layout.DISTINCT_SALES).count() == 40_005
 
 
+def test_a_large_batch_and_its_history_are_shuffled_once(spark, warehouse, tmp_path, as_if_large):
+    def lines(numbers):
+        return source(schemas.SALES, *[(f"SO{number}", None, number, 20240101) for number in numbers])
+
+    def shuffled_for(numbers):
+        before = shuffled_bytes(spark)
+        feed(warehouse, sales.dedupe_sales, lines(numbers), tmp_path / "inbox")
+        return shuffled_bytes(spark) - before
+
+    first, second = shuffled_for(range(20_000)), shuffled_for([*range(19_000, 39_000), 30_000])
+    assert second < 2.5 * first
+    assert bag(warehouse.read(layout.DISTINCT_SALES)) == bag(lines(range(39_000)))
+
+
 def test_a_stream_does_not_start_over_when_its_table_is_gone(warehouse):
     with pytest.raises(LookupError, match="batch 3"):
         sink.append_batch(warehouse, layout.STREAMED_RAW_SALES, source(schemas.SALES, FIRST), 3)
