@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsmelt.functions.dates import completed_years
 from starsmelt.functions.text import ascii_lower, scrub
-from starsmelt.operators.aggregates import total
+from starsmelt.operators.aggregates import summarize_keys, total
 from starsmelt.operators.graph import groups_by_shared_value
 from starsmelt.operators.ordering import running_values
 from starsmelt.operators.rows import drop_null_keys
@@ -20,14 +20,14 @@ from starsmelt.plans.silver import CUSTOMER_ATTRIBUTES, silver_customers
 
 def customer_summary(star: Star, as_of: date) -> DataFrame:
     """Each member of the customer dimension, buyer or not, with age, orders, spend and recency."""
-    bought = star.sales.groupBy("customer_key").agg(
-        F.count_distinct("order_number").alias("order_count"),
-        F.count_distinct("product_key").alias("product_count"),
-        F.sum("sales_amount").alias("total_sales"),
-        F.sum("quantity").alias("total_quantity"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-    )
+    counts = {"order_count": "order_number", "product_count": "product_key"}
+    measures = {
+        "total_sales": ("sales_amount", F.sum),
+        "total_quantity": ("quantity", F.sum),
+        "first_order_date": ("order_date", F.min),
+        "last_order_date": ("order_date", F.max),
+    }
+    bought = summarize_keys(star.sales, "customer_key", counts, measures)
     age = completed_years(F.col("birthdate"), as_of).alias("age")
     return (
         star.customers.select("customer_key", "customer_id", "country", age)

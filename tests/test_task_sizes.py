@@ -2,11 +2,13 @@
 
 import math
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from starsmelt import schemas
+from starsmelt.analytics.customers import customer_summary
 from starsmelt.analytics.products import product_ranking
 from starsmelt.analytics.sales import sales_cube
 from starsmelt.models.anomalies import score_anomalies
@@ -91,3 +93,11 @@ def test_histograms_equal_grouping_sets(star):
     columns = ["sales_amount", "quantity"]
     plain = star.sales.groupingSets([["product_key", column] for column in columns], "product_key", *columns).count()
     assert bag(histograms(star.sales, "product_key", columns)) == bag(plain)
+
+
+def test_customer_summary_sizes_its_tasks_by_rows(star):
+    summary = customer_summary(star, date(2025, 1, 1))
+    assert tasks_filled_by(star, "customer_key") in tasks_by("customer_key", [plan_of(summary)])
+    bought = summary.drop("customer_id", "country", "age", "recency_days", "avg_order_value")
+    dates = F.min("order_date"), F.max("order_date")
+    assert bag(bought) == bag(plain_summary(star, "customer_key", "product_key", *dates))
